@@ -1,0 +1,94 @@
+"""Statistical models over round scores."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tourlake.functions.documents import once
+from tourlake.operators.ordering import over
+from tourlake.operators.relational import summarise
+from tourlake.schemas import EVENT_KEY
+from tourlake.session import cut_lineage
+
+STANDARD_PAR = 72
+
+# Adaptive execution re-plans the whole query after every stage, so long chains of passes are cut up.
+_PASSES_PER_PLAN = 3
+_CUT_FEATURES = ("strokes_behind_field", "share_ahead")
+
+
+def adjusted_ratings(rounds: DataFrame, passes: int = 10) -> DataFrame:
+    """Scoring averages adjusted for course, day and strength of field, by alternating means.
+
+    A session is one round of an event on one course. Each pass rates every session by how its players did
+    against their ratings, then every player by how they did against their sessions' difficulty.
+
+    Scores are reduced once to a row per session and player. A pass is two joins with that table and two
+    aggregations; its shuffles by player and by session are reused from pass to pass.
+    """
+    scored = rounds.where("player_id IS NOT NULL AND score_to_par IS NOT NULL").selectExpr(
+        "player_id", "score_to_par", f"struct({', '.join(EVENT_KEY)}, round_no, course_name) AS session"
+    )
+    scores = cut_lineage(summarise(scored, ["session", "player_id"], "count(*) AS n", "sum(score_to_par) AS total"))
+    rated = scores.selectExpr("*", "0D AS rating")
+    for done in range(1, passes + 1):
+        sessions = summarise(rated, ["session"], "sum(total - n * rating) / sum(n) AS difficulty")
+        ratings = summarise(
+            scores.join(sessions, "session"),
+            ["player_id"],
+            "sum(total - n * difficulty) / sum(n) AS rating",
+            *(("sum(n) AS rounds_scored", "sum(total) / sum(n) AS avg_to_par") if done == passes else ()),
+        )
+        if done % _PASSES_PER_PLAN == 0 and done < passes:
+            ratings = cut_lineage(ratings)
+        rated = scores.join(ratings, "player_id")
+    return ratings.selectExpr("player_id", "rounds_scored", "avg_to_par", f"{STANDARD_PAR} + rating AS adjusted_avg")
+
+
+def first_round_examples(players_with_rounds: DataFrame) -> DataFrame:
+    """Results with a first-round score, described only by how that score compares with the field's."""
+    opening = "array_min(filter(rounds, played -> played.round_no = 1).score_to_par)"
+    started = players_with_rounds.selectExpr(
+        "raw_id", *EVENT_KEY, "player_id", "finish_position <=> 'CUT' AS missed_cut", f"{once(opening)} AS opening"
+    ).where("opening IS NOT NULL")
+    field = over(EVENT_KEY)
+    return started.selectExpr(
+        "* EXCEPT (opening)",
+        # Clipped, so that one wild score cannot steer the fit.
+        f"least(greatest(opening - avg(opening) {field}, -10), 10) AS strokes_behind_field",
+        f"(rank() {over(EVENT_KEY, ['opening'])} - 1) / count(*) {field} AS share_ahead",
+    )
+
+
+def predict_missed_cut(players_with_rounds: DataFrame, season: str) -> DataFrame:
+    """The chance, after round one, that each start of ``season`` ends in a missed cut.
+
+    A logistic regression learns from the seasons before. Without any, every start gets 0.5.
+    """
+    examples = cut_lineage(first_round_examples(players_with_rounds))
+    log_odds = _fit_log_odds(examples.where(F.col("season_year") < season))
+    return examples.where(F.col("season_year") == season).selectExpr(
+        f"* EXCEPT ({', '.join(_CUT_FEATURES)})", f"1 / (1 + exp(-({log_odds}))) AS cut_probability"
+    )
+
+
+def _fit_log_odds(training: DataFrame) -> str:
+    """Fit the regression and return it as a SQL expression.
+
+    Examples are counted on a grid of at most 81 x 21 cells per outcome. The optimizer then iterates over
+    those weights instead of over the data, in a fixed order, which also makes reruns identical.
+    """
+    gridded = training.selectExpr(
+        "round(strokes_behind_field * 4) / 4 AS strokes_behind_field",
+        "round(share_ahead * 20) / 20 AS share_ahead",
+        "CAST(missed_cut AS double) AS label",
+    )
+    cell = [*_CUT_FEATURES, "label"]
+    cells = cut_lineage(summarise(gridded, cell, "count(*) AS weight").coalesce(1).sortWithinPartitions(*cell))
+    if cells.isEmpty():
+        return "0D"
+    vectors = VectorAssembler(inputCols=list(_CUT_FEATURES), outputCol="features").transform(cells)
+    model = LogisticRegression(weightCol="weight", regParam=0.001).fit(vectors)
+    slopes = (f"double('{float(slope)}') * {name}" for name, slope in zip(_CUT_FEATURES, model.coefficients))
+    return " + ".join([f"double('{model.intercept}')", *slopes])
