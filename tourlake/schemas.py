@@ -48,6 +48,7 @@ LEAGUE_RESPONSES = _responses("league_responses", *LEAGUE_EVENT_KEY)
 DIRECTORY_PAGES = Table(
     "directory_pages", ("page_id bigint", "source_run_id string", "fetched_at timestamp", "html string")
 )
+RESPONSE_TABLES = (SCHEDULE_RESPONSES, LEADERBOARD_RESPONSES, LEAGUE_LISTINGS, LEAGUE_RESPONSES, DIRECTORY_PAGES)
 
 # The raw layer. response_id, entry_no and reason trace a row to the response behind it; they read as null
 # in files that were written without them.

@@ -5,22 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourlake import schemas
 from tourlake.operators.ordering import desc, top_rows
-from tourlake.schemas import Table
+from tourlake.schemas import RESPONSE_TABLES, STORED_TABLES, Table
 from tourlake.session import apply_defaults
 
 REVISION = "revision"
 
-_FOLDER_TABLES = (
-    *schemas.STORED_TABLES,
-    schemas.SCHEDULE_RESPONSES,
-    schemas.LEADERBOARD_RESPONSES,
-    schemas.LEAGUE_LISTINGS,
-    schemas.LEAGUE_RESPONSES,
-    schemas.DIRECTORY_PAGES,
-)
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -36,7 +26,7 @@ class Snapshot:
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str) -> "Snapshot":
         """The stored tables and saved responses of a folder that has one ``<table>.parquet`` for each."""
-        paths = {table.name: [f"{folder}/{table.name}.parquet"] for table in _FOLDER_TABLES}
+        paths = {table.name: [f"{folder}/{table.name}.parquet"] for table in (*STORED_TABLES, *RESPONSE_TABLES)}
         return cls(apply_defaults(spark), paths)
 
     def has(self, table: Table) -> bool:
