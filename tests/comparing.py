@@ -40,6 +40,12 @@ def values(rows: DataFrame, columns: str) -> list:
     return [row if len(row) > 1 else row[0] for row in found]
 
 
+def evaluate(spark, expression: str, texts: Iterable[str | None]) -> list:
+    """What ``expression`` gives for each of ``texts``, which it refers to as ``text``."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return [row[0] for row in rows.selectExpr(expression).collect()]
+
+
 def _nulls_last(row: tuple) -> list:
     return [(value is None, value) for value in row]
 

@@ -4,7 +4,11 @@ from pathlib import Path
 import pytest
 
 from tests import hostile
+from tests.builders import Tables
+from tourlake.operators.ordering import MAX_WINDOW_ROWS_SETTING
 from tourlake.session import build_session
+from tourlake.sources.snapshot import Snapshot
+from tourlake.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +39,23 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def hostile_folder(tmp_path_factory) -> str:
     return hostile.write(tmp_path_factory.mktemp("hostile"), seed=7)
+
+
+@pytest.fixture(scope="session")
+def as_if_large(spark):
+    """A session that plans as it would for huge tables: no automatic broadcast, and every ranking sliced."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MAX_WINDOW_ROWS_SETTING, "5")
+    return session
+
+
+@pytest.fixture
+def start(spark, tmp_path):
+    """Write test tables and give a warehouse that starts from them, with the tables as its inbox."""
+
+    def warehouse_and_inbox(tables: Tables) -> tuple[Warehouse, Snapshot]:
+        inbox = Snapshot.of_folder(spark, tables.write(tmp_path / "tables"))
+        return Warehouse(spark, str(tmp_path / "warehouse")).create(inbox), inbox
+
+    return warehouse_and_inbox

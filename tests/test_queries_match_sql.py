@@ -1,25 +1,63 @@
-"""Every query that SQL can state gives the same rows as that SQL, on realistic and on corrupted data."""
+"""Every query that SQL can state gives the same rows as that SQL.
+
+Realistic data is run with default settings. The corrupted data is run as if it were large, so that shuffle
+joins and sliced rankings are checked too.
+"""
 
 import pytest
 
 from tests.comparing import QUERIES, assert_same_rows, run_queries, run_sql
-from tourlake.queries import sql
+from tourlake.plans import refresh
+from tourlake.queries import events, model, players, scoring, sql
+from tourlake.sources.snapshot import Snapshot
+from tourlake.sources.warehouse import Warehouse
 
 STATED = sorted(set(QUERIES) & set(sql.names()))
+REPORTS = [name for name in STATED if QUERIES[name].__module__ in {m.__name__ for m in (events, model, players, scoring)}]
+REPORTS += ["checkpoint_reconciliation", "export_dashboard_json", "quality_profile", "warehouse_inventory"]
 
 
-@pytest.fixture(scope="module", params=["hostile", "sf0.01"])
-def folder(request, data_root, hostile_folder):
-    return hostile_folder if request.param == "hostile" else str(data_root / request.param)
+@pytest.fixture(scope="module")
+def realistic(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    return folder, run_queries(spark, folder, STATED)
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder):
-    return run_queries(spark, folder, STATED)
+def corrupted(as_if_large, hostile_folder):
+    return hostile_folder, run_queries(as_if_large, hostile_folder, STATED)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_sql(results, folder, name):
+@pytest.fixture(scope="module")
+def published(spark, data_root, tmp_path_factory):
+    folder, root = str(data_root / "sf0.01"), str(tmp_path_factory.mktemp("published"))
+    assert refresh.rebuild_only(Warehouse(spark, root).create(Snapshot.of_folder(spark, folder))).published
+    return folder, run_queries(spark, root, REPORTS)
+
+
+def check(run, name):
+    folder, results = run
     expected = run_sql(folder, sql.statement(name))
     assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_realistic_data(realistic, name):
+    check(realistic, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_corrupted_data(corrupted, name):
+    check(corrupted, name)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_from_published_tables(published, name):
+    check(published, name)
+
+
+def test_publishing_first_does_not_change_the_tournament_summary(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    actual = QUERIES["published_tournament_summary"](spark, folder).toArrow()
+    assert_same_rows(actual, run_sql(folder, sql.statement("tournament_summary")))

@@ -7,7 +7,7 @@ from tourlake.functions import golf
 from tourlake.functions.documents import document, once
 from tourlake.functions.lists import sort_key
 from tourlake.operators.ordering import desc, sort_columns
-from tourlake.operators.relational import summarise, union_all
+from tourlake.operators.relational import look_up, summarise, union_all
 from tourlake.operators.results import IS_PLAYER
 from tourlake.schemas import EVENT_KEY
 
@@ -60,7 +60,7 @@ def player_countries(directory: DataFrame, league_countries: DataFrame) -> DataF
 
 def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Add ``country`` and ``country_code`` by player id; players without a country stay."""
-    return rows.join(countries.selectExpr("player_id", "country", "country_code"), "player_id", "left")
+    return look_up(rows, countries.selectExpr("player_id", "country", "country_code"), ["player_id"])
 
 
 def referenced_countries(directory: DataFrame, league_countries: DataFrame, people: DataFrame) -> DataFrame:

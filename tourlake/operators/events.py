@@ -125,7 +125,7 @@ def search_event_results(entries: DataFrame, term: str, sort_by: By) -> DataFram
         f"IF({IS_PLAYER}, entry_name, {golf.team_name('members', ' ')}) AS names",
         f"count(*) {over(EVENT_KEY)} AS field_size",
     )
-    order = (sort_by, _LISTED_AS, "entry_id", "finish_position", "entry_name", "entry_type")
+    order = (sort_by, _LISTED_AS, "entry_id", "finish_position", "entry_name", "entry_type", "score_label")
     return number_small_groups(search(fields, ["names"], term), EVENT_KEY, order)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tourlake.functions.documents import count_of, document, extended_int, first_present, is_json, once
 from tourlake.operators.decisions import deciding_response, status_of
-from tourlake.operators.relational import summarise
+from tourlake.operators.relational import look_up, summarise
 from tourlake.schemas import EVENT_KEY
 
 _BOARD_LAYOUT = """struct<orgId: string, year: string, tournId: string, roundId: string, status: string,
@@ -25,6 +25,18 @@ _IS_TEAM = """(entry.teamId != '' AND array_size(entry.players) > 0
     AND forall(entry.players, member -> member.playerId != ''))"""
 
 
+def describe_responses(responses: DataFrame) -> DataFrame:
+    """Each response's size, whether it is JSON at all, and the status and number of entries that it claims."""
+    layout = "struct<status: string, leaderboardRows: array<struct<>>>"
+    return responses.selectExpr("*", f"{once(document('body', layout))} AS doc").selectExpr(
+        "* EXCEPT (body, doc)",
+        "CAST(coalesce(octet_length(body), 0) AS bigint) AS body_bytes",
+        f"doc IS NOT NULL OR {is_json('body')} AS is_json",
+        "doc.status AS board_status",
+        f"{count_of('doc.leaderboardRows')} AS entries",
+    )
+
+
 def judge_both_ways(responses: DataFrame) -> DataFrame:
     """Each response's first fault as an individual event (``solo_reason``) and as a team event.
 
@@ -46,7 +58,7 @@ def judge_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
     ``listings`` has one row per scheduled event. It does not apply to a response for a single round.
     """
     scheduled = listings.selectExpr(*EVENT_KEY, "format", "schedule_json")
-    judged = judge_both_ways(responses).join(scheduled, list(EVENT_KEY), "left")
+    judged = look_up(judge_both_ways(responses), scheduled, EVENT_KEY)
     return _verdicts(
         judged,
         "IF(round_id IS NULL AND format = 'team', team_reason, solo_reason)",

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tourlake.functions.documents import once
 from tourlake.operators.ordering import over
-from tourlake.operators.relational import summarise
+from tourlake.operators.relational import look_up, summarise
 from tourlake.schemas import EVENT_KEY
-from tourlake.session import cut_lineage
+from tourlake.scratch import cut_lineage
 
 STANDARD_PAR = 72
 
@@ -42,7 +42,7 @@ def adjusted_ratings(rounds: DataFrame, passes: int = 10) -> DataFrame:
         )
         if done % _PASSES_PER_PLAN == 0 and done < passes:
             ratings = cut_lineage(ratings)
-        rated = scores.join(ratings, "player_id")
+        rated = look_up(scores, ratings, ["player_id"], "inner")
     return ratings.selectExpr("player_id", "rounds_scored", "avg_to_par", f"{STANDARD_PAR} + rating AS adjusted_avg")
 
 

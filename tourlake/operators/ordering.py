@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.operators.relational import summarise
-from tourlake.session import cut_lineage
+from tourlake.scratch import cut_lineage
 
 MAX_WINDOW_ROWS_SETTING = "spark.tourlake.maxWindowRows"
 _MAX_WINDOW_ROWS = 500_000
@@ -29,9 +29,12 @@ class By:
     nulls_first: bool = False
 
     @classmethod
-    def named(cls, column: str, descending: bool = False) -> "By":
-        """By a column whose name came from a user, and so must not be read as an expression."""
-        return cls(f"`{column.replace('`', '``')}`", descending)
+    def named(cls, column: str, descending: bool = False, collation: str | None = None) -> "By":
+        """By a column whose name came from a user, and so must not be read as an expression.
+
+        Text sorts by code point; the collation ``UNICODE`` sorts it as a dictionary would.
+        """
+        return cls(f"{_quoted(column)} COLLATE {_quoted(collation)}" if collation else _quoted(column), descending)
 
     @property
     def sql(self) -> str:
@@ -180,5 +183,9 @@ class Numbered:
         return replace(self, frame=self.frame.join(carry, list(_PART)).selectExpr(*self.frame.columns, *combined))
 
 
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _steps(order: Order) -> list[By]:
     return [By(step) if isinstance(step, str) else step for step in order]

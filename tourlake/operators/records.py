@@ -137,7 +137,12 @@ def possibly_of_seasons(raw: DataFrame, seasons: Collection[str]) -> DataFrame:
     """
     if not seasons or not all(season.isascii() and season.isdigit() for season in seasons):
         return raw
-    return raw.where(" OR ".join(f"contains(payload, r'{text}')" for text in (*seasons, r"\u003")))
+    return _containing(raw, *seasons, r"\u003")
+
+
+def possibly_teams(raw: DataFrame) -> DataFrame:
+    """Skip, without parsing them, records with no ``team`` key, no slash and no escape that could spell one."""
+    return _containing(raw, '"team"', "/", r"\u00")
 
 
 def event_metadata(detailed_results: DataFrame) -> DataFrame:
@@ -145,5 +150,9 @@ def event_metadata(detailed_results: DataFrame) -> DataFrame:
     return summarise(detailed_results, EVENT_KEY, *EVENT_FACTS)
 
 
+def _containing(raw: DataFrame, *texts: str) -> DataFrame:
+    return raw.where(" OR ".join(f"contains(payload, r'{text}')" for text in texts))
+
+
 def _complete(checkpoints: DataFrame) -> DataFrame:
     return checkpoints.where("status = 'complete'").selectExpr(*_CHECKPOINT_MATCH, "tournament_name")

@@ -24,6 +24,17 @@ def union_all(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows``, a large share of which may have the same key, to a ``table`` with one row per key.
+
+    Adaptive execution broadcasts the table if it proves small, and otherwise splits a hot key over many tasks.
+    It can only split a join whose sides both come straight from a shuffle, and a table made by grouping on the
+    key would skip its own. Passing the key through a generator hides that partitioning from the planner.
+    """
+    names = ", ".join(key)
+    return rows.join(table.selectExpr(f"inline(array(struct({names})))", f"* EXCEPT ({names})"), list(key), how)
+
+
 def measure(rows: DataFrame, **aggregates: str) -> DataFrame:
     """Counts over a whole table as ``(measure, amount)`` rows, all taken in one pass."""
     pairs = ", ".join(f"'{name}', CAST(coalesce({value}, 0) AS bigint)" for name, value in aggregates.items())

@@ -1,6 +1,7 @@
 """The analytics relations of a snapshot, derived from its raw layer or read as published."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,8 @@ from pyspark.sql import DataFrame
 from tourlake import schemas
 from tourlake.operators import dimensions, records, results, standings
 from tourlake.operators.relational import restrict, union_all
-from tourlake.session import in_parallel, write_down
+from tourlake.scratch import scratch_tables
+from tourlake.session import in_parallel
 from tourlake.sources.snapshot import Snapshot
 
 
@@ -25,18 +27,20 @@ class Analytics:
     def read(self, table: schemas.Table) -> DataFrame:
         return self.snapshot.read(table)
 
-    def staged(self, *, detailed: bool = False) -> "Analytics":
-        """Parse both feeds now, once, into Parquet in the shared folder, and derive everything from that."""
+    @contextmanager
+    def staged(self, *, detailed: bool = False) -> Iterator["Analytics"]:
+        """Parse both feeds once, into scratch Parquet, and derive everything from that within the block."""
+        spark = self.snapshot.spark
         primary = self.detailed_primary_results if detailed else self.completed_results
-        typed = Analytics(self.snapshot)
-        typed.completed_results, typed.league_results = in_parallel(
-            self.snapshot.spark,
-            lambda: write_down(primary.drop("payload", "end_date_text")),
-            lambda: write_down(self.league_results),
-        )
-        if detailed:
-            typed.detailed_primary_results = typed.completed_results
-        return typed
+        with scratch_tables(spark) as save:
+            typed = Analytics(self.snapshot)
+            typed.completed_results, typed.league_results = in_parallel(
+                spark, lambda: save(primary.drop("payload", "end_date_text")), lambda: save(self.league_results)
+            )
+            typed.teams = results.teams_of(typed.completed_results)
+            if detailed:
+                typed.detailed_primary_results = typed.completed_results
+            yield typed
 
     @cached_property
     def completed_results(self) -> DataFrame:
@@ -81,7 +85,8 @@ class Analytics:
 
     @cached_property
     def teams(self) -> DataFrame:
-        return results.teams_of(self.primary_results)
+        candidates = records.possibly_teams(self.read(schemas.RAW_RESULTS))
+        return results.teams_of(records.completed_results(candidates, self.read(schemas.RESULT_CHECKPOINTS)))
 
     @cached_property
     def rounds(self) -> DataFrame:
@@ -122,8 +127,9 @@ class PublishedAnalytics(Analytics):
     Until a rebuild is published they are all empty.
     """
 
-    def staged(self, *, detailed: bool = False) -> Analytics:
-        return self
+    @contextmanager
+    def staged(self, *, detailed: bool = False) -> Iterator[Analytics]:
+        yield self
 
     @cached_property
     def players(self) -> DataFrame:

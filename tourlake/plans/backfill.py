@@ -18,7 +18,9 @@ from tourlake.operators import decisions, leaderboards, leagues, schedules
 from tourlake.operators.ordering import top_rows
 from tourlake.operators.relational import restrict
 from tourlake.plans import raw_layer
-from tourlake.session import cut_lineage, in_parallel
+from tourlake.scratch import cut_lineage
+from tourlake.session import in_parallel
+from tourlake.sources.landing import Inbox
 from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Staged, Writer
 
@@ -30,7 +32,7 @@ _MAX_BROADCAST_IDS = 1_000_000
 
 @dataclass(frozen=True)
 class Scope:
-    """What a load attempts. ``None`` means every season, tour or league.
+    """What a load attempts. ``None`` means every season or tour; a league counts as a tour.
 
     ``limit`` bounds the pending events attempted per tour and season, in loading order. Failed events are
     skipped unless ``retry_failed`` is set, since most fail for their format and would only fail again.
@@ -38,7 +40,6 @@ class Scope:
 
     seasons: Collection[str] | None = None
     tours: Collection[str] | None = None
-    leagues: Collection[str] | None = None
     retry_failed: bool = False
     limit: int | None = None
 
@@ -50,7 +51,7 @@ class Scope:
         return restrict(rows, season_year=self.seasons, org_id=self.tours)
 
     def of_leagues(self, rows: DataFrame) -> DataFrame:
-        return restrict(rows, season_year=self.seasons, league=self.leagues)
+        return restrict(rows, season_year=self.seasons, league=self.tours)
 
 
 EVERYTHING = Scope()
@@ -79,7 +80,7 @@ class StagedLoad:
     checkpoints: DataFrame
 
 
-def update_schedules(writer: Writer, inbox: Snapshot, scope: Scope = EVERYTHING, *, refresh: bool = False) -> None:
+def update_schedules(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING, *, refresh: bool = False) -> None:
     """Fill the schedule cache from saved responses; with ``refresh``, replace cached schedules too."""
     responses = scope.of_primary(inbox.read(schemas.SCHEDULE_RESPONSES))
     changes = schedules.cache_changes(writer.read(schemas.RAW_SCHEDULES), responses, refresh=refresh)
@@ -91,13 +92,13 @@ def scheduled_events(state: Snapshot, as_of: date, scope: Scope = EVERYTHING) ->
     return schedules.eligible_events(scope.of_primary(state.read(schemas.RAW_SCHEDULES)), as_of)
 
 
-def listed_events(inbox: Snapshot, scope: Scope = EVERYTHING) -> DataFrame:
+def listed_events(inbox: Inbox, scope: Scope = EVERYTHING) -> DataFrame:
     """The league events that the saved listings name."""
     return leagues.listed_events(scope.of_leagues(inbox.read(schemas.LEAGUE_LISTINGS)))
 
 
 def load_leaderboards(
-    writer: Writer, inbox: Snapshot, as_of: date, scope: Scope = EVERYTHING, *, refresh_schedules: bool = False
+    writer: Writer, inbox: Inbox, as_of: date, scope: Scope = EVERYTHING, *, refresh_schedules: bool = False
 ) -> LoadReport:
     """Update the schedule cache and load every pending primary-feed event that ended before ``as_of``."""
     update_schedules(writer, inbox, scope, refresh=refresh_schedules)
@@ -105,18 +106,18 @@ def load_leaderboards(
     return finish(writer, stage_leaderboards(writer, events, inbox.read(schemas.LEADERBOARD_RESPONSES), scope))
 
 
-def load_league_events(writer: Writer, inbox: Snapshot, scope: Scope = EVERYTHING) -> LoadReport:
+def load_league_events(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING) -> LoadReport:
     """Load every pending event of the league listings."""
     responses = inbox.read(schemas.LEAGUE_RESPONSES)
     return finish(writer, stage_league_events(writer, listed_events(inbox, scope), responses, scope))
 
 
-def load_both_feeds(writer: Writer, inbox: Snapshot, as_of: date, scope: Scope = EVERYTHING) -> list[LoadReport]:
+def load_both_feeds(writer: Writer, inbox: Inbox, as_of: date, scope: Scope = EVERYTHING) -> list[LoadReport]:
     """Load the primary feed and the league feed, and report on them in that order."""
     return [finish(writer, load) for load in stage_both_feeds(writer, inbox, as_of, scope)]
 
 
-def stage_both_feeds(writer: Writer, inbox: Snapshot, as_of: date, scope: Scope) -> list[StagedLoad]:
+def stage_both_feeds(writer: Writer, inbox: Inbox, as_of: date, scope: Scope) -> list[StagedLoad]:
     """Fill the schedule cache and stage both feeds. They share no table, so they run side by side."""
 
     def primary() -> StagedLoad:

@@ -70,18 +70,23 @@ def export_player_histories(analytics: Analytics, folder: str) -> list[str]:
     return lines.columns
 
 
-def export_dashboard(analytics: Analytics, folder: str) -> list[str]:
-    """Everything a dashboard reads, from one state and without lineage, in a subfolder per dataset."""
-    analytics = analytics.staged()
-    datasets = {
+def dashboard_datasets(analytics: Analytics) -> dict[str, DataFrame]:
+    """Everything a dashboard reads, from one state and without lineage. Absent country tables read as empty."""
+    return {
         "players": analytics.players.selectExpr(*schemas.PLAYER_RESULTS.columns).drop(*schemas.LINEAGE),
         "teams": analytics.teams.drop(*schemas.LINEAGE),
         "summaries": analytics.season_summary,
         "countries": analytics.countries,
         "freshness": schedules.schedule_freshness(analytics.read(schemas.RAW_SCHEDULES)),
     }
-    writes = (partial(write_json, rows, f"{folder}/{name}") for name, rows in datasets.items())
-    in_parallel(analytics.snapshot.spark, *writes)
+
+
+def export_dashboard(analytics: Analytics, folder: str) -> list[str]:
+    """The dashboard's datasets as compressed JSON, in a subfolder each."""
+    with analytics.staged() as typed:
+        datasets = dashboard_datasets(typed)
+        writes = (partial(write_json, rows, f"{folder}/{name}") for name, rows in datasets.items())
+        in_parallel(analytics.snapshot.spark, *writes)
     return list(datasets)
 
 

@@ -13,7 +13,7 @@ from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality import gate
 from tourlake.session import in_parallel
 from tourlake.sources.snapshot import Snapshot
-from tourlake.sources.warehouse import Writer
+from tourlake.sources.warehouse import Staged, Writer
 
 log = logging.getLogger(__name__)
 
@@ -37,30 +37,20 @@ def rebuild(writer: Writer) -> Rebuild:
     The checks run on the written files. Nothing is dropped or repaired to pass them, and until the single
     commit at the end readers get the previous tables.
     """
-    source = Analytics(writer.snapshot).staged(detailed=True)
-    tables = {
-        schemas.PLAYER_RESULTS_WITH_ROUNDS: source.players_with_rounds,
-        schemas.PLAYER_SEASON_SUMMARY: source.season_summary,
-        schemas.TEAM_RESULTS: source.teams,
-        schemas.LEAGUE_PLAYER_COUNTRIES: source.league_countries,
-        schemas.PLAYER_DIRECTORY: source.directory,
-        schemas.EVENT_METADATA: source.event_metadata,
-    }
-    writes = (partial(writer.stage, table, rows, replace=True) for table, rows in tables.items())
-    staged = in_parallel(writer.spark, *writes)
-    written = PublishedAnalytics(writer.preview(staged))
-
-    verdict = _audit(source, written)
-    outcome = Rebuild(verdict, _row_counts(written), written)
+    with Analytics(writer.snapshot).staged(detailed=True) as source:
+        staged = _stage_tables(writer, source)
+        written = PublishedAnalytics(writer.preview(staged))
+        verdict, row_counts = in_parallel(writer.spark, lambda: _audit(source, written), lambda: _row_counts(written))
     if verdict.passed:
         writer.commit(*staged)
-        log.info("Published analytics: %s", outcome.row_counts)
-    return outcome
+        log.info("Published analytics: %s", row_counts)
+    return Rebuild(verdict, row_counts, written)
 
 
 def audit_published(snapshot: Snapshot) -> gate.Verdict:
     """Put the published tables through the gate again, to see whether they and the raw layer have drifted."""
-    return _audit(Analytics(snapshot).staged(), PublishedAnalytics(snapshot))
+    with Analytics(snapshot).staged() as source:
+        return _audit(source, PublishedAnalytics(snapshot))
 
 
 def gate_checks(source: Analytics, players: DataFrame, teams: DataFrame) -> DataFrame:
@@ -84,6 +74,19 @@ def constraint_checks(analytics: Analytics) -> DataFrame:
     )
 
 
+def _stage_tables(writer: Writer, source: Analytics) -> list[Staged]:
+    tables = {
+        schemas.PLAYER_RESULTS_WITH_ROUNDS: source.players_with_rounds,
+        schemas.PLAYER_SEASON_SUMMARY: source.season_summary,
+        schemas.TEAM_RESULTS: source.teams,
+        schemas.LEAGUE_PLAYER_COUNTRIES: source.league_countries,
+        schemas.PLAYER_DIRECTORY: source.directory,
+        schemas.EVENT_METADATA: source.event_metadata,
+    }
+    writes = (partial(writer.stage, table, rows, replace=True) for table, rows in tables.items())
+    return in_parallel(writer.spark, *writes)
+
+
 def _audit(source: Analytics, written: Analytics) -> gate.Verdict:
     return gate.judge(gate_checks(source, written.players, written.teams), constraint_checks(written))
 

@@ -13,7 +13,7 @@ from tourlake.plans import backfill, publish, snapshots
 from tourlake.plans.backfill import LoadReport
 from tourlake.plans.raw_layer import RowCountMismatch
 from tourlake.schemas import DIRECTORY_PAGES
-from tourlake.sources.snapshot import Snapshot
+from tourlake.sources.landing import Inbox
 from tourlake.sources.warehouse import Warehouse, Writer
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ class Refresh:
 
 
 def refresh_season(
-    warehouse: Warehouse, inbox: Snapshot, season: str, as_of: date, *, refresh_schedules: bool = True
+    warehouse: Warehouse, inbox: Inbox, season: str, as_of: date, *, refresh_schedules: bool = True
 ) -> Refresh:
     """Load one season from both feeds, refresh the directory, then rebuild and publish all seasons.
 
@@ -55,7 +55,7 @@ def refresh_season(
         return Refresh(primary, league, publish.rebuild(writer))
 
 
-def rebuild_only(warehouse: Warehouse, directory_from: Snapshot | None = None) -> publish.Rebuild:
+def rebuild_only(warehouse: Warehouse, directory_from: Inbox | None = None) -> publish.Rebuild:
     """Rebuild from what is already loaded, first landing the directory pages of ``directory_from`` if given."""
     with warehouse.writing() as writer:
         if directory_from:
@@ -63,7 +63,7 @@ def rebuild_only(warehouse: Warehouse, directory_from: Snapshot | None = None) -
         return publish.rebuild(writer)
 
 
-def _refresh_directory(writer: Writer, inbox: Snapshot) -> None:
+def _refresh_directory(writer: Writer, inbox: Inbox) -> None:
     with _optional("directory refresh"):
         snapshots.land_directory(writer, inbox.read(DIRECTORY_PAGES))
 

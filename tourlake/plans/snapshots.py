@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tourlake import schemas
 from tourlake.operators import decisions, directory, leaderboards
+from tourlake.operators.relational import look_up
 from tourlake.plans import raw_layer
-from tourlake.session import cut_lineage
+from tourlake.scratch import cut_lineage
 from tourlake.sources.warehouse import Writer
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def land_directory(writer: Writer, pages: DataFrame) -> DataFrame:
     That only warns: the last good snapshot stays in use.
     """
     stored_runs = writer.read(schemas.RAW_DIRECTORY).selectExpr("source_run_id").distinct()
-    judged = cut_lineage(directory.judge_pages(pages).join(stored_runs, "source_run_id", "left_anti"))
+    judged = cut_lineage(look_up(directory.judge_pages(pages), stored_runs, ["source_run_id"], "left_anti"))
     fetches = cut_lineage(directory.judge_fetches(judged))
     for fetch in fetches.where("refused_pages > 0").take(_REFUSALS_LOGGED):
         log.warning(

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourlake.operators.relational import measure, report_rows, summarise, union_all
+from tourlake.operators.relational import look_up, measure, report_rows, summarise, union_all
 from tourlake.operators.results import IS_PLAYER, IS_TEAM
 from tourlake.schemas import EVENT_KEY
 
@@ -32,8 +32,6 @@ CONSTRAINTS = {
     "dangling_raw_id": "league checkpoints that point to no raw event",
 }
 
-# All that the checks read of the completed records.
-COMPLETED_COLUMNS = ("feed", "raw_id", "source_run_id", "result_kind", "ambiguous", "format")
 # What feeds print in place of a score, trimmed and in upper case.
 NO_SCORE_LABELS = ("", "-", "--", "WD", "DQ", "DNS", "CUT")
 _ODD_SCORE = f"score_to_par IS NULL AND upper(trim(score_text)) NOT IN {NO_SCORE_LABELS}"
@@ -90,7 +88,7 @@ def gate_checks(
     scored_in_points = completed.where("format = 'stableford'").selectExpr("feed", "raw_id")
     return _totals(
         measure(
-            complete.join(runs, "source_run_id", "left"),
+            look_up(complete, runs, ["source_run_id"]),
             checkpoint_counts="count_if(row_count != coalesce(visible_rows, 0))",
             no_completed_events="IF(count(*) = 0, 1, 0)",
         ),

@@ -38,6 +38,12 @@ def tournament_summary(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def event_courses(spark: SparkSession, location: str) -> DataFrame:
+    """How many courses each event with rounds was played on, and the first of their names."""
+    with_rounds = _summary(spark, location).where("course_count IS NOT NULL")
+    return pick(with_rounds, "org_id season_year tournament_id course_count course_name")
+
+
 def season_timeline(spark: SparkSession, location: str) -> DataFrame:
     """Each season's events in date order, with field size, missed cuts and the event's header facts."""
     return pick(
@@ -64,6 +70,16 @@ def team_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def sorted_event_results(
+    spark: SparkSession, location: str, sort_by: str = "finish_rank", descending: bool = False
+) -> DataFrame:
+    """Every event's whole field, players and teams together, sorted by rank, score or rounds played."""
+    return pick(
+        events.search_event_results(analytics_at(spark, location).entries, "", By.named(sort_by, descending)),
+        "org_id season_year tournament_id place entry_type entry_id entry_name finish_position score_label",
+    )
+
+
 def search_event_results(
     spark: SparkSession, location: str, term: str = "Van", sort_by: str = "score_to_par", descending: bool = False
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from tourlake.operators.relational import summarise, union_all
 from tourlake.plans import exports, sql
 from tourlake.plans.analytics import Analytics
 from tourlake.queries.inputs import analytics_at
-from tourlake.session import scratch_folder
+from tourlake.scratch import scratch_folder
 from tourlake.sources.exports import read_csv, read_json
 
 SCORE_LABEL_AUDIT = """

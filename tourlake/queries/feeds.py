@@ -10,19 +10,19 @@ from tourlake.operators.ordering import number_small_groups
 from tourlake.operators.relational import pick, union_all
 from tourlake.quality import health
 from tourlake.queries.inputs import AS_OF, tables_at
-from tourlake.session import scratch_folder
-from tourlake.sources import landing
+from tourlake.scratch import scratch_folder
+from tourlake.sources.landing import Landing
 from tourlake.sources.snapshot import Snapshot
 
 
 def read_response_files(spark: SparkSession, location: str) -> DataFrame:
     """Save the leaderboard responses to a landing folder and describe each as read back from it."""
-    folder = scratch_folder(spark, "landing")
-    landing.save_responses(tables_at(spark, location).read(schemas.LEADERBOARD_RESPONSES), folder)
+    landing = Landing(spark, scratch_folder(spark, "landing"))
+    landing.save(schemas.LEADERBOARD_RESPONSES, tables_at(spark, location).read(schemas.LEADERBOARD_RESPONSES))
     return pick(
-        landing.inspect_boards(landing.read_responses(spark, folder, schemas.LEADERBOARD_RESPONSES)),
+        leaderboards.describe_responses(landing.read(schemas.LEADERBOARD_RESPONSES)),
         "response_id org_id season_year tournament_id round_id body_bytes is_json board_status entries",
-    )
+    ).distinct()
 
 
 def validate_schedules(spark: SparkSession, location: str) -> DataFrame:
@@ -62,6 +62,14 @@ def schedule_events(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def eligible_events(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """The events of valid schedules that ended before ``as_of``, whether or not they are loaded."""
+    return pick(
+        schedules.eligible_events(tables_at(spark, location).read(schemas.RAW_SCHEDULES), as_of),
+        "org_id season_year tournament_id tournament_name format event_end_date",
+    )
+
+
 def pending_events(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """The primary-feed events that have ended and still need loading, numbered in loading order."""
     tables = tables_at(spark, location)

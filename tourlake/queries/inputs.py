@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
-from tourlake.session import scratch_folder
+from tourlake.scratch import scratch_folder
 from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Warehouse, Writer
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators import decisions, dimensions, schedules
-from tourlake.operators.relational import pick, summarise, union_all
+from tourlake.operators.relational import look_up, pick, summarise
 from tourlake.plans import backfill, ledgers, snapshots
 from tourlake.plans.backfill import EVERYTHING, Scope
 from tourlake.queries.inputs import AS_OF, scratch_warehouse, scratch_writer, tables_at
@@ -110,7 +110,7 @@ def snapshot_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     with scratch_writer(tables) as writer:
         verdicts = snapshots.land_round_snapshots(writer, tables.read(schemas.LEADERBOARD_RESPONSES))
     stored = summarise(writer.read(schemas.RAW_RESULTS), ["source_run_id"], "count(*) AS found")
-    return verdicts.join(stored, "source_run_id", "left").selectExpr(
+    return look_up(verdicts, stored, ["source_run_id"]).selectExpr(
         "response_id",
         *schemas.EVENT_KEY,
         "round_id",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tourlake import schemas
 from tourlake.operators import dimensions, results
 from tourlake.operators.relational import pick
-from tourlake.queries.inputs import analytics_at, scratch_warehouse
+from tourlake.queries.inputs import analytics_at, scratch_warehouse, tables_at
 
 
 def completed_results(spark: SparkSession, location: str) -> DataFrame:
@@ -67,6 +67,12 @@ def all_entries(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def latest_directory_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """The raw rows of the newest directory snapshot, with every field that the source gave."""
+    snapshot = dimensions.latest_directory_snapshot(tables_at(spark, location).read(schemas.RAW_DIRECTORY))
+    return snapshot.selectExpr(*schemas.RAW_DIRECTORY.columns)
+
+
 def player_directory(spark: SparkSession, location: str) -> DataFrame:
     """The players of the newest directory snapshot, with a cleaned country and code."""
     return analytics_at(spark, location).directory

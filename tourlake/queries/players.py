@@ -65,6 +65,14 @@ def standings_search_page(
     )
 
 
+def player_list(spark: SparkSession, location: str) -> DataFrame:
+    """Every tour's players in order of name, with their career totals."""
+    totals = standings.player_totals(analytics_at(spark, location).players)
+    return pick(
+        standings.standings(totals, By("player_name")), "org_id place player_id player_name seasons events_played wins top_10s"
+    )
+
+
 def metric_leaders(spark: SparkSession, location: str) -> DataFrame:
     """The eight standouts of every tour's latest season, by top tens and by wins."""
     return pick(

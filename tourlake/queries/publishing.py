@@ -10,6 +10,7 @@ from tourlake.operators.relational import report_rows
 from tourlake.plans import backfill, publish, refresh
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality.gate import CONSTRAINTS, GATE_CHECKS
+from tourlake.queries import events
 from tourlake.queries.inputs import AS_OF, SEASON, scratch_warehouse, scratch_writer, tables_at
 from tourlake.sources.warehouse import Warehouse
 
@@ -20,6 +21,13 @@ def rebuild_analytics(spark: SparkSession, location: str) -> DataFrame:
         return _measures(spark, publish.rebuild(writer))
 
 
+def published_tournament_summary(spark: SparkSession, location: str) -> DataFrame:
+    """Publish, then summarise the events as a reader would: from the published tables alone."""
+    warehouse = scratch_warehouse(spark).create(tables_at(spark, location))
+    refresh.rebuild_only(warehouse)
+    return events.tournament_summary(spark, warehouse.root.path)
+
+
 def backfill_then_rebuild(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """Publish, load all history and rebuild again; the second rebuild's measures and what readers then see."""
     tables = tables_at(spark, location)

@@ -15,8 +15,8 @@ from tourlake.queries.inputs import AS_OF, analytics_at, scratch_writer, tables_
 
 def quality_gate(spark: SparkSession, location: str) -> DataFrame:
     """The nine checks that a rebuild of the stored tables would face. The verdict is logged."""
-    analytics = Analytics(tables_at(spark, location)).staged()
-    return gate.judge(publish.gate_checks(analytics, analytics.players, analytics.teams)).as_rows(spark)
+    with Analytics(tables_at(spark, location)).staged() as analytics:
+        return gate.judge(publish.gate_checks(analytics, analytics.players, analytics.teams)).as_rows(spark)
 
 
 def constraint_violations(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:

@@ -7,10 +7,6 @@ WITH fields AS (
         count(CASE finish_rank WHEN 1 THEN 1 END) AS winner_count,
         min(CASE finish_rank WHEN 1 THEN score_to_par END) AS winning_score
     FROM player_results GROUP BY ALL
-), venues AS (
-    SELECT org_id, season_year, tournament_id, count(DISTINCT course_name) AS course_count,
-        min(course_name) AS course_name
-    FROM round_results GROUP BY ALL
 ), sides AS (
     SELECT org_id, season_year, tournament_id, count(*) AS teams FROM team_results GROUP BY ALL
 )
@@ -18,5 +14,5 @@ SELECT fields.*, purse, winners_share, fedex_points, format, cut_score, course_c
     coalesce(teams, 0) AS team_rows
 FROM fields
 LEFT JOIN event_metadata USING (org_id, season_year, tournament_id)
-LEFT JOIN venues USING (org_id, season_year, tournament_id)
+LEFT JOIN event_courses USING (org_id, season_year, tournament_id)
 LEFT JOIN sides USING (org_id, season_year, tournament_id)

@@ -10,7 +10,7 @@ from tourlake.operators.results import entries_of
 from tourlake.plans import backfill, ledgers, publish
 from tourlake.plans.analytics import Analytics
 from tourlake.queries.inputs import AS_OF, scratch_writer, tables_at
-from tourlake.session import scratch_folder, write_down
+from tourlake.scratch import scratch_folder, scratch_tables
 from tourlake.streaming import ingest
 from tourlake.streaming import tables as live
 from tourlake.streaming.arrivals import replay
@@ -22,9 +22,9 @@ _AS_INGESTED = ("ingested_at", "raw_id")
 def stream_ingest(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
     """Load leaderboard responses as they arrive, then rebuild; one row per visible record that this added."""
     tables = tables_at(spark, location)
-    with scratch_writer(tables) as writer:
+    with scratch_writer(tables) as writer, scratch_tables(spark) as save:
         backfill.update_schedules(writer, tables)
-        events = write_down(backfill.scheduled_events(writer.snapshot, as_of))
+        events = save(backfill.scheduled_events(writer.snapshot, as_of))
         for arrivals in replay(tables.read(schemas.LEADERBOARD_RESPONSES), _AS_FETCHED, _folder(spark)):
             ingest.ingest_leaderboards(writer, arrivals, events)
         publish.rebuild(writer)
@@ -35,8 +35,8 @@ def stream_ingest(spark: SparkSession, location: str, as_of: date = AS_OF) -> Da
 def stream_league_ingest(spark: SparkSession, location: str) -> DataFrame:
     """Load league responses as they arrive; one row per checkpoint that this wrote."""
     tables = tables_at(spark, location)
-    with scratch_writer(tables) as writer:
-        events = write_down(backfill.listed_events(tables))
+    with scratch_writer(tables) as writer, scratch_tables(spark) as save:
+        events = save(backfill.listed_events(tables))
         for arrivals in replay(tables.read(schemas.LEAGUE_RESPONSES), _AS_FETCHED, _folder(spark)):
             ingest.ingest_league_events(writer, arrivals, events)
     return pick(

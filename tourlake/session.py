@@ -1,13 +1,11 @@
-"""Session settings, shared scratch space and concurrent jobs."""
+"""Session settings and concurrent jobs."""
 
-import tempfile
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
@@ -40,35 +38,6 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tourlake-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-
-
-def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def write_down(rows: DataFrame) -> DataFrame:
-    """Like ``cut_lineage``, but as Parquet: for wide rows of which several jobs each read a few columns."""
-    folder = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run a few independent jobs at once, so that small Spark stages fill the gaps of large ones."""
     with ThreadPoolExecutor(len(jobs)) as pool:

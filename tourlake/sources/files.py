@@ -1,15 +1,20 @@
 """The few file operations that Spark has no DataFrame API for, on whatever file system a path names."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on any Hadoop-compatible file system. Nothing here deletes or overwrites."""
+    """A folder on any Hadoop-compatible file system. Nothing that was there before is deleted or overwritten."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(path))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._system.makeQualified(given).toString()
 
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
@@ -20,18 +25,12 @@ class Folder:
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
-        stream = self._system.open(self._child(name))
-        try:
+        with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        stream = self._system.create(self._child(name), False)
-        try:
+        with closing(self._system.create(self._child(name), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def make(self, name: str) -> str:
         """Create a subfolder and return its path."""
@@ -42,5 +41,14 @@ class Folder:
         """Rename in one step, unless the target exists. Returns whether it did."""
         return not self.has(target) and self._system.rename(self._child(source), self._child(target))
 
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """Create a subfolder under a new random name, and remove just that subfolder afterwards."""
+        name = f"temporary-{uuid.uuid4().hex}"
+        try:
+            yield self.make(name)
+        finally:
+            self._system.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,40 +1,40 @@
 """Landing folders, where fetchers drop the responses they save.
 
-A file is UTF-8 JSON Lines: one response per line, its body quoted as text beside what was requested. Files
-can be large and are split over tasks, and a broken body cannot break the line it is in.
+Each kind of response has a subfolder of UTF-8 JSON Lines files: one response per line, its body quoted as text
+beside what was requested. Files can be large and are split over tasks, and a broken body cannot break its line.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tourlake.functions.documents import count_of, document, is_json, once
 from tourlake.schemas import Table
 from tourlake.session import apply_defaults
+from tourlake.sources.snapshot import Snapshot
+
+LINE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
+
 
-_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
+@dataclass(frozen=True)
+class Landing:
+    spark: SparkSession
+    root: str
 
+    def save(self, table: Table, responses: DataFrame) -> None:
+        responses.selectExpr(*table.columns).write.mode("append").options(**LINE_FORMAT).json(self.folder(table))
 
-def save_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder."""
-    responses.write.mode("append").options(**_FORMAT).json(folder)
+    def read(self, table: Table) -> DataFrame:
+        """The saved responses, whatever their bodies hold."""
+        return self.read_lines(table).where("unreadable_line IS NULL").drop("unreadable_line")
 
+    def read_lines(self, table: Table) -> DataFrame:
+        """One row per line. A line that is no response at all has its text in ``unreadable_line``."""
+        reader = apply_defaults(self.spark).read.schema(f"{table.schema}, unreadable_line string")
+        return reader.options(**LINE_FORMAT, columnNameOfCorruptRecord="unreadable_line").json(self.folder(table))
 
-def read_responses(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The responses in a landing folder. A line that is no response at all is kept in ``unreadable_line``."""
-    reader = apply_defaults(spark).read.schema(f"{table.schema}, unreadable_line string")
-    return reader.options(**_FORMAT, columnNameOfCorruptRecord="unreadable_line").json(folder)
+    def folder(self, table: Table) -> str:
+        return f"{self.root}/{table.name}"
 
 
-def inspect_boards(responses: DataFrame) -> DataFrame:
-    """One row per distinct leaderboard response with its size, whether it is JSON, and what it claims to be."""
-    layout = "struct<status: string, leaderboardRows: array<struct<>>>"
-    return (
-        responses.selectExpr("*", f"{once(document('body', layout))} AS doc")
-        .selectExpr(
-            "* EXCEPT (body, doc)",
-            "CAST(coalesce(octet_length(body), 0) AS bigint) AS body_bytes",
-            f"doc IS NOT NULL OR {is_json('body')} AS is_json",
-            "doc.status AS board_status",
-            f"{count_of('doc.leaderboardRows')} AS entries",
-        )
-        .distinct()
-    )
+# Where a load finds the saved responses: Parquet tables or a landing folder.
+Inbox = Snapshot | Landing

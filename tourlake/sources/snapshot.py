@@ -4,10 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tourlake.operators.ordering import desc, top_rows
 from tourlake.schemas import RESPONSE_TABLES, STORED_TABLES, Table
 from tourlake.session import apply_defaults
+from tourlake.sources.files import Folder
 
 REVISION = "revision"
 
@@ -26,7 +28,11 @@ class Snapshot:
     @classmethod
     def of_folder(cls, spark: SparkSession, folder: str) -> "Snapshot":
         """The stored tables and saved responses of a folder that has one ``<table>.parquet`` for each."""
-        paths = {table.name: [f"{folder}/{table.name}.parquet"] for table in (*STORED_TABLES, *RESPONSE_TABLES)}
+        root = Folder(spark, folder)
+        names = (table.name for table in (*STORED_TABLES, *RESPONSE_TABLES))
+        paths = {name: [f"{root.path}/{name}.parquet"] for name in names if root.has(f"{name}.parquet")}
+        if not paths:
+            raise FileNotFoundError(f"{root.path} holds none of the tables.")
         return cls(apply_defaults(spark), paths)
 
     def has(self, table: Table) -> bool:
@@ -52,7 +58,8 @@ class Snapshot:
 
     def _merge(self, table: Table, base: str, upserts: Sequence[str]) -> DataFrame:
         changes = self.spark.read.schema(f"{table.schema}, {REVISION} bigint").parquet(*upserts)
-        kept = self.spark.read.schema(table.schema).parquet(base)
-        same_key = [kept[name].eqNullSafe(changes[name]) for name in table.key]
+        stored = self.spark.read.schema(table.schema).parquet(base)
+        same_key = F.expr(" AND ".join(f"base.{name} <=> changes.{name}" for name in table.key))
+        kept = stored.alias("base").join(changes.alias("changes"), same_key, "left_anti")
         latest = top_rows(changes, table.key, [desc(REVISION)], 1) if len(upserts) > 1 else changes
-        return kept.join(changes, same_key, "left_anti").unionByName(latest.selectExpr(*table.columns))
+        return kept.unionByName(latest.selectExpr(*table.columns))

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over folders of arriving Parquet files.
+"""Structured Streaming jobs over folders of arriving files.
 
 Each job works off what has arrived since its last run and stops, so a scheduler can call it as often as it
 likes. None uses a watermark: a final result counts however late it comes.

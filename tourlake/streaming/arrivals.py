@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tourlake.schemas import Table
 from tourlake.session import apply_defaults
 from tourlake.sources.files import Folder
+from tourlake.sources.landing import LINE_FORMAT
 
 # Enough rows to cut deliveries of about equal size.
 _SAMPLE_ROWS = 1000
@@ -15,17 +16,21 @@ _SAMPLE_ROWS = 1000
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Where a table's files arrive, and where the one stream reading them keeps its progress and state."""
+    """Where a table's files arrive, and where the one stream reading them keeps its progress and state.
+
+    The files are ``parquet``, or ``json`` lines as in a landing folder.
+    """
 
     landing: str
     progress: str
+    file_format: str = "parquet"
     max_files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         reader = apply_defaults(spark).readStream.schema(table.schema).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.landing)
+        return reader.load(self.landing, self.file_format, **LINE_FORMAT)
 
     def drain(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> None:
         """Hand every batch that is available to ``handle``, then stop.
@@ -53,7 +58,7 @@ def replay(rows: DataFrame, order: Sequence[str], folder: str, deliveries: int =
     arrived_at, row_id = order
     position = f"array(unix_micros({arrived_at}), {row_id})"
     sample = rows.selectExpr(f"{position} AS position", f"xxhash64({row_id}) AS draw").orderBy("draw")
-    positions = sorted(row.position for row in sample.take(_SAMPLE_ROWS))
+    positions = sorted({tuple(row.position) for row in sample.take(_SAMPLE_ROWS)})
     cuts = [positions[len(positions) * i // deliveries] for i in range(1, deliveries) if positions]
     delivery = " + ".join(["0", *(f"int({position} >= array({at}L, {id_}L))" for at, id_ in cuts)])
 

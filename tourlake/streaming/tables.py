@@ -15,25 +15,28 @@ from tourlake.streaming.arrivals import Arrivals
 
 
 def event_status(responses: DataFrame, cached_schedules: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The status that each event's responses lead to from its checkpoint, with and without retries."""
-    judged = leaderboards.judge_responses(
-        responses.where("round_id IS NULL"), schedules.first_listings(cached_schedules)
+    """The status that each event's responses lead to from its checkpoint, with and without retries.
+
+    Responses are reduced to one row per event before they meet the schedule and the checkpoints, so an event
+    that is polled very often does not crowd a join.
+    """
+    distinct = leaderboards.judge_both_ways(responses.where("round_id IS NULL")).dropDuplicates(["response_id"])
+    as_solo, as_team = (
+        f"""struct({deciding_response(reason, (), retry_failed=False)} AS plain,
+            {deciding_response(reason, (), retry_failed=True)} AS retried)"""
+        for reason in ("solo_reason", "team_reason")
     )
-    distinct = judged.drop("schedule_json").dropDuplicates(["response_id"])
-    decided = summarise(
-        distinct,
-        schemas.EVENT_KEY,
-        f"{deciding_response('reason', (), retry_failed=False)} AS plain",
-        f"{deciding_response('reason', (), retry_failed=True)} AS retried",
-        "count(*) AS responses",
+    events = summarise(distinct, schemas.EVENT_KEY, f"{as_solo} AS solo", f"{as_team} AS team", "count(*) AS responses")
+    decided = events.join(schedules.first_listings(cached_schedules), list(schemas.EVENT_KEY), "left").selectExpr(
+        *schemas.EVENT_KEY, "responses", "IF(format = 'team', team, solo) AS outcome"
     )
     settled = is_settled("checkpoint_status", retry_failed=False)
     complete = is_settled("checkpoint_status", retry_failed=True)
     return with_checkpoint_status(decided, checkpoints, schemas.EVENT_KEY).selectExpr(
         *schemas.EVENT_KEY,
-        f"IF({settled}, checkpoint_status, plain.status) AS status",
-        f"IF({settled}, NULL, plain.response_id) AS response_id",
-        f"IF({complete}, checkpoint_status, retried.status) AS status_with_retry",
+        f"IF({settled}, checkpoint_status, outcome.plain.status) AS status",
+        f"IF({settled}, NULL, outcome.plain.response_id) AS response_id",
+        f"IF({complete}, checkpoint_status, outcome.retried.status) AS status_with_retry",
         "responses",
     )
 
