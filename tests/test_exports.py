@@ -45,10 +45,12 @@ def test_csv_bytes(spark, tmp_path):
 def test_awkward_cells_survive(spark, tmp_path):
     plain = ['"', '""', '\\"', "a\nb", "a\r\nb", "a\rb", "#note", "李", " ", "null", "a\x00b"]
     formulas = ["=1", "+1", "-1", "@a", "\tb", "\rc"]
-    write_csv(spark.createDataFrame(pa.table({"cell": plain + formulas})), str(tmp_path / "out"))
+    write_csv(spark.createDataFrame(pa.table({"other": plain + formulas, "cell": plain + formulas})), str(tmp_path / "out"))
     expected = sorted(plain + [f"'{cell}" for cell in formulas])
-    assert values(read_csv(spark, str(tmp_path / "out"), ["cell"]), "cell") == expected
-    assert sorted(line["cell"] for line in csv_lines(tmp_path / "out")) == expected
+    assert values(read_csv(spark, str(tmp_path / "out"), ["other", "cell"]), "cell") == expected
+    assert sorted(line["cell"] for line in csv_lines(tmp_path / "out")) == sorted(
+        cell.replace("\n", "\r\n") for cell in expected
+    )
 
 
 def test_standings_are_written_in_order_of_place(analytics, data_root, tmp_path):

@@ -30,7 +30,8 @@ def crash_after_commit(monkeypatch, job):
 
     def commit_and_die(writer, *changes):
         commit(writer, *changes)
-        raise OSError("simulated crash")
+        if changes:
+            raise OSError("simulated crash")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
         patch.setattr(Writer, "commit", commit_and_die)

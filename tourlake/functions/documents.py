@@ -10,11 +10,11 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misfit')"
 )
-_EXTENDED_INT = r'\A(?:\{"\$number(?:Int|Long)":"?|(?=[+-]?\d+\z))([+-]?\d+)"?\}?\z'
-_EPOCH_MILLIS = r'\A\{"\$date":(?:\{"\$numberLong":"?)?(-?\d+)"?\}?\}\z'
+_EXTENDED_INT = r'\A(?:\{\s*"\$number(?:Int|Long)"\s*:\s*"?|(?=[+-]?\d+\z))([+-]?\d+)"?\s*\}?\z'
+_EPOCH_MILLIS = r'\A\{\s*"\$date"\s*:\s*(?:\{\s*"\$numberLong"\s*:\s*"?)?(-?\d+)"?[\s}]+\z'
 _DAY = r"((?!0000)\d{4}-\d\d-\d\d)"
 _BARE_DAY = r"\A" + _DAY
-_WRAPPED_DAY = r'\A(?:\{"\$date":")?' + _DAY
+_WRAPPED_DAY = r'\A(?:\{\s*"\$date"\s*:\s*")?' + _DAY
 _MILLIS_PER_DAY = 86_400_000
 # 0001-01-01 and 9999-12-31, in days since 1970.
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
@@ -74,7 +74,7 @@ def first_present(items: str) -> str:
 def extended_int(text: str, data_type: str = "int") -> str:
     """An integer written ``{"$numberInt": "3"}``, ``{"$numberLong": "3"}``, ``3`` or ``"3"``.
 
-    ``text`` is a field read as a string, so a wrapper arrives as compact JSON. Any other spelling, or a
+    ``text`` is a field read as a string, so a wrapper arrives as JSON text. Any other spelling, or a
     number too large for ``data_type``, is null.
     """
     return f"try_cast({_captured(text, _EXTENDED_INT)} AS {data_type})"

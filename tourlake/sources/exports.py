@@ -21,14 +21,18 @@ def spreadsheet_cells(rows: DataFrame) -> DataFrame:
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows in their order as UTF-8 part files: a header, every cell quoted, quotes doubled, CRLF."""
+    """Write rows in their order as UTF-8 part files: a header, every cell quoted, quotes doubled, CRLF.
+
+    A line feed inside a cell is written as CRLF too; ``read_csv`` turns it back.
+    """
     spreadsheet_cells(rows).write.options(**_CSV, quoteAll=True, emptyValue="", lineSep="\r\n").csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read back what ``write_csv`` wrote, every cell as text."""
     reader = spark.read.schema(", ".join(f"`{name}` string" for name in columns))
-    rows = reader.options(**_CSV, multiLine=True).csv(folder)
+    # Left at its default, the escape of the escape is the NUL character, which would vanish from cells.
+    rows = reader.options(**_CSV, multiLine=True, charToEscapeQuoteEscaping='"').csv(folder)
     return rows.selectExpr(*(f"coalesce(`{name}`, '') AS `{name}`" for name in columns))
 
 

@@ -25,7 +25,8 @@ class Landing:
 
     def read(self, table: Table) -> DataFrame:
         """The saved responses, whatever their bodies hold."""
-        return self.read_lines(table).where("unreadable_line IS NULL").drop("unreadable_line")
+        identified = f"{table.columns[0]} IS NOT NULL AND fetched_at IS NOT NULL"
+        return self.read_lines(table).where(identified).drop("unreadable_line")
 
     def read_lines(self, table: Table) -> DataFrame:
         """One row per line. A line that is no response at all has its text in ``unreadable_line``."""
