@@ -108,7 +108,7 @@ def test_round_snapshots_pile_up_outside_the_analytics(start):
     added = writer.read(schemas.RAW_RESULTS).where("response_id = 1").collect()
     assert len({row.source_run_id for row in added}) == len({row.raw_id for row in added}) == 2
     assert set(json.loads(added[0].payload)) == {"tournament", "player"}
-    assert Analytics(writer.snapshot).completed_results.count() == 9
+    assert Analytics(writer.snapshot).completed_results().count() == 9
 
 
 def test_a_broken_fetch_leaves_the_last_good_directory(start, caplog):
@@ -122,5 +122,5 @@ def test_a_broken_fetch_leaves_the_last_good_directory(start, caplog):
             snapshots.land_directory(writer, inbox.read(schemas.DIRECTORY_PAGES))
     stored = values(writer.read(schemas.RAW_DIRECTORY), "raw_id payload")
     assert len(stored) == 3 and json.loads(stored[-1][1]) == {"id": 1, "country": "Last", "extra": None}
-    assert values(Analytics(writer.snapshot).directory, "player_id country") == [("1", "Last")]
+    assert values(Analytics(writer.snapshot).directory(), "player_id country") == [("1", "Last")]
     assert "broken: 1 pages (no_data)" in caplog.text

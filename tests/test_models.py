@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests import builders as make
 from tests.comparing import run_sql, values
 from tourlake.operators import models
+from tourlake.operators.detail import Detail
 from tourlake.queries import scoring, sql
 from tourlake.queries.inputs import analytics_at
 
@@ -76,7 +77,7 @@ def test_cut_predictions_beat_the_base_rate_on_the_held_out_season(spark, data_r
 
 
 def test_cut_predictions_use_nothing_that_happens_after_round_one(spark, hostile_folder):
-    players = analytics_at(spark, hostile_folder).primary_players_with_rounds
+    players = analytics_at(spark, hostile_folder).primary_players(Detail.ROUNDS)
     blinded = players.repartition(3).withColumns(
         {
             "rounds": F.expr("IF(season_year = '2026', filter(rounds, played -> played.round_no = 1), rounds)"),

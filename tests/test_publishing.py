@@ -31,11 +31,11 @@ def sound_tables() -> make.Tables:
 def sound(spark, tmp_path_factory):
     analytics = Analytics(Snapshot.of_folder(spark, sound_tables().write(tmp_path_factory.mktemp("sound"))))
     return {
-        "completed": cut_lineage(analytics.completed_results),
+        "completed": cut_lineage(analytics.completed_results()),
         "checkpoints": analytics.read(schemas.RESULT_CHECKPOINTS),
         "league_checkpoints": analytics.read(schemas.LEAGUE_CHECKPOINTS),
-        "players": cut_lineage(analytics.players.selectExpr(*schemas.PLAYER_RESULTS.columns)),
-        "teams": cut_lineage(analytics.teams),
+        "players": cut_lineage(analytics.player_results()),
+        "teams": cut_lineage(analytics.teams()),
         "raw_events": analytics.read(schemas.RAW_LEAGUE_EVENTS),
     }
 
@@ -82,7 +82,7 @@ def test_each_fault_is_named(sound, table, damage, expected):
 
 
 def visible_players(warehouse):
-    return values(PublishedAnalytics(warehouse.snapshot()).players, "feed raw_id player_id tournament_id")
+    return values(PublishedAnalytics(warehouse.snapshot()).players(), "feed raw_id player_id tournament_id")
 
 
 def test_bad_new_data_stays_loaded_but_unpublished(start, caplog):
@@ -115,7 +115,7 @@ def test_a_deferred_event_stops_the_refresh_but_keeps_completed_ones(start):
     warehouse, inbox = start(tables.responded(make.board("late", make.player("7"), status="Suspended")))
     assert refresh.refresh_season(warehouse, inbox, "2026", AS_OF).outcome == "ingest_blocked"
     assert visible_players(warehouse) == []
-    assert Analytics(warehouse.snapshot()).players.where("tournament_id = 'new'").count() == 1
+    assert Analytics(warehouse.snapshot()).players().where("tournament_id = 'new'").count() == 1
 
 
 def test_unreadable_directory_and_league_files_only_warn(start, tmp_path, caplog):

@@ -73,7 +73,7 @@ def test_a_replayed_batch_does_not_count_twice_and_old_rows_do_not_rename(start,
     pq.write_table(raw[:4], f"{arrivals.landing}/older.parquet")
     run()
     live = warehouse.snapshot().read(schemas.LIVE_SEASON_SUMMARY)
-    assert values(live, "*") == values(Analytics(stored).season_summary, "*")
+    assert values(live, "*") == values(Analytics(stored).season_summary(), "*")
 
 
 def test_event_status_ignores_arrival_order_and_redelivery(spark, hostile_folder, arrivals, tmp_path):

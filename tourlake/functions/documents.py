@@ -35,6 +35,17 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
+def shape(*texts: str, **nested: str | None) -> str:
+    """The layout of an object: the fields to read as text, and others by their layout (``None`` skips one)."""
+    fields = dict.fromkeys(texts, "string") | nested
+    return f"struct<{', '.join(f'`{name}`: {layout}' for name, layout in fields.items() if layout)}>"
+
+
+def list_of(*texts: str, **nested: str | None) -> str:
+    """The layout of a list of objects. Without fields its elements can only be counted."""
+    return f"array<{shape(*texts, **nested)}>"
+
+
 def document(text: str, layout: str) -> str:
     """The JSON in ``text`` as a value of type ``layout``; null unless the whole text is one JSON value.
 
@@ -47,8 +58,9 @@ def document(text: str, layout: str) -> str:
     schema = f"'struct<values: array<{layout}>, closed: boolean, misfit: string>'"
     quick = f"from_json({envelope}, {schema}, {_STRICT_JSON})"
     careful = f"try_variant_get(try_parse_json({envelope}), '$', {schema})"
-    parsed = let("quick", quick, f"IF(quick.misfit IS NULL, quick, {careful})")
-    return let("parsed", parsed, "IF(parsed.closed AND size(parsed.values) = 1, parsed.values[0], NULL)")
+    whole = "read -> read.misfit IS NULL AND read.closed AND size(read.values) = 1"
+    attempts = (f"get(filter(array({attempt}), {whole}), 0)" for attempt in (quick, careful))
+    return f"coalesce({', '.join(attempts)}).values[0]"
 
 
 def is_json(text: str) -> str:
@@ -93,9 +105,12 @@ def extended_date(text: str) -> str:
     day, is null.
     """
     day = f"floor(try_cast({_captured(text, _EPOCH_MILLIS)} AS bigint) / {_MILLIS_PER_DAY})"
-    from_day = f"IF(day BETWEEN {_FIRST_DAY} AND {_LAST_DAY}, date_from_unix_date(CAST(day AS int)), NULL)"
-    return f"coalesce(try_cast({_captured(text, _WRAPPED_DAY)} AS date), {let('day', day, from_day)})"
+    return f"""CASE
+        WHEN {day} BETWEEN {_FIRST_DAY} AND {_LAST_DAY} THEN date_from_unix_date(try_cast({day} AS int))
+        ELSE try_cast({_captured(text, _WRAPPED_DAY)} AS date)
+    END"""
 
 
 def _captured(text: str, pattern: str) -> str:
-    return f"regexp_extract({text}, r'{pattern}', 1)"
+    # No match must be null: casting the empty text instead would throw and catch an exception per row.
+    return f"get(regexp_extract_all({text}, r'{pattern}', 1), 0)"

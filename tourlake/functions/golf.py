@@ -1,7 +1,7 @@
 """Read and write the labels of a golf leaderboard. An unreadable label is null, never zero."""
 
 from tourlake.functions.documents import let
-from tourlake.functions.lists import non_empty, sorted_by
+from tourlake.functions.lists import sort_key
 
 
 def score_to_par(label: str) -> str:
@@ -45,13 +45,15 @@ def team_name(members: str, separator: str = " / ") -> str:
 
 def members_text(members: str) -> str:
     """Members flattened to ``id:first:last|...``, for outputs that cannot hold a list."""
-    return _flattened(members, ("playerId", "firstName", "lastName"))
+    cells = _cells("member.playerId", "member.firstName", "member.lastName")
+    return f"array_join(transform({members}, member -> {cells}), '|')"
 
 
 def rounds_text(rounds: str) -> str:
     """Rounds flattened to ``round:strokes:to_par:course|...`` in that order; null without rounds."""
-    fields = ("round_no", "strokes", "score_to_par", "course_name")
-    return _flattened(sorted_by(non_empty(rounds), fields), fields)
+    fields = ("played.round_no", "played.strokes", "played.score_to_par", "played.course_name")
+    in_order = f"sort_array(transform({rounds}, played -> {sort_key(*fields, text=_cells(*fields))}))"
+    return f"IF(array_size({rounds}) > 0, array_join({in_order}.text, '|'), NULL)"
 
 
 def season_range_label(seasons: str) -> str:
@@ -71,6 +73,6 @@ def flag_code(url: str) -> str:
     return rf"upper(nullif(regexp_extract({url}, r'/(\p{{Alpha}}{{2,3}})\.png\z', 1), ''))"
 
 
-def _flattened(records: str, fields: tuple[str, ...]) -> str:
-    cells = ", ".join(f"CAST(record.{name} AS string)" for name in fields)
-    return f"array_join(transform({records}, record -> array_join(array({cells}), ':', '')), '|')"
+def _cells(*values: str) -> str:
+    texts = ", ".join(f"coalesce(CAST({value} AS string), '')" for value in values)
+    return f"concat_ws(':', {texts})"

@@ -1,23 +1,19 @@
 """Work on the short lists nested in a row, such as a player's rounds or an event's winners."""
 
-from collections.abc import Sequence
-
 
 def non_empty(items: str) -> str:
     """The list, or null when it has no elements."""
     return f"IF(array_size({items}) > 0, {items}, NULL)"
 
 
-def sort_key(*values: str) -> str:
-    """A struct that orders like ``values`` in turn with nulls last; a plain struct puts them first."""
-    fields = ", ".join(f"'n{i}', ({value}) IS NULL, 'v{i}', {value}" for i, value in enumerate(values))
-    return f"named_struct({fields})"
-
+def sort_key(*values: str, **carried: str) -> str:
+    """A struct that orders like ``values`` in turn with nulls last, where a plain struct puts them first.
 
-def sorted_by(records: str, fields: Sequence[str]) -> str:
-    """A list of structs ordered by the named fields, nulls last."""
-    key = sort_key(*(f"item.{name}" for name in fields))
-    return f"sort_array(transform({records}, item -> named_struct('key', {key}, 'item', item))).item"
+    The ``carried`` fields come after those, to be read back by name once the structs are sorted.
+    """
+    fields = [f"'n{i}', ({value}) IS NULL, 'v{i}', {value}" for i, value in enumerate(values)]
+    fields += [f"'{name}', {value}" for name, value in carried.items()]
+    return f"named_struct({', '.join(fields)})"
 
 
 def total(numbers: str) -> str:

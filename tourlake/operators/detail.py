@@ -1,0 +1,23 @@
+"""How much of a raw document to parse."""
+
+from enum import Flag, auto
+
+
+class Detail(Flag):
+    """What a result carries beyond its event, name, position and score.
+
+    Parsing is most of the cost of a query on the raw layer and grows with the fields declared. Catalyst cannot
+    prune the nested fields of ``from_json``, so a query says which of these parts it needs.
+    """
+
+    NONE = 0
+    ROUNDS_PLAYED = auto()
+    ROUNDS = auto()
+    EVENT_FACTS = auto()
+    FLAGS = auto()
+    SCORECARDS = ROUNDS_PLAYED | ROUNDS
+    ALL = ROUNDS_PLAYED | ROUNDS | EVENT_FACTS | FLAGS
+
+    def columns(self, offered: dict["Detail", tuple[str, ...]]) -> list[str]:
+        """The select items that a feed offers for the parts asked for."""
+        return [item for part, items in offered.items() if part in self for item in items]

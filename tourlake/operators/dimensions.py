@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions import golf
-from tourlake.functions.documents import document, once
+from tourlake.functions.documents import document, once, shape
 from tourlake.functions.lists import sort_key
 from tourlake.operators.ordering import desc, sort_columns
 from tourlake.operators.relational import look_up, summarise, union_all
 from tourlake.operators.results import IS_PLAYER
 from tourlake.schemas import EVENT_KEY
 
-PERSON_LAYOUT = "struct<id: string, displayName: string, country: string, countryFlag: string>"
+PERSON_LAYOUT = shape("id", "displayName", "country", "countryFlag")
 
 
 def latest_directory_run(raw_directory: DataFrame) -> DataFrame:

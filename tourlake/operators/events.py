@@ -20,14 +20,26 @@ _CATALOG = (
     f"IF(any({IS_PLAYER}), 'individual', 'team') AS event_type",
     "count(*) AS entries",
 )
+_OF_PLAYERS = f"FILTER (WHERE {IS_PLAYER})"
+_OF_WINNERS = f"FILTER (WHERE {IS_PLAYER} AND finish_rank = 1)"
+_HEADER = (
+    f"min(tournament_name) {_OF_PLAYERS} AS tournament_name",
+    f"max(event_end_date) {_OF_PLAYERS} AS event_end_date",
+    f"count_if({IS_PLAYER}) AS field_size",
+    f"count_if({IS_PLAYER} AND finish_position = 'CUT') AS missed_cut",
+    *EVENT_FACTS,
+)
 # Players are listed by name and teams by id.
 _LISTED_AS = f"IF({IS_PLAYER}, entry_name, entry_id)"
-_WINNER = f"""struct(entry_type, {_LISTED_AS} AS listed_as, entry_id, entry_name, score_label,
-    IF({IS_PLAYER}, entry_name, {golf.team_name('members', ' & ')}) AS shown_as)"""
-_PODIUM = lists.sorted_by(
-    f"collect_list(IF(finish_rank = 1, {_WINNER}, NULL))",
-    ("entry_type", "listed_as", "entry_id", "entry_name", "score_label"),
+_WINNER = lists.sort_key(
+    "entry_type",
+    _LISTED_AS,
+    "entry_id",
+    "entry_name",
+    score_label="score_label",
+    shown_as=f"IF({IS_PLAYER}, entry_name, {golf.team_name('members', ' & ')})",
 )
+_PODIUM = f"sort_array(collect_list(IF(finish_rank = 1, {_WINNER}, NULL)))"
 _WINNER_NAMES = f"array_join({lists.non_empty('array_compact(podium.shown_as)')}, ', ')"
 _WINNING_SCORE = "get(podium, 0).score_label"
 
@@ -57,47 +69,41 @@ def recent_events(entries: DataFrame, k: int = 4) -> DataFrame:
     )
 
 
-def tournament_summary(detailed_results: DataFrame) -> DataFrame:
-    """Field, cut, winner, purse and courses of each event with individual results, in one aggregation.
+def event_headers(results_with_facts: DataFrame, *further: str) -> DataFrame:
+    """The facts shown above each event's leaderboard, and any ``further`` aggregates. Team-only events have none."""
+    return summarise(results_with_facts, EVENT_KEY, *_HEADER, *further).where("field_size > 0")
+
+
+def season_timeline(results_with_facts: DataFrame) -> DataFrame:
+    """Event headers numbered in playing order within their tour and season."""
+    return number_rows(event_headers(results_with_facts), TOUR_SEASON, ("event_end_date", "tournament_id"), "event_no")
+
+
+def tournament_summary(results_with_rounds_and_facts: DataFrame) -> DataFrame:
+    """Event headers with the winner, the cut and the courses, in one aggregation.
 
     ``made_cut`` counts the status ``complete``, a wording that the league feed does not normally use.
     """
-    of_players = f"FILTER (WHERE {IS_PLAYER})"
-    of_winners = f"FILTER (WHERE {IS_PLAYER} AND finish_rank = 1)"
-    events = summarise(
-        detailed_results,
-        EVENT_KEY,
-        f"min(tournament_name) {of_players} AS tournament_name",
-        f"max(event_end_date) {of_players} AS event_end_date",
-        f"count(*) {of_players} AS field_size",
-        f"count_if({IS_PLAYER} AND finish_position = 'CUT') AS missed_cut",
+    events = event_headers(
+        results_with_rounds_and_facts,
         f"count_if({IS_PLAYER} AND player_status = 'complete') AS made_cut",
-        f"min(player_name) {of_winners} AS winner",
-        f"count(*) {of_winners} AS winner_count",
-        f"min(score_to_par) {of_winners} AS winning_score",
+        f"min(player_name) {_OF_WINNERS} AS winner",
+        f"count(*) {_OF_WINNERS} AS winner_count",
+        f"min(score_to_par) {_OF_WINNERS} AS winning_score",
         f"count_if({IS_TEAM}) AS team_rows",
-        f"array_distinct(flatten(collect_set(array_distinct(rounds.course_name)) {of_players})) AS courses",
-        *EVENT_FACTS,
+        f"array_distinct(flatten(collect_set(array_distinct(rounds.course_name)) {_OF_PLAYERS})) AS courses",
     )
-    return events.where("field_size > 0").selectExpr(
+    return events.selectExpr(
         "* EXCEPT (courses)",
         f"CAST({lists.known(lists.non_empty('courses'))} AS bigint) AS course_count",
         "array_min(courses) AS course_name",
     )
 
 
-def event_headers(summary: DataFrame) -> DataFrame:
-    """The facts shown above an event's leaderboard."""
-    return pick(
-        summary,
-        """org_id season_year tournament_id tournament_name event_end_date field_size missed_cut
-        purse winners_share fedex_points format cut_score week_number""",
-    )
-
-
-def season_timeline(summary: DataFrame) -> DataFrame:
-    """Event headers numbered in playing order within their tour and season."""
-    return number_rows(event_headers(summary), TOUR_SEASON, ("event_end_date", "tournament_id"), "event_no")
+def event_courses(rounds: DataFrame) -> DataFrame:
+    """How many courses each event was played on, and the first of their names."""
+    played_on = rounds.selectExpr(*EVENT_KEY, "course_name").distinct()
+    return summarise(played_on, EVENT_KEY, "count(course_name) AS course_count", "min(course_name) AS course_name")
 
 
 def search_tournaments(summary: DataFrame, term: str, sort_by: By) -> DataFrame:

@@ -6,13 +6,13 @@ is read, and only those small verdicts travel to the join with the schedule.
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, extended_int, first_present, is_json, once
+from tourlake.functions.documents import count_of, document, extended_int, first_present, is_json, list_of, once, shape
 from tourlake.operators.decisions import deciding_response, status_of
 from tourlake.operators.relational import look_up, summarise
 from tourlake.schemas import EVENT_KEY
 
-_BOARD_LAYOUT = """struct<orgId: string, year: string, tournId: string, roundId: string, status: string,
-    leaderboardRows: array<struct<playerId: string, teamId: string, players: array<struct<playerId: string>>>>>"""
+_ENTRIES_LAYOUT = list_of("playerId", "teamId", players=list_of("playerId"))
+_BOARD_LAYOUT = shape("orgId", "year", "tournId", "roundId", "status", leaderboardRows=_ENTRIES_LAYOUT)
 _BOARD_FAULT = f"""CASE
     WHEN doc IS NULL THEN IF({is_json('body')}, 'not_object', 'invalid_json')
     WHEN NOT (doc.orgId <=> org_id AND doc.year <=> season_year AND doc.tournId <=> tournament_id
@@ -27,7 +27,7 @@ _IS_TEAM = """(entry.teamId != '' AND array_size(entry.players) > 0
 
 def describe_responses(responses: DataFrame) -> DataFrame:
     """Each response's size, whether it is JSON at all, and the status and number of entries that it claims."""
-    layout = "struct<status: string, leaderboardRows: array<struct<>>>"
+    layout = shape("status", leaderboardRows=list_of())
     return responses.selectExpr("*", f"{once(document('body', layout))} AS doc").selectExpr(
         "* EXCEPT (body, doc)",
         "CAST(coalesce(octet_length(body), 0) AS bigint) AS body_bytes",
@@ -53,7 +53,7 @@ def judge_both_ways(responses: DataFrame) -> DataFrame:
 
 
 def judge_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """Give each response a ``status``, a ``reason`` and its number of ``entries``. Works on a stream as well.
+    """Give each response a ``status``, a ``reason`` and its number of ``entries``.
 
     ``listings`` has one row per scheduled event. It does not apply to a response for a single round.
     """
@@ -100,10 +100,11 @@ def split_boards(boards: DataFrame) -> DataFrame:
     parts = boards.selectExpr(
         "* EXCEPT (body)",
         f"to_json({context}) AS context",
-        f"{document('body', 'struct<leaderboardRows: array<string>>')} AS board",
+        f"{document('body', shape(leaderboardRows='array<string>'))} AS board",
     )
-    entries = parts.selectExpr("* EXCEPT (board)", "posexplode(board.leaderboardRows) AS (index, entry_json)")
-    identity = document("entry_json", "struct<playerId: string, teamId: string>")
+    described = parts.selectExpr("*", f"{_field_names('context')} AS context_fields")
+    entries = described.selectExpr("* EXCEPT (board)", "posexplode(board.leaderboardRows) AS (index, entry_json)")
+    identity = document("entry_json", shape("playerId", "teamId"))
     entry_key = f"IF({_IS_PLAYER}, 'player', 'team')"
     return entries.selectExpr("*", f"{identity} AS entry").selectExpr(
         "* EXCEPT (context, index, entry_json, entry, schedule_json)",
@@ -112,7 +113,6 @@ def split_boards(boards: DataFrame) -> DataFrame:
         f"IF({_IS_PLAYER}, entry.playerId, entry.teamId) AS entry_id",
         f"""concat('{{"tournament":', context, ',"', {entry_key}, '":', entry_json,
             coalesce(concat(',"schedule":', schedule_json), ''), '}}') AS payload""",
-        f"{_field_names('context')} AS context_fields",
         f"{_field_names('entry_json')} AS entry_fields",
         "schedule_json IS NOT NULL AS has_schedule",
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, is_json, once
+from tourlake.functions.documents import count_of, document, is_json, list_of, once, shape
 from tourlake.operators.decisions import deciding_response, is_settled, status_of
 from tourlake.operators.ordering import Numbered
 from tourlake.operators.relational import summarise
@@ -10,10 +10,11 @@ from tourlake.schemas import LEAGUE_EVENT_KEY, LEAGUE_SEASON
 
 LOADING_ORDER = ("first_listed",)
 
-_LISTING_LAYOUT = "struct<items: array<struct<`$ref`: string>>>"
-_RESPONSE_LAYOUT = """struct<events: array<struct<id: string, name: string,
-    status: struct<type: struct<name: string>>,
-    competitions: array<struct<competitors: array<struct<athlete: struct<id: string>>>>>>>>"""
+_LISTING_LAYOUT = shape(items=list_of("$ref"))
+_COMPETITIONS_LAYOUT = list_of(competitors=list_of(athlete=shape("id")))
+_RESPONSE_LAYOUT = shape(
+    events=list_of("id", "name", status=shape(type=shape("name")), competitions=_COMPETITIONS_LAYOUT)
+)
 _FIELD = "get(event.competitions, 0).competitors"
 _FIRST_FAULT = f"""CASE
     WHEN doc IS NULL AND NOT {is_json('body')} THEN 'invalid_json'
@@ -83,5 +84,5 @@ def with_decisions(events: DataFrame, responses: DataFrame, *, retry_failed: boo
 
 def whole_events(responses: DataFrame) -> DataFrame:
     """Add as ``payload`` the event at ``event_index`` of each ``body``, with every field it has."""
-    events = f"{document('body', 'struct<events: array<string>>')}.events"
+    events = f"{document('body', shape(events='array<string>'))}.events"
     return responses.selectExpr("* EXCEPT (body)", f"get({events}, event_index) AS payload")

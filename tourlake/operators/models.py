@@ -24,26 +24,26 @@ def adjusted_ratings(rounds: DataFrame, passes: int = 10) -> DataFrame:
     A session is one round of an event on one course. Each pass rates every session by how its players did
     against their ratings, then every player by how they did against their sessions' difficulty.
 
-    Scores are reduced once to a row per session and player. A pass is two joins with that table and two
-    aggregations; its shuffles by player and by session are reused from pass to pass.
+    A pass is two joins with the saved scores and two aggregations. The scores' shuffles by player and by
+    session are reused from pass to pass, so mostly ratings and difficulties move.
     """
-    scored = rounds.where("player_id IS NOT NULL AND score_to_par IS NOT NULL").selectExpr(
-        "player_id", "score_to_par", f"struct({', '.join(EVENT_KEY)}, round_no, course_name) AS session"
-    )
-    scores = cut_lineage(summarise(scored, ["session", "player_id"], "count(*) AS n", "sum(score_to_par) AS total"))
+    if passes < 1:
+        raise ValueError("At least one pass is needed.")
+    scores = _scores_by_session(rounds)
     rated = scores.selectExpr("*", "0D AS rating")
     for done in range(1, passes + 1):
-        sessions = summarise(rated, ["session"], "sum(total - n * rating) / sum(n) AS difficulty")
+        sessions = summarise(rated, ["session"], "avg(score_to_par - rating) AS difficulty")
         ratings = summarise(
             scores.join(sessions, "session"),
             ["player_id"],
-            "sum(total - n * difficulty) / sum(n) AS rating",
-            *(("sum(n) AS rounds_scored", "sum(total) / sum(n) AS avg_to_par") if done == passes else ()),
+            "count(*) AS rounds_scored",
+            "avg(score_to_par) AS avg_to_par",
+            "avg(score_to_par - difficulty) AS rating",
         )
         if done % _PASSES_PER_PLAN == 0 and done < passes:
             ratings = cut_lineage(ratings)
         rated = look_up(scores, ratings, ["player_id"], "inner")
-    return ratings.selectExpr("player_id", "rounds_scored", "avg_to_par", f"{STANDARD_PAR} + rating AS adjusted_avg")
+    return ratings.selectExpr("* EXCEPT (rating)", f"{STANDARD_PAR} + rating AS adjusted_avg")
 
 
 def first_round_examples(players_with_rounds: DataFrame) -> DataFrame:
@@ -73,6 +73,16 @@ def predict_missed_cut(players_with_rounds: DataFrame, season: str) -> DataFrame
     )
 
 
+def _scores_by_session(rounds: DataFrame) -> DataFrame:
+    """Scores with a number in place of the five columns that name a session, which makes every join cheaper."""
+    scored = rounds.where("player_id IS NOT NULL AND score_to_par IS NOT NULL")
+    fields = summarise(
+        scored, (*EVENT_KEY, "round_no", "course_name"), "collect_list(struct(player_id, score_to_par)) AS field"
+    )
+    numbered = fields.selectExpr("monotonically_increasing_id() AS session", "field")
+    return cut_lineage(numbered.selectExpr("session", "inline(field)"))
+
+
 def _fit_log_odds(training: DataFrame) -> str:
     """Fit the regression and return it as a SQL expression.
 

@@ -10,76 +10,66 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tourlake.functions import golf
-from tourlake.functions.documents import count_of, document, extended_date, extended_int, field, once
+from tourlake.functions.documents import count_of, document, extended_date, extended_int, field, list_of, once, shape
 from tourlake.functions.lists import non_empty
+from tourlake.operators.detail import Detail
 from tourlake.operators.relational import summarise
 from tourlake.schemas import EVENT_KEY, EVENT_METADATA, MEMBERS_TYPE
 
 _CHECKPOINT_MATCH = ["source_run_id", *EVENT_KEY]
 
-_BOARD = "orgId: string, year: string, tournId: string"
-_PLAYER = "playerId: string, firstName: string, lastName: string, position: string, total: string, status: string"
-_TEAM = f"struct<teamId: string, position: string, total: string, players: {MEMBERS_TYPE}>"
-
-# Parsing is most of a query's cost and grows with the fields declared, so there are three layouts.
-_KEY_LAYOUT = f"struct<tournament: struct<{_BOARD}>>"
-_RESULT_LAYOUT = f"""struct<
-    tournament: struct<{_BOARD}>,
-    player: struct<{_PLAYER}, rounds: array<struct<>>>,
-    team: variant,
-    schedule: struct<format: string, date: struct<end: string>>>"""
-_DETAILED_LAYOUT = f"""struct<
-    tournament: struct<{_BOARD}, cutLines: array<struct<cutScore: string, cutCount: string>>>,
-    player: struct<{_PLAYER},
-        rounds: array<struct<roundId: string, strokes: string, scoreToPar: string, courseName: string>>>,
-    team: variant,
-    schedule: struct<format: string, date: struct<end: string, weekNumber: string>,
-        name: string, purse: string, winnersShare: string, fedexCupPoints: string>>"""
+_EVENT_FIELDS = ("orgId", "year", "tournId")
+_TEAM_LAYOUT = shape("teamId", "position", "total", players=MEMBERS_TYPE)
 
 _CLAIMED_EVENT = (
     "doc.tournament.orgId AS org_id",
     "doc.tournament.year AS season_year",
     "doc.tournament.tournId AS tournament_id",
 )
-_DETAILS = (
-    f"""transform(doc.player.rounds, played -> named_struct(
-        'round_no', {extended_int('played.roundId')},
-        'strokes', {extended_int('played.strokes')},
-        'score_to_par', {golf.score_to_par('played.scoreToPar')},
-        'course_name', played.courseName)) AS rounds""",
-    "doc.schedule.name AS schedule_name",
-    "doc.schedule.date.weekNumber AS week_number",
-    f"{extended_int('doc.schedule.purse', 'bigint')} AS purse",
-    f"{extended_int('doc.schedule.winnersShare', 'bigint')} AS winners_share",
-    f"{extended_int('doc.schedule.fedexCupPoints')} AS fedex_points",
-    "get(doc.tournament.cutLines, 0).cutScore AS cut_score",
-    f"{extended_int('get(doc.tournament.cutLines, 0).cutCount')} AS cut_count",
-)
+_DETAILS = {
+    Detail.ROUNDS_PLAYED: (f"{count_of('doc.player.rounds')} AS rounds_played",),
+    Detail.ROUNDS: (
+        f"""transform(doc.player.rounds, played -> named_struct(
+            'round_no', {extended_int('played.roundId')},
+            'strokes', {extended_int('played.strokes')},
+            'score_to_par', {golf.score_to_par('played.scoreToPar')},
+            'course_name', played.courseName)) AS rounds""",
+    ),
+    Detail.EVENT_FACTS: (
+        "doc.schedule.name AS schedule_name",
+        "doc.schedule.date.weekNumber AS week_number",
+        f"{extended_int('doc.schedule.purse', 'bigint')} AS purse",
+        f"{extended_int('doc.schedule.winnersShare', 'bigint')} AS winners_share",
+        f"{extended_int('doc.schedule.fedexCupPoints')} AS fedex_points",
+        "get(doc.tournament.cutLines, 0).cutScore AS cut_score",
+        f"{extended_int('get(doc.tournament.cutLines, 0).cutCount')} AS cut_count",
+    ),
+}
 # Every record repeats its event's facts; where they disagree, the greatest value stands.
 EVENT_FACTS = tuple(f"max({name}) AS {name}" for name in EVENT_METADATA.columns if name not in EVENT_KEY)
 
 
 def keyed_records(raw: DataFrame) -> DataFrame:
     """Raw records with the event key that their payload claims, and nothing else parsed."""
-    parsed = raw.selectExpr("*", f"{once(document('payload', _KEY_LAYOUT))} AS doc")
+    layout = shape(tournament=shape(*_EVENT_FIELDS))
+    parsed = raw.selectExpr("*", f"{once(document('payload', layout))} AS doc")
     return parsed.selectExpr("* EXCEPT (doc)", *_CLAIMED_EVENT)
 
 
-def typed_records(raw: DataFrame, *, detailed: bool = False) -> DataFrame:
+def typed_records(raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
     """Raw records as typed results, source labels kept beside the numbers read from them.
 
     ``result_kind`` is ``team``, ``player``, or ``combined_team`` for a team that the feed lists as one player
     named ``A/ B``. A record with neither a player nor a team has none; with both or neither it is
-    ``ambiguous``. ``detailed`` adds the rounds and the event's purse, points and cut line.
+    ``ambiguous``.
     """
-    layout = _DETAILED_LAYOUT if detailed else _RESULT_LAYOUT
     name = golf.full_name("doc.player")
     # The key list is only consulted for the few records without a readable player.
     has_player = """(doc.player IS NOT NULL
         OR (doc IS NOT NULL AND array_contains(json_object_keys(payload), 'player') IS TRUE))"""
-    classified = raw.selectExpr("*", f"{once(document('payload', layout))} AS doc").selectExpr(
+    classified = raw.selectExpr("*", f"{once(document('payload', _layout(detail)))} AS doc").selectExpr(
         "*",
-        f"{field('doc.team', '$', _TEAM)} AS team",
+        f"{field('doc.team', '$', _TEAM_LAYOUT)} AS team",
         f"""CASE
             WHEN doc.team IS NOT NULL THEN 'team'
             WHEN contains({name}, '/') THEN 'combined_team'
@@ -110,8 +100,7 @@ def typed_records(raw: DataFrame, *, detailed: bool = False) -> DataFrame:
         f"""IF(result_kind = 'player' AND doc.schedule.format = 'stableford',
             NULL, {golf.score_to_par(total)}) AS score_to_par""",
         "doc.player.status AS player_status",
-        f"{count_of('doc.player.rounds')} AS rounds_played",
-        *(_DETAILS if detailed else ()),
+        *detail.columns(_DETAILS),
     )
 
 
@@ -120,9 +109,9 @@ def visible(records: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return records.join(_complete(checkpoints), _CHECKPOINT_MATCH)
 
 
-def completed_results(raw: DataFrame, checkpoints: DataFrame, *, detailed: bool = False) -> DataFrame:
+def completed_results(raw: DataFrame, checkpoints: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
     """The typed records that count. Stray snapshots and failed or interrupted loads stay out."""
-    return visible(typed_records(raw, detailed=detailed), checkpoints)
+    return visible(typed_records(raw, detail), checkpoints)
 
 
 def unpublished_raw(raw: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -145,9 +134,25 @@ def possibly_teams(raw: DataFrame) -> DataFrame:
     return _containing(raw, '"team"', "/", r"\u00")
 
 
-def event_metadata(detailed_results: DataFrame) -> DataFrame:
+def event_metadata(results_with_facts: DataFrame) -> DataFrame:
     """Each event's purse, points, format and cut line, recovered from its records."""
-    return summarise(detailed_results, EVENT_KEY, *EVENT_FACTS)
+    return summarise(results_with_facts, EVENT_KEY, *EVENT_FACTS)
+
+
+def _layout(detail: Detail) -> str:
+    facts = Detail.EVENT_FACTS in detail
+    round_fields = ("roundId", "strokes", "scoreToPar", "courseName") if Detail.ROUNDS in detail else ()
+    rounds = list_of(*round_fields) if detail & Detail.SCORECARDS else None
+    return shape(
+        tournament=shape(*_EVENT_FIELDS, cutLines=list_of("cutScore", "cutCount") if facts else None),
+        player=shape("playerId", "firstName", "lastName", "position", "total", "status", rounds=rounds),
+        team="variant",
+        schedule=(
+            shape("format", "name", "purse", "winnersShare", "fedexCupPoints", date=shape("end", "weekNumber"))
+            if facts
+            else shape("format", date=shape("end"))
+        ),
+    )
 
 
 def _containing(raw: DataFrame, *texts: str) -> DataFrame:

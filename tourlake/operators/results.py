@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions import golf
-from tourlake.functions.documents import count_of, document, iso_day, once
+from tourlake.functions.documents import count_of, document, iso_day, list_of, once, shape
+from tourlake.operators.detail import Detail
 from tourlake.operators.relational import union_all
 from tourlake.schemas import EVENT_KEY, TEAM_RESULTS
 
@@ -20,23 +21,20 @@ LEAGUE_RUN_ID = "00000000-0000-0000-0000-000000000000"
 IS_PLAYER = "result_kind = 'player'"
 IS_TEAM = "result_kind IN ('team', 'combined_team')"
 
-_LEAGUE_EVENT_LAYOUT = """struct<name: string, endDate: string, competitions: array<struct<
-    competitors: array<struct<
-        athlete: struct<id: string, displayName: string, flag: struct<alt: string, href: string>>,
-        score: struct<displayValue: string>,
-        linescores: array<struct<value: variant>>,
-        status: struct<displayValue: string, position: struct<displayName: string>,
-            type: struct<name: string, shortDetail: string, description: string>>>>>>>"""
+_LEAGUE_DETAILS = {
+    Detail.ROUNDS_PLAYED: (f"{count_of('filter(entry.linescores, line -> line.value IS NOT NULL)')} AS rounds_played",),
+    Detail.FLAGS: ("entry.athlete.flag.alt AS flag_name", "entry.athlete.flag.href AS flag_url"),
+}
 
 
-def league_results(raw_events: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def league_results(raw_events: DataFrame, checkpoints: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
     """One typed row per competitor of the league events that a complete checkpoint points to.
 
     Only a finisher has a rank: the feed gives cut players a numeric position too. Events are unnested before
     the join, so their large documents are never shuffled.
     """
     events = raw_events.selectExpr(
-        "raw_id", "ingested_at", f"{once(document('payload', _LEAGUE_EVENT_LAYOUT))} AS doc"
+        "raw_id", "ingested_at", f"{once(document('payload', _league_layout(detail)))} AS doc"
     ).selectExpr(
         "raw_id",
         "ingested_at",
@@ -60,9 +58,7 @@ def league_results(raw_events: DataFrame, checkpoints: DataFrame) -> DataFrame:
         "entry.score.displayValue AS score_text",
         f"{golf.score_to_par('entry.score.displayValue')} AS score_to_par",
         "entry.status.type.description AS player_status",
-        f"{count_of('filter(entry.linescores, line -> line.value IS NOT NULL)')} AS rounds_played",
-        "entry.athlete.flag.alt AS flag_name",
-        "entry.athlete.flag.href AS flag_url",
+        *detail.columns(_LEAGUE_DETAILS),
         "'league' AS feed",
         "'player' AS result_kind",
         f"'{LEAGUE_RUN_ID}' AS source_run_id",
@@ -119,3 +115,13 @@ def entries_of(results: DataFrame) -> DataFrame:
         f"IF({IS_PLAYER}, player_name, {golf.team_name('members')}) AS entry_name",
         f"{golf.score_label('score_to_par', 'score_text')} AS score_label",
     )
+
+
+def _league_layout(detail: Detail) -> str:
+    competitors = list_of(
+        athlete=shape("id", "displayName", flag=shape("alt", "href") if Detail.FLAGS in detail else None),
+        score=shape("displayValue"),
+        status=shape("displayValue", position=shape("displayName"), type=shape("name", "shortDetail", "description")),
+        linescores=list_of(value="variant") if Detail.ROUNDS_PLAYED in detail else None,
+    )
+    return shape("name", "endDate", competitions=list_of(competitors=competitors))

@@ -13,6 +13,7 @@ from tourlake.functions.documents import (
     is_json,
     let,
     once,
+    shape,
 )
 from tourlake.operators.ordering import By, top_rows
 from tourlake.schemas import TOUR_SEASON
@@ -21,7 +22,7 @@ from tourlake.schemas import TOUR_SEASON
 DEFAULT_TOUR = "1"
 LOADING_ORDER = ("event_end_date", "tournament_id")
 
-_LAYOUT = "struct<orgId: string, year: string, schedule: array<variant>>"
+_LAYOUT = shape("orgId", "year", schedule="array<variant>")
 _END_DATE = extended_date(field("event", "$.date.end"))
 _DOCUMENT_FAULT = f"""CASE
     WHEN doc IS NULL AND NOT {is_json('payload')} THEN 'invalid_json'

@@ -2,178 +2,157 @@
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from functools import cached_property
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tourlake import schemas
 from tourlake.operators import dimensions, records, results, standings
+from tourlake.operators.detail import Detail
 from tourlake.operators.relational import restrict, union_all
 from tourlake.scratch import scratch_tables
 from tourlake.session import in_parallel
 from tourlake.sources.snapshot import Snapshot
 
 
+@dataclass(frozen=True)
 class Analytics:
     """Relations derived lazily from the raw layer, whether or not they would pass the quality gate.
 
     Each use of a relation parses the raw JSON again. A job that uses several should go through ``staged``.
-    The ``detailed`` relations also carry each player's ``rounds`` and the event's purse, points and cut line.
     """
 
-    def __init__(self, snapshot: Snapshot):
-        self.snapshot = snapshot
+    snapshot: Snapshot
 
     def read(self, table: schemas.Table) -> DataFrame:
         return self.snapshot.read(table)
 
     @contextmanager
-    def staged(self, *, detailed: bool = False) -> Iterator["Analytics"]:
+    def staged(self, detail: Detail = Detail.NONE) -> Iterator["Analytics"]:
         """Parse both feeds once, into scratch Parquet, and derive everything from that within the block."""
         spark = self.snapshot.spark
-        primary = self.detailed_primary_results if detailed else self.completed_results
         with scratch_tables(spark) as save:
-            typed = Analytics(self.snapshot)
-            typed.completed_results, typed.league_results = in_parallel(
-                spark, lambda: save(primary.drop("payload", "end_date_text")), lambda: save(self.league_results)
+            completed, league = in_parallel(
+                spark,
+                lambda: save(self.completed_results(detail).drop("payload", "end_date_text")),
+                lambda: save(self.league_results(detail)),
             )
-            typed.teams = results.teams_of(typed.completed_results)
-            if detailed:
-                typed.detailed_primary_results = typed.completed_results
-            yield typed
+            yield _StagedAnalytics(self.snapshot, completed, league)
 
-    @cached_property
-    def completed_results(self) -> DataFrame:
-        return records.completed_results(self.read(schemas.RAW_RESULTS), self.read(schemas.RESULT_CHECKPOINTS))
+    def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return self._completed(self.read(schemas.RAW_RESULTS), detail)
 
-    @cached_property
-    def detailed_primary_results(self) -> DataFrame:
-        raw, checkpoints = self.read(schemas.RAW_RESULTS), self.read(schemas.RESULT_CHECKPOINTS)
-        return records.completed_results(raw, checkpoints, detailed=True)
+    def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        raw, checkpoints = self.read(schemas.RAW_LEAGUE_EVENTS), self.read(schemas.LEAGUE_CHECKPOINTS)
+        return results.league_results(raw, checkpoints, detail)
 
-    @cached_property
-    def league_results(self) -> DataFrame:
-        return results.league_results(self.read(schemas.RAW_LEAGUE_EVENTS), self.read(schemas.LEAGUE_CHECKPOINTS))
+    def primary_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return self.completed_results(detail)
 
-    @cached_property
-    def primary_results(self) -> DataFrame:
-        return self.completed_results
+    def results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return union_all(self.primary_results(detail), self.league_results(detail))
 
-    @cached_property
-    def results(self) -> DataFrame:
-        return union_all(self.primary_results, self.league_results)
+    def entries(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return results.entries_of(self.results(detail))
 
-    @cached_property
-    def detailed_results(self) -> DataFrame:
-        return union_all(self.detailed_primary_results, self.league_results)
+    def players(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return results.players_of(self.results(detail))
 
-    @cached_property
-    def entries(self) -> DataFrame:
-        return results.entries_of(self.results)
+    def primary_players(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return results.players_of(self.primary_results(detail))
 
-    @cached_property
-    def players(self) -> DataFrame:
-        return results.players_of(self.results)
+    def player_results(self) -> DataFrame:
+        """``players`` with exactly the columns of the table of that name."""
+        return self.players(Detail.ROUNDS_PLAYED).selectExpr(*schemas.PLAYER_RESULTS.columns)
 
-    @cached_property
-    def players_with_rounds(self) -> DataFrame:
-        return results.players_of(self.detailed_results)
-
-    @cached_property
-    def primary_players_with_rounds(self) -> DataFrame:
-        return results.players_of(self.detailed_primary_results)
+    def players_in(self, seasons: Collection[str]) -> DataFrame:
+        """The players of some seasons, skipping the other seasons' documents before they are parsed."""
+        checkpoints = restrict(self.read(schemas.LEAGUE_CHECKPOINTS), season_year=seasons)
+        events = self.read(schemas.RAW_LEAGUE_EVENTS).join(checkpoints, "raw_id", "left_semi")
+        primary = self._completed(records.possibly_of_seasons(self.read(schemas.RAW_RESULTS), seasons))
+        both = union_all(restrict(primary, season_year=seasons), results.league_results(events, checkpoints))
+        return results.players_of(both)
 
-    @cached_property
     def teams(self) -> DataFrame:
-        candidates = records.possibly_teams(self.read(schemas.RAW_RESULTS))
-        return results.teams_of(records.completed_results(candidates, self.read(schemas.RESULT_CHECKPOINTS)))
+        return results.teams_of(self._completed(records.possibly_teams(self.read(schemas.RAW_RESULTS))))
 
-    @cached_property
     def rounds(self) -> DataFrame:
-        return results.rounds_of(self.primary_players_with_rounds)
+        return results.rounds_of(self.primary_players(Detail.ROUNDS))
 
-    @cached_property
     def event_metadata(self) -> DataFrame:
-        return records.event_metadata(self.detailed_primary_results)
+        return records.event_metadata(self.completed_results(Detail.EVENT_FACTS))
 
-    @cached_property
     def season_summary(self) -> DataFrame:
-        return standings.season_summary(self.players)
+        return standings.season_summary(self.players())
 
-    @cached_property
     def directory(self) -> DataFrame:
         return dimensions.player_directory(self.read(schemas.RAW_DIRECTORY))
 
-    @cached_property
     def league_countries(self) -> DataFrame:
-        return dimensions.league_player_countries(self.league_results)
+        return dimensions.league_player_countries(self.league_results(Detail.FLAGS))
 
-    @cached_property
     def countries(self) -> DataFrame:
-        return dimensions.player_countries(self.directory, self.league_countries)
+        return dimensions.player_countries(self.directory(), self.league_countries())
+
+    def _completed(self, raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
+        return records.completed_results(raw, self.read(schemas.RESULT_CHECKPOINTS), detail)
 
-    def players_in(self, seasons: Collection[str]) -> DataFrame:
-        """The player results of some seasons, skipping the others' records before they are parsed."""
-        primary = records.completed_results(
-            records.possibly_of_seasons(self.read(schemas.RAW_RESULTS), seasons),
-            self.read(schemas.RESULT_CHECKPOINTS),
-        )
-        return restrict(results.players_of(union_all(primary, self.league_results)), season_year=seasons)
+
+@dataclass(frozen=True)
+class _StagedAnalytics(Analytics):
+    completed: DataFrame
+    league: DataFrame
+
+    def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return self.completed
+
+    def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return self.league
+
+    def teams(self) -> DataFrame:
+        return results.teams_of(self.completed)
 
 
 class PublishedAnalytics(Analytics):
     """The same relations from the tables of the last published rebuild: typed Parquet, no JSON.
 
-    Until a rebuild is published they are all empty.
+    Until a rebuild is published they are empty. ``completed_results`` and ``league_results`` are views of the
+    raw layer here too.
     """
 
     @contextmanager
-    def staged(self, *, detailed: bool = False) -> Iterator[Analytics]:
+    def staged(self, detail: Detail = Detail.NONE) -> Iterator[Analytics]:
         yield self
 
-    @cached_property
-    def players(self) -> DataFrame:
+    def players(self, detail: Detail = Detail.NONE) -> DataFrame:
         return self.read(schemas.PLAYER_RESULTS_WITH_ROUNDS)
 
-    @cached_property
-    def players_with_rounds(self) -> DataFrame:
-        return self.players
+    def primary_players(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return self.players().where("feed = 'primary'")
 
-    @cached_property
-    def primary_players_with_rounds(self) -> DataFrame:
-        return self.players.where("feed = 'primary'")
+    def players_in(self, seasons: Collection[str]) -> DataFrame:
+        return restrict(self.players(), season_year=seasons)
 
-    @cached_property
     def teams(self) -> DataFrame:
         return self.read(schemas.TEAM_RESULTS)
 
-    @cached_property
-    def results(self) -> DataFrame:
-        return results.combine(self.players, self.teams)
+    def results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        both = results.combine(self.players(), self.teams())
+        if Detail.EVENT_FACTS in detail:
+            return both.join(self.event_metadata(), list(schemas.EVENT_KEY), "left")
+        return both
 
-    @cached_property
-    def primary_results(self) -> DataFrame:
-        return self.results.where("feed = 'primary'")
+    def primary_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return self.results(detail).where("feed = 'primary'")
 
-    @cached_property
-    def detailed_results(self) -> DataFrame:
-        return self.results.join(self.event_metadata, list(schemas.EVENT_KEY), "left")
-
-    @cached_property
     def event_metadata(self) -> DataFrame:
         return self.read(schemas.EVENT_METADATA)
 
-    @cached_property
     def season_summary(self) -> DataFrame:
         return self.read(schemas.PLAYER_SEASON_SUMMARY)
 
-    @cached_property
     def directory(self) -> DataFrame:
         return self.read(schemas.PLAYER_DIRECTORY)
 
-    @cached_property
     def league_countries(self) -> DataFrame:
         return self.read(schemas.LEAGUE_PLAYER_COUNTRIES)
-
-    def players_in(self, seasons: Collection[str]) -> DataFrame:
-        return restrict(self.players, season_year=seasons)

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tourlake import schemas
 from tourlake.functions.numbers import rounded_ratio
 from tourlake.operators import schedules, standings
+from tourlake.operators.detail import Detail
 from tourlake.operators.dimensions import with_country
-from tourlake.operators.ordering import Order, desc, sort_columns
+from tourlake.operators.ordering import desc, sort_columns
 from tourlake.operators.relational import pick
 from tourlake.operators.results import IS_PLAYER
 from tourlake.plans.analytics import Analytics
@@ -18,8 +19,8 @@ from tourlake.sources.exports import write_csv, write_json
 
 def export_standings(analytics: Analytics, folder: str) -> list[str]:
     """Every tour's career standings, in order of place."""
-    totals = with_country(standings.player_totals(analytics.players), analytics.countries)
-    lines = _in_order(totals, ("org_id", *standings.STANDINGS_ORDER)).selectExpr(
+    totals = with_country(standings.player_totals(analytics.players()), analytics.countries())
+    lines = totals.orderBy(*sort_columns(("org_id", *standings.STANDINGS_ORDER))).selectExpr(
         "org_id",
         "player_name",
         "country",
@@ -39,9 +40,9 @@ def export_standings(analytics: Analytics, folder: str) -> list[str]:
 def export_leaderboards(analytics: Analytics, folder: str) -> list[str]:
     """Every event's players and teams in finishing order; an event is never split over files."""
     # Teams have no country. Their ids stand in for the missing player id so that they do not pile up on null.
-    entries = analytics.entries.selectExpr("* EXCEPT (player_id)", "entry_id AS player_id")
+    entries = analytics.entries(Detail.ROUNDS_PLAYED).selectExpr("* EXCEPT (player_id)", "entry_id AS player_id")
     order = (*schemas.EVENT_KEY, "finish_rank", f"IF({IS_PLAYER}, entry_name, entry_id)")
-    boards = with_country(entries, analytics.countries).repartition(*schemas.EVENT_KEY)
+    boards = with_country(entries, analytics.countries()).repartition(*schemas.EVENT_KEY)
     lines = boards.sortWithinPartitions(*sort_columns(order)).selectExpr(
         *schemas.EVENT_KEY,
         "tournament_name AS tournament",
@@ -62,10 +63,12 @@ def export_leaderboards(analytics: Analytics, folder: str) -> list[str]:
 def export_player_histories(analytics: Analytics, folder: str) -> list[str]:
     """Every player's results, newest first. A long history runs on into the next file."""
     results = pick(
-        analytics.players,
+        analytics.player_results(),
         "org_id player_id tournament_name event_end_date player_name finish_position score_to_par rounds_played",
     )
-    lines = _in_order(results, (*schemas.PLAYER_KEY, desc("event_end_date"), "tournament_name"))
+    order = sort_columns((*schemas.PLAYER_KEY, desc("event_end_date"), "tournament_name"))
+    # A sort samples its input before it reads it. The rebalance lets both read a shuffle, not the raw JSON.
+    lines = results.hint("rebalance").orderBy(*order)
     write_csv(lines, folder)
     return lines.columns
 
@@ -73,23 +76,18 @@ def export_player_histories(analytics: Analytics, folder: str) -> list[str]:
 def dashboard_datasets(analytics: Analytics) -> dict[str, DataFrame]:
     """Everything a dashboard reads, from one state and without lineage. Absent country tables read as empty."""
     return {
-        "players": analytics.players.selectExpr(*schemas.PLAYER_RESULTS.columns).drop(*schemas.LINEAGE),
-        "teams": analytics.teams.drop(*schemas.LINEAGE),
-        "summaries": analytics.season_summary,
-        "countries": analytics.countries,
+        "players": analytics.player_results().drop(*schemas.LINEAGE),
+        "teams": analytics.teams().drop(*schemas.LINEAGE),
+        "summaries": analytics.season_summary(),
+        "countries": analytics.countries(),
         "freshness": schedules.schedule_freshness(analytics.read(schemas.RAW_SCHEDULES)),
     }
 
 
 def export_dashboard(analytics: Analytics, folder: str) -> list[str]:
     """The dashboard's datasets as compressed JSON, in a subfolder each."""
-    with analytics.staged() as typed:
+    with analytics.staged(Detail.ROUNDS_PLAYED | Detail.FLAGS) as typed:
         datasets = dashboard_datasets(typed)
         writes = (partial(write_json, rows, f"{folder}/{name}") for name, rows in datasets.items())
         in_parallel(analytics.snapshot.spark, *writes)
     return list(datasets)
-
-
-def _in_order(rows: DataFrame, order: Order) -> DataFrame:
-    # A sort samples its input before it reads it. The rebalance lets both read a shuffle, not the raw JSON.
-    return rows.hint("rebalance").orderBy(*sort_columns(order))

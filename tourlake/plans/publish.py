@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tourlake import schemas
+from tourlake.operators.detail import Detail
 from tourlake.operators.relational import measure, union_all
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality import gate
@@ -37,7 +38,7 @@ def rebuild(writer: Writer) -> Rebuild:
     The checks run on the written files. Nothing is dropped or repaired to pass them, and until the single
     commit at the end readers get the previous tables.
     """
-    with Analytics(writer.snapshot).staged(detailed=True) as source:
+    with Analytics(writer.snapshot).staged(Detail.ALL) as source:
         staged = _stage_tables(writer, source)
         written = PublishedAnalytics(writer.preview(staged))
         verdict, row_counts = in_parallel(writer.spark, lambda: _audit(source, written), lambda: _row_counts(written))
@@ -56,7 +57,7 @@ def audit_published(snapshot: Snapshot) -> gate.Verdict:
 def gate_checks(source: Analytics, players: DataFrame, teams: DataFrame) -> DataFrame:
     """The gate's checks of ``players`` and ``teams`` against the raw layer of ``source``."""
     return gate.gate_checks(
-        source.completed_results,
+        source.completed_results(),
         source.read(schemas.RESULT_CHECKPOINTS),
         source.read(schemas.LEAGUE_CHECKPOINTS),
         players,
@@ -67,7 +68,7 @@ def gate_checks(source: Analytics, players: DataFrame, teams: DataFrame) -> Data
 def constraint_checks(analytics: Analytics) -> DataFrame:
     """The key, required-column, status and link checks of a warehouse."""
     return gate.constraint_checks(
-        analytics.results,
+        analytics.results(),
         analytics.read(schemas.RESULT_CHECKPOINTS),
         analytics.read(schemas.LEAGUE_CHECKPOINTS),
         analytics.read(schemas.RAW_LEAGUE_EVENTS),
@@ -76,27 +77,27 @@ def constraint_checks(analytics: Analytics) -> DataFrame:
 
 def _stage_tables(writer: Writer, source: Analytics) -> list[Staged]:
     tables = {
-        schemas.PLAYER_RESULTS_WITH_ROUNDS: source.players_with_rounds,
-        schemas.PLAYER_SEASON_SUMMARY: source.season_summary,
-        schemas.TEAM_RESULTS: source.teams,
-        schemas.LEAGUE_PLAYER_COUNTRIES: source.league_countries,
-        schemas.PLAYER_DIRECTORY: source.directory,
-        schemas.EVENT_METADATA: source.event_metadata,
+        schemas.PLAYER_RESULTS_WITH_ROUNDS: source.players(Detail.SCORECARDS),
+        schemas.PLAYER_SEASON_SUMMARY: source.season_summary(),
+        schemas.TEAM_RESULTS: source.teams(),
+        schemas.LEAGUE_PLAYER_COUNTRIES: source.league_countries(),
+        schemas.PLAYER_DIRECTORY: source.directory(),
+        schemas.EVENT_METADATA: source.event_metadata(),
     }
     writes = (partial(writer.stage, table, rows, replace=True) for table, rows in tables.items())
     return in_parallel(writer.spark, *writes)
 
 
 def _audit(source: Analytics, written: Analytics) -> gate.Verdict:
-    return gate.judge(gate_checks(source, written.players, written.teams), constraint_checks(written))
+    return gate.judge(gate_checks(source, written.players(), written.teams()), constraint_checks(written))
 
 
 def _row_counts(written: Analytics) -> dict[str, int]:
     counts = union_all(
-        measure(written.players, players="count(*)"),
-        measure(written.teams, teams="count(*)"),
-        measure(written.league_countries, league_countries="count(*)"),
-        measure(written.directory, directory="count(*)"),
-        measure(written.season_summary, season_rows="count(*)"),
+        measure(written.players(), players="count(*)"),
+        measure(written.teams(), teams="count(*)"),
+        measure(written.league_countries(), league_countries="count(*)"),
+        measure(written.directory(), directory="count(*)"),
+        measure(written.season_summary(), season_rows="count(*)"),
     )
     return dict(counts.collect())

@@ -1,6 +1,5 @@
 """Open the analytics to ad-hoc SQL."""
 
-from tourlake import schemas
 from tourlake.functions import golf
 from tourlake.functions.documents import extended_date, extended_int
 from tourlake.plans.analytics import Analytics
@@ -20,14 +19,14 @@ def register(analytics: Analytics) -> None:
     Pass values to a statement as ``spark.sql(text, args)``, which binds them instead of splicing them in.
     """
     views = {
-        "completed_results": analytics.completed_results,
-        "player_results": analytics.players.selectExpr(*schemas.PLAYER_RESULTS.columns),
-        "team_results": analytics.teams,
-        "round_results": analytics.rounds,
-        "event_metadata": analytics.event_metadata,
-        "player_directory": analytics.directory,
-        "player_countries": analytics.countries,
-        "player_season_summary": analytics.season_summary,
+        "completed_results": analytics.completed_results(),
+        "player_results": analytics.player_results(),
+        "team_results": analytics.teams(),
+        "round_results": analytics.rounds(),
+        "event_metadata": analytics.event_metadata(),
+        "player_directory": analytics.directory(),
+        "player_countries": analytics.countries(),
+        "player_season_summary": analytics.season_summary(),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

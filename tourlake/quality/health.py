@@ -119,11 +119,11 @@ def quality_profile(results: DataFrame, raw: DataFrame, checkpoints: DataFrame)
 
 
 def warehouse_inventory(
-    detailed_results: DataFrame, raw: DataFrame, checkpoints: DataFrame, cached_schedules: DataFrame
+    results_with_rounds: DataFrame, raw: DataFrame, checkpoints: DataFrame, cached_schedules: DataFrame
 ) -> DataFrame:
     """One row of stock figures for every layer, from one pass over each table."""
     figures = side_by_side(
-        _result_stock(detailed_results),
+        _result_stock(results_with_rounds),
         raw.selectExpr(
             "count(*) AS raw_results",
             "count(DISTINCT source_run_id) AS raw_runs",
@@ -169,7 +169,7 @@ def _load_counts(decided: DataFrame, eligible: str) -> DataFrame:
     )
 
 
-def _result_stock(detailed_results: DataFrame) -> DataFrame:
+def _result_stock(results_with_rounds: DataFrame) -> DataFrame:
     """Exact distinct counts of four kinds of thing in one shuffle.
 
     Each result names the things it involves: its event, and for a player their season, id and courses. The
@@ -183,7 +183,7 @@ def _result_stock(detailed_results: DataFrame) -> DataFrame:
             ('player' AS kind, array(player_id) AS id)), array()),
         coalesce(transform(array_distinct({rounds}.course_name),
             course -> ('course' AS kind, array(course) AS id)), array()))"""
-    mentions = detailed_results.selectExpr(
+    mentions = results_with_rounds.selectExpr(
         "feed",
         "result_kind",
         "event_end_date",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import events
+from tourlake.operators.detail import Detail
 from tourlake.operators.ordering import By
 from tourlake.operators.relational import pick
 from tourlake.operators.results import with_members_as_text
@@ -11,18 +12,18 @@ from tourlake.queries.inputs import analytics_at
 
 def event_catalog(spark: SparkSession, location: str) -> DataFrame:
     """Every completed event, individual or team, newest first within its tour."""
-    return events.event_catalog(analytics_at(spark, location).entries)
+    return events.event_catalog(analytics_at(spark, location).entries())
 
 
 def event_winners(spark: SparkSession, location: str) -> DataFrame:
     """Each event's winners, shared and team wins included, with the winning score."""
-    return events.event_winners(analytics_at(spark, location).entries)
+    return events.event_winners(analytics_at(spark, location).entries())
 
 
 def recent_events(spark: SparkSession, location: str) -> DataFrame:
     """Every tour's latest completed event with its winners, and the three events before it."""
     return pick(
-        events.recent_events(analytics_at(spark, location).entries),
+        events.recent_events(analytics_at(spark, location).entries()),
         """org_id place season_year tournament_id tournament_name event_end_date event_type entries winners
         winning_score""",
     )
@@ -40,14 +41,13 @@ def tournament_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def event_courses(spark: SparkSession, location: str) -> DataFrame:
     """How many courses each event with rounds was played on, and the first of their names."""
-    with_rounds = _summary(spark, location).where("course_count IS NOT NULL")
-    return pick(with_rounds, "org_id season_year tournament_id course_count course_name")
+    return events.event_courses(analytics_at(spark, location).rounds())
 
 
 def season_timeline(spark: SparkSession, location: str) -> DataFrame:
     """Each season's events in date order, with field size, missed cuts and the event's header facts."""
     return pick(
-        events.season_timeline(_summary(spark, location)),
+        events.season_timeline(analytics_at(spark, location).results(Detail.EVENT_FACTS)),
         """org_id season_year tournament_id event_no tournament_name event_end_date field_size missed_cut purse
         winners_share fedex_points format cut_score week_number""",
     )
@@ -56,7 +56,7 @@ def season_timeline(spark: SparkSession, location: str) -> DataFrame:
 def event_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     """Every event's individual leaderboard, with total strokes and round-by-round detail."""
     return pick(
-        events.event_leaderboards(analytics_at(spark, location).players_with_rounds),
+        events.event_leaderboards(analytics_at(spark, location).players(Detail.SCORECARDS)),
         """org_id season_year tournament_id place player_id player_name finish_position finish_rank score_text
         score_to_par player_status rounds_played total_strokes round_detail""",
     )
@@ -65,7 +65,7 @@ def event_leaderboards(spark: SparkSession, location: str) -> DataFrame:
 def team_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     """Every team event's leaderboard."""
     return pick(
-        events.team_leaderboards(analytics_at(spark, location).teams),
+        events.team_leaderboards(analytics_at(spark, location).teams()),
         "org_id season_year tournament_id place team_id team_name finish_position finish_rank score_text score_to_par",
     )
 
@@ -75,7 +75,7 @@ def sorted_event_results(
 ) -> DataFrame:
     """Every event's whole field, players and teams together, sorted by rank, score or rounds played."""
     return pick(
-        events.search_event_results(analytics_at(spark, location).entries, "", By.named(sort_by, descending)),
+        events.search_event_results(analytics_at(spark, location).entries(), "", By.named(sort_by, descending)),
         "org_id season_year tournament_id place entry_type entry_id entry_name finish_position score_label",
     )
 
@@ -85,7 +85,7 @@ def search_event_results(
 ) -> DataFrame:
     """Every event's players and team members searched by name, the matches sorted by any column."""
     return pick(
-        events.search_event_results(analytics_at(spark, location).entries, term, By.named(sort_by, descending)),
+        events.search_event_results(analytics_at(spark, location).entries(), term, By.named(sort_by, descending)),
         "org_id season_year tournament_id place entry_type entry_id entry_name finish_position score_to_par field_size",
     )
 
@@ -103,7 +103,7 @@ def search_tournaments(
 def latest_winners(spark: SparkSession, location: str) -> DataFrame:
     """The ten most recent individual winners over all tours."""
     return pick(
-        events.latest_winners(analytics_at(spark, location).players),
+        events.latest_winners(analytics_at(spark, location).players()),
         "place org_id season_year tournament_id event_end_date tournament_name player_id player_name score_to_par",
     )
 
@@ -111,7 +111,7 @@ def latest_winners(spark: SparkSession, location: str) -> DataFrame:
 def team_winners(spark: SparkSession, location: str) -> DataFrame:
     """The outright winners of team events, their scores kept as team scores."""
     return pick(
-        with_members_as_text(events.team_winners(analytics_at(spark, location).teams)),
+        with_members_as_text(events.team_winners(analytics_at(spark, location).teams())),
         "raw_id org_id season_year tournament_id tournament_name team_id members finish_position score_to_par",
     )
 
@@ -119,10 +119,10 @@ def team_winners(spark: SparkSession, location: str) -> DataFrame:
 def lowest_winning_scores(spark: SparkSession, location: str) -> DataFrame:
     """The six lowest individual winning scores of every tour."""
     return pick(
-        events.lowest_winning_scores(analytics_at(spark, location).players),
+        events.lowest_winning_scores(analytics_at(spark, location).players()),
         "org_id place season_year tournament_id tournament_name event_end_date player_id player_name score_to_par",
     )
 
 
 def _summary(spark: SparkSession, location: str) -> DataFrame:
-    return events.tournament_summary(analytics_at(spark, location).detailed_results)
+    return events.tournament_summary(analytics_at(spark, location).results(Detail.ROUNDS | Detail.EVENT_FACTS))

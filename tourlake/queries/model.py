@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators import dimensions, results
+from tourlake.operators.detail import Detail
 from tourlake.operators.relational import pick
 from tourlake.queries.inputs import analytics_at, scratch_warehouse, tables_at
 
@@ -11,7 +12,7 @@ from tourlake.queries.inputs import analytics_at, scratch_warehouse, tables_at
 def completed_results(spark: SparkSession, location: str) -> DataFrame:
     """The raw records that a complete checkpoint points to, each classified as a player or a team."""
     return pick(
-        analytics_at(spark, location).completed_results,
+        analytics_at(spark, location).completed_results(),
         "raw_id org_id season_year tournament_id tournament_name result_kind source_run_id ingested_at",
     )
 
@@ -19,7 +20,7 @@ def completed_results(spark: SparkSession, location: str) -> DataFrame:
 def primary_player_results(spark: SparkSession, location: str) -> DataFrame:
     """The primary feed's individual results, source labels beside the ranks and scores read from them."""
     return pick(
-        results.players_of(analytics_at(spark, location).primary_results),
+        analytics_at(spark, location).primary_players(Detail.ROUNDS_PLAYED),
         """raw_id org_id season_year tournament_id player_id tournament_name event_end_date player_name
         finish_position finish_rank score_text score_to_par player_status rounds_played source_run_id ingested_at""",
     )
@@ -28,7 +29,7 @@ def primary_player_results(spark: SparkSession, location: str) -> DataFrame:
 def league_player_results(spark: SparkSession, location: str) -> DataFrame:
     """The competitors of completed league events, shaped like the primary feed's results."""
     return pick(
-        analytics_at(spark, location).league_results,
+        analytics_at(spark, location).league_results(Detail.ROUNDS_PLAYED),
         """org_id season_year tournament_id entry_no player_id tournament_name event_end_date player_name
         finish_position finish_rank score_text score_to_par player_status rounds_played raw_id ingested_at""",
     )
@@ -36,18 +37,18 @@ def league_player_results(spark: SparkSession, location: str) -> DataFrame:
 
 def player_results(spark: SparkSession, location: str) -> DataFrame:
     """Write the individual results of both feeds as one table, and read it back."""
-    return _written(schemas.PLAYER_RESULTS, analytics_at(spark, location).players)
+    return _written(schemas.PLAYER_RESULTS, analytics_at(spark, location).player_results())
 
 
 def team_results(spark: SparkSession, location: str) -> DataFrame:
     """Write the team results with their members as a list, and read them back with that list as text."""
-    return results.with_members_as_text(_written(schemas.TEAM_RESULTS, analytics_at(spark, location).teams))
+    return results.with_members_as_text(_written(schemas.TEAM_RESULTS, analytics_at(spark, location).teams()))
 
 
 def round_results(spark: SparkSession, location: str) -> DataFrame:
     """One row per round that a primary-feed player played."""
     return pick(
-        analytics_at(spark, location).rounds,
+        analytics_at(spark, location).rounds(),
         """raw_id entry_no org_id season_year tournament_id tournament_name player_id player_name
         course_name round_no strokes score_to_par""",
     )
@@ -55,13 +56,13 @@ def round_results(spark: SparkSession, location: str) -> DataFrame:
 
 def event_metadata(spark: SparkSession, location: str) -> DataFrame:
     """Each primary event's purse, points, format and cut line."""
-    return analytics_at(spark, location).event_metadata
+    return analytics_at(spark, location).event_metadata()
 
 
 def all_entries(spark: SparkSession, location: str) -> DataFrame:
     """Player and team results side by side, with the keys and labels that reports show."""
     return pick(
-        analytics_at(spark, location).entries,
+        analytics_at(spark, location).entries(),
         """org_id season_year tournament_id event_key tournament_name event_end_date entry_type entry_id
         entry_name finish_position finish_rank score_text score_to_par score_label""",
     )
@@ -75,44 +76,44 @@ def latest_directory_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 def player_directory(spark: SparkSession, location: str) -> DataFrame:
     """The players of the newest directory snapshot, with a cleaned country and code."""
-    return analytics_at(spark, location).directory
+    return analytics_at(spark, location).directory()
 
 
 def league_player_countries(spark: SparkSession, location: str) -> DataFrame:
     """Each league athlete's latest known country."""
-    return analytics_at(spark, location).league_countries
+    return analytics_at(spark, location).league_countries()
 
 
 def player_countries(spark: SparkSession, location: str) -> DataFrame:
     """Directory and league countries as one lookup by player id."""
-    return analytics_at(spark, location).countries
+    return analytics_at(spark, location).countries()
 
 
 def team_members(spark: SparkSession, location: str) -> DataFrame:
     """The identified players who appear in teams."""
-    return dimensions.team_members(analytics_at(spark, location).teams)
+    return dimensions.team_members(analytics_at(spark, location).teams())
 
 
 def player_dimension(spark: SparkSession, location: str) -> DataFrame:
     """One name for every known player id, including people who only played in teams."""
-    return dimensions.player_dimension(analytics_at(spark, location).results)
+    return dimensions.player_dimension(analytics_at(spark, location).results())
 
 
 def tournament_dimension(spark: SparkSession, location: str) -> DataFrame:
     """The tournament ids and names of each primary-feed tour."""
-    return dimensions.tournament_dimension(analytics_at(spark, location).primary_results)
+    return dimensions.tournament_dimension(analytics_at(spark, location).primary_results())
 
 
 def referenced_countries(spark: SparkSession, location: str) -> DataFrame:
     """The country codes that players in the results need a flag for, each with one country name."""
     analytics = analytics_at(spark, location)
-    people = dimensions.player_dimension(analytics.results)
-    return dimensions.referenced_countries(analytics.directory, analytics.league_countries, people)
+    people = dimensions.player_dimension(analytics.results())
+    return dimensions.referenced_countries(analytics.directory(), analytics.league_countries(), people)
 
 
 def available_seasons(spark: SparkSession, location: str) -> DataFrame:
     """The seasons that each tour and each player has results for, with a short range label."""
-    return dimensions.available_seasons(analytics_at(spark, location).results)
+    return dimensions.available_seasons(analytics_at(spark, location).results())
 
 
 def _written(table: schemas.Table, rows: DataFrame) -> DataFrame:

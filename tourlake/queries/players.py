@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import standings
+from tourlake.operators.detail import Detail
 from tourlake.operators.dimensions import with_country
 from tourlake.operators.ordering import By
 from tourlake.operators.relational import pick
@@ -14,7 +15,7 @@ from tourlake.schemas import TOUR, TOUR_SEASON
 
 def player_season_summary(spark: SparkSession, location: str) -> DataFrame:
     """Each player's starts, wins, top tens and missed cuts per tour and season."""
-    return analytics_at(spark, location).season_summary
+    return analytics_at(spark, location).season_summary()
 
 
 def season_leaders(spark: SparkSession, location: str, season: str = SEASON) -> DataFrame:
@@ -27,7 +28,7 @@ def career_standings(spark: SparkSession, location: str) -> DataFrame:
     """Every tour's players ranked over all seasons, with rates, average finish and country."""
     analytics = analytics_at(spark, location)
     return pick(
-        standings.standings(with_country(standings.player_totals(analytics.players), analytics.countries)),
+        standings.standings(with_country(standings.player_totals(analytics.players()), analytics.countries())),
         """org_id player_id place player_name country country_code seasons_played seasons events_played wins
         top_10s cuts top_10_rate best_finish avg_finish""",
     )
@@ -58,7 +59,7 @@ def standings_search_page(
     descending: bool = True,
 ) -> DataFrame:
     """One page, counted from 0, of each tour's career standings after a search by name."""
-    totals = standings.player_totals(analytics_at(spark, location).players)
+    totals = standings.player_totals(analytics_at(spark, location).players())
     return pick(
         standings.standings_page(totals, term, By.named(sort_by, descending), page),
         "org_id place player_id player_name events_played wins top_10s top_10_rate page total_rows total_pages",
@@ -67,7 +68,7 @@ def standings_search_page(
 
 def player_list(spark: SparkSession, location: str) -> DataFrame:
     """Every tour's players in order of name, with their career totals."""
-    totals = standings.player_totals(analytics_at(spark, location).players)
+    totals = standings.player_totals(analytics_at(spark, location).players())
     return pick(
         standings.standings(totals, By("player_name")), "org_id place player_id player_name seasons events_played wins top_10s"
     )
@@ -76,7 +77,7 @@ def player_list(spark: SparkSession, location: str) -> DataFrame:
 def metric_leaders(spark: SparkSession, location: str) -> DataFrame:
     """The eight standouts of every tour's latest season, by top tens and by wins."""
     return pick(
-        standings.metric_leaders(analytics_at(spark, location).results),
+        standings.metric_leaders(analytics_at(spark, location).results()),
         "org_id metric place season_year player_id player_name metric_value",
     )
 
@@ -84,7 +85,7 @@ def metric_leaders(spark: SparkSession, location: str) -> DataFrame:
 def career_leaders(spark: SparkSession, location: str) -> DataFrame:
     """Every tour's ten all-time leaders by wins, top tens, starts and top-ten rate."""
     return pick(
-        standings.career_leaders(standings.player_totals(analytics_at(spark, location).players)),
+        standings.career_leaders(standings.player_totals(analytics_at(spark, location).players())),
         "org_id metric place player_id player_name metric_value events_played",
     )
 
@@ -92,7 +93,7 @@ def career_leaders(spark: SparkSession, location: str) -> DataFrame:
 def best_seasons(spark: SparkSession, location: str) -> DataFrame:
     """The six best single seasons that players have had on every tour."""
     return pick(
-        standings.best_seasons(analytics_at(spark, location).season_summary),
+        standings.best_seasons(analytics_at(spark, location).season_summary()),
         "org_id place season_year player_id player_name events_played wins top_10s",
     )
 
@@ -100,13 +101,13 @@ def best_seasons(spark: SparkSession, location: str) -> DataFrame:
 def wins_by_country(spark: SparkSession, location: str) -> DataFrame:
     """The eight countries with the most individual titles on every tour."""
     analytics = analytics_at(spark, location)
-    return pick(standings.wins_by_country(analytics.players, analytics.countries), "org_id place country wins winners")
+    return pick(standings.wins_by_country(analytics.players(), analytics.countries()), "org_id place country wins winners")
 
 
 def overview_kpis(spark: SparkSession, location: str) -> DataFrame:
     """The headline figures of every tour and season."""
     return pick(
-        standings.headline_figures(analytics_at(spark, location).results, TOUR_SEASON),
+        standings.headline_figures(analytics_at(spark, location).results(), TOUR_SEASON),
         """org_id season_year events individual_events team_events players player_records team_records winners
         first_date last_date""",
     )
@@ -115,7 +116,7 @@ def overview_kpis(spark: SparkSession, location: str) -> DataFrame:
 def alltime_kpis(spark: SparkSession, location: str) -> DataFrame:
     """The all-time headline figures of every tour."""
     return pick(
-        standings.headline_figures(analytics_at(spark, location).results, TOUR),
+        standings.headline_figures(analytics_at(spark, location).results(), TOUR),
         "org_id seasons events individual_events team_events players winners titles",
     )
 
@@ -123,7 +124,7 @@ def alltime_kpis(spark: SparkSession, location: str) -> DataFrame:
 def player_roster(spark: SparkSession, location: str) -> DataFrame:
     """Every player's season with totals, scoring and best finish, in roster order."""
     return pick(
-        standings.player_roster(standings.player_profiles(analytics_at(spark, location).players_with_rounds)),
+        standings.player_roster(standings.player_profiles(analytics_at(spark, location).players(Detail.ROUNDS))),
         """org_id season_year player_id place player_name events_played wins top_10s cuts latest_event_date
         best_finish rounds_logged scoring_avg avg_to_par best_round""",
     )
@@ -132,7 +133,7 @@ def player_roster(spark: SparkSession, location: str) -> DataFrame:
 def player_history(spark: SparkSession, location: str) -> DataFrame:
     """Every player's results in date order, with total strokes and round-by-round detail."""
     return pick(
-        standings.player_history(analytics_at(spark, location).players_with_rounds),
+        standings.player_history(analytics_at(spark, location).players(Detail.SCORECARDS)),
         """org_id player_id start_no season_year tournament_id tournament_name event_end_date finish_position
         finish_rank score_text score_to_par player_status rounds_played total_strokes round_detail""",
     )
@@ -141,7 +142,7 @@ def player_history(spark: SparkSession, location: str) -> DataFrame:
 def finish_trend(spark: SparkSession, location: str) -> DataFrame:
     """Every player's finishes over time, split into unbroken runs of ranked results."""
     return pick(
-        standings.finish_trend(analytics_at(spark, location).players),
+        standings.finish_trend(analytics_at(spark, location).players()),
         """org_id player_id start_no season_year tournament_id event_end_date finish_position finish_rank
         run_no run_length""",
     )

@@ -44,8 +44,8 @@ def rebuild_with_directory_refresh(spark: SparkSession, location: str) -> DataFr
     """Land the directory and rebuild without loading results; the new directory beside the old countries."""
     tables = tables_at(spark, location)
     rebuilt = refresh.rebuild_only(scratch_warehouse(spark).create(tables), directory_from=tables)
-    before = Analytics(tables).directory.selectExpr("player_id AS previous_id", "country AS previous_country")
-    directory = rebuilt.candidate.directory
+    before = Analytics(tables).directory().selectExpr("player_id AS previous_id", "country AS previous_country")
+    directory = rebuilt.candidate.directory()
     return directory.join(before, directory["player_id"].eqNullSafe(before["previous_id"]), "left").selectExpr(
         "* EXCEPT (previous_id)", f"{rebuilt.published} AS published"
     )
@@ -83,7 +83,7 @@ def _visible_results(warehouse: Warehouse) -> tuple[int | None, int | None]:
     if not snapshot.has(schemas.PLAYER_RESULTS):
         return None, None
     published = PublishedAnalytics(snapshot)
-    return published.players.count(), published.teams.count()
+    return published.players().count(), published.teams().count()
 
 
 def _measures(spark: SparkSession, rebuilt: publish.Rebuild, **further: int) -> DataFrame:

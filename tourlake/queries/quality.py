@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators import records, schedules
+from tourlake.operators.detail import Detail
 from tourlake.operators.relational import pick
 from tourlake.plans import backfill, publish
 from tourlake.plans.analytics import Analytics
@@ -16,7 +17,7 @@ from tourlake.queries.inputs import AS_OF, analytics_at, scratch_writer, tables_
 def quality_gate(spark: SparkSession, location: str) -> DataFrame:
     """The nine checks that a rebuild of the stored tables would face. The verdict is logged."""
     with Analytics(tables_at(spark, location)).staged() as analytics:
-        return gate.judge(publish.gate_checks(analytics, analytics.players, analytics.teams)).as_rows(spark)
+        return gate.judge(publish.gate_checks(analytics, analytics.players(), analytics.teams())).as_rows(spark)
 
 
 def constraint_violations(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
@@ -33,7 +34,7 @@ def quality_profile(spark: SparkSession, location: str) -> DataFrame:
     """Gaps in the warehouse that are worth knowing but never block publication."""
     analytics = analytics_at(spark, location)
     return health.quality_profile(
-        analytics.results, analytics.read(schemas.RAW_RESULTS), analytics.read(schemas.RESULT_CHECKPOINTS)
+        analytics.results(), analytics.read(schemas.RAW_RESULTS), analytics.read(schemas.RESULT_CHECKPOINTS)
     )
 
 
@@ -50,7 +51,7 @@ def checkpoint_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Each checkpoint's row count beside the results derived for its event."""
     analytics = analytics_at(spark, location)
     return pick(
-        health.checkpoint_reconciliation(analytics.read(schemas.RESULT_CHECKPOINTS), analytics.primary_results),
+        health.checkpoint_reconciliation(analytics.read(schemas.RESULT_CHECKPOINTS), analytics.primary_results()),
         """org_id season_year tournament_id tournament_name status source_run_id error_text updated_at row_count
         player_rows team_rows agrees""",
     )
@@ -86,7 +87,7 @@ def warehouse_inventory(spark: SparkSession, location: str) -> DataFrame:
     """The stock of every layer of the warehouse, in one row."""
     analytics = analytics_at(spark, location)
     inventory = health.warehouse_inventory(
-        analytics.detailed_results,
+        analytics.results(Detail.ROUNDS),
         analytics.read(schemas.RAW_RESULTS),
         analytics.read(schemas.RESULT_CHECKPOINTS),
         analytics.read(schemas.RAW_SCHEDULES),
@@ -103,7 +104,7 @@ def dataset_signature(spark: SparkSession, location: str) -> DataFrame:
     """The fingerprint that tells a reader whether its cached copy of the data is out of date."""
     analytics = analytics_at(spark, location)
     return health.dataset_signature(
-        analytics.results, analytics.read(schemas.RAW_SCHEDULES), analytics.read(schemas.RAW_DIRECTORY)
+        analytics.results(), analytics.read(schemas.RAW_SCHEDULES), analytics.read(schemas.RAW_DIRECTORY)
     )
 
 

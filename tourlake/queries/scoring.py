@@ -3,47 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import estimates, models, scoring
+from tourlake.operators.detail import Detail
 from tourlake.operators.relational import pick
 from tourlake.queries.inputs import SEASON, analytics_at
 
 
 def scorecards(spark: SparkSession, location: str) -> DataFrame:
     """Each player's rounds in an event as one scorecard."""
-    return scoring.scorecards(analytics_at(spark, location).primary_players_with_rounds)
+    return scoring.scorecards(analytics_at(spark, location).primary_players(Detail.ROUNDS))
 
 
 def player_scoring(spark: SparkSession, location: str) -> DataFrame:
     """Each player's career scoring average and best round per tour."""
-    return scoring.player_scoring(analytics_at(spark, location).rounds)
+    return scoring.player_scoring(analytics_at(spark, location).rounds())
 
 
 def course_difficulty(spark: SparkSession, location: str) -> DataFrame:
     """Courses with at least fifty rounds, ranked by how hard they played."""
     return pick(
-        scoring.course_difficulty(analytics_at(spark, location).rounds),
+        scoring.course_difficulty(analytics_at(spark, location).rounds()),
         "place course_name events rounds_logged avg_to_par avg_strokes low_round",
     )
 
 
 def scoring_by_round(spark: SparkSession, location: str) -> DataFrame:
     """Scoring compared across rounds one to four."""
-    return scoring.scoring_by_round(analytics_at(spark, location).rounds)
+    return scoring.scoring_by_round(analytics_at(spark, location).rounds())
 
 
 def score_distribution(spark: SparkSession, location: str) -> DataFrame:
     """Rounds counted by score from -12 to +12, with each score's share."""
-    return scoring.score_distribution(analytics_at(spark, location).rounds)
+    return scoring.score_distribution(analytics_at(spark, location).rounds())
 
 
 def outcome_mix(spark: SparkSession, location: str) -> DataFrame:
     """Individual results counted by status, with each status's share."""
-    return pick(scoring.outcome_mix(analytics_at(spark, location).players), "status place results share_pct")
+    return pick(scoring.outcome_mix(analytics_at(spark, location).players()), "status place results share_pct")
 
 
 def lowest_rounds(spark: SparkSession, location: str) -> DataFrame:
     """The fifteen lowest rounds on record."""
     return pick(
-        scoring.lowest_rounds(analytics_at(spark, location).rounds),
+        scoring.lowest_rounds(analytics_at(spark, location).rounds()),
         """place org_id season_year tournament_id tournament_name player_id player_name course_name round_no
         strokes score_to_par""",
     )
@@ -51,19 +52,19 @@ def lowest_rounds(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_player_counts(spark: SparkSession, location: str) -> DataFrame:
     """Estimated distinct players and events per feed and season, from mergeable sketches."""
-    return estimates.approx_player_counts(analytics_at(spark, location).players)
+    return estimates.approx_player_counts(analytics_at(spark, location).players())
 
 
 def approx_course_quantiles(spark: SparkSession, location: str) -> DataFrame:
     """What a good, a typical and a poor round is on each course."""
-    return estimates.course_quantiles(analytics_at(spark, location).rounds)
+    return estimates.course_quantiles(analytics_at(spark, location).rounds())
 
 
 def adjusted_player_ratings(spark: SparkSession, location: str) -> DataFrame:
     """Scoring averages made comparable by adjusting them for course, day and strength of field."""
-    return models.adjusted_ratings(analytics_at(spark, location).rounds)
+    return models.adjusted_ratings(analytics_at(spark, location).rounds())
 
 
 def predict_missed_cut(spark: SparkSession, location: str, season: str = SEASON) -> DataFrame:
     """How likely each start of a season was to miss the cut after round one, learned from earlier seasons."""
-    return models.predict_missed_cut(analytics_at(spark, location).primary_players_with_rounds, season)
+    return models.predict_missed_cut(analytics_at(spark, location).primary_players(Detail.ROUNDS), season)

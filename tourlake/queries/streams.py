@@ -28,7 +28,7 @@ def stream_ingest(spark: SparkSession, location: str, as_of: date = AS_OF) -> Da
         for arrivals in replay(tables.read(schemas.LEADERBOARD_RESPONSES), _AS_FETCHED, _folder(spark)):
             ingest.ingest_leaderboards(writer, arrivals, events)
         publish.rebuild(writer)
-    added = Analytics(writer.snapshot).completed_results.where("response_id IS NOT NULL")
+    added = Analytics(writer.snapshot).completed_results().where("response_id IS NOT NULL")
     return pick(entries_of(added), "org_id season_year tournament_id entry_no response_id result_kind entry_id")
 
 
