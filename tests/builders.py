@@ -135,7 +135,8 @@ class Tables:
         for table in (*schemas.STORED_TABLES, *schemas.RESPONSE_TABLES):
             absent = _TRACE_COLUMNS if table in schemas.STORED_TABLES else ()
             fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, table.fields) if name not in absent]
-            pq.write_table(pa.Table.from_pylist(self.rows[table.name], pa.schema(fields)), folder / f"{table.name}.parquet")
+            rows = pa.Table.from_pylist(self.rows[table.name], pa.schema(fields))
+            pq.write_table(rows, folder / f"{table.name}.parquet")
         return str(folder)
 
 

@@ -146,7 +146,8 @@ class _Generator:
 
     def person(self) -> dict:
         flag = self.any(("NOR", " sud ", "", "EN", "ñor"))
-        return {"id": self.any(PLAYER_IDS), "displayName": self.any(NAMES), "country": self.any(COUNTRIES), "countryFlag": flag}
+        name, country = self.any(NAMES), self.any(COUNTRIES)
+        return {"id": self.any(PLAYER_IDS), "displayName": name, "country": country, "countryFlag": flag}
 
     def respond(self, table: str, body: str, **request) -> None:
         self.out.add(table, **request, fetched_at=self.moment(), body=body if self.chance(0.98) else None)

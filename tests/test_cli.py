@@ -39,7 +39,8 @@ def test_from_nothing_to_reports(run, tmp_path, capsys):
     assert run("query", "season_leaders", warehouse, "--season", "2026", "--output", tmp_path / "leaders") == 0
     assert pq.read_table(tmp_path / "leaders")["player_name"].to_pylist() == ["Ana Ash", "Lu Larch"]
     assert run("export", "histories", warehouse, tmp_path / "csv") == 0
-    assert run("sql", warehouse, "SELECT player_name FROM player_results WHERE feed = :feed", "--bind", "feed", "league") == 0
+    statement = "SELECT player_name FROM player_results WHERE feed = :feed"
+    assert run("sql", warehouse, statement, "--bind", "feed", "league") == 0
     assert "Lu Larch" in capsys.readouterr().out
 
 
@@ -48,7 +49,8 @@ def test_streaming_from_a_landing_folder(spark, run, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"))
     for table in (schemas.SCHEDULE_RESPONSES, schemas.LEADERBOARD_RESPONSES):
         landing.save(table, saved.read(table))
-    folders = (tmp_path / "warehouse", landing.root, landing.folder(schemas.LEADERBOARD_RESPONSES), tmp_path / "progress")
+    arrivals = landing.folder(schemas.LEADERBOARD_RESPONSES)
+    folders = (tmp_path / "warehouse", landing.root, arrivals, tmp_path / "progress")
     assert run("stream", "primary", *folders, "--format", "json", "--as-of", "2026-09-09") == 0
 
 

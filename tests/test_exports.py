@@ -35,6 +35,11 @@ def csv_lines(folder) -> list[dict]:
     return lines
 
 
+def json_lines(folder) -> list[dict]:
+    texts = (gzip.decompress(path.read_bytes()) for path in folder.glob("*.gz"))
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 def test_csv_bytes(spark, tmp_path):
     rows = pa.table({"name": ['=A "B", \\', " pad ", None, "-16"], "score": [-16, None, 0, 3]})
     write_csv(spark.createDataFrame(rows).coalesce(1), str(tmp_path / "out"))
@@ -45,7 +50,8 @@ def test_csv_bytes(spark, tmp_path):
 def test_awkward_cells_survive(spark, tmp_path):
     plain = ['"', '""', '\\"', "a\nb", "a\r\nb", "a\rb", "#note", "李", " ", "null", "a\x00b"]
     formulas = ["=1", "+1", "-1", "@a", "\tb", "\rc"]
-    write_csv(spark.createDataFrame(pa.table({"other": plain + formulas, "cell": plain + formulas})), str(tmp_path / "out"))
+    rows = pa.table({"other": plain + formulas, "cell": plain + formulas})
+    write_csv(spark.createDataFrame(rows), str(tmp_path / "out"))
     expected = sorted(plain + [f"'{cell}" for cell in formulas])
     assert values(read_csv(spark, str(tmp_path / "out"), ["other", "cell"]), "cell") == expected
     assert sorted(line["cell"] for line in csv_lines(tmp_path / "out")) == sorted(
@@ -56,7 +62,8 @@ def test_awkward_cells_survive(spark, tmp_path):
 def test_standings_are_written_in_order_of_place(analytics, data_root, tmp_path):
     exports.export_standings(analytics, str(tmp_path / "out"))
     ranked = run_sql(str(data_root / "sf0.001"), statement("career_standings") + " ORDER BY org_id, place")
-    assert [line["player_name"].lstrip("'") for line in csv_lines(tmp_path / "out")] == ranked["player_name"].to_pylist()
+    names = [line["player_name"].lstrip("'") for line in csv_lines(tmp_path / "out")]
+    assert names == ranked["player_name"].to_pylist()
 
 
 def test_leaderboards_are_written_in_finishing_order(analytics, tmp_path):
@@ -83,13 +90,9 @@ def test_dashboard_json_without_a_directory(spark, tmp_path):
     folder = make.small_season().add("raw_schedules", payload="{}").write(tmp_path / "tables")
     (tmp_path / "tables" / "raw_directory.parquet").unlink()
     names = exports.export_dashboard(Analytics(Snapshot.of_folder(spark, folder)), str(tmp_path))
-    data = {
-        name: [
-            json.loads(line) for file in (tmp_path / name).glob("*.gz") for line in gzip.decompress(file.read_bytes()).splitlines()
-        ]
-        for name in names
-    }
-    assert {name: len(rows) for name, rows in data.items()} == dict(players=7, teams=2, summaries=5, countries=0, freshness=1)
+    data = {name: json_lines(tmp_path / name) for name in names}
+    sizes = {name: len(rows) for name, rows in data.items()}
+    assert sizes == {"players": 7, "teams": 2, "summaries": 5, "countries": 0, "freshness": 1}
     [withdrawn] = [row for row in data["players"] if row["finish_position"] == "WD"]
     assert withdrawn.items() >= {"tournament_id": "006", "event_end_date": "2026-01-18", "finish_rank": None}.items()
     assert not {"raw_id", "source_run_id", "ingested_at"} & (withdrawn.keys() | data["teams"][0].keys())
@@ -108,6 +111,7 @@ def test_ad_hoc_sql(spark, tmp_path):
         {"id": 1},
     )
     assert values(from_payloads, "*") == [(-12, date(2025, 1, 12), 1)]
-    spaced = spark.sql("SELECT event_date(:day), extended_int(:n)", {"day": '{ "$date": 0 }', "n": '{"$numberInt": "7"}'})
+    texts = {"day": '{ "$date": 0 }', "n": '{"$numberInt": "7"}'}
+    spaced = spark.sql("SELECT event_date(:day), extended_int(:n)", texts)
     assert values(spaced, "*") == [(date(1970, 1, 1), 7)]
     assert sql_surface(spark, folder, kind="player' OR 'a' = 'a").isEmpty()

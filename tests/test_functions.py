@@ -39,7 +39,8 @@ def test_a_key_holding_null_is_present(spark):
 
 def test_extended_integers(spark):
     threes = ['{"$numberInt": "3"}', '{ "$numberLong" : "03" }', '{"$numberInt": 3}', "3", '"3"']
-    others = ['{"$numberLong": "3000000000"}', "3.5", '" 3"', '"3}"', '"3\\n"', '"٣"', "true", "[3]", '{"n": "3"}', "null"]
+    too_large = '{"$numberLong": "3000000000"}'
+    others = [too_large, "3.5", '" 3"', '"3}"', '"3\\n"', '"٣"', "true", "[3]", '{"n": "3"}', "null"]
     cases = dict.fromkeys(threes, 3) | dict.fromkeys(others) | {"-4": -4}
     check(spark, extended_int(document("text", "string")), cases)
 
@@ -51,7 +52,8 @@ def test_extended_dates(spark):
         '{"$date": "2026-01-18T23:00:00-08:00"}',
         '"2026-01-18T00:00:00Z"',
     ]
-    others = ['"2026-02-30"', '"2026-1-18"', "1768694400000", '{"$date": "1768694400000"}', '{"$date": 1' + "0" * 18 + "}"]
+    too_late = '{"$date": 1000000000000000000}'
+    others = [too_late, '"2026-02-30"', '"2026-1-18"', "1768694400000", '{"$date": "1768694400000"}']
     cases = dict.fromkeys(same_day, JAN_18) | dict.fromkeys(others) | {'{"$date": -1}': date(1969, 12, 31)}
     check(spark, extended_date(document("text", "string")), cases)
 
@@ -82,7 +84,13 @@ def test_flag_codes(spark):
 
 
 def test_season_labels(spark):
-    cases = {"2024": "2024", "2025 2023 2024": "2023–2025", "2025 2023": "2023, 2025", "9 10": "10, 9", "": "No seasons"}
+    cases = {
+        "2024": "2024",
+        "2025 2023 2024": "2023–2025",
+        "2025 2023": "2023, 2025",
+        "9 10": "10, 9",
+        "": "No seasons",
+    }
     check(spark, golf.season_range_label("array_remove(split(text, ' '), '')"), cases)
 
 

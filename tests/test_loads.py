@@ -113,8 +113,8 @@ def test_round_snapshots_pile_up_outside_the_analytics(start):
 
 def test_a_broken_fetch_leaves_the_last_good_directory(start, caplog):
     tables = make.Tables().add("raw_directory", source_run_id="old", ingested_at=make.at(0), payload={"id": "9"})
-    for run, person in [("good", {"id": "1", "country": "First"}), ("good", {"id": 1, "country": "Last", "extra": None})]:
-        tables.add("directory_pages", source_run_id=run, html=make.page(make.page_data(person)))
+    for person in [{"id": "1", "country": "First"}, {"id": 1, "country": "Last", "extra": None}]:
+        tables.add("directory_pages", source_run_id="good", html=make.page(make.page_data(person)))
     tables.add("directory_pages", source_run_id="broken", html=make.page(make.page_data({"id": "2"})))
     warehouse, inbox = start(tables.add("directory_pages", source_run_id="broken", html="<html>"))
     with warehouse.writing() as writer:

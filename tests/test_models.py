@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import builders as make
 from tests.comparing import run_sql, values
-from tourlake.operators import models
+from tourlake.operators import cut_model
 from tourlake.operators.detail import Detail
 from tourlake.queries import scoring, sql
 from tourlake.queries.inputs import analytics_at
@@ -84,7 +84,9 @@ def test_cut_predictions_use_nothing_that_happens_after_round_one(spark, hostile
             "finish_position": F.expr("IF(season_year = '2026', NULL, finish_position)"),
         }
     )
-    known, blind = (values(models.predict_missed_cut(rows, "2026"), "raw_id cut_probability") for rows in (players, blinded))
+    known, blind = (
+        values(cut_model.predict_missed_cut(rows, "2026"), "raw_id cut_probability") for rows in (players, blinded)
+    )
     assert known == blind
     assert known and all(0 <= probability <= 1 for _, probability in known)
 
@@ -92,5 +94,6 @@ def test_cut_predictions_use_nothing_that_happens_after_round_one(spark, hostile
 @pytest.mark.parametrize(("history", "expected"), [((), 0.5), (("1",), 0.0), (("CUT",), 1.0)])
 def test_cut_predictions_with_nothing_to_learn_from(spark, tmp_path, history, expected):
     past = [make.player("1", position=position, rounds=[2]) for position in history]
-    tables = make.Tables().loaded(make.event("a"), *past, season="2025").loaded(make.event("a"), make.player("1", rounds=[1]))
+    tables = make.Tables().loaded(make.event("a"), *past, season="2025")
+    tables.loaded(make.event("a"), make.player("1", rounds=[1]))
     assert values(scoring.predict_missed_cut(spark, tables.write(tmp_path)), "cut_probability") == [expected]

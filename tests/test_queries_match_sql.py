@@ -13,7 +13,8 @@ from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Warehouse
 
 STATED = sorted(set(QUERIES) & set(sql.names()))
-REPORTS = [name for name in STATED if QUERIES[name].__module__ in {m.__name__ for m in (events, model, players, scoring)}]
+REPORT_MODULES = {topic.__name__ for topic in (events, model, players, scoring)}
+REPORTS = [name for name in STATED if QUERIES[name].__module__ in REPORT_MODULES]
 REPORTS += ["checkpoint_reconciliation", "export_dashboard_json", "quality_profile", "warehouse_inventory"]
 
 
@@ -35,10 +36,10 @@ def published(spark, data_root, tmp_path_factory):
     return folder, run_queries(spark, root, REPORTS)
 
 
-def check(run, name):
+def check(run, name, has_rows=True):
     folder, results = run
     expected = run_sql(folder, sql.statement(name))
-    assert expected.num_rows > 0
+    assert (expected.num_rows > 0) == has_rows
     assert_same_rows(results[name].result(), expected)
 
 
@@ -49,15 +50,10 @@ def test_on_realistic_data(realistic, name):
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_corrupted_data(corrupted, name):
-    check(corrupted, name)
+    # The gate blocks this data, so nothing is ever published from it.
+    check(corrupted, name, has_rows=name != "published_tournament_summary")
 
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_from_published_tables(published, name):
     check(published, name)
-
-
-def test_publishing_first_does_not_change_the_tournament_summary(spark, data_root):
-    folder = str(data_root / "sf0.001")
-    actual = QUERIES["published_tournament_summary"](spark, folder).toArrow()
-    assert_same_rows(actual, run_sql(folder, sql.statement("tournament_summary")))

@@ -69,7 +69,8 @@ def test_a_replayed_batch_does_not_count_twice_and_old_rows_do_not_rename(start,
 
     pq.write_table(raw[4:], f"{arrivals.landing}/newer.parquet")
     crash_after_commit(monkeypatch, run)
-    assert values(warehouse.snapshot().read(schemas.LIVE_SEASON_SUMMARY), "player_id events_played") == [("1", 1), ("3", 2)]
+    so_far = warehouse.snapshot().read(schemas.LIVE_SEASON_SUMMARY)
+    assert values(so_far, "player_id events_played") == [("1", 1), ("3", 2)]
     pq.write_table(raw[:4], f"{arrivals.landing}/older.parquet")
     run()
     live = warehouse.snapshot().read(schemas.LIVE_SEASON_SUMMARY)
@@ -80,7 +81,8 @@ def test_event_status_ignores_arrival_order_and_redelivery(spark, hostile_folder
     shuffled = pq.read_table(f"{hostile_folder}/leaderboard_responses.parquet")
     for name, rows in {"a": shuffled[:120], "b": shuffled[80:]}.items():
         pq.write_table(rows, f"{arrivals.landing}/{name}.parquet")
-    with Warehouse(spark, str(tmp_path / "warehouse")).writing(adopt=Snapshot.of_folder(spark, hostile_folder)) as writer:
+    stored = Snapshot.of_folder(spark, hostile_folder)
+    with Warehouse(spark, str(tmp_path / "warehouse")).writing(adopt=stored) as writer:
         tables.track_event_status(writer, arrivals)
     expected = run_sql(hostile_folder, sql.statement("stream_event_status"))
     assert_same_rows(writer.read(schemas.EVENT_STATUS).toArrow(), expected)

@@ -20,7 +20,8 @@ def warehouse(spark, tmp_path):
 
 
 def stage(writer, table, rows: str, **options):
-    return writer.stage(table, writer.spark.sql(f"SELECT string(id), amount FROM VALUES {rows} t(id, amount)"), **options)
+    frame = writer.spark.sql(f"SELECT string(id), amount FROM VALUES {rows} t(id, amount)")
+    return writer.stage(table, frame, **options)
 
 
 def test_staged_rows_appear_together_and_only_to_later_snapshots(warehouse):

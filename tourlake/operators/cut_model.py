@@ -1,4 +1,4 @@
-"""Statistical models over round scores."""
+"""How likely a player is to miss the cut, judged after the first round."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
@@ -7,45 +7,13 @@ from pyspark.sql import functions as F
 
 from tourlake.functions.documents import once
 from tourlake.operators.ordering import over
-from tourlake.operators.relational import look_up, summarise
+from tourlake.operators.relational import summarise
 from tourlake.schemas import EVENT_KEY
 from tourlake.scratch import cut_lineage
 
-STANDARD_PAR = 72
-
-# Adaptive execution re-plans the whole query after every stage, so long chains of passes are cut up.
-_PASSES_PER_PLAN = 3
 _CUT_FEATURES = ("strokes_behind_field", "share_ahead")
 
 
-def adjusted_ratings(rounds: DataFrame, passes: int = 10) -> DataFrame:
-    """Scoring averages adjusted for course, day and strength of field, by alternating means.
-
-    A session is one round of an event on one course. Each pass rates every session by how its players did
-    against their ratings, then every player by how they did against their sessions' difficulty.
-
-    A pass is two joins with the saved scores and two aggregations. The scores' shuffles by player and by
-    session are reused from pass to pass, so mostly ratings and difficulties move.
-    """
-    if passes < 1:
-        raise ValueError("At least one pass is needed.")
-    scores = _scores_by_session(rounds)
-    rated = scores.selectExpr("*", "0D AS rating")
-    for done in range(1, passes + 1):
-        sessions = summarise(rated, ["session"], "avg(score_to_par - rating) AS difficulty")
-        ratings = summarise(
-            scores.join(sessions, "session"),
-            ["player_id"],
-            "count(*) AS rounds_scored",
-            "avg(score_to_par) AS avg_to_par",
-            "avg(score_to_par - difficulty) AS rating",
-        )
-        if done % _PASSES_PER_PLAN == 0 and done < passes:
-            ratings = cut_lineage(ratings)
-        rated = look_up(scores, ratings, ["player_id"], "inner")
-    return ratings.selectExpr("* EXCEPT (rating)", f"{STANDARD_PAR} + rating AS adjusted_avg")
-
-
 def first_round_examples(players_with_rounds: DataFrame) -> DataFrame:
     """Results with a first-round score, described only by how that score compares with the field's."""
     opening = "array_min(filter(rounds, played -> played.round_no = 1).score_to_par)"
@@ -73,16 +41,6 @@ def predict_missed_cut(players_with_rounds: DataFrame, season: str) -> DataFrame
     )
 
 
-def _scores_by_session(rounds: DataFrame) -> DataFrame:
-    """Scores with a number in place of the five columns that name a session, which makes every join cheaper."""
-    scored = rounds.where("player_id IS NOT NULL AND score_to_par IS NOT NULL")
-    fields = summarise(
-        scored, (*EVENT_KEY, "round_no", "course_name"), "collect_list(struct(player_id, score_to_par)) AS field"
-    )
-    numbered = fields.selectExpr("monotonically_increasing_id() AS session", "field")
-    return cut_lineage(numbered.selectExpr("session", "inline(field)"))
-
-
 def _fit_log_odds(training: DataFrame) -> str:
     """Fit the regression and return it as a SQL expression.
 

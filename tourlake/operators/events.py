@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tourlake.functions import golf, lists
 from tourlake.operators.ordering import By, desc, number_rows, number_small_groups, over, top_rows
 from tourlake.operators.records import EVENT_FACTS
-from tourlake.operators.relational import pick, search, summarise
+from tourlake.operators.relational import search, summarise
 from tourlake.operators.results import IS_PLAYER, IS_TEAM, with_team_rank
 from tourlake.operators.scoring import with_scorecards
 from tourlake.schemas import EVENT_KEY, TOUR, TOUR_SEASON

@@ -119,7 +119,10 @@ def split_boards(boards: DataFrame) -> DataFrame:
 
 
 def _reason(identified: str) -> str:
-    entry_fault = f"CASE WHEN entry IS NULL THEN 'entry_not_object' WHEN {identified} THEN NULL ELSE 'entry_identity' END"
+    entry_fault = f"""CASE
+        WHEN entry IS NULL THEN 'entry_not_object'
+        WHEN ({identified}) IS NOT TRUE THEN 'entry_identity'
+    END"""
     first_bad_entry = first_present(f"transform(doc.leaderboardRows, entry -> {entry_fault})")
     unofficial = r"IF(doc.status RLIKE r'(?i)\Aofficial\z', NULL, 'not_official')"
     return f"coalesce(board_fault, {first_bad_entry}, {unofficial})"

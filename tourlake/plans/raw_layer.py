@@ -36,7 +36,7 @@ def stage_runs(writer: Writer, table: Table, records: DataFrame, expected: DataF
         expected.selectExpr("source_run_id", "row_count"),
         writer.read_back(staged).selectExpr("source_run_id", "-1 AS row_count"),
     )
-    unbalanced = summarise(ledger, ["source_run_id"], "sum(row_count) AS missing").where("missing != 0").count()
-    if unbalanced:
-        raise RowCountMismatch(f"{unbalanced} runs staged in {staged.folder} have the wrong number of rows.")
+    unbalanced = summarise(ledger, ["source_run_id"], "sum(row_count) AS missing").where("missing != 0")
+    if run := unbalanced.first():
+        raise RowCountMismatch(f"Run {run.source_run_id} is {run.missing} rows short in {staged.folder}.")
     return staged

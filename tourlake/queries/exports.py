@@ -19,7 +19,9 @@ SCORE_LABEL_AUDIT = """
         GROUP BY score_text
     )"""
 
-_DESCRIBED_FIELDS = "org_id string, season_year string, event_end_date string, latest_event_date string, fetched_at string"
+_DESCRIBED_FIELDS = (
+    "org_id string, season_year string, event_end_date string, latest_event_date string, fetched_at string"
+)
 
 
 def export_standings_csv(spark: SparkSession, location: str) -> DataFrame:

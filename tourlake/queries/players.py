@@ -70,7 +70,8 @@ def player_list(spark: SparkSession, location: str) -> DataFrame:
     """Every tour's players in order of name, with their career totals."""
     totals = standings.player_totals(analytics_at(spark, location).players())
     return pick(
-        standings.standings(totals, By("player_name")), "org_id place player_id player_name seasons events_played wins top_10s"
+        standings.standings(totals, By("player_name")),
+        "org_id place player_id player_name seasons events_played wins top_10s",
     )
 
 
@@ -101,7 +102,8 @@ def best_seasons(spark: SparkSession, location: str) -> DataFrame:
 def wins_by_country(spark: SparkSession, location: str) -> DataFrame:
     """The eight countries with the most individual titles on every tour."""
     analytics = analytics_at(spark, location)
-    return pick(standings.wins_by_country(analytics.players(), analytics.countries()), "org_id place country wins winners")
+    countries = standings.wins_by_country(analytics.players(), analytics.countries())
+    return pick(countries, "org_id place country wins winners")
 
 
 def overview_kpis(spark: SparkSession, location: str) -> DataFrame:

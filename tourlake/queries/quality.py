@@ -34,7 +34,9 @@ def quality_profile(spark: SparkSession, location: str) -> DataFrame:
     """Gaps in the warehouse that are worth knowing but never block publication."""
     analytics = analytics_at(spark, location)
     return health.quality_profile(
-        analytics.results(), analytics.read(schemas.RAW_RESULTS), analytics.read(schemas.RESULT_CHECKPOINTS)
+        analytics.results(Detail.ROUNDS_PLAYED),
+        analytics.read(schemas.RAW_RESULTS),
+        analytics.read(schemas.RESULT_CHECKPOINTS),
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourlake.operators import estimates, models, scoring
+from tourlake.operators import cut_model, estimates, ratings, scoring
 from tourlake.operators.detail import Detail
 from tourlake.operators.relational import pick
 from tourlake.queries.inputs import SEASON, analytics_at
@@ -62,9 +62,9 @@ def approx_course_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 def adjusted_player_ratings(spark: SparkSession, location: str) -> DataFrame:
     """Scoring averages made comparable by adjusting them for course, day and strength of field."""
-    return models.adjusted_ratings(analytics_at(spark, location).rounds())
+    return ratings.adjusted_ratings(analytics_at(spark, location).rounds())
 
 
 def predict_missed_cut(spark: SparkSession, location: str, season: str = SEASON) -> DataFrame:
     """How likely each start of a season was to miss the cut after round one, learned from earlier seasons."""
-    return models.predict_missed_cut(analytics_at(spark, location).primary_players(Detail.ROUNDS), season)
+    return cut_model.predict_missed_cut(analytics_at(spark, location).primary_players(Detail.ROUNDS), season)

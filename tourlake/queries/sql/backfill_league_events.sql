@@ -1,4 +1,5 @@
-SELECT league, c.season_year, event_id, event_name, status, row_count, response_id, reason, count(entry_no) AS visible_rows
+SELECT league, c.season_year, event_id, event_name, status, row_count, response_id, reason,
+    count(entry_no) AS visible_rows
 FROM backfilled_league_checkpoints c
 LEFT JOIN $WITH(league_competitors,
     raw_league_events=backfilled_raw_league_events, league_checkpoints=backfilled_league_checkpoints

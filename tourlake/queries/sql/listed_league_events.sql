@@ -4,7 +4,8 @@ WITH items AS (
 ), firsts AS (
     SELECT *, regexp_extract(item->>'$."$ref"', '(?s)/events/(.*?)(\?|/events/|$)', 1) AS event_id
     FROM items WHERE event_id != ''
-    QUALIFY row_number() OVER (PARTITION BY league, season_year, event_id ORDER BY fetched_at, response_id, entry_no) = 1
+    QUALIFY row_number() OVER (PARTITION BY league, season_year, event_id
+        ORDER BY fetched_at, response_id, entry_no) = 1
 ), numbered AS (
     SELECT league, season_year, event_id,
         row_number() OVER (PARTITION BY league, season_year ORDER BY fetched_at, response_id, entry_no)::INTEGER
@@ -13,6 +14,7 @@ WITH items AS (
     FROM firsts LEFT JOIN league_checkpoints USING (league, season_year, event_id)
 )
 SELECT * EXCLUDE (pending),
-    CASE WHEN pending THEN row_number() OVER (PARTITION BY league, season_year, pending ORDER BY listing_no) END::INTEGER
+    CASE WHEN pending THEN row_number() OVER (PARTITION BY league, season_year, pending ORDER BY listing_no)
+        END::INTEGER
         AS queue_no
 FROM numbered

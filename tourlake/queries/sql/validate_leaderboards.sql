@@ -1,5 +1,6 @@
 WITH formats AS (
-    SELECT org_id, season_year, tournament_id, first(format ORDER BY entry_no) AS format FROM schedule_events GROUP BY ALL
+    SELECT org_id, season_year, tournament_id, first(format ORDER BY entry_no) AS format
+    FROM schedule_events GROUP BY ALL
 ), boards AS (
     SELECT DISTINCT *, $JSON(body) AS doc, doc->'roundId' AS round_shown
     FROM leaderboard_responses LEFT JOIN formats USING (org_id, season_year, tournament_id)
@@ -23,8 +24,10 @@ WITH formats AS (
         CASE
             WHEN doc IS NULL THEN 'invalid_json'
             WHEN json_type(doc) != 'OBJECT' THEN 'not_object'
-            WHEN json_extract_string(doc, ['orgId', 'year', 'tournId']) IS DISTINCT FROM [org_id, season_year, tournament_id]
-                OR round_id IS NOT NULL AND $XINT(round_shown)::VARCHAR IS DISTINCT FROM round_id THEN 'request_mismatch'
+            WHEN json_extract_string(doc, ['orgId', 'year', 'tournId'])
+                IS DISTINCT FROM [org_id, season_year, tournament_id]
+                OR round_id IS NOT NULL AND $XINT(round_shown)::VARCHAR IS DISTINCT FROM round_id
+                    THEN 'request_mismatch'
             WHEN listed_entries IS NULL THEN 'no_rows'
             WHEN entry_fault IS NOT NULL THEN entry_fault
             WHEN lower(doc->>'status') IS DISTINCT FROM 'official' THEN 'not_official'

@@ -22,4 +22,5 @@ WITH documents AS (
 SELECT response_id, org_id, season_year, fault IS NULL AS storable, coalesce(fault, event_fault) AS reason,
     CASE WHEN fault IS NULL THEN len(doc->'$.schedule[*]') END::INTEGER AS scheduled_events
 FROM documents
-LEFT JOIN (SELECT response_id, arg_min(event_fault, entry_no) AS event_fault FROM judged GROUP BY ALL) USING (response_id)
+LEFT JOIN (SELECT response_id, arg_min(event_fault, entry_no) AS event_fault FROM judged GROUP BY ALL)
+    USING (response_id)

@@ -8,7 +8,8 @@ POSITIONAL JOIN (SELECT count(*) AS raw_excluded FROM unpublished_raw)
 POSITIONAL JOIN (SELECT count(*) AS raw_schedules, max(fetched_at) AS schedule_fetched FROM raw_schedules)
 POSITIONAL JOIN (SELECT count(*) AS scheduled_events FROM schedule_events)
 POSITIONAL JOIN (
-    SELECT count(*) AS checkpoints, count(*) FILTER (status = 'complete') AS checkpoints_complete FROM result_checkpoints)
+    SELECT count(*) AS checkpoints, count(*) FILTER (status = 'complete') AS checkpoints_complete
+    FROM result_checkpoints)
 POSITIONAL JOIN (
     SELECT count(*) AS player_results, count(DISTINCT player_id) AS players,
         count(DISTINCT (org_id, season_year, tournament_id)) AS tournaments,

@@ -18,7 +18,8 @@ SELECT run_no,
         WHEN rebuilt['published'] = 1 THEN 'published'
         ELSE 'gate_blocked'
     END AS outcome,
-    if(run_no = 1, loaded, 0) AS completed, if(run_no = 1, refused, 0) AS failed, if(run_no = 1, waiting, 0) AS deferred,
+    if(run_no = 1, loaded, 0) AS completed, if(run_no = 1, refused, 0) AS failed,
+        if(run_no = 1, waiting, 0) AS deferred,
     if(run_no = first_full_run, league_loaded, 0) AS league_completed,
     if(outcome = 'published', rebuilt['players'], NULL) AS player_rows,
     if(outcome = 'published', rebuilt['teams'], NULL) AS team_rows

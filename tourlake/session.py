@@ -25,6 +25,8 @@ def build_session(app_name: str = "tourlake", settings: dict[str, str] | None =
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One refresh generates more classes than the default cache of 100 holds, and reuses many of them.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=settings or {})
     )
     return apply_defaults(builder.getOrCreate())

@@ -56,7 +56,8 @@ def track_season_summary(writer: Writer, arrivals: Arrivals) -> None:
     completed = records.completed_results(
         arrivals.read(writer.spark, schemas.RAW_RESULTS), writer.read(schemas.RESULT_CHECKPOINTS)
     )
-    _keep_current(writer, arrivals, schemas.LIVE_SEASON_SUMMARY, standings.season_summary(results.players_of(completed)))
+    summary = standings.season_summary(results.players_of(completed))
+    _keep_current(writer, arrivals, schemas.LIVE_SEASON_SUMMARY, summary)
 
 
 def _keep_current(writer: Writer, arrivals: Arrivals, table: schemas.Table, stream: DataFrame) -> None:
