@@ -52,13 +52,18 @@ def judge_both_ways(responses: DataFrame) -> DataFrame:
     )
 
 
+def judge_distinct(responses: DataFrame) -> DataFrame:
+    """``judge_both_ways`` with copies removed afterwards, so that no body is shuffled for it."""
+    return judge_both_ways(responses).dropDuplicates(["response_id"])
+
+
 def judge_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """Give each response a ``status``, a ``reason`` and its number of ``entries``.
+    """Give each distinct response a ``status``, a ``reason`` and its number of ``entries``.
 
     ``listings`` has one row per scheduled event. It does not apply to a response for a single round.
     """
     scheduled = listings.selectExpr(*EVENT_KEY, "format", "schedule_json")
-    judged = look_up(judge_both_ways(responses), scheduled, EVENT_KEY)
+    judged = look_up(judge_distinct(responses), scheduled, EVENT_KEY)
     return _verdicts(
         judged,
         "IF(round_id IS NULL AND format = 'team', team_reason, solo_reason)",
@@ -68,7 +73,7 @@ def judge_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
 
 def judge_round_responses(responses: DataFrame) -> DataFrame:
     """``judge_responses`` for just the responses about a single round, which need no schedule."""
-    return _verdicts(judge_both_ways(responses.where("round_id IS NOT NULL")), "solo_reason", "CAST(NULL AS string)")
+    return _verdicts(judge_distinct(responses.where("round_id IS NOT NULL")), "solo_reason", "CAST(NULL AS string)")
 
 
 def with_decisions(events: DataFrame, responses: DataFrame, *, retry_failed: bool = False) -> DataFrame:

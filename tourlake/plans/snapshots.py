@@ -21,7 +21,7 @@ def land_round_snapshots(writer: Writer, responses: DataFrame) -> DataFrame:
 
     No checkpoint points to these runs, so they stay out of the analytics. Loading them again adds new runs.
     """
-    judged = leaderboards.judge_round_responses(responses).distinct()
+    judged = leaderboards.judge_round_responses(responses)
     verdicts = cut_lineage(
         judged.selectExpr(
             "* EXCEPT (reason)",

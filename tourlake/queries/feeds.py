@@ -34,7 +34,7 @@ def validate_schedules(spark: SparkSession, location: str) -> DataFrame:
 def validate_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     """Each distinct leaderboard response as complete, deferred or failed, with the first reason."""
     judged = _judged_leaderboards(tables_at(spark, location))
-    return pick(judged, "response_id org_id season_year tournament_id status reason entries").distinct()
+    return pick(judged, "response_id org_id season_year tournament_id status reason entries")
 
 
 def validate_league_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -47,7 +47,7 @@ def split_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     """The raw records that the valid leaderboards, finished or not, split into."""
     tables = tables_at(spark, location)
     valid = pick(_judged_leaderboards(tables).where("status != 'failed'"), "response_id schedule_json")
-    boards = decisions.with_bodies(valid.dropDuplicates(["response_id"]), tables.read(schemas.LEADERBOARD_RESPONSES))
+    boards = decisions.with_bodies(valid, tables.read(schemas.LEADERBOARD_RESPONSES))
     return pick(
         leaderboards.split_boards(boards),
         "response_id entry_no entry_key entry_id payload context_fields entry_fields has_schedule",

@@ -20,7 +20,7 @@ def event_status(responses: DataFrame, cached_schedules: DataFrame, checkpoints:
     Responses are reduced to one row per event before they meet the schedule and the checkpoints, so an event
     that is polled very often does not crowd a join.
     """
-    distinct = leaderboards.judge_both_ways(responses.where("round_id IS NULL")).dropDuplicates(["response_id"])
+    distinct = leaderboards.judge_distinct(responses.where("round_id IS NULL"))
     as_solo, as_team = (
         f"""struct({deciding_response(reason, (), retry_failed=False)} AS plain,
             {deciding_response(reason, (), retry_failed=True)} AS retried)"""
