@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import builders as make
 from tests.comparing import run_sql, values
 from tourlake.operators import cut_model
-from tourlake.operators.detail import Detail
+from tourlake.operators.parsing import Detail
 from tourlake.queries import scoring, sql
 from tourlake.queries.inputs import analytics_at
 

@@ -4,6 +4,7 @@ import pytest
 
 from tests import builders as make
 from tests.comparing import QUERIES
+from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import look_up
 from tourlake.plans import refresh
 
@@ -46,6 +47,12 @@ def test_overall_top_lists_do_not_sort_the_table(as_if_large, hostile_folder, na
     assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(("rows", "dealt_out"), [(10, False), (50_000, True), (10**10, False)])
+def test_only_a_small_input_is_dealt_out_for_parsing(spark, rows, dealt_out):
+    parsed = with_document(spark.range(rows).selectExpr("string(id) AS text"), "text", "string")
+    assert ("RoundRobinPartitioning" in plan_of(parsed)) == (dealt_out and spark.sparkContext.defaultParallelism > 1)
+
+
 def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions import golf
-from tourlake.functions.documents import document, once, shape
+from tourlake.functions.documents import shape
 from tourlake.functions.lists import sort_key
 from tourlake.operators.ordering import desc, sort_columns
+from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import look_up, summarise, union_all
 from tourlake.operators.results import IS_PLAYER
 from tourlake.schemas import EVENT_KEY
@@ -27,10 +28,8 @@ def latest_directory_snapshot(raw_directory: DataFrame) -> DataFrame:
 
 def player_directory(raw_directory: DataFrame) -> DataFrame:
     """One cleaned row per player of the newest snapshot; of a repeated player, the last one inserted."""
-    people = latest_directory_snapshot(raw_directory).selectExpr(
-        "raw_id", "ingested_at", f"{once(document('payload', PERSON_LAYOUT))} AS person"
-    )
-    latest = summarise(people, ["person.id"], "max_by(struct(person, ingested_at), raw_id) AS latest")
+    people = with_document(latest_directory_snapshot(raw_directory), "payload", PERSON_LAYOUT)
+    latest = summarise(people, ["doc.id"], "max_by(struct(doc AS person, ingested_at), raw_id) AS latest")
     return latest.selectExpr(
         "id AS player_id",
         "latest.person.displayName AS display_name",

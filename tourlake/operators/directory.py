@@ -5,8 +5,9 @@ The pages are not an API, so a changed layout refuses the page with a reason ins
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, field, once
+from tourlake.functions.documents import count_of, document, field
 from tourlake.operators.dimensions import PERSON_LAYOUT
+from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import summarise
 
 # Where a page keeps its data, and the name of the query that holds the players.
@@ -17,22 +18,21 @@ _DIRECTORY_QUERY = "playerDirectory"
 
 def judge_pages(pages: DataFrame) -> DataFrame:
     """One row per distinct page, with the ``reason`` it is refused or else its ``players`` as JSON texts."""
-    embedded = document(f"regexp_extract(html, '{_DATA_SCRIPT}', 1)", "variant")
-    queries = field("data", _QUERIES_PATH, "array<variant>")
+    queries = field("doc", _QUERIES_PATH, "array<variant>")
     directory = f"get(filter({queries}, query -> {field('query', '$.queryKey[0]')} = '{_DIRECTORY_QUERY}'), 0)"
     found = (
-        pages.selectExpr("* EXCEPT (html)", f"{once(embedded)} AS data")
+        with_document(pages, f"regexp_extract(html, '{_DATA_SCRIPT}', 1)", "variant")
         .selectExpr("*", f"{directory} AS directory")
         .selectExpr("*", f"{field('directory', '$.state.data.players', 'array<variant>')} AS people")
     )
     reason = f"""CASE
-        WHEN data IS NULL THEN 'no_data'
+        WHEN doc IS NULL THEN 'no_data'
         WHEN directory IS NULL THEN 'no_directory'
         WHEN {count_of('people')} = 0 OR exists(people, person -> coalesce({field('person', '$.id')}, '') = '')
             THEN 'bad_players'
     END"""
     judged = found.selectExpr("*", f"{reason} AS reason").selectExpr(
-        "* EXCEPT (data, directory, people)",
+        "* EXCEPT (html, doc, directory, people)",
         "IF(reason IS NULL, transform(people, person -> to_json(person)), NULL) AS players",
     )
     return judged.dropDuplicates(["page_id"])

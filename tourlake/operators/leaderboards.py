@@ -6,8 +6,9 @@ is read, and only those small verdicts travel to the join with the schedule.
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, extended_int, first_present, is_json, list_of, once, shape
+from tourlake.functions.documents import count_of, document, extended_int, first_present, is_json, list_of, shape
 from tourlake.operators.decisions import deciding_response, status_of
+from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import look_up, summarise
 from tourlake.schemas import EVENT_KEY
 
@@ -28,7 +29,7 @@ _IS_TEAM = """(entry.teamId != '' AND array_size(entry.players) > 0
 def describe_responses(responses: DataFrame) -> DataFrame:
     """Each response's size, whether it is JSON at all, and the status and number of entries that it claims."""
     layout = shape("status", leaderboardRows=list_of())
-    return responses.selectExpr("*", f"{once(document('body', layout))} AS doc").selectExpr(
+    return with_document(responses, "body", layout).selectExpr(
         "* EXCEPT (body, doc)",
         "CAST(coalesce(octet_length(body), 0) AS bigint) AS body_bytes",
         f"doc IS NOT NULL OR {is_json('body')} AS is_json",
@@ -43,7 +44,7 @@ def judge_both_ways(responses: DataFrame) -> DataFrame:
     One bad entry refuses the whole board. Shape is tested before finality, so an empty unfinished board fails
     rather than waits.
     """
-    parsed = responses.selectExpr("*", f"{once(document('body', _BOARD_LAYOUT))} AS doc")
+    parsed = with_document(responses, "body", _BOARD_LAYOUT)
     return parsed.selectExpr("* EXCEPT (body)", f"{_BOARD_FAULT} AS board_fault").selectExpr(
         "* EXCEPT (doc, board_fault)",
         f"{_reason(_IS_PLAYER)} AS solo_reason",

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, is_json, list_of, once, shape
+from tourlake.functions.documents import count_of, document, is_json, list_of, shape
 from tourlake.operators.decisions import deciding_response, is_settled, status_of
 from tourlake.operators.ordering import Numbered
+from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import summarise
 from tourlake.schemas import LEAGUE_EVENT_KEY, LEAGUE_SEASON
 
@@ -31,7 +32,7 @@ def listed_events(listings: DataFrame) -> DataFrame:
 
     ``first_listed`` sorts the events by their first appearance. Unreadable listings and links are skipped.
     """
-    items = listings.selectExpr("*", f"posexplode({document('body', _LISTING_LAYOUT)}.items) AS (index, item)")
+    items = with_document(listings, "body", _LISTING_LAYOUT).selectExpr("*", "posexplode(doc.items) AS (index, item)")
     linked = items.selectExpr("*", "split_part(split_part(item.`$ref`, '/events/', 2), '?', 1) AS event_id")
     return summarise(
         linked.where("event_id != ''"),
@@ -57,7 +58,7 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     match-play events fail: they have no individual stroke-play leaderboard.
     """
     index = "CAST(array_position(doc.events.id, event_id) AS int) - 1"
-    found = responses.selectExpr("*", f"{once(document('body', _RESPONSE_LAYOUT))} AS doc").selectExpr(
+    found = with_document(responses, "body", _RESPONSE_LAYOUT).selectExpr(
         "*", f"{index} AS event_index", f"get(doc.events, {index}) AS event"
     )
     return found.selectExpr("*", f"{_FIRST_FAULT} AS reason").selectExpr(

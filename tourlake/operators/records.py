@@ -10,9 +10,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tourlake.functions import golf
-from tourlake.functions.documents import count_of, document, extended_date, extended_int, field, list_of, once, shape
+from tourlake.functions.documents import count_of, extended_date, extended_int, field, list_of, shape
 from tourlake.functions.lists import non_empty
-from tourlake.operators.detail import Detail
+from tourlake.operators.parsing import Detail, with_document
 from tourlake.operators.relational import summarise
 from tourlake.schemas import EVENT_KEY, EVENT_METADATA, MEMBERS_TYPE
 
@@ -52,7 +52,7 @@ EVENT_FACTS = tuple(f"max({name}) AS {name}" for name in EVENT_METADATA.columns
 def keyed_records(raw: DataFrame) -> DataFrame:
     """Raw records with the event key that their payload claims, and nothing else parsed."""
     layout = shape(tournament=shape(*_EVENT_FIELDS))
-    parsed = raw.selectExpr("*", f"{once(document('payload', layout))} AS doc")
+    parsed = with_document(raw, "payload", layout)
     return parsed.selectExpr("* EXCEPT (doc)", *_CLAIMED_EVENT)
 
 
@@ -67,7 +67,7 @@ def typed_records(raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
     # The key list is only consulted for the few records without a readable player.
     has_player = """(doc.player IS NOT NULL
         OR (doc IS NOT NULL AND array_contains(json_object_keys(payload), 'player') IS TRUE))"""
-    classified = raw.selectExpr("*", f"{once(document('payload', _layout(detail)))} AS doc").selectExpr(
+    classified = with_document(raw, "payload", _layout(detail)).selectExpr(
         "*",
         f"{field('doc.team', '$', _TEAM_LAYOUT)} AS team",
         f"""CASE

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.functions import golf
-from tourlake.functions.documents import count_of, document, iso_day, list_of, once, shape
-from tourlake.operators.detail import Detail
+from tourlake.functions.documents import count_of, iso_day, list_of, shape
+from tourlake.operators.parsing import Detail, with_document
 from tourlake.operators.relational import union_all
 from tourlake.schemas import EVENT_KEY, TEAM_RESULTS
 
@@ -31,11 +31,9 @@ def league_results(raw_events: DataFrame, checkpoints: DataFrame, detail: Detail
     """One typed row per competitor of the league events that a complete checkpoint points to.
 
     Only a finisher has a rank: the feed gives cut players a numeric position too. Events are unnested before
-    the join, so their large documents are never shuffled.
+    the join, so their large documents need not be shuffled.
     """
-    events = raw_events.selectExpr(
-        "raw_id", "ingested_at", f"{once(document('payload', _league_layout(detail)))} AS doc"
-    ).selectExpr(
+    events = with_document(raw_events, "payload", _league_layout(detail)).selectExpr(
         "raw_id",
         "ingested_at",
         "doc.name AS tournament_name",

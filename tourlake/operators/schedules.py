@@ -4,18 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import (
-    count_of,
-    document,
-    extended_date,
-    extended_int,
-    field,
-    is_json,
-    let,
-    once,
-    shape,
-)
+from tourlake.functions.documents import count_of, extended_date, extended_int, field, is_json, let, shape
 from tourlake.operators.ordering import By, top_rows
+from tourlake.operators.parsing import with_document
 from tourlake.schemas import TOUR_SEASON
 
 # A schedule that names no tour is the main tour's.
@@ -116,7 +107,7 @@ def schedule_freshness(schedules: DataFrame) -> DataFrame:
 
 
 def _parsed(schedules: DataFrame) -> DataFrame:
-    return schedules.selectExpr("*", f"{once(document('payload', _LAYOUT))} AS doc")
+    return with_document(schedules, "payload", _LAYOUT)
 
 
 def _unnest(parsed: DataFrame, keep_empty: bool) -> DataFrame:

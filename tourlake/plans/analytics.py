@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tourlake import schemas
 from tourlake.operators import dimensions, records, results, standings
-from tourlake.operators.detail import Detail
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import restrict, union_all
 from tourlake.scratch import scratch_tables
 from tourlake.session import in_parallel

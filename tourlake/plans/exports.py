@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from tourlake import schemas
 from tourlake.functions.numbers import rounded_ratio
 from tourlake.operators import schedules, standings
-from tourlake.operators.detail import Detail
 from tourlake.operators.dimensions import with_country
 from tourlake.operators.ordering import desc, sort_columns
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.operators.results import IS_PLAYER
 from tourlake.plans.analytics import Analytics

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tourlake import schemas
-from tourlake.operators.detail import Detail
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import measure, union_all
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality import gate

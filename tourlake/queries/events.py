@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import events
-from tourlake.operators.detail import Detail
 from tourlake.operators.ordering import By
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.operators.results import with_members_as_text
 from tourlake.queries.inputs import analytics_at

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators import dimensions, results
-from tourlake.operators.detail import Detail
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.queries.inputs import analytics_at, scratch_warehouse, tables_at
 

@@ -5,9 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import standings
-from tourlake.operators.detail import Detail
 from tourlake.operators.dimensions import with_country
 from tourlake.operators.ordering import By
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.queries.inputs import SEASON, analytics_at
 from tourlake.schemas import TOUR, TOUR_SEASON

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators import records, schedules
-from tourlake.operators.detail import Detail
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.plans import backfill, publish
 from tourlake.plans.analytics import Analytics

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import cut_model, estimates, ratings, scoring
-from tourlake.operators.detail import Detail
+from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.queries.inputs import SEASON, analytics_at
 

@@ -12,8 +12,9 @@ Result = TypeVar("Result")
 _DEFAULTS = {
     # A key repeated within an object must not make the rest of a document unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # JSON compresses tenfold and is costly to parse, so even a small file is worth splitting over cores.
+    # JSON compresses tenfold and is costly to parse, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
 
