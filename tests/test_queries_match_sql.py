@@ -4,6 +4,9 @@ Realistic data is run with default settings. The corrupted data is run as if it
 joins and sliced rankings are checked too.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+
 import pytest
 
 from tests.comparing import QUERIES, assert_same_rows, run_queries, run_sql
@@ -18,27 +21,33 @@ REPORTS = [name for name in STATED if QUERIES[name].__module__ in REPORT_MODULES
 REPORTS += ["checkpoint_reconciliation", "export_dashboard_json", "quality_profile", "warehouse_inventory"]
 
 
+@cache
+def expected_from(folder):
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run_sql, folder, sql.statement(name)) for name in STATED}
+
+
 @pytest.fixture(scope="module")
 def realistic(spark, data_root):
     folder = str(data_root / "sf0.01")
-    return folder, run_queries(spark, folder, STATED)
+    return run_queries(spark, folder, STATED), expected_from(folder)
 
 
 @pytest.fixture(scope="module")
 def corrupted(as_if_large, hostile_folder):
-    return hostile_folder, run_queries(as_if_large, hostile_folder, STATED)
+    return run_queries(as_if_large, hostile_folder, STATED), expected_from(hostile_folder)
 
 
 @pytest.fixture(scope="module")
 def published(spark, data_root, tmp_path_factory):
     folder, root = str(data_root / "sf0.01"), str(tmp_path_factory.mktemp("published"))
     assert refresh.rebuild_only(Warehouse(spark, root).create(Snapshot.of_folder(spark, folder))).published
-    return folder, run_queries(spark, root, REPORTS)
+    return run_queries(spark, root, REPORTS), expected_from(folder)
 
 
 def check(run, name, has_rows=True):
-    folder, results = run
-    expected = run_sql(folder, sql.statement(name))
+    results, statements = run
+    expected = statements[name].result()
     assert (expected.num_rows > 0) == has_rows
     assert_same_rows(results[name].result(), expected)
 

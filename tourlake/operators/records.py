@@ -124,7 +124,7 @@ def possibly_of_seasons(raw: DataFrame, seasons: Collection[str]) -> DataFrame:
 
     A year is spelled with its digits or with JSON escapes for them, so no record of those seasons is lost.
     """
-    if not seasons or not all(season.isascii() and season.isdigit() for season in seasons):
+    if not all(season.isascii() and season.isdigit() for season in seasons):
         return raw
     return _containing(raw, *seasons, r"\u003")
 

@@ -9,16 +9,7 @@ from tourlake.functions import golf
 from tourlake.functions.lists import sort_key
 from tourlake.functions.numbers import percent
 from tourlake.operators.dimensions import with_country
-from tourlake.operators.ordering import (
-    By,
-    Order,
-    desc,
-    number_rows,
-    number_streaks,
-    over,
-    paginate,
-    top_rows,
-)
+from tourlake.operators.ordering import By, Order, desc, number_rows, number_streaks, over, paginate, top_rows
 from tourlake.operators.relational import pick, search, summarise
 from tourlake.operators.results import IS_PLAYER, IS_TEAM
 from tourlake.operators.scoring import NESTED_SCORING, with_scorecards
@@ -29,6 +20,7 @@ UNKNOWN_COUNTRY = "Country not listed"
 MIN_STARTS_FOR_RATE = 25
 
 STANDINGS_ORDER = (desc("wins"), desc("top_10s"), "player_name", "player_id")
+_LOWEST_FIRST = ("player_name", "avg_finish", "best_finish")
 _CAREER_ORDER = ("event_end_date", "season_year", "tournament_id", "raw_id", "entry_no")
 
 _LATEST_START_FIRST = sort_key("-unix_date(event_end_date)", "tournament_id", "player_name")
@@ -80,6 +72,11 @@ def player_totals(players: DataFrame) -> DataFrame:
     )
 
 
+def by_column(column: str, descending: bool | None = None) -> By:
+    """Sort the standings by a column: best first, unless a direction is given."""
+    return By.named(column, column not in _LOWEST_FIRST if descending is None else descending)
+
+
 def standings(totals: DataFrame, sort_by: By | None = None) -> DataFrame:
     """Give each tour's players a ``place``: by ``sort_by`` if given, then by wins, top tens and name."""
     return number_rows(totals, TOUR, _standings_order(sort_by))

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -23,31 +23,42 @@ class Analytics:
     """
 
     snapshot: Snapshot
+    tours: Collection[str] | None = None
+    seasons: Collection[str] | None = None
 
     def read(self, table: schemas.Table) -> DataFrame:
         return self.snapshot.read(table)
 
+    def within(self, *, tours: Collection[str] | None = None, seasons: Collection[str] | None = None) -> "Analytics":
+        """The results of just some tours and seasons; ``None`` means all. Countries are not affected."""
+        return replace(self, tours=tours, seasons=seasons)
+
     @contextmanager
     def staged(self, detail: Detail = Detail.NONE) -> Iterator["Analytics"]:
         """Parse both feeds once, into scratch Parquet, and derive everything from that within the block."""
-        spark = self.snapshot.spark
+        spark, whole = self.snapshot.spark, self.within()
         with scratch_tables(spark) as save:
             completed, league = in_parallel(
                 spark,
-                lambda: save(self.completed_results(detail).drop("payload", "end_date_text")),
-                lambda: save(self.league_results(detail)),
+                lambda: save(whole.primary_results(detail)),
+                lambda: save(whole.league_results(detail)),
             )
-            yield _StagedAnalytics(self.snapshot, completed, league)
+            yield _StagedAnalytics(self.snapshot, self.tours, self.seasons, completed=completed, league=league)
 
     def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        """The primary feed's typed records beside their payloads."""
         return self._completed(self.read(schemas.RAW_RESULTS), detail)
 
     def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
-        raw, checkpoints = self.read(schemas.RAW_LEAGUE_EVENTS), self.read(schemas.LEAGUE_CHECKPOINTS)
+        raw = self.read(schemas.RAW_LEAGUE_EVENTS)
+        checkpoints = restrict(self.read(schemas.LEAGUE_CHECKPOINTS), league=self.tours, season_year=self.seasons)
+        if self.tours or self.seasons:
+            # Even when it takes a shuffle, dropping an event is far cheaper than parsing it.
+            raw = raw.join(checkpoints, "raw_id", "left_semi")
         return results.league_results(raw, checkpoints, detail)
 
     def primary_results(self, detail: Detail = Detail.NONE) -> DataFrame:
-        return self.completed_results(detail)
+        return self.completed_results(detail).drop("payload", "end_date_text")
 
     def results(self, detail: Detail = Detail.NONE) -> DataFrame:
         return union_all(self.primary_results(detail), self.league_results(detail))
@@ -65,14 +76,6 @@ class Analytics:
         """``players`` with exactly the columns of the table of that name."""
         return self.players(Detail.ROUNDS_PLAYED).selectExpr(*schemas.PLAYER_RESULTS.columns)
 
-    def players_in(self, seasons: Collection[str]) -> DataFrame:
-        """The players of some seasons, skipping the other seasons' documents before they are parsed."""
-        checkpoints = restrict(self.read(schemas.LEAGUE_CHECKPOINTS), season_year=seasons)
-        events = self.read(schemas.RAW_LEAGUE_EVENTS).join(checkpoints, "raw_id", "left_semi")
-        primary = self._completed(records.possibly_of_seasons(self.read(schemas.RAW_RESULTS), seasons))
-        both = union_all(restrict(primary, season_year=seasons), results.league_results(events, checkpoints))
-        return results.players_of(both)
-
     def teams(self) -> DataFrame:
         return results.teams_of(self._completed(records.possibly_teams(self.read(schemas.RAW_RESULTS))))
 
@@ -89,28 +92,32 @@ class Analytics:
         return dimensions.player_directory(self.read(schemas.RAW_DIRECTORY))
 
     def league_countries(self) -> DataFrame:
-        return dimensions.league_player_countries(self.league_results(Detail.FLAGS))
+        return dimensions.league_player_countries(self.within().league_results(Detail.FLAGS))
 
     def countries(self) -> DataFrame:
         return dimensions.player_countries(self.directory(), self.league_countries())
 
     def _completed(self, raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
-        return records.completed_results(raw, self.read(schemas.RESULT_CHECKPOINTS), detail)
+        candidates = records.possibly_of_seasons(raw, self.seasons) if self.seasons else raw
+        return records.completed_results(candidates, self._scoped(self.read(schemas.RESULT_CHECKPOINTS)), detail)
 
+    def _scoped(self, rows: DataFrame) -> DataFrame:
+        return restrict(rows, org_id=self.tours, season_year=self.seasons)
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, kw_only=True)
 class _StagedAnalytics(Analytics):
     completed: DataFrame
     league: DataFrame
 
     def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
-        return self.completed
+        return self._scoped(self.completed)
 
     def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
-        return self.league
+        return self._scoped(self.league)
 
     def teams(self) -> DataFrame:
-        return results.teams_of(self.completed)
+        return results.teams_of(self.completed_results())
 
 
 class PublishedAnalytics(Analytics):
@@ -125,16 +132,13 @@ class PublishedAnalytics(Analytics):
         yield self
 
     def players(self, detail: Detail = Detail.NONE) -> DataFrame:
-        return self.read(schemas.PLAYER_RESULTS_WITH_ROUNDS)
+        return self._scoped(self.read(schemas.PLAYER_RESULTS_WITH_ROUNDS))
 
     def primary_players(self, detail: Detail = Detail.NONE) -> DataFrame:
         return self.players().where("feed = 'primary'")
 
-    def players_in(self, seasons: Collection[str]) -> DataFrame:
-        return restrict(self.players(), season_year=seasons)
-
     def teams(self) -> DataFrame:
-        return self.read(schemas.TEAM_RESULTS)
+        return self._scoped(self.read(schemas.TEAM_RESULTS))
 
     def results(self, detail: Detail = Detail.NONE) -> DataFrame:
         both = results.combine(self.players(), self.teams())
@@ -146,10 +150,10 @@ class PublishedAnalytics(Analytics):
         return self.results(detail).where("feed = 'primary'")
 
     def event_metadata(self) -> DataFrame:
-        return self.read(schemas.EVENT_METADATA)
+        return self._scoped(self.read(schemas.EVENT_METADATA))
 
     def season_summary(self) -> DataFrame:
-        return self.read(schemas.PLAYER_SEASON_SUMMARY)
+        return self._scoped(self.read(schemas.PLAYER_SEASON_SUMMARY))
 
     def directory(self) -> DataFrame:
         return self.read(schemas.PLAYER_DIRECTORY)

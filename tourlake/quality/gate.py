@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators.relational import look_up, measure, report_rows, summarise, union_all
 from tourlake.operators.results import IS_PLAYER, IS_TEAM
 from tourlake.schemas import EVENT_KEY
+from tourlake.session import in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +67,7 @@ class Verdict:
 
 def judge(*checks: DataFrame) -> Verdict:
     """Run checks together and log the verdict. Only one number per check is collected."""
-    found = dict(union_all(*checks).collect())
+    found = dict(chain(*in_parallel(checks[0].sparkSession, *(check.collect for check in checks))))
     verdict = Verdict({name: found[name] for name in GATE_CHECKS | CONSTRAINTS if name in found})
     log.log(logging.INFO if verdict.passed else logging.WARNING, "The quality gate %s", verdict)
     return verdict

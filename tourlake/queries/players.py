@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import standings
 from tourlake.operators.dimensions import with_country
-from tourlake.operators.ordering import By
 from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.queries.inputs import SEASON, analytics_at
@@ -20,7 +19,7 @@ def player_season_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def season_leaders(spark: SparkSession, location: str, season: str = SEASON) -> DataFrame:
     """A season's fifteen leading players, all tours together."""
-    summary = standings.season_summary(analytics_at(spark, location).players_in([season]))
+    summary = analytics_at(spark, location).within(seasons=[season]).season_summary()
     return pick(standings.season_leaders(summary), "place org_id player_id player_name events_played wins top_10s cuts")
 
 
@@ -39,12 +38,12 @@ def selected_season_standings(
     location: str,
     seasons: Collection[str] = ("2023", "2025"),
     sort_by: str = "avg_finish",
-    descending: bool = False,
+    descending: bool | None = None,
 ) -> DataFrame:
     """The standings recomputed for any set of seasons and sorted by any of their columns."""
-    totals = standings.player_totals(analytics_at(spark, location).players_in(seasons))
+    totals = standings.player_totals(analytics_at(spark, location).within(seasons=seasons).players())
     return pick(
-        standings.standings(totals, By.named(sort_by, descending)),
+        standings.standings(totals, standings.by_column(sort_by, descending)),
         """org_id player_id place player_name seasons_played events_played wins top_10s cuts top_10_rate
         best_finish avg_finish""",
     )
@@ -56,12 +55,12 @@ def standings_search_page(
     term: str = "AN",
     page: int = 3,
     sort_by: str = "top_10_rate",
-    descending: bool = True,
+    descending: bool | None = None,
 ) -> DataFrame:
     """One page, counted from 0, of each tour's career standings after a search by name."""
     totals = standings.player_totals(analytics_at(spark, location).players())
     return pick(
-        standings.standings_page(totals, term, By.named(sort_by, descending), page),
+        standings.standings_page(totals, term, standings.by_column(sort_by, descending), page),
         "org_id place player_id player_name events_played wins top_10s top_10_rate page total_rows total_pages",
     )
 
@@ -70,7 +69,7 @@ def player_list(spark: SparkSession, location: str) -> DataFrame:
     """Every tour's players in order of name, with their career totals."""
     totals = standings.player_totals(analytics_at(spark, location).players())
     return pick(
-        standings.standings(totals, By("player_name")),
+        standings.standings(totals, standings.by_column("player_name")),
         "org_id place player_id player_name seasons events_played wins top_10s",
     )
 

@@ -1,7 +1,8 @@
 """Load responses as they arrive, by the same rules and code as a backfill.
 
 The checkpoints in the warehouse are the only state. A batch commits its raw rows and checkpoints together,
-and an event that is settled ignores further responses, so a replayed batch adds nothing.
+and an event that is settled ignores further responses, so a replayed batch adds nothing. A response for an
+event that is not yet listed or over is passed by; the event stays pending for a later response or a backfill.
 """
 
 from pyspark.sql import DataFrame
