@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "tourlake-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",

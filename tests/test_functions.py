@@ -1,10 +1,12 @@
+import json
+import random
 from datetime import date
 
 import pytest
 
 from tests.comparing import evaluate
 from tourlake.functions import golf, numbers
-from tourlake.functions.documents import document, extended_date, extended_int, is_json
+from tourlake.functions.documents import document, extended_date, extended_int, is_json, list_of, shape
 
 JAN_18 = date(2026, 1, 18)
 
@@ -32,6 +34,23 @@ def test_a_misshapen_part_does_not_spoil_the_rest(spark):
     check(spark, f"to_json({document('text', layout)})", cases)
 
 
+def test_randomly_damaged_text_reads_as_a_strict_parser_reads_it(spark):
+    draw = random.Random(5)
+    sound = json.dumps({"skipped": [1, {"a": 'b"\n'}, True], "items": [{"id": "x"}, {"id": "é"}], "after": "kept"})
+    cases = {}
+    for _ in range(3000):
+        # Deliberately corrupted for the test: up to three characters are replaced by a random token.
+        at = draw.randrange(len(sound) + 1)
+        text = sound[:at] + draw.choice([*'{}[],:"\\\' \t0-x', "", "null"]) + sound[at + draw.randrange(4) :]
+        try:
+            after = json.loads(text).get("after")
+            cases[text] = (True, after)
+        except ValueError:
+            cases[text] = (False, None)
+    read = document("text", shape("after", items=list_of("id")))
+    check(spark, f"struct({read} IS NOT NULL, {read}.after)", cases)
+
+
 def test_a_key_holding_null_is_present(spark):
     present = f"{document('text', 'struct<team: variant>')}.team IS NOT NULL"
     check(spark, present, {'{"team": null}': True, '{"team": 1}': True, '{"Team": 1}': False, "{}": False})

@@ -5,6 +5,7 @@ import uuid
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
 from tests import builders as make
 from tests.comparing import run_sql, values
@@ -87,6 +88,29 @@ def test_nothing_is_committed_when_rows_go_missing(start, monkeypatch):
     assert warehouse.snapshot().read(schemas.RAW_RESULTS).count() == 10
 
 
+def test_tasks_that_die_halfway_neither_lose_nor_double_rows(start, monkeypatch):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("simulated loss of a task")
+
+    def flaky_split(boards, split=leaderboards.split_boards):
+        records = split(boards)
+        return records.mapInArrow(die_on_first_attempt, records.schema)
+
+    warehouse, inbox = start(saved_responses())
+    monkeypatch.setattr(leaderboards, "split_boards", flaky_split)
+    load(warehouse, inbox)
+    assert ("good", "complete", 3, 2) in written(warehouse)
+    assert warehouse.snapshot().read(schemas.RAW_RESULTS).count() == 12
+
+
+def test_a_dangling_checkpoint_does_not_adopt_a_new_event(start):
+    warehouse, inbox = start(saved_responses().add("league_checkpoints", event_id="lost", status="complete", raw_id=1))
+    load(warehouse, inbox, Scope(tours=["north"]))
+    assert values(Analytics(warehouse.snapshot()).league_results(), "tournament_id") == ["7", "7"]
+
+
 def test_round_snapshots_match_their_verdicts(spark, hostile_folder):
     expected = run_sql(
         hostile_folder,

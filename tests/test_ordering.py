@@ -2,14 +2,14 @@
 
 import random
 from collections import defaultdict
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import pyarrow as pa
 import pytest
 
 from tests.comparing import values
 from tourlake.operators import ordering
-from tourlake.operators.ordering import By, Numbered, desc
+from tourlake.operators.ordering import By, desc
 from tourlake.operators.relational import search
 
 ORDER = (desc("score"), "id")
@@ -38,9 +38,11 @@ def sorted_groups(by_tour=True):
     return groups.values()
 
 
-@pytest.fixture(params=["spark", "as_if_large"])
-def rows(request):
-    return request.getfixturevalue(request.param).createDataFrame(pa.Table.from_pylist(ROWS))
+@pytest.fixture(params=[1000, 40, 2], ids=["no group sliced", "hot group sliced", "all groups sliced"])
+def rows(request, spark):
+    session = spark.newSession()
+    session.conf.set(ordering.MAX_WINDOW_ROWS_SETTING, request.param)
+    return session.createDataFrame(pa.Table.from_pylist(ROWS))
 
 
 @pytest.mark.parametrize("group", [("tour",), ()])
@@ -51,6 +53,15 @@ def test_numbering(rows, group):
     assert values(numbered, "id place") == sorted(expected)
 
 
+def test_running_counts(rows):
+    expected = [
+        (row["id"], count)
+        for group in sorted_groups()
+        for row, count in zip(group, accumulate(int(row["ranked"]) for row in group))
+    ]
+    assert values(ordering.number_rows(rows, ["tour"], ORDER, seen="ranked"), "id seen") == sorted(expected)
+
+
 def test_streaks(rows):
     expected = []
     for group in sorted_groups():
@@ -83,9 +94,16 @@ def test_no_rows(rows):
     assert ordering.number_streaks(rows.limit(0), ["tour"], ORDER, "start_no", "ranked").count() == 0
 
 
-def test_a_hot_group_is_spread_over_slices(as_if_large):
-    numbered = Numbered.within(as_if_large.createDataFrame(pa.Table.from_pylist(ROWS)), ["tour"], ORDER, "place")
-    assert max(values(numbered.frame.groupBy(*numbered.group).count(), "count")) <= 15
+def test_no_window_holds_a_hot_group(as_if_large, monkeypatch):
+    sizes = []
+
+    def measure_slices(slices, counts):
+        sizes.extend(values(slices.groupBy("_group", "_slice").count(), "count"))
+        return slices
+
+    monkeypatch.setattr(ordering, "_stitch_counts", measure_slices)
+    ordering.number_rows(as_if_large.createDataFrame(pa.Table.from_pylist(ROWS)), ["tour"], ORDER)
+    assert sum(sizes) == len(ROWS) and max(sizes) <= 15
 
 
 def test_names_can_be_ordered_as_a_dictionary_would(spark):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tourlake.functions.documents import count_of, document, is_json, list_of, shape
 from tourlake.operators.decisions import deciding_response, is_settled, status_of
-from tourlake.operators.ordering import Numbered
+from tourlake.operators.ordering import number_rows
 from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import summarise
 from tourlake.schemas import LEAGUE_EVENT_KEY, LEAGUE_SEASON
@@ -44,11 +44,8 @@ def listed_events(listings: DataFrame) -> DataFrame:
 def loading_queue(events: DataFrame, *, retry_failed: bool = False) -> DataFrame:
     """Number listed events within their league and season: all as ``listing_no``, open ones as ``queue_no``."""
     settled = is_settled("checkpoint_status", retry_failed)
-    numbered = Numbered.within(events, LEAGUE_SEASON, LOADING_ORDER, "listing_no")
-    counted = numbered.so_far(open_events=("sum", f"IF({settled}, 0, 1)")).rows
-    return counted.selectExpr(
-        "* EXCEPT (open_events)", f"IF({settled}, NULL, CAST(open_events AS int)) AS queue_no"
-    )
+    numbered = number_rows(events, LEAGUE_SEASON, LOADING_ORDER, "listing_no", open_events=f"NOT {settled}")
+    return numbered.selectExpr("* EXCEPT (open_events)", f"IF({settled}, NULL, open_events) AS queue_no")
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:

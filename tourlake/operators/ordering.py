@@ -1,12 +1,14 @@
 """Top-k, numbering, paging and streaks within groups that may be far too large for one task.
 
 A window sends each group to a single task. That suits an event, whose field is one leaderboard, but not a
-tour, a league or a prolific player, which grow with the data. Use these operators for such groups.
+tour, a league or a prolific player, which grow with the data. The operators here measure the groups first.
+Those above ``spark.tourlake.maxWindowRows`` are range-partitioned into slices; each slice is windowed as if it
+were a group, and a table with one row per slice stitches the slices back together.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,17 @@ from tourlake.scratch import cut_lineage
 
 MAX_WINDOW_ROWS_SETTING = "spark.tourlake.maxWindowRows"
 _MAX_WINDOW_ROWS = 500_000
+# Slices grow rather than pass this number, which bounds the broadcast lists of large groups and of slices.
+_MAX_SLICES = 100_000
 # Up to this rank Spark trims every group before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
 _MAX_TRIMMED_RANK = 1000
 
+_SLICE = ("_group", "_slice")
+_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_EARLIER_SLICES = f"OVER (PARTITION BY _group ORDER BY _slice {_BEFORE_HERE})"
+_LATER_SLICES = f"OVER (PARTITION BY _group ORDER BY _slice DESC {_BEFORE_HERE})"
+
 
 @dataclass(frozen=True)
 class By:
@@ -71,9 +81,18 @@ def number_small_groups(rows: DataFrame, group: Sequence[str], order: Order, nam
     return rows.selectExpr("*", f"row_number() {over(group, order)} AS {name}")
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str = "place") -> DataFrame:
-    """Number rows from 1 within groups of any size."""
-    return Numbered.within(rows, group, order, name).rows
+def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str = "place", **counted: str) -> DataFrame:
+    """Number rows from 1 within groups of any size. ``rows`` are computed once, right away.
+
+    Each ``counted`` condition adds a column with the number of rows up to this one that meet it.
+    """
+
+    def window(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        so_far = over(keys, order, _UP_TO_HERE)
+        counts = (f"CAST(count_if({condition}) {so_far} AS int) AS {column}" for column, condition in counted.items())
+        return part.selectExpr("*", f"row_number() {so_far} AS {name}", *counts)
+
+    return _window_any_size(rows, group, order, window, lambda slices: _stitch_counts(slices, [name, *counted]))
 
 
 def top_rows(rows: DataFrame, group: Sequence[str], order: Order, k: int, name: str = "place") -> DataFrame:
@@ -86,7 +105,9 @@ def paginate(rows: DataFrame, group: Sequence[str], order: Order, page: int, siz
     """One page of each group, counted from 0. A group with fewer pages gives its last one."""
     if page < 0 or size < 1:
         raise ValueError("The page must be at least 0 and its size at least 1.")
-    counted = Numbered.within(rows, group, order, "place").still_to_come(total_rows=("max", "bigint(place)")).rows
+    saved = cut_lineage(_with_group(rows, group))
+    sizes = summarise(saved, ["_group"], "count(*) AS total_rows")
+    counted = top_rows(saved, ["_group"], order, (page + 1) * size).join(sizes, "_group").drop("_group")
     pages = f"CAST((total_rows - 1) div {size:d} + 1 AS int)"
     paged = counted.selectExpr("*", f"least({page:d}, {pages} - 1) AS page", f"{pages} AS total_pages")
     return paged.where(f"(place - 1) div {size:d} = page")
@@ -97,90 +118,87 @@ def number_streaks(rows: DataFrame, group: Sequence[str], order: Order, name: st
 
     Adds ``run_no``, from 1 within the group, and ``run_length``; both are null outside a run.
     """
-    gap = f"IF({holds}, NULL, {name})"
-    marked = (
-        Numbered.within(rows, group, order, name)
-        .so_far(_gap_before=("max", gap))
-        .so_far(_runs=("sum", f"IF({holds} AND coalesce(_gap_before, 0) = {name} - 1, 1, 0)"))
-        .still_to_come(_gap_after=("min", gap), _last=("max", name))
-        .rows
+
+    def window(part: DataFrame, keys: Sequence[str]) -> DataFrame:
+        so_far = over(keys, order, _UP_TO_HERE)
+        marked = part.selectExpr(
+            "*",
+            f"row_number() {so_far} AS {name}",
+            f"({holds}) AND NOT lag({holds}, 1, false) {over(keys, order)} AS _opens_run",
+        )
+        runs = f"CAST(count_if(_opens_run) {so_far} AS int)"
+        numbered = marked.selectExpr("* EXCEPT (_opens_run)", f"IF({holds}, {runs}, NULL) AS run_no")
+        length = f"CAST(count(*) {over([*keys, 'run_no'])} AS int)"
+        return numbered.selectExpr("*", f"IF({holds}, {length}, NULL) AS run_length")
+
+    return _window_any_size(rows, group, order, window, lambda slices: _stitch_streaks(slices, name))
+
+
+def _window_any_size(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    window: Callable[[DataFrame, Sequence[str]], DataFrame],
+    stitch: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply ``window`` to the groups that fit a task, and to slices of the others, which ``stitch`` then joins."""
+    rows = cut_lineage(rows)
+    spark = rows.sparkSession
+    sizes = summarise(rows, group, "count(*) AS _size")
+    [(largest, total)] = sizes.selectExpr("coalesce(max(_size), 0)", "coalesce(sum(_size), 0)").collect()
+    limit = max(int(spark.conf.get(MAX_WINDOW_ROWS_SETTING, str(_MAX_WINDOW_ROWS))), math.ceil(total / _MAX_SLICES))
+    if largest <= limit:
+        return window(rows, group)
+
+    large = cut_lineage(_with_group(sizes.where(f"_size > {limit}"), group))
+    [(large_rows,)] = large.selectExpr("sum(_size)").collect()
+    keyed, large_keys = _with_group(rows, group), F.broadcast(large.selectExpr("_group"))
+    whole = window(keyed.join(large_keys, "_group", "left_anti").drop("_group"), group)
+    ranged = keyed.join(large_keys, "_group", "left_semi").repartitionByRange(
+        max(math.ceil(large_rows / limit), spark.sparkContext.defaultParallelism), *sort_columns([*group, *order])
     )
-    return marked.selectExpr(
-        "* EXCEPT (_gap_before, _runs, _gap_after, _last)",
-        f"IF({holds}, CAST(_runs AS int), NULL) AS run_no",
-        f"IF({holds}, coalesce(_gap_after - 1, _last) - coalesce(_gap_before, 0), NULL) AS run_length",
+    # Range bounds come from a sample, so the slices are only stable once they are saved.
+    slices = cut_lineage(window(ranged.selectExpr("*", "spark_partition_id() AS _slice"), _SLICE))
+    return whole.unionByName(stitch(slices).selectExpr(*whole.columns))
+
+
+def _stitch_counts(slices: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Let counts that restart in every slice go on from the slices before."""
+    totals = summarise(slices, _SLICE, *(f"max({name}) AS {name}" for name in counts))
+    offsets = totals.selectExpr(*_SLICE, *(f"sum({name}) {_EARLIER_SLICES} AS _{name}" for name in counts))
+    continued = {name: F.expr(f"CAST({name} + coalesce(_{name}, 0) AS int)") for name in counts}
+    return slices.join(F.broadcast(offsets), list(_SLICE)).withColumns(continued)
+
+
+def _stitch_streaks(slices: DataFrame, name: str) -> DataFrame:
+    """Join runs that touch across slice borders. A gap is the position of a row that is in no run."""
+    gap = f"IF(run_no IS NULL, {name}, NULL)"
+    outlines = summarise(
+        slices, _SLICE, "count(*) AS _size", "max(run_no) AS _runs", f"min({gap}) AS _first", f"max({gap}) AS _last"
+    ).selectExpr(
+        "*",
+        f"coalesce(sum(_size) {_EARLIER_SLICES}, 0) AS _before",
+        f"coalesce(sum(_size) {_LATER_SLICES}, 0) AS _after",
+    )
+    # How far the nearest gap is from each border, counting rows outside the slice.
+    reaches = outlines.selectExpr(
+        "*",
+        f"_before - coalesce(max(_before + _last) {_EARLIER_SLICES}, 0) AS _run_in",
+        f"_after - coalesce(max(_after + _size + 1 - _first) {_LATER_SLICES}, 0) AS _run_out",
+    )
+    continues = "int(_run_in > 0 AND NOT _first <=> 1)"
+    runs_before = f"coalesce(sum(_runs - {continues}) {_EARLIER_SLICES}, 0)"
+    borders = reaches.selectExpr("*", f"{runs_before} - {continues} AS _run_offset")
+    outside = f"IF({name} > _first, 0, _run_in) + IF({name} < _last, 0, _run_out)"
+    stitched = {name: f"{name} + _before", "run_no": "run_no + _run_offset", "run_length": f"run_length + {outside}"}
+    return slices.join(F.broadcast(borders), list(_SLICE)).withColumns(
+        {column: F.expr(f"CAST({value} AS int)") for column, value in stitched.items()}
     )
 
 
-_PART = ("_group", "_slice")
-_UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-_BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_COMBINE = {"sum": "{0} + coalesce({1}, 0)", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
-
-# A running aggregate: "sum" (of a non-null value), "min" or "max", and the expression it is taken over.
-Running = tuple[str, str]
-
-
-@dataclass(frozen=True)
-class Numbered:
-    """Rows numbered within their groups, ready for running aggregates along that numbering.
-
-    When some group has more than ``spark.tourlake.maxWindowRows`` rows, the table is range-partitioned into
-    slices of about that size. Each slice is then windowed on its own, and what the group's earlier slices
-    add up to is carried in from a table with one row per group and slice.
-    """
-
-    frame: DataFrame
-    group: tuple[str, ...]
-    name: str
-    sliced: bool
-
-    @classmethod
-    def within(cls, rows: DataFrame, group: Sequence[str], order: Order, name: str) -> "Numbered":
-        """Number ``rows``. They are computed once, right away, to measure their groups."""
-        rows = cut_lineage(rows)
-        spark = rows.sparkSession
-        limit = int(spark.conf.get(MAX_WINDOW_ROWS_SETTING, str(_MAX_WINDOW_ROWS)))
-        [(largest, total)] = rows.groupBy(*group).count().selectExpr("max(count)", "sum(count)").collect()
-        if (largest or 0) <= limit:
-            return cls(number_small_groups(rows, group, order, name), tuple(group), name, sliced=False)
-
-        slices = max(math.ceil(total / limit), spark.sparkContext.defaultParallelism)
-        ranged = rows.repartitionByRange(slices, *sort_columns([*group, *order]))
-        # Range bounds come from a sample, so the slices are only stable once they are written down.
-        # The group is packed into a struct so that null keys match each other in the join.
-        tagged = cut_lineage(
-            ranged.selectExpr("*", f"struct({', '.join(group) or 0}) AS _group", "spark_partition_id() AS _slice")
-        )
-        counted = cls(tagged, _PART, name, sliced=True)._accumulate(order, {name: ("sum", "1")})
-        return replace(counted, frame=counted.frame.withColumn(name, F.col(name).cast("int")))
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.frame.drop(*_PART) if self.sliced else self.frame
-
-    def so_far(self, **aggregates: Running) -> "Numbered":
-        """Add aggregates over the rows from the group's first to this one."""
-        return self._accumulate([self.name], aggregates)
-
-    def still_to_come(self, **aggregates: Running) -> "Numbered":
-        """Add aggregates over the rows from this one to the group's last."""
-        return self._accumulate([desc(self.name)], aggregates, backwards=True)
-
-    def _accumulate(self, order: Order, aggregates: dict[str, Running], backwards: bool = False) -> "Numbered":
-        window = over(self.group, order, _UP_TO_HERE)
-        local = {name: f"{how}({value}) {window}" for name, (how, value) in aggregates.items()}
-        if not self.sliced:
-            return replace(self, frame=self.frame.selectExpr("*", *(f"{local[name]} AS {name}" for name in local)))
-
-        earlier = over(["_group"], [By("_slice", backwards)], _BEFORE_HERE)
-        totals, carried, combined = [], [], []
-        for name, (how, value) in aggregates.items():
-            totals.append(f"{how}({value}) AS {name}")
-            carried.append(f"{how}({name}) {earlier} AS _carried_{name}")
-            combined.append(f"{_COMBINE[how].format(local[name], f'_carried_{name}')} AS {name}")
-        carry = summarise(self.frame, _PART, *totals).selectExpr(*_PART, *carried)
-        return replace(self, frame=self.frame.join(carry, list(_PART)).selectExpr(*self.frame.columns, *combined))
+def _with_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add the group as one struct, on which null keys match each other in a join."""
+    return rows.selectExpr("*", f"struct({', '.join(group) or 0}) AS _group")
 
 
 def _quoted(name: str) -> str:

@@ -156,11 +156,12 @@ def stage_league_events(writer: Writer, events: DataFrame, responses: DataFrame,
     table = schemas.LEAGUE_CHECKPOINTS
     responses = scope.of_leagues(responses)
     pending = _pending(writer, table, events, leagues.LOADING_ORDER, scope)
+    raw_id = raw_layer.new_raw_id(writer, schemas.RAW_LEAGUE_EVENTS, writer.snapshot.read_history(table))
     decided, report = _settle(
         leagues.with_decisions(pending, responses, retry_failed=scope.retry_failed),
         *table.key,
         "event_name",
-        f"IF(status = 'complete', {raw_layer.new_raw_id(writer, schemas.RAW_LEAGUE_EVENTS)}, NULL) AS raw_id",
+        f"IF(status = 'complete', {raw_id}, NULL) AS raw_id",
         "event_index",
     )
     if not report.completed:

@@ -19,13 +19,15 @@ def new_run_id() -> str:
     return f"regexp_replace({digest}, '(.{{8}})(.{{4}})(.{{4}})(.{{4}})', '$1-$2-$3-$4-')"
 
 
-def new_raw_id(writer: Writer, table: Table) -> str:
+def new_raw_id(writer: Writer, table: Table, *pointers: DataFrame) -> str:
     """Ids above all of the table's, rising with the order of the rows they are given to.
 
-    Since ids only rise, the highest is in the folder appended last.
+    Since ids only rise, the highest is in the folder appended last. The new ids also clear every ``raw_id`` of
+    ``pointers``, so that a pointer to a lost row never comes to mean a new one.
     """
-    newest = writer.snapshot.with_folders(table, *writer.snapshot.folders.get(table.name, ())[-1:])
-    [(highest,)] = newest.read(table).selectExpr("coalesce(max(raw_id), 0)").collect()
+    newest = writer.snapshot.with_folders(table, *writer.snapshot.folders.get(table.name, ())[-1:]).read(table)
+    taken = union_all(*(rows.selectExpr("raw_id") for rows in (newest, *pointers)))
+    [(highest,)] = taken.selectExpr("coalesce(max(raw_id), 0)").collect()
     return f"{highest + 1}L + monotonically_increasing_id()"
 
 

@@ -47,6 +47,11 @@ class Snapshot:
         folders = self.folders.get(table.name, ())
         if table.key and len(folders) > 1:
             return self._merge(table, folders[0], folders[1:])
+        return self.read_history(table)
+
+    def read_history(self, table: Table) -> DataFrame:
+        """All stored rows of the table, including those that an upsert has replaced."""
+        folders = self.folders.get(table.name, ())
         rows = self.spark.read.schema(table.schema).parquet(*folders)
         if not folders:
             return rows.limit(0)
