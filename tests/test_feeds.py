@@ -10,7 +10,7 @@ from tests import builders as make
 from tests.comparing import run_sql, values
 from tourlake.queries import feeds, sql
 from tourlake.schemas import LEADERBOARD_RESPONSES
-from tourlake.sources.landing import Landing
+from tourlake.sources.landing import Landing, read_body_files
 from tourlake.sources.snapshot import Snapshot
 
 NOT_JSON = object()
@@ -136,3 +136,15 @@ def test_a_landing_folder_returns_what_was_saved_and_sets_broken_lines_apart(spa
     assert landing.read(LEADERBOARD_RESPONSES).count() == saved.count()
     broken = landing.read_lines(LEADERBOARD_RESPONSES).where("fetched_at IS NULL")
     assert values(broken, "unreadable_line") == ['{"response_id": 1, "bo']
+
+
+def test_bodies_saved_one_per_file_keep_their_request_and_their_lines(spark, tmp_path):
+    board = json.dumps(make.board("006", make.player("1")), indent=1)
+    for response_id, round_id, body in [(7, "04", board), (8, "__HIVE_DEFAULT_PARTITION__", "<html>")]:
+        request = tmp_path / "org_id=1" / "season_year=2026" / "tournament_id=006" / f"round_id={round_id}"
+        request.mkdir(parents=True)
+        (request / f"{response_id}.json").write_text(body)
+    responses = read_body_files(spark, str(tmp_path), LEADERBOARD_RESPONSES)
+    assert tuple(responses.columns) == LEADERBOARD_RESPONSES.columns
+    expected = [(7, "006", "04", board), (8, "006", None, "<html>")]
+    assert values(responses, "response_id tournament_id round_id body") == expected

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import values
-from tourlake.schemas import Table
+from tourlake.schemas import RAW_SCHEDULES, Table
 from tourlake.scratch import scratch_tables, shared_folder
 from tourlake.sources.warehouse import Warehouse, WarehouseBusy
 
@@ -51,6 +51,20 @@ def test_many_upserts_are_folded_into_the_base(warehouse):
     assert values(warehouse.snapshot().read(STATE), "*") == [("0", 18), ("1", 16), ("2", 17)]
 
 
+def test_a_warehouse_that_adopts_another_can_overwrite_its_upserts(spark, warehouse, tmp_path):
+    def upsert(writer, payload):
+        row = spark.sql(f"SELECT '1', '2026', current_timestamp(), '{payload}', 1L").toDF(*RAW_SCHEDULES.columns)
+        writer.commit(writer.stage(RAW_SCHEDULES, row))
+
+    with warehouse.writing() as original:
+        for payload in "abc":
+            upsert(original, payload)
+    with Warehouse(spark, str(tmp_path / "copy")).writing(adopt=warehouse.snapshot()) as copy:
+        upsert(copy, "d")
+    assert values(copy.read(RAW_SCHEDULES), "payload") == ["d"]
+    assert values(warehouse.snapshot().read(RAW_SCHEDULES), "payload") == ["c"]
+
+
 def test_partition_values_come_back_unchanged(warehouse):
     table = Table("parts", FIELDS, partition="id")
     with warehouse.writing() as writer:

@@ -25,7 +25,7 @@ def new_raw_id(writer: Writer, table: Table, *pointers: DataFrame) -> str:
     Since ids only rise, the highest is in the folder appended last. The new ids also clear every ``raw_id`` of
     ``pointers``, so that a pointer to a lost row never comes to mean a new one.
     """
-    newest = writer.snapshot.with_folders(table, *writer.snapshot.folders.get(table.name, ())[-1:]).read(table)
+    newest = writer.snapshot.with_folders(table, *writer.snapshot.folders_of(table)[-1:]).read(table)
     taken = union_all(*(rows.selectExpr("raw_id") for rows in (newest, *pointers)))
     [(highest,)] = taken.selectExpr("coalesce(max(raw_id), 0)").collect()
     return f"{highest + 1}L + monotonically_increasing_id()"

@@ -37,5 +37,27 @@ class Landing:
         return f"{self.root}/{table.name}"
 
 
+def read_body_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Responses that were saved one body per file, as ``org_id=1/season_year=2026/.../<response_id>.json``.
+
+    The folders say what was requested, as text, with ``__HIVE_DEFAULT_PARTITION__`` for null. A file's time is its
+    ``fetched_at``, and empty files are skipped. Millions of small files are slow to list, so hand the result to
+    ``Landing.save`` once and load from there.
+    """
+    request = [name for name in table.columns if name not in ("response_id", "fetched_at", "body")]
+    schema = ", ".join(f"{name} string" for name in ("value", *request))
+    return (
+        apply_defaults(spark)
+        .read.schema(schema)
+        .text(folder, wholetext=True)
+        .selectExpr(
+            "CAST(split_part(_metadata.file_name, '.', 1) AS bigint) AS response_id",
+            *request,
+            "_metadata.file_modification_time AS fetched_at",
+            "value AS body",
+        )
+    )
+
+
 # Where a load finds the saved responses: Parquet tables or a landing folder.
 Inbox = Snapshot | Landing

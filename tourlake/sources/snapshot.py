@@ -35,8 +35,11 @@ class Snapshot:
             raise FileNotFoundError(f"{root.path} holds none of the tables.")
         return cls(apply_defaults(spark), paths)
 
+    def folders_of(self, table: Table) -> Sequence[str]:
+        return self.folders.get(table.name, ())
+
     def has(self, table: Table) -> bool:
-        return bool(self.folders.get(table.name))
+        return bool(self.folders_of(table))
 
     def with_folders(self, table: Table, *folders: str) -> "Snapshot":
         """This snapshot with ``table`` made of just these folders; of none, it is empty."""
@@ -44,14 +47,14 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema. One that does not exist yet reads as empty."""
-        folders = self.folders.get(table.name, ())
+        folders = self.folders_of(table)
         if table.key and len(folders) > 1:
             return self._merge(table, folders[0], folders[1:])
         return self.read_history(table)
 
     def read_history(self, table: Table) -> DataFrame:
         """All stored rows of the table, including those that an upsert has replaced."""
-        folders = self.folders.get(table.name, ())
+        folders = self.folders_of(table)
         rows = self.spark.read.schema(table.schema).parquet(*folders)
         if not folders:
             return rows.limit(0)

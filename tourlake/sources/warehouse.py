@@ -69,7 +69,7 @@ class Warehouse:
         manifest = self._latest_manifest()
         if manifest["writer"] and time.time() - manifest["committed_at"] < lease.total_seconds():
             raise WarehouseBusy(f"{self.root.path} is being written by {manifest['writer']}.")
-        adopted = {t.name: adopt.folders[t.name] for t in STORED_TABLES if adopt and adopt.has(t)}
+        adopted = {table.name: adopt.folders_of(table) for table in STORED_TABLES if adopt and adopt.has(table)}
         writer = Writer(self.root, Snapshot(self.spark, adopted | manifest["tables"]), manifest["version"])
         writer.commit()
         try:
@@ -99,7 +99,7 @@ class Writer:
     def stage(self, table: Table, rows: DataFrame, *, replace: bool = False) -> Staged:
         """Write rows that a commit will append, upsert if the table has a key, or ``replace`` it with."""
         folder = f"{self._root.path}/{table.name}/{self._version:010d}-{uuid.uuid4().hex}"
-        revision = [f"{self._version}L AS {REVISION}"] if table.key else []
+        revision = [f"{len(self.snapshot.folders_of(table))}L AS {REVISION}"] if table.key else []
         rows.selectExpr(*table.columns, *revision).write.parquet(folder, partitionBy=table.partition)
         return Staged(table, folder, replace)
 
@@ -111,7 +111,7 @@ class Writer:
         """The state that committing ``changes`` would give."""
         state = self.snapshot
         for change in changes:
-            earlier = () if change.replaces else state.folders.get(change.table.name, ())
+            earlier = () if change.replaces else state.folders_of(change.table)
             state = state.with_folders(change.table, *earlier, change.folder)
         return state
 
@@ -119,7 +119,7 @@ class Writer:
         """Make all of ``changes`` visible at once."""
         state = self.preview(changes)
         for table in {change.table for change in changes if change.table.key}:
-            if len(state.folders[table.name]) > _UPSERTS_BEFORE_COMPACTION:
+            if len(state.folders_of(table)) > _UPSERTS_BEFORE_COMPACTION:
                 state = state.with_folders(table, self.stage(table, state.read(table), replace=True).folder)
         self._write_manifest(state, self.spark.sparkContext.applicationId)
 
