@@ -171,7 +171,11 @@ def _stitch_counts(slices: DataFrame, counts: Sequence[str]) -> DataFrame:
 
 
 def _stitch_streaks(slices: DataFrame, name: str) -> DataFrame:
-    """Join runs that touch across slice borders. A gap is the position of a row that is in no run."""
+    """Join runs that touch across slice borders.
+
+    A gap is a row that is in no run. From each slice's size and its first and last gap follows how long a run
+    enters the slice (``_run_in``) and how long one goes on after it (``_run_out``).
+    """
     gap = f"IF(run_no IS NULL, {name}, NULL)"
     outlines = summarise(
         slices, _SLICE, "count(*) AS _size", "max(run_no) AS _runs", f"min({gap}) AS _first", f"max({gap}) AS _last"
@@ -180,7 +184,6 @@ def _stitch_streaks(slices: DataFrame, name: str) -> DataFrame:
         f"coalesce(sum(_size) {_EARLIER_SLICES}, 0) AS _before",
         f"coalesce(sum(_size) {_LATER_SLICES}, 0) AS _after",
     )
-    # How far the nearest gap is from each border, counting rows outside the slice.
     reaches = outlines.selectExpr(
         "*",
         f"_before - coalesce(max(_before + _last) {_EARLIER_SLICES}, 0) AS _run_in",

@@ -3,6 +3,7 @@
 from tourlake.functions import golf
 from tourlake.functions.documents import extended_date, extended_int
 from tourlake.plans.analytics import Analytics
+from tourlake.session import in_parallel
 
 # Name: (return type, body). Each takes the text of a field, as get_json_object returns it.
 FUNCTIONS = {
@@ -18,19 +19,18 @@ def register(analytics: Analytics) -> None:
 
     Pass values to a statement as ``spark.sql(text, args)``, which binds them instead of splicing them in.
     """
+    spark = analytics.snapshot.spark
     views = {
-        "completed_results": analytics.completed_results(),
-        "player_results": analytics.player_results(),
-        "team_results": analytics.teams(),
-        "round_results": analytics.rounds(),
-        "event_metadata": analytics.event_metadata(),
-        "player_directory": analytics.directory(),
-        "player_countries": analytics.countries(),
-        "player_season_summary": analytics.season_summary(),
+        "completed_results": analytics.completed_results,
+        "player_results": analytics.player_results,
+        "team_results": analytics.teams,
+        "round_results": analytics.rounds,
+        "event_metadata": analytics.event_metadata,
+        "player_directory": analytics.directory,
+        "player_countries": analytics.countries,
+        "player_season_summary": analytics.season_summary,
     }
-    for name, rows in views.items():
+    for name, rows in zip(views, in_parallel(spark, *views.values())):
         rows.createOrReplaceTempView(name)
     for name, (returns, body) in FUNCTIONS.items():
-        analytics.snapshot.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value string) RETURNS {returns} RETURN {body}"
-        )
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value string) RETURNS {returns} RETURN {body}")

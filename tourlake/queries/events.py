@@ -30,7 +30,10 @@ def recent_events(spark: SparkSession, location: str) -> DataFrame:
 
 
 def tournament_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Each event's field, cut, winner, purse and courses."""
+    """Each event's field, cut, winner, purse and courses.
+
+    Events with only team results have no individual field and are left out.
+    """
     return pick(
         _summary(spark, location),
         """org_id season_year tournament_id tournament_name event_end_date field_size missed_cut made_cut winner
@@ -54,7 +57,10 @@ def season_timeline(spark: SparkSession, location: str) -> DataFrame:
 
 
 def event_leaderboards(spark: SparkSession, location: str) -> DataFrame:
-    """Every event's individual leaderboard, with total strokes and round-by-round detail."""
+    """Every event's individual leaderboard, with total strokes and round-by-round detail.
+
+    Tied players get separate places, by name; players without a rank come last.
+    """
     return pick(
         events.event_leaderboards(analytics_at(spark, location).players(Detail.SCORECARDS)),
         """org_id season_year tournament_id place player_id player_name finish_position finish_rank score_text
@@ -63,7 +69,10 @@ def event_leaderboards(spark: SparkSession, location: str) -> DataFrame:
 
 
 def team_leaderboards(spark: SparkSession, location: str) -> DataFrame:
-    """Every team event's leaderboard."""
+    """Every team event's leaderboard.
+
+    Teams are placed by the rank in their position label, then by id.
+    """
     return pick(
         events.team_leaderboards(analytics_at(spark, location).teams()),
         "org_id season_year tournament_id place team_id team_name finish_position finish_rank score_text score_to_par",
@@ -101,7 +110,10 @@ def search_tournaments(
 
 
 def latest_winners(spark: SparkSession, location: str) -> DataFrame:
-    """The ten most recent individual winners over all tours."""
+    """The ten most recent individual winners over all tours.
+
+    Each sharer of a win is a row.
+    """
     return pick(
         events.latest_winners(analytics_at(spark, location).players()),
         "place org_id season_year tournament_id event_end_date tournament_name player_id player_name score_to_par",
@@ -117,7 +129,10 @@ def team_winners(spark: SparkSession, location: str) -> DataFrame:
 
 
 def lowest_winning_scores(spark: SparkSession, location: str) -> DataFrame:
-    """The six lowest individual winning scores of every tour."""
+    """The six lowest individual winning scores of every tour.
+
+    Stableford wins are left out, as their totals are points.
+    """
     return pick(
         events.lowest_winning_scores(analytics_at(spark, location).players()),
         "org_id place season_year tournament_id tournament_name event_end_date player_id player_name score_to_par",

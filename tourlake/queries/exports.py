@@ -25,7 +25,10 @@ _DESCRIBED_FIELDS = (
 
 
 def export_standings_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Every tour's career standings as spreadsheet-safe CSV."""
+    """Every tour's career standings as spreadsheet-safe CSV.
+
+    Text that a spreadsheet would run as a formula gets a leading apostrophe, in all three CSV exports.
+    """
     return _csv_round_trip(spark, location, exports.export_standings)
 
 

@@ -10,7 +10,10 @@ from tourlake.queries.inputs import analytics_at, scratch_warehouse, tables_at
 
 
 def completed_results(spark: SparkSession, location: str) -> DataFrame:
-    """The raw records that a complete checkpoint points to, each classified as a player or a team."""
+    """The raw records that a complete checkpoint points to, each classified as a player or a team.
+
+    A record must match the checkpoint's run and its event, so stray snapshots and misfiled rows stay out.
+    """
     return pick(
         analytics_at(spark, location).completed_results(),
         "raw_id org_id season_year tournament_id tournament_name result_kind source_run_id ingested_at",
@@ -27,7 +30,10 @@ def primary_player_results(spark: SparkSession, location: str) -> DataFrame:
 
 
 def league_player_results(spark: SparkSession, location: str) -> DataFrame:
-    """The competitors of completed league events, shaped like the primary feed's results."""
+    """The competitors of completed league events, shaped like the primary feed's results.
+
+    The league serves as the tour, and athlete ids get a prefix because the feeds number different people alike.
+    """
     return pick(
         analytics_at(spark, location).league_results(Detail.ROUNDS_PLAYED),
         """org_id season_year tournament_id entry_no player_id tournament_name event_end_date player_name
@@ -36,7 +42,10 @@ def league_player_results(spark: SparkSession, location: str) -> DataFrame:
 
 
 def player_results(spark: SparkSession, location: str) -> DataFrame:
-    """Write the individual results of both feeds as one table, and read it back."""
+    """Write the individual results of both feeds as one table, and read it back.
+
+    Nothing is removed, not even a repeated player: finding such faults is the quality gate's job.
+    """
     return _written(schemas.PLAYER_RESULTS, analytics_at(spark, location).player_results())
 
 
@@ -46,7 +55,10 @@ def team_results(spark: SparkSession, location: str) -> DataFrame:
 
 
 def round_results(spark: SparkSession, location: str) -> DataFrame:
-    """One row per round that a primary-feed player played."""
+    """One row per round that a primary-feed player played.
+
+    Repeated and incomplete rounds stay. Teams and league events have no rounds here.
+    """
     return pick(
         analytics_at(spark, location).rounds(),
         """raw_id entry_no org_id season_year tournament_id tournament_name player_id player_name
@@ -55,7 +67,10 @@ def round_results(spark: SparkSession, location: str) -> DataFrame:
 
 
 def event_metadata(spark: SparkSession, location: str) -> DataFrame:
-    """Each primary event's purse, points, format and cut line."""
+    """Each primary event's purse, points, format and cut line.
+
+    Every record repeats these facts; where an event's records disagree, the greatest value stands.
+    """
     return analytics_at(spark, location).event_metadata()
 
 
@@ -75,12 +90,18 @@ def latest_directory_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 
 def player_directory(spark: SparkSession, location: str) -> DataFrame:
-    """The players of the newest directory snapshot, with a cleaned country and code."""
+    """The players of the newest directory snapshot, with a cleaned country and code.
+
+    A player whom that snapshot lacks has no country, rather than an outdated one.
+    """
     return analytics_at(spark, location).directory()
 
 
 def league_player_countries(spark: SparkSession, location: str) -> DataFrame:
-    """Each league athlete's latest known country."""
+    """Each league athlete's latest known country.
+
+    A later event that shows no flag does not hide an earlier one that does.
+    """
     return analytics_at(spark, location).league_countries()
 
 
@@ -90,7 +111,10 @@ def player_countries(spark: SparkSession, location: str) -> DataFrame:
 
 
 def team_members(spark: SparkSession, location: str) -> DataFrame:
-    """The identified players who appear in teams."""
+    """The identified players who appear in teams.
+
+    Teams known only by a combined name have no member ids and add nobody.
+    """
     return dimensions.team_members(analytics_at(spark, location).teams())
 
 
@@ -100,7 +124,10 @@ def player_dimension(spark: SparkSession, location: str) -> DataFrame:
 
 
 def tournament_dimension(spark: SparkSession, location: str) -> DataFrame:
-    """The tournament ids and names of each primary-feed tour."""
+    """The tournament ids and names of each primary-feed tour.
+
+    A renamed tournament has one row per name.
+    """
     return dimensions.tournament_dimension(analytics_at(spark, location).primary_results())
 
 

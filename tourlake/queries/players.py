@@ -13,18 +13,27 @@ from tourlake.schemas import TOUR, TOUR_SEASON
 
 
 def player_season_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Each player's starts, wins, top tens and missed cuts per tour and season."""
+    """Each player's starts, wins, top tens and missed cuts per tour and season.
+
+    A shared win is a win, a withdrawal is a start, and team results never count.
+    """
     return analytics_at(spark, location).season_summary()
 
 
 def season_leaders(spark: SparkSession, location: str, season: str = SEASON) -> DataFrame:
-    """A season's fifteen leading players, all tours together."""
+    """A season's fifteen leading players, all tours together.
+
+    They are ordered by wins, top tens and name. A player on two tours competes as two rows.
+    """
     summary = analytics_at(spark, location).within(seasons=[season]).season_summary()
     return pick(standings.season_leaders(summary), "place org_id player_id player_name events_played wins top_10s cuts")
 
 
 def career_standings(spark: SparkSession, location: str) -> DataFrame:
-    """Every tour's players ranked over all seasons, with rates, average finish and country."""
+    """Every tour's players ranked over all seasons, with rates, average finish and country.
+
+    The top-ten rate is over all starts, the average finish over ranked starts only. Places are never shared.
+    """
     analytics = analytics_at(spark, location)
     return pick(
         standings.standings(with_country(standings.player_totals(analytics.players()), analytics.countries())),
@@ -57,7 +66,10 @@ def standings_search_page(
     sort_by: str = "top_10_rate",
     descending: bool | None = None,
 ) -> DataFrame:
-    """One page, counted from 0, of each tour's career standings after a search by name."""
+    """One page, counted from 0, of each tour's career standings after a search by name.
+
+    A tour with fewer pages gives its last one; a tour without matches gives nothing.
+    """
     totals = standings.player_totals(analytics_at(spark, location).players())
     return pick(
         standings.standings_page(totals, term, standings.by_column(sort_by, descending), page),
@@ -83,7 +95,10 @@ def metric_leaders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def career_leaders(spark: SparkSession, location: str) -> DataFrame:
-    """Every tour's ten all-time leaders by wins, top tens, starts and top-ten rate."""
+    """Every tour's ten all-time leaders by wins, top tens, starts and top-ten rate.
+
+    Only the rate asks for a minimum of 25 starts, so that one good week cannot top it.
+    """
     return pick(
         standings.career_leaders(standings.player_totals(analytics_at(spark, location).players())),
         "org_id metric place player_id player_name metric_value events_played",
@@ -99,14 +114,20 @@ def best_seasons(spark: SparkSession, location: str) -> DataFrame:
 
 
 def wins_by_country(spark: SparkSession, location: str) -> DataFrame:
-    """The eight countries with the most individual titles on every tour."""
+    """The eight countries with the most individual titles on every tour.
+
+    Titles of players without a known country are counted together as one.
+    """
     analytics = analytics_at(spark, location)
     countries = standings.wins_by_country(analytics.players(), analytics.countries())
     return pick(countries, "org_id place country wins winners")
 
 
 def overview_kpis(spark: SparkSession, location: str) -> DataFrame:
-    """The headline figures of every tour and season."""
+    """The headline figures of every tour and season.
+
+    Events and records are split into individual and team; team members count as neither players nor winners.
+    """
     return pick(
         standings.headline_figures(analytics_at(spark, location).results(), TOUR_SEASON),
         """org_id season_year events individual_events team_events players player_records team_records winners
@@ -115,7 +136,10 @@ def overview_kpis(spark: SparkSession, location: str) -> DataFrame:
 
 
 def alltime_kpis(spark: SparkSession, location: str) -> DataFrame:
-    """The all-time headline figures of every tour."""
+    """The all-time headline figures of every tour.
+
+    A player of several seasons counts once; each sharer of a win holds a title.
+    """
     return pick(
         standings.headline_figures(analytics_at(spark, location).results(), TOUR),
         "org_id seasons events individual_events team_events players winners titles",
@@ -123,7 +147,10 @@ def alltime_kpis(spark: SparkSession, location: str) -> DataFrame:
 
 
 def player_roster(spark: SparkSession, location: str) -> DataFrame:
-    """Every player's season with totals, scoring and best finish, in roster order."""
+    """Every player's season with totals, scoring and best finish, in roster order.
+
+    Scoring comes from that season's rounds alone and is null for league players, who have none.
+    """
     return pick(
         standings.player_roster(standings.player_profiles(analytics_at(spark, location).players(Detail.ROUNDS))),
         """org_id season_year player_id place player_name events_played wins top_10s cuts latest_event_date
@@ -141,7 +168,10 @@ def player_history(spark: SparkSession, location: str) -> DataFrame:
 
 
 def finish_trend(spark: SparkSession, location: str) -> DataFrame:
-    """Every player's finishes over time, split into unbroken runs of ranked results."""
+    """Every player's finishes over time, split into unbroken runs of ranked results.
+
+    A missed cut or a withdrawal ends a run, which is where a chart of finishes breaks its line.
+    """
     return pick(
         standings.finish_trend(analytics_at(spark, location).players()),
         """org_id player_id start_no season_year tournament_id event_end_date finish_position finish_rank

@@ -50,7 +50,10 @@ def unpublished_raw(spark: SparkSession, location: str) -> DataFrame:
 
 
 def checkpoint_reconciliation(spark: SparkSession, location: str) -> DataFrame:
-    """Each checkpoint's row count beside the results derived for its event."""
+    """Each checkpoint's row count beside the results derived for its event.
+
+    A failed checkpoint agrees as long as it promises no rows.
+    """
     analytics = analytics_at(spark, location)
     return pick(
         health.checkpoint_reconciliation(analytics.read(schemas.RESULT_CHECKPOINTS), analytics.primary_results()),
@@ -60,7 +63,10 @@ def checkpoint_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
 
 def schedule_coverage(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
-    """Every scheduled event as loaded, still to be played, or missing."""
+    """Every scheduled event as loaded, still to be played, or missing.
+
+    An event that ends on ``as_of``, or has no readable date, counts as missing.
+    """
     return pick(
         _coverage(spark, location, as_of),
         "org_id season_year entry_no tournament_id tournament_name format event_end_date purse state row_count",
@@ -86,7 +92,10 @@ def ingestion_runs(spark: SparkSession, location: str) -> DataFrame:
 
 
 def warehouse_inventory(spark: SparkSession, location: str) -> DataFrame:
-    """The stock of every layer of the warehouse, in one row."""
+    """The stock of every layer of the warehouse, in one row.
+
+    Distinct counts are exact; ``approx_player_counts`` is the cheaper estimate.
+    """
     analytics = analytics_at(spark, location)
     inventory = health.warehouse_inventory(
         analytics.results(Detail.ROUNDS),

@@ -9,12 +9,18 @@ from tourlake.queries.inputs import SEASON, analytics_at
 
 
 def scorecards(spark: SparkSession, location: str) -> DataFrame:
-    """Each player's rounds in an event as one scorecard."""
+    """Each player's rounds in an event as one scorecard.
+
+    ``round_detail`` lists them in playing order as ``round:strokes:to_par:course``, separated by ``|``.
+    """
     return scoring.scorecards(analytics_at(spark, location).primary_players(Detail.ROUNDS))
 
 
 def player_scoring(spark: SparkSession, location: str) -> DataFrame:
-    """Each player's career scoring average and best round per tour."""
+    """Each player's career scoring average and best round per tour.
+
+    Rounds without a score count as logged but not towards the averages.
+    """
     return scoring.player_scoring(analytics_at(spark, location).rounds())
 
 
@@ -32,7 +38,10 @@ def scoring_by_round(spark: SparkSession, location: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, location: str) -> DataFrame:
-    """Rounds counted by score from -12 to +12, with each score's share."""
+    """Rounds counted by score from -12 to +12, with each score's share.
+
+    Scores outside that range are left out, not moved to its ends.
+    """
     return scoring.score_distribution(analytics_at(spark, location).rounds())
 
 
@@ -42,7 +51,10 @@ def outcome_mix(spark: SparkSession, location: str) -> DataFrame:
 
 
 def lowest_rounds(spark: SparkSession, location: str) -> DataFrame:
-    """The fifteen lowest rounds on record."""
+    """The fifteen lowest rounds on record.
+
+    They are compared by score to par first, since courses differ in par.
+    """
     return pick(
         scoring.lowest_rounds(analytics_at(spark, location).rounds()),
         """place org_id season_year tournament_id tournament_name player_id player_name course_name round_no
@@ -56,12 +68,18 @@ def approx_player_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def approx_course_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    """What a good, a typical and a poor round is on each course."""
+    """What a good, a typical and a poor round is on each course.
+
+    These are the 10th, 50th and 90th percentiles of strokes, for courses with at least fifty scored rounds.
+    """
     return estimates.course_quantiles(analytics_at(spark, location).rounds())
 
 
 def adjusted_player_ratings(spark: SparkSession, location: str) -> DataFrame:
-    """Scoring averages made comparable by adjusting them for course, day and strength of field."""
+    """Scoring averages made comparable by adjusting them for course, day and strength of field.
+
+    A player has one rating across tours, given as strokes on a par-72 course of average difficulty.
+    """
     return ratings.adjusted_ratings(analytics_at(spark, location).rounds())
 
 
