@@ -60,6 +60,8 @@ def test_extended_integers(spark):
     threes = ['{"$numberInt": "3"}', '{ "$numberLong" : "03" }', '{"$numberInt": 3}', "3", '"3"']
     too_large = '{"$numberLong": "3000000000"}'
     others = [too_large, "3.5", '" 3"', '"3}"', '"3\\n"', '"٣"', "true", "[3]", '{"n": "3"}', "null"]
+    threes += ['{"unit": "$", "$numberInt": "3"}', '{"$numberLong": 3, "more": {"a": 1}}']
+    others += ['{"$numberInt": "3,000"}', '{"$numberInt": 3.5}', '{"inner": {"a": 1, "$numberInt": "3"}}']
     cases = dict.fromkeys(threes, 3) | dict.fromkeys(others) | {"-4": -4}
     check(spark, extended_int(document("text", "string")), cases)
 
@@ -70,6 +72,9 @@ def test_extended_dates(spark):
         '{"$date": 1768780799999}',
         '{"$date": "2026-01-18T23:00:00-08:00"}',
         '"2026-01-18T00:00:00Z"',
+        '{"$date": 1768694400000.5}',
+        '{"zone": "UTC", "$date": {"$numberLong": "1768694400000", "exact": true}}',
+        '{"zone": "UTC", "$date": "2026-01-18"}',
     ]
     too_late = '{"$date": 1000000000000000000}'
     others = [too_late, '"2026-02-30"', '"2026-1-18"', "1768694400000", '{"$date": "1768694400000"}']

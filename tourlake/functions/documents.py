@@ -10,11 +10,16 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misfit')"
 )
-_EXTENDED_INT = r'\A(?:\{\s*"\$number(?:Int|Long)"\s*:\s*"?|(?=[+-]?\d+\z))([+-]?\d+)"?\s*\}?\z'
-_EPOCH_MILLIS = r'\A\{\s*"\$date"\s*:\s*(?:\{\s*"\$numberLong"\s*:\s*"?)?(-?\d+)"?[\s}]+\z'
+
+# Number and date wrappers are matched as text: a record has many, and parsing each again costs far more.
+# _KEY reaches from an object's opening brace, past any other plain fields, to the value of one "$" key.
+_KEY = r'\{(?:[^{}]*,)??\s*"\$%s"\s*:\s*'
+_INTEGER_AHEAD = r'(?:"(?=[+-]?\d+")|(?=-?\d+\s*[,}]))'
+_EXTENDED_INT = rf"\A(?:{_KEY % 'number(?:Int|Long)'}{_INTEGER_AHEAD}|(?=[+-]?\d+\z))([+-]?\d+)"
+_EPOCH_MILLIS = rf"\A{_KEY % 'date'}(?:{_KEY % 'numberLong'}{_INTEGER_AHEAD})?([+-]?\d[\d.eE+-]*)"
 _DAY = r"((?!0000)\d{4}-\d\d-\d\d)"
-_BARE_DAY = r"\A" + _DAY
-_WRAPPED_DAY = r'\A(?:\{\s*"\$date"\s*:\s*")?' + _DAY
+_BARE_DAY = rf"\A{_DAY}"
+_WRAPPED_DAY = rf"""\A(?:{_KEY % 'date'}")?{_DAY}"""
 _MILLIS_PER_DAY = 86_400_000
 # 0001-01-01 and 9999-12-31, in days since 1970.
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
@@ -104,7 +109,7 @@ def extended_date(text: str) -> str:
     UTC day. ``{"$date": text}`` and bare text give the day they start with. Anything else, or an impossible
     day, is null.
     """
-    day = f"floor(try_cast({_captured(text, _EPOCH_MILLIS)} AS bigint) / {_MILLIS_PER_DAY})"
+    day = f"floor(try_cast({_captured(text, _EPOCH_MILLIS)} AS double) / {_MILLIS_PER_DAY})"
     return f"""CASE
         WHEN {day} BETWEEN {_FIRST_DAY} AND {_LAST_DAY} THEN date_from_unix_date(try_cast({day} AS int))
         ELSE try_cast({_captured(text, _WRAPPED_DAY)} AS date)

@@ -35,7 +35,10 @@ class Analytics:
 
     @contextmanager
     def staged(self, detail: Detail = Detail.NONE) -> Iterator["Analytics"]:
-        """Parse both feeds once, into scratch Parquet, and derive everything from that within the block."""
+        """Parse both feeds once, into scratch Parquet, and derive everything from that within the block.
+
+        ``detail`` must cover all that the block goes on to use.
+        """
         spark, whole = self.snapshot.spark, self.within()
         with scratch_tables(spark) as save:
             completed, league = in_parallel(
@@ -50,6 +53,7 @@ class Analytics:
         return self._completed(self.read(schemas.RAW_RESULTS), detail)
 
     def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        """The league feed's competitors, typed like the primary feed's records."""
         raw = self.read(schemas.RAW_LEAGUE_EVENTS)
         checkpoints = restrict(self.read(schemas.LEAGUE_CHECKPOINTS), league=self.tours, season_year=self.seasons)
         if self.tours or self.seasons:
@@ -61,9 +65,11 @@ class Analytics:
         return self.completed_results(detail).drop("payload", "end_date_text")
 
     def results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        """Players and teams of both feeds, one row per leaderboard entry."""
         return union_all(self.primary_results(detail), self.league_results(detail))
 
     def entries(self, detail: Detail = Detail.NONE) -> DataFrame:
+        """``results`` with the keys, names and labels that reports show."""
         return results.entries_of(self.results(detail))
 
     def players(self, detail: Detail = Detail.NONE) -> DataFrame:
