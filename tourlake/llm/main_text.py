@@ -25,10 +25,12 @@ _BLOCKS = (
     "is_heading: boolean, is_prose: boolean>>"
 )
 # Of the block `b` at position `i` of `blocks`. Where splits are equally good, the tree takes the earlier feature.
-FEATURES = {
+_REGIONS = {
     "in_furniture": "int(b.in_furniture)",
     "in_article": "int(b.in_article)",
     "beside_article": "int(has_article AND NOT b.in_article)",
+}
+FEATURES = _REGIONS | {
     "link_density": "b.link_density",
     "words": "b.words",
     "previous_words": "coalesce(get(blocks, i - 1).words, 0)",
@@ -95,7 +97,11 @@ def _flattened(pages: DataFrame, html: str, carried: Column) -> DataFrame:
 
 
 def _grow(features: np.ndarray, keep: np.ndarray, depth: int) -> Split | bool:
-    """Split where the Gini impurity falls most, until a node is pure or the tree is ``depth`` deep."""
+    """Split where the Gini impurity falls most, until a node is pure or the tree is ``depth`` deep.
+
+    Regions of a page are told apart first. With few examples, a rule about neighbours that is learned across regions
+    would otherwise overrule markup that leaves no doubt.
+    """
     options = []
     if depth and keep.any() and not keep.all():
         for number, values in enumerate(features.T):
@@ -106,7 +112,7 @@ def _grow(features: np.ndarray, keep: np.ndarray, depth: int) -> Split | bool:
             options += zip(impurity.round(9), [number] * len(low), (distinct[:-1] + distinct[1:]) / 2)
     if not options:
         return bool(2 * keep.sum() >= len(keep))
-    _, number, threshold = min(options)
+    _, number, threshold = min([option for option in options if option[1] < len(_REGIONS)] or options)
     is_low = features[:, number] <= threshold
     low, high = (_grow(features[side], keep[side], depth - 1) for side in (is_low, ~is_low))
     return low if low is high else Split(list(FEATURES)[number], float(threshold), low, high)
