@@ -19,11 +19,12 @@ def test_only_one_whole_json_value_is_json(spark):
     valid = ["{}", " [1]\n", "null", '"x"', "7", '{"a": 1, "a": 2}']
     # Deliberately corrupted for the test.
     invalid = [None, "", " ", "{", '{"a": 1} x', "{} {}", "{},{}", "{}]", "{'a': 1}", "NaN", "[1,]", "01", "<html>"]
+    invalid += ['1],"x":[2', '1]},"x":{"y":[2']
     check(spark, is_json("text"), dict.fromkeys(valid, True) | dict.fromkeys(invalid, False))
 
 
 def test_a_misshapen_part_does_not_spoil_the_rest(spark):
-    layout = "struct<items: array<struct<id: string>>, after: string>"
+    layout = shape(items=list_of("id"), after="string")
     cases = {
         '{"items": [1, {"id": 7}, null, [2]], "after": "kept"}': '{"items":[null,{"id":"7"},null,null],"after":"kept"}',
         '{"items": {"id": 7}, "after": true}': '{"after":"true"}',
@@ -52,18 +53,19 @@ def test_randomly_damaged_text_reads_as_a_strict_parser_reads_it(spark):
 
 
 def test_a_key_holding_null_is_present(spark):
-    present = f"{document('text', 'struct<team: variant>')}.team IS NOT NULL"
+    present = f"{document('text', shape(team='variant'))}.team IS NOT NULL"
     check(spark, present, {'{"team": null}': True, '{"team": 1}': True, '{"Team": 1}': False, "{}": False})
 
 
 def test_extended_integers(spark):
-    threes = ['{"$numberInt": "3"}', '{ "$numberLong" : "03" }', '{"$numberInt": 3}', "3", '"3"']
+    threes = ['{"$numberInt": "3"}', '{ "$numberLong" : "03" }', "3", '"3"']
     too_large = '{"$numberLong": "3000000000"}'
     others = [too_large, "3.5", '" 3"', '"3}"', '"3\\n"', '"٣"', "true", "[3]", '{"n": "3"}', "null"]
-    threes += ['{"unit": "$", "$numberInt": "3"}', '{"$numberLong": 3, "more": {"a": 1}}']
+    threes += ['{"unit": "$", "$numberInt": "3"}', '{"more": {"a": 1}, "$numberLong": "3"}']
+    others += ['{"$numberInt": 3}', '{"$numberLong": 3}', "3.0", "3e0", json.dumps('{"$numberInt": "3"}')]
     others += ['{"$numberInt": "3,000"}', '{"$numberInt": 3.5}', '{"inner": {"a": 1, "$numberInt": "3"}}']
     cases = dict.fromkeys(threes, 3) | dict.fromkeys(others) | {"-4": -4}
-    check(spark, extended_int(document("text", "string")), cases)
+    check(spark, extended_int(document("text", "variant")), cases)
 
 
 def test_extended_dates(spark):
@@ -78,8 +80,9 @@ def test_extended_dates(spark):
     ]
     too_late = '{"$date": 1000000000000000000}'
     others = [too_late, '"2026-02-30"', '"2026-1-18"', "1768694400000", '{"$date": "1768694400000"}']
+    others += ['{"$date": {"$numberLong": 1768694400000}}', '{"$date": 1e400}', json.dumps('{"$date": 0}')]
     cases = dict.fromkeys(same_day, JAN_18) | dict.fromkeys(others) | {'{"$date": -1}': date(1969, 12, 31)}
-    check(spark, extended_date(document("text", "string")), cases)
+    check(spark, extended_date(document("text", "variant")), cases)
 
 
 def test_scores(spark):

@@ -1,25 +1,32 @@
 """Read feed documents without trusting their shape.
 
 One set of rules holds everywhere. A field is null when it is missing or JSON null, when its parent has
-another shape, or when the text is not JSON. A number where text is expected gives its digits, and any
-other value its JSON text. A field declared ``variant`` is SQL null only when its key is absent, which is
-how a key holding null is told from a missing one.
+another shape, or when the text is not JSON. A whole number where text is expected gives its digits, and any
+other value its JSON text. A field declared ``variant`` keeps its JSON type, and is SQL null only when its key
+is absent.
 """
 
+import secrets
+
+# A layout is "string", "variant", a dict of an object's fields, or a list that holds its elements' layout.
+Layout = str | dict | list
+
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
     "'columnNameOfCorruptRecord', 'misfit')"
 )
-
-# Number and date wrappers are matched as text: a record has many, and parsing each again costs far more.
-# _KEY reaches from an object's opening brace, past any other plain fields, to the value of one "$" key.
-_KEY = r'\{(?:[^{}]*,)??\s*"\$%s"\s*:\s*'
-_INTEGER_AHEAD = r'(?:"(?=[+-]?\d+")|(?=-?\d+\s*[,}]))'
-_EXTENDED_INT = rf"\A(?:{_KEY % 'number(?:Int|Long)'}{_INTEGER_AHEAD}|(?=[+-]?\d+\z))([+-]?\d+)"
-_EPOCH_MILLIS = rf"\A{_KEY % 'date'}(?:{_KEY % 'numberLong'}{_INTEGER_AHEAD})?([+-]?\d[\d.eE+-]*)"
-_DAY = r"((?!0000)\d{4}-\d\d-\d\d)"
-_BARE_DAY = rf"\A{_DAY}"
-_WRAPPED_DAY = rf"""\A(?:{_KEY % 'date'}")?{_DAY}"""
+# Marks what this module adds to a document. No document can know it, and it appears in no result.
+_SEAL = f"s{secrets.token_hex(8)}"
+_BODY, _END = f"{_SEAL}0", f"{_SEAL}1"
+
+# From the end of the last match, past strings and short whole numbers, to a number that a parser may reword.
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
+)
+_INTEGER, _QUOTED_INTEGER = r"\A([+-]?\d+)\z", r'\A"([+-]?\d+)"\z'
+_NUMBER = r"\A(-?\d.*)"
+_DAY = r"\A((?!0000)\d{4}-\d\d-\d\d)"
 _MILLIS_PER_DAY = 86_400_000
 # 0001-01-01 and 9999-12-31, in days since 1970.
 _FIRST_DAY, _LAST_DAY = -719_162, 2_932_896
@@ -40,32 +47,36 @@ def once(value: str) -> str:
     return f"explode(array({value}))"
 
 
-def shape(*texts: str, **nested: str | None) -> str:
+def shape(*texts: str, **nested: Layout | None) -> dict:
     """The layout of an object: the fields to read as text, and others by their layout (``None`` skips one)."""
-    fields = dict.fromkeys(texts, "string") | nested
-    return f"struct<{', '.join(f'`{name}`: {layout}' for name, layout in fields.items() if layout)}>"
+    return dict.fromkeys(texts, "string") | {name: layout for name, layout in nested.items() if layout is not None}
 
 
-def list_of(*texts: str, **nested: str | None) -> str:
+def list_of(*texts: str, **nested: Layout | None) -> list:
     """The layout of a list of objects. Without fields its elements can only be counted."""
-    return f"array<{shape(*texts, **nested)}>"
+    return [shape(*texts, **nested)]
 
 
-def document(text: str, layout: str) -> str:
-    """The JSON in ``text`` as a value of type ``layout``; null unless the whole text is one JSON value.
+def document(text: str, layout: Layout) -> str:
+    """The JSON in ``text`` as a value of that ``layout``; null unless the whole text is one JSON value.
 
     ``from_json`` skips undeclared fields and is twice as fast as building a variant, but it loses its place
     after a value of the wrong shape. The few documents it flags are read again through a variant, which
     nulls just the misshapen part. Both parsers ignore whatever follows the first value, so the text is put
-    in an envelope whose closing field is only reached when nothing follows.
+    in a sealed envelope, which only comes out as it went in when the text closed nothing and added nothing.
     """
-    envelope = f"""concat('{{"values":[', {text}, '],"closed":true}}')"""
-    schema = f"'struct<values: array<{layout}>, closed: boolean, misfit: string>'"
-    quick = f"from_json({envelope}, {schema}, {_STRICT_JSON})"
-    careful = f"try_variant_get(try_parse_json({envelope}), '$', {schema})"
-    whole = "read -> read.misfit IS NULL AND read.closed AND size(read.values) = 1"
-    attempts = (f"get(filter(array({attempt}), {whole}), 0)" for attempt in (quick, careful))
-    return f"coalesce({', '.join(attempts)}).values[0]"
+    envelope = f"""concat('{{"{_SEAL}":{{"{_BODY}":[', {text}, '],"{_END}":[]}}}}')"""
+    schema = f"'struct<{_SEAL}: map<string, {_data_type([layout])}>, misfit: string>'"
+    intact = f"""read -> read.misfit IS NULL AND map_keys(read.{_SEAL}) = array('{_BODY}', '{_END}')
+        AND size(read.{_SEAL}.{_BODY}) = 1"""
+    quick, tolerant = (
+        f"get(filter(array({attempt}), {intact}), 0).{_SEAL}.{_BODY}"
+        for attempt in (
+            f"from_json({envelope}, {schema}, {_STRICT_JSON})",
+            f"try_variant_get(try_parse_json({envelope}), '$', {schema})",
+        )
+    )
+    return f"coalesce({quick}, {_with_source_texts(tolerant, [layout], envelope, f'$.{_SEAL}.{_BODY}')})[0]"
 
 
 def is_json(text: str) -> str:
@@ -73,6 +84,19 @@ def is_json(text: str) -> str:
     return f"({document(text, 'variant')} IS NOT NULL)"
 
 
+def shield_numbers(text: str) -> str:
+    """Turn fractions, exponents and huge numbers into marked strings, which parsing and printing cannot change.
+
+    Take a document apart in this form when its parts are to be stored, and pass those to ``restore_numbers``.
+    """
+    return f"""regexp_replace({text}, r'{_UP_TO_FRAGILE_NUMBER}', '$1"{_SEAL}$2{_SEAL}"')"""
+
+
+def restore_numbers(text: str) -> str:
+    """Undo ``shield_numbers`` in a part of the document, or in a single field that was read as text."""
+    return f"""replace(replace(replace({text}, '"{_SEAL}'), '{_SEAL}"'), '{_SEAL}')"""
+
+
 def field(variant: str, path: str, data_type: str = "string") -> str:
     """The value at ``path`` of a variant, null when absent or of another shape."""
     return f"try_variant_get({variant}, '{path}', '{data_type}')"
@@ -88,32 +112,62 @@ def first_present(items: str) -> str:
     return f"get(array_compact({items}), 0)"
 
 
-def extended_int(text: str, data_type: str = "int") -> str:
+def extended_int(variant: str, data_type: str = "int") -> str:
     """An integer written ``{"$numberInt": "3"}``, ``{"$numberLong": "3"}``, ``3`` or ``"3"``.
 
-    ``text`` is a field read as a string, so a wrapper arrives as JSON text. Any other spelling, or a
-    number too large for ``data_type``, is null.
+    Any other spelling, or a number too large for ``data_type``, is null.
     """
-    return f"try_cast({_captured(text, _EXTENDED_INT)} AS {data_type})"
+    wrapped = (_wrapped_integer(variant, f"$.$number{width}") for width in ("Int", "Long"))
+    bare = f"IF(schema_of_variant({variant}) IN ('BIGINT', 'STRING'), {field(variant, '$')}, NULL)"
+    return f"try_cast(coalesce({', '.join(wrapped)}, {_captured(bare, _INTEGER)}) AS {data_type})"
 
 
 def iso_day(text: str) -> str:
     """The date in the first ten characters of ``text``; the time and offset after it are ignored."""
-    return f"try_cast({_captured(text, _BARE_DAY)} AS date)"
+    return f"try_cast({_captured(text, _DAY)} AS date)"
 
 
-def extended_date(text: str) -> str:
+def extended_date(variant: str) -> str:
     """A date written as epoch milliseconds or ISO text, whatever the session's time zone.
 
-    ``text`` is a field read as a string. ``{"$date": {"$numberLong": "ms"}}`` and ``{"$date": ms}`` give the
-    UTC day. ``{"$date": text}`` and bare text give the day they start with. Anything else, or an impossible
-    day, is null.
+    ``{"$date": {"$numberLong": "ms"}}`` and ``{"$date": ms}`` give the UTC day. ``{"$date": text}`` and bare text
+    give the day they start with. Anything else, or an impossible day, is null.
+    """
+    number = _captured(f"to_json({field(variant, '$.$date', 'variant')})", _NUMBER)
+    millis = f"try_cast(coalesce({_wrapped_integer(variant, '$.$date.$numberLong')}, {number}) AS double)"
+    day = f"floor({millis} / {_MILLIS_PER_DAY})"
+    text = f"coalesce({field(variant, '$.$date')}, {field(variant, '$')})"
+    either = f"IF(day BETWEEN {_FIRST_DAY} AND {_LAST_DAY}, date_from_unix_date(int(day)), {iso_day(text)})"
+    return let("day", day, either)
+
+
+def _data_type(layout: Layout) -> str:
+    if isinstance(layout, dict):
+        return f"struct<{', '.join(f'`{name}`: {_data_type(inner)}' for name, inner in layout.items())}>"
+    return f"array<{_data_type(layout[0])}>" if isinstance(layout, list) else layout
+
+
+def _with_source_texts(value: str, layout: Layout, source: str, path: str) -> str:
+    """A ``value`` that came from a variant, with its text fields read from ``path`` of the ``source`` instead.
+
+    A variant prints ``-3.0`` as ``-3`` and sorts keys, while these readers print just as ``from_json`` does. So a
+    field reads the same whether or not some other part of its document is misshapen.
     """
-    day = f"floor(try_cast({_captured(text, _EPOCH_MILLIS)} AS double) / {_MILLIS_PER_DAY})"
-    return f"""CASE
-        WHEN {day} BETWEEN {_FIRST_DAY} AND {_LAST_DAY} THEN date_from_unix_date(try_cast({day} AS int))
-        ELSE try_cast({_captured(text, _WRAPPED_DAY)} AS date)
-    END"""
+    part = source if path == "$" else f"get_json_object({source}, '{path}')"
+    if isinstance(layout, list):
+        element = _with_source_texts("element", layout[0], "source", "$")
+        return f"zip_with({value}, from_json({part}, 'array<string>'), (element, source) -> {element})"
+    if layout and isinstance(layout, dict):
+        fields = (
+            f"'{name}', {_with_source_texts(f'{value}.`{name}`', inner, source, f'{path}.{name}')}"
+            for name, inner in layout.items()
+        )
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
+    return part if layout == "string" else value
+
+
+def _wrapped_integer(variant: str, path: str) -> str:
+    return _captured(f"to_json({field(variant, path, 'variant')})", _QUOTED_INTEGER)
 
 
 def _captured(text: str, pattern: str) -> str:

@@ -5,7 +5,7 @@ The pages are not an API, so a changed layout refuses the page with a reason ins
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, field
+from tourlake.functions.documents import count_of, document, field, restore_numbers, shield_numbers
 from tourlake.operators.dimensions import PERSON_LAYOUT
 from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import summarise
@@ -21,7 +21,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     queries = field("doc", _QUERIES_PATH, "array<variant>")
     directory = f"get(filter({queries}, query -> {field('query', '$.queryKey[0]')} = '{_DIRECTORY_QUERY}'), 0)"
     found = (
-        with_document(pages, f"regexp_extract(html, '{_DATA_SCRIPT}', 1)", "variant")
+        with_document(pages, shield_numbers(f"regexp_extract(html, '{_DATA_SCRIPT}', 1)"), "variant")
         .selectExpr("*", f"{directory} AS directory")
         .selectExpr("*", f"{field('directory', '$.state.data.players', 'array<variant>')} AS people")
     )
@@ -33,7 +33,7 @@ def judge_pages(pages: DataFrame) -> DataFrame:
     END"""
     judged = found.selectExpr("*", f"{reason} AS reason").selectExpr(
         "* EXCEPT (html, doc, directory, people)",
-        "IF(reason IS NULL, transform(people, person -> to_json(person)), NULL) AS players",
+        f"IF(reason IS NULL, transform(people, person -> {restore_numbers('to_json(person)')}), NULL) AS players",
     )
     return judged.dropDuplicates(["page_id"])
 

@@ -6,14 +6,25 @@ is read, and only those small verdicts travel to the join with the schedule.
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, extended_int, first_present, is_json, list_of, shape
+from tourlake.functions.documents import (
+    count_of,
+    extended_int,
+    field,
+    first_present,
+    is_json,
+    list_of,
+    once,
+    restore_numbers,
+    shape,
+    shield_numbers,
+)
 from tourlake.operators.decisions import deciding_response, status_of
 from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import look_up, summarise
 from tourlake.schemas import EVENT_KEY
 
 _ENTRIES_LAYOUT = list_of("playerId", "teamId", players=list_of("playerId"))
-_BOARD_LAYOUT = shape("orgId", "year", "tournId", "roundId", "status", leaderboardRows=_ENTRIES_LAYOUT)
+_BOARD_LAYOUT = shape("orgId", "year", "tournId", "status", roundId="variant", leaderboardRows=_ENTRIES_LAYOUT)
 _BOARD_FAULT = f"""CASE
     WHEN doc IS NULL THEN IF({is_json('body')}, 'not_object', 'invalid_json')
     WHEN NOT (doc.orgId <=> org_id AND doc.year <=> season_year AND doc.tournId <=> tournament_id
@@ -24,6 +35,10 @@ END"""
 _IS_PLAYER = "entry.playerId != ''"
 _IS_TEAM = """(entry.teamId != '' AND array_size(entry.players) > 0
     AND forall(entry.players, member -> member.playerId != ''))"""
+_OBJECT = "map<string, variant>"
+# A schedule does not apply to a response for a single round.
+_SCHEDULED_REASON = "IF(round_id IS NULL AND format = 'team', team_reason, solo_reason)"
+_SCHEDULE_JSON = "IF(round_id IS NULL, schedule_json, NULL)"
 
 
 def describe_responses(responses: DataFrame) -> DataFrame:
@@ -45,7 +60,7 @@ def judge_both_ways(responses: DataFrame) -> DataFrame:
     rather than waits.
     """
     parsed = with_document(responses, "body", _BOARD_LAYOUT)
-    return parsed.selectExpr("* EXCEPT (body)", f"{_BOARD_FAULT} AS board_fault").selectExpr(
+    return parsed.selectExpr("*", f"{_BOARD_FAULT} AS board_fault").selectExpr(
         "* EXCEPT (doc, board_fault)",
         f"{_reason(_IS_PLAYER)} AS solo_reason",
         f"{_reason(f'{_IS_PLAYER} OR {_IS_TEAM}')} AS team_reason",
@@ -55,7 +70,7 @@ def judge_both_ways(responses: DataFrame) -> DataFrame:
 
 def judge_distinct(responses: DataFrame) -> DataFrame:
     """``judge_both_ways`` with copies removed afterwards, so that no body is shuffled for it."""
-    return judge_both_ways(responses).dropDuplicates(["response_id"])
+    return judge_both_ways(responses).drop("body").dropDuplicates(["response_id"])
 
 
 def judge_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
@@ -63,13 +78,15 @@ def judge_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
 
     ``listings`` has one row per scheduled event. It does not apply to a response for a single round.
     """
-    scheduled = listings.selectExpr(*EVENT_KEY, "format", "schedule_json")
-    judged = look_up(judge_distinct(responses), scheduled, EVENT_KEY)
-    return _verdicts(
-        judged,
-        "IF(round_id IS NULL AND format = 'team', team_reason, solo_reason)",
-        "IF(round_id IS NULL, schedule_json, NULL)",
-    )
+    return _verdicts(_with_listing(judge_distinct(responses), listings), _SCHEDULED_REASON, _SCHEDULE_JSON)
+
+
+def valid_boards(responses: DataFrame, listings: DataFrame) -> DataFrame:
+    """The distinct responses that ``judge_responses`` does not fail, ready for ``split_boards``, from one scan."""
+    plausible = judge_both_ways(responses).where(f"{status_of('team_reason')} != 'failed'")
+    judged = _with_listing(plausible.dropDuplicates(["response_id"]), listings)
+    valid = judged.where(f"{status_of(_SCHEDULED_REASON)} != 'failed'")
+    return valid.selectExpr("response_id", "body", f"{_SCHEDULE_JSON} AS schedule_json")
 
 
 def judge_round_responses(responses: DataFrame) -> DataFrame:
@@ -97,29 +114,31 @@ def with_decisions(events: DataFrame, responses: DataFrame, *, retry_failed: boo
 
 
 def split_boards(boards: DataFrame) -> DataFrame:
-    """One raw record per entry of each valid ``body``, keeping every source field.
+    """One raw record per entry of each valid ``body``, from one parse, with every field and number as it came.
 
     The ``payload`` holds the board's other fields as ``tournament``, the entry as ``player`` or ``team``, and
     ``schedule_json``, if there is one, as ``schedule``. A player id goes before a team id.
     """
-    context = f"map_filter({document('body', 'map<string, variant>')}, (name, value) -> name != 'leaderboardRows')"
-    parts = boards.selectExpr(
-        "* EXCEPT (body)",
-        f"to_json({context}) AS context",
-        f"{document('body', shape(leaderboardRows='array<string>'))} AS board",
+    fields = field(f"parse_json({shield_numbers('body')})", "$", _OBJECT)
+    context = "map_filter(fields, (name, value) -> name != 'leaderboardRows')"
+    parts = boards.selectExpr("* EXCEPT (body)", f"{once(fields)} AS fields").selectExpr(
+        "* EXCEPT (fields)",
+        f"{restore_numbers(f'to_json({context})')} AS context",
+        f"{_field_names(context)} AS context_fields",
+        f"{field('fields.leaderboardRows', '$', 'array<variant>')} AS board",
     )
-    described = parts.selectExpr("*", f"{_field_names('context')} AS context_fields")
-    entries = described.selectExpr("* EXCEPT (board)", "posexplode(board.leaderboardRows) AS (index, entry_json)")
-    identity = document("entry_json", shape("playerId", "teamId"))
-    entry_key = f"IF({_IS_PLAYER}, 'player', 'team')"
-    return entries.selectExpr("*", f"{identity} AS entry").selectExpr(
-        "* EXCEPT (context, index, entry_json, entry, schedule_json)",
+    entries = parts.selectExpr("* EXCEPT (board)", "posexplode_outer(board) AS (index, entry)")
+    is_player = f"{field('entry', '$.playerId')} != ''"
+    entry_key = f"IF({is_player}, 'player', 'team')"
+    entry_id = f"IF({is_player}, {field('entry', '$.playerId')}, {field('entry', '$.teamId')})"
+    return entries.where("index IS NOT NULL").selectExpr(
+        "* EXCEPT (context, index, entry, schedule_json)",
         "index + 1 AS entry_no",
         f"{entry_key} AS entry_key",
-        f"IF({_IS_PLAYER}, entry.playerId, entry.teamId) AS entry_id",
-        f"""concat('{{"tournament":', context, ',"', {entry_key}, '":', entry_json,
+        f"{restore_numbers(entry_id)} AS entry_id",
+        f"""concat('{{"tournament":', context, ',"', {entry_key}, '":', {restore_numbers('to_json(entry)')},
             coalesce(concat(',"schedule":', schedule_json), ''), '}}') AS payload""",
-        f"{_field_names('entry_json')} AS entry_fields",
+        f"{_field_names(field('entry', '$', _OBJECT))} AS entry_fields",
         "schedule_json IS NOT NULL AS has_schedule",
     )
 
@@ -134,6 +153,10 @@ def _reason(identified: str) -> str:
     return f"coalesce(board_fault, {first_bad_entry}, {unofficial})"
 
 
+def _with_listing(judged: DataFrame, listings: DataFrame) -> DataFrame:
+    return look_up(judged, listings.selectExpr(*EVENT_KEY, "format", "schedule_json"), EVENT_KEY)
+
+
 def _verdicts(judged: DataFrame, reason: str, schedule_json: str) -> DataFrame:
     return judged.selectExpr(
         "response_id",
@@ -147,5 +170,5 @@ def _verdicts(judged: DataFrame, reason: str, schedule_json: str) -> DataFrame:
     )
 
 
-def _field_names(json_object: str) -> str:
-    return f"array_join(sort_array(array_distinct(json_object_keys({json_object}))), ',')"
+def _field_names(fields: str) -> str:
+    return f"array_join(sort_array(map_keys({fields})), ',')"

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, document, is_json, list_of, shape
+from tourlake.functions.documents import count_of, document, is_json, list_of, restore_numbers, shape, shield_numbers
 from tourlake.operators.decisions import deciding_response, is_settled, status_of
 from tourlake.operators.ordering import number_rows
 from tourlake.operators.parsing import with_document
@@ -81,6 +81,6 @@ def with_decisions(events: DataFrame, responses: DataFrame, *, retry_failed: boo
 
 
 def whole_events(responses: DataFrame) -> DataFrame:
-    """Add as ``payload`` the event at ``event_index`` of each ``body``, with every field it has."""
-    events = f"{document('body', shape(events='array<string>'))}.events"
-    return responses.selectExpr("* EXCEPT (body)", f"get({events}, event_index) AS payload")
+    """Add as ``payload`` the event at ``event_index`` of each ``body``, with every field and number as it came."""
+    event = f"get({document(shield_numbers('body'), shape(events=['string']))}.events, event_index)"
+    return responses.selectExpr("* EXCEPT (body)", f"{restore_numbers(event)} AS payload")

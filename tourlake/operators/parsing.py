@@ -1,14 +1,10 @@
-"""Parse a column of documents: once per row, on all cores, and no more of each than is needed."""
+"""Parse a column of documents: once per row, where it is read, and no more of each than is needed."""
 
 from enum import Flag, auto
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import document, once
-
-# Compressed JSON that is worth a task of its own, and the amount per core from which a scan keeps all busy.
-_BYTES_PER_TASK = 256 * 1024
-_BYTES_PER_BUSY_CORE = 2 * 1024 * 1024
+from tourlake.functions.documents import Layout, document, once
 
 
 class Detail(Flag):
@@ -31,16 +27,6 @@ class Detail(Flag):
         return [item for part, items in offered.items() if part in self for item in items]
 
 
-def with_document(rows: DataFrame, text: str, layout: str) -> DataFrame:
+def with_document(rows: DataFrame, text: str, layout: Layout) -> DataFrame:
     """Add ``doc``, the JSON in ``text`` read as ``layout``."""
-    return _on_all_cores(rows).selectExpr("*", f"{once(document(text, layout))} AS doc")
-
-
-def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out a small input, whose few row groups would leave most cores idle. A large one is not moved."""
-    if rows.isStreaming:
-        return rows
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_BUSY_CORE else rows
+    return rows.selectExpr("*", f"{once(document(text, layout))} AS doc")

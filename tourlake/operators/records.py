@@ -10,16 +10,18 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tourlake.functions import golf
-from tourlake.functions.documents import count_of, extended_date, extended_int, field, list_of, shape
+from tourlake.functions.documents import count_of, extended_date, extended_int, list_of, shape
 from tourlake.functions.lists import non_empty
 from tourlake.operators.parsing import Detail, with_document
 from tourlake.operators.relational import summarise
-from tourlake.schemas import EVENT_KEY, EVENT_METADATA, MEMBERS_TYPE
+from tourlake.schemas import EVENT_KEY, EVENT_METADATA
 
 _CHECKPOINT_MATCH = ["source_run_id", *EVENT_KEY]
 
 _EVENT_FIELDS = ("orgId", "year", "tournId")
-_TEAM_LAYOUT = shape("teamId", "position", "total", players=MEMBERS_TYPE)
+_TEAM_LAYOUT = shape("teamId", "position", "total", players=list_of("playerId", "firstName", "lastName"))
+_ROUNDS_LAYOUT = list_of("scoreToPar", "courseName", roundId="variant", strokes="variant")
+_AMOUNTS = dict.fromkeys(("purse", "winnersShare", "fedexCupPoints"), "variant")
 
 _CLAIMED_EVENT = (
     "doc.tournament.orgId AS org_id",
@@ -64,14 +66,12 @@ def typed_records(raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
     ``ambiguous``.
     """
     name = golf.full_name("doc.player")
-    # The key list is only consulted for the few records without a readable player.
-    has_player = """(doc.player IS NOT NULL
-        OR (doc IS NOT NULL AND array_contains(json_object_keys(payload), 'player') IS TRUE))"""
+    has_player, has_team = _has_key("player"), _has_key("team")
     classified = with_document(raw, "payload", _layout(detail)).selectExpr(
         "*",
-        f"{field('doc.team', '$', _TEAM_LAYOUT)} AS team",
+        "doc.team AS team",
         f"""CASE
-            WHEN doc.team IS NOT NULL THEN 'team'
+            WHEN {has_team} THEN 'team'
             WHEN contains({name}, '/') THEN 'combined_team'
             WHEN {has_player} THEN 'player'
         END AS result_kind""",
@@ -82,9 +82,9 @@ def typed_records(raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
         "* EXCEPT (doc, team)",
         *_CLAIMED_EVENT,
         "'primary' AS feed",
-        f"(doc.team IS NOT NULL) = {has_player} AS ambiguous",
+        f"{has_team} = {has_player} AS ambiguous",
         "doc.schedule.format AS format",
-        "doc.schedule.date.end AS end_date_text",
+        "to_json(doc.schedule.date.end) AS end_date_text",
         f"{extended_date('doc.schedule.date.end')} AS event_end_date",
         "IF(result_kind = 'player', doc.player.playerId, NULL) AS player_id",
         f"IF(result_kind = 'player', {name}, NULL) AS player_name",
@@ -126,12 +126,12 @@ def possibly_of_seasons(raw: DataFrame, seasons: Collection[str]) -> DataFrame:
     """
     if not all(season.isascii() and season.isdigit() for season in seasons):
         return raw
-    return _containing(raw, *seasons, r"\u003")
+    return raw.where(_contains(*seasons, r"\u003"))
 
 
 def possibly_teams(raw: DataFrame) -> DataFrame:
     """Skip, without parsing them, records with no ``team`` key, no slash and no escape that could spell one."""
-    return _containing(raw, '"team"', "/", r"\u00")
+    return raw.where(_contains('"team"', "/", r"\u00"))
 
 
 def event_metadata(results_with_facts: DataFrame) -> DataFrame:
@@ -141,22 +141,28 @@ def event_metadata(results_with_facts: DataFrame) -> DataFrame:
 
 def _layout(detail: Detail) -> str:
     facts = Detail.EVENT_FACTS in detail
-    round_fields = ("roundId", "strokes", "scoreToPar", "courseName") if Detail.ROUNDS in detail else ()
-    rounds = list_of(*round_fields) if detail & Detail.SCORECARDS else None
+    rounds = _ROUNDS_LAYOUT if Detail.ROUNDS in detail else list_of() if Detail.ROUNDS_PLAYED in detail else None
     return shape(
-        tournament=shape(*_EVENT_FIELDS, cutLines=list_of("cutScore", "cutCount") if facts else None),
+        tournament=shape(*_EVENT_FIELDS, cutLines=list_of("cutScore", cutCount="variant") if facts else None),
         player=shape("playerId", "firstName", "lastName", "position", "total", "status", rounds=rounds),
-        team="variant",
+        team=_TEAM_LAYOUT,
         schedule=(
-            shape("format", "name", "purse", "winnersShare", "fedexCupPoints", date=shape("end", "weekNumber"))
+            shape("format", "name", **_AMOUNTS, date=shape("weekNumber", end="variant"))
             if facts
-            else shape("format", date=shape("end"))
+            else shape("format", date=shape(end="variant"))
         ),
     )
 
 
-def _containing(raw: DataFrame, *texts: str) -> DataFrame:
-    return raw.where(" OR ".join(f"contains(payload, r'{text}')" for text in texts))
+def _has_key(name: str) -> str:
+    """Whether a record has the key, whatever it holds. The keys are only listed where the text could spell it."""
+    spelled = _contains(f'"{name}"', r"\u006", r"\u007")
+    return f"""(doc.{name} IS NOT NULL
+        OR (doc IS NOT NULL AND {spelled} AND array_contains(json_object_keys(payload), '{name}') IS TRUE))"""
+
+
+def _contains(*texts: str) -> str:
+    return "(" + " OR ".join(f"contains(payload, r'{text}')" for text in texts) + ")"
 
 
 def _complete(checkpoints: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import count_of, extended_date, extended_int, field, is_json, let, shape
+from tourlake.functions import documents
+from tourlake.functions.documents import count_of, extended_date, extended_int, field, is_json, let, list_of, shape
 from tourlake.operators.ordering import By, top_rows
 from tourlake.operators.parsing import with_document
 from tourlake.schemas import TOUR_SEASON
@@ -13,8 +14,9 @@ from tourlake.schemas import TOUR_SEASON
 DEFAULT_TOUR = "1"
 LOADING_ORDER = ("event_end_date", "tournament_id")
 
-_LAYOUT = shape("orgId", "year", schedule="array<variant>")
-_END_DATE = extended_date(field("event", "$.date.end"))
+_JUDGED_LAYOUT = shape("orgId", "year", schedule=list_of(tournId="variant", date=shape(end="variant")))
+_LISTED_LAYOUT = shape(schedule=list_of("tournId", "name", "format", purse="variant", date=shape(end="variant")))
+_END_DATE = extended_date("event.date.end")
 _DOCUMENT_FAULT = f"""CASE
     WHEN doc IS NULL AND NOT {is_json('payload')} THEN 'invalid_json'
     WHEN NOT doc.year <=> season_year OR doc.schedule IS NULL THEN 'wrong_structure'
@@ -22,8 +24,7 @@ _DOCUMENT_FAULT = f"""CASE
 END"""
 # Sorted by id, an event repeats an earlier one exactly when its neighbour has the same id.
 _EVENTS_BY_ID = f"""sort_array(transform(doc.schedule, (event, position) -> named_struct(
-    'id', IF(schema_of_variant({field('event', '$.tournId', 'variant')}) = 'STRING',
-        {field('event', '$.tournId')}, ''),
+    'id', IF(schema_of_variant(event.tournId) = 'STRING', {field('event.tournId', '$')}, ''),
     'position', position,
     'undated', {_END_DATE} IS NULL)))"""
 _FIRST_EVENT_FAULT = let(
@@ -43,9 +44,9 @@ def judge_schedules(schedules: DataFrame) -> DataFrame:
     A schedule of the right tour, season and shape is ``storable`` even if one of its events is bad; a bad
     event only keeps it from being loaded from.
     """
-    parsed = _parsed(schedules).selectExpr("*", f"{_DOCUMENT_FAULT} AS document_fault")
-    return parsed.selectExpr(
-        "* EXCEPT (document_fault)",
+    parsed = with_document(schedules, "payload", _JUDGED_LAYOUT)
+    return parsed.selectExpr("*", f"{_DOCUMENT_FAULT} AS document_fault").selectExpr(
+        "* EXCEPT (doc, document_fault)",
         "document_fault IS NULL AS storable",
         f"coalesce(document_fault, {_FIRST_EVENT_FAULT}) AS reason",
         "IF(document_fault IS NULL, size(doc.schedule), NULL) AS scheduled_events",
@@ -70,7 +71,8 @@ def cache_changes(cache: DataFrame, responses: DataFrame, *, refresh: bool) -> D
 
 def with_event_count(schedules: DataFrame) -> DataFrame:
     """Add ``scheduled_events``, the length of each payload's list whether it is valid or not."""
-    return _parsed(schedules).selectExpr("* EXCEPT (doc)", f"{count_of('doc.schedule')} AS scheduled_events")
+    parsed = with_document(schedules, "payload", shape(schedule=list_of()))
+    return parsed.selectExpr("* EXCEPT (doc)", f"{count_of('doc.schedule')} AS scheduled_events")
 
 
 def schedule_events(schedules: DataFrame, *, keep_empty: bool = False) -> DataFrame:
@@ -78,12 +80,25 @@ def schedule_events(schedules: DataFrame, *, keep_empty: bool = False) -> DataFr
 
     ``keep_empty`` gives a schedule without events one row with a null ``entry_no``.
     """
-    return _unnest(_parsed(schedules), keep_empty)
+    sources = documents.document(documents.shield_numbers("payload"), shape(schedule=["string"]))
+    parsed = with_document(schedules, "payload", _LISTED_LAYOUT).selectExpr("*", f"{sources}.schedule AS sources")
+    unnest = "posexplode_outer" if keep_empty else "posexplode"
+    return parsed.selectExpr("*", f"{unnest}(doc.schedule) AS (index, event)").selectExpr(
+        *TOUR_SEASON,
+        "fetched_at AS schedule_checked_at",
+        "index + 1 AS entry_no",
+        "event.tournId AS tournament_id",
+        "event.name AS tournament_name",
+        "event.format AS format",
+        f"{_END_DATE} AS event_end_date",
+        f"{extended_int('event.purse', 'bigint')} AS purse",
+        f"{documents.restore_numbers('get(sources, index)')} AS schedule_json",
+    )
 
 
 def loadable_events(schedules: DataFrame, *, keep_empty: bool = False) -> DataFrame:
     """``schedule_events`` of the schedules that pass every test, so ids are unique and dates are known."""
-    return _unnest(judge_schedules(schedules).where("reason IS NULL"), keep_empty)
+    return schedule_events(judge_schedules(schedules).where("reason IS NULL"), keep_empty=keep_empty)
 
 
 def has_ended(as_of: date) -> str:
@@ -104,22 +119,3 @@ def first_listings(schedules: DataFrame) -> DataFrame:
 def schedule_freshness(schedules: DataFrame) -> DataFrame:
     """When each cached schedule was fetched."""
     return schedules.selectExpr(*TOUR_SEASON, "fetched_at")
-
-
-def _parsed(schedules: DataFrame) -> DataFrame:
-    return with_document(schedules, "payload", _LAYOUT)
-
-
-def _unnest(parsed: DataFrame, keep_empty: bool) -> DataFrame:
-    unnest = "posexplode_outer" if keep_empty else "posexplode"
-    return parsed.selectExpr(*TOUR_SEASON, "fetched_at", f"{unnest}(doc.schedule) AS (index, event)").selectExpr(
-        *TOUR_SEASON,
-        "fetched_at AS schedule_checked_at",
-        "index + 1 AS entry_no",
-        f"{field('event', '$.tournId')} AS tournament_id",
-        f"{field('event', '$.name')} AS tournament_name",
-        f"{field('event', '$.format')} AS format",
-        f"{_END_DATE} AS event_end_date",
-        f"{extended_int(field('event', '$.purse'), 'bigint')} AS purse",
-        "to_json(event) AS schedule_json",
-    )

@@ -5,12 +5,14 @@ from tourlake.functions.documents import extended_date, extended_int
 from tourlake.plans.analytics import Analytics
 from tourlake.session import in_parallel
 
-# Name: (return type, body). Each takes the text of a field, as get_json_object returns it.
+_AS_VARIANT = r"""IF(value RLIKE r'\A\s*[{"]', try_parse_json(value), CAST(value AS variant))"""
+# Name: (return type, body). Each takes the text of a field, as get_json_object returns it. Dates and integers may
+# also be given as JSON, quotes included, which tells a wrapper from a string that only spells one.
 FUNCTIONS = {
     "score_to_par": ("int", golf.score_to_par("value")),
     "finish_rank": ("int", golf.finish_rank("value")),
-    "event_date": ("date", extended_date("value")),
-    "extended_int": ("bigint", extended_int("value", "bigint")),
+    "event_date": ("date", extended_date(_AS_VARIANT)),
+    "extended_int": ("bigint", extended_int(_AS_VARIANT, "bigint")),
 }
 
 

@@ -33,7 +33,8 @@ def validate_schedules(spark: SparkSession, location: str) -> DataFrame:
 
 def validate_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     """Each distinct leaderboard response as complete, deferred or failed, with the first reason."""
-    judged = _judged_leaderboards(tables_at(spark, location))
+    tables = tables_at(spark, location)
+    judged = leaderboards.judge_responses(tables.read(schemas.LEADERBOARD_RESPONSES), _listings(tables))
     return pick(judged, "response_id org_id season_year tournament_id status reason entries")
 
 
@@ -46,8 +47,7 @@ def validate_league_responses(spark: SparkSession, location: str) -> DataFrame:
 def split_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     """The raw records that the valid leaderboards, finished or not, split into."""
     tables = tables_at(spark, location)
-    valid = pick(_judged_leaderboards(tables).where("status != 'failed'"), "response_id schedule_json")
-    boards = decisions.with_bodies(valid, tables.read(schemas.LEADERBOARD_RESPONSES))
+    boards = leaderboards.valid_boards(tables.read(schemas.LEADERBOARD_RESPONSES), _listings(tables))
     return pick(
         leaderboards.split_boards(boards),
         "response_id entry_no entry_key entry_id payload context_fields entry_fields has_schedule",
@@ -121,6 +121,5 @@ def load_summary(spark: SparkSession, location: str, as_of: date = AS_OF) -> Dat
     )
 
 
-def _judged_leaderboards(tables: Snapshot) -> DataFrame:
-    listings = schedules.first_listings(tables.read(schemas.RAW_SCHEDULES))
-    return leaderboards.judge_responses(tables.read(schemas.LEADERBOARD_RESPONSES), listings)
+def _listings(tables: Snapshot) -> DataFrame:
+    return schedules.first_listings(tables.read(schemas.RAW_SCHEDULES))

@@ -12,10 +12,13 @@ from importlib import resources
 
 _RULES = {
     "JSON": "CASE WHEN json_valid(@) THEN @::JSON END",
-    "XINT": """TRY_CAST(regexp_extract(
-        coalesce(@->>'$."$numberInt"', @->>'$."$numberLong"', @->>'$'), '^[+-]?[0-9]+$') AS BIGINT)""",
+    "XINT": """TRY_CAST(regexp_extract(CASE
+        WHEN json_type(@, '$."$numberInt"') = 'VARCHAR' THEN @->>'$."$numberInt"'
+        WHEN json_type(@, '$."$numberLong"') = 'VARCHAR' THEN @->>'$."$numberLong"'
+        ELSE @->>'$'
+    END, '^[+-]?[0-9]+$') AS BIGINT)""",
     "XDATE": """CASE
-        WHEN (@->>'$."$date"."$numberLong"') IS NOT NULL OR json_type(@, '$."$date"') LIKE '%BIGINT'
+        WHEN json_type(@, '$."$date"."$numberLong"') = 'VARCHAR' OR json_type(@, '$."$date"') LIKE '%BIGINT'
         THEN epoch_ms(TRY_CAST(coalesce(@->>'$."$date"."$numberLong"', @->>'$."$date"') AS BIGINT))::DATE
         ELSE TRY_CAST(regexp_extract(coalesce(@->>'$."$date"', @->>'$'), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') AS DATE)
     END""",
