@@ -54,9 +54,12 @@ def test_awkward_cells_survive(spark, tmp_path):
     write_csv(spark.createDataFrame(rows), str(tmp_path / "out"))
     expected = sorted(plain + [f"'{cell}" for cell in formulas])
     assert values(read_csv(spark, str(tmp_path / "out"), ["other", "cell"]), "cell") == expected
-    assert sorted(line["cell"] for line in csv_lines(tmp_path / "out")) == sorted(
-        cell.replace("\n", "\r\n") for cell in expected
-    )
+    assert sorted(line["cell"] for line in csv_lines(tmp_path / "out")) == expected
+
+
+def test_an_empty_export_still_has_its_header(spark, tmp_path):
+    write_csv(spark.range(0), str(tmp_path / "out"))
+    assert b"".join(file.read_bytes() for file in (tmp_path / "out").glob("part-*")) == b'"id"\r\n'
 
 
 def test_standings_are_written_in_order_of_place(analytics, data_root, tmp_path):

@@ -1,11 +1,15 @@
 """CSV for spreadsheets and JSON for dashboards. Exports never overwrite a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # A spreadsheet runs a cell as a formula if it starts with one of these.
 _FORMULA_START = r"\A[=+\-@\t\r]"
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_LINE_END = "\r\n"
+# monotonically_increasing_id numbers a partition's rows in this many low bits.
+_ROW_NUMBER_BITS = 33
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -23,16 +27,25 @@ def spreadsheet_cells(rows: DataFrame) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write rows in their order as UTF-8 part files: a header, every cell quoted, quotes doubled, CRLF.
 
-    A line feed inside a cell is written as CRLF too; ``read_csv`` turns it back.
+    Spark's CSV writer would turn the line feeds inside cells into CRLF too, so the lines are written as text.
     """
-    spreadsheet_cells(rows).write.options(**_CSV, quoteAll=True, emptyValue="", lineSep="\r\n").csv(folder)
+    cells = spreadsheet_cells(rows)
+    header = _csv_line([F.lit(name) for name in cells.columns])
+    line = _csv_line([F.col(f"`{name}`") for name in cells.columns])
+    # The generator keeps the optimizer from numbering the rows of a local table before they are in partitions.
+    quoted = cells.select(F.explode(F.array(line)).alias("line"))
+    opens_file = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
+    lines = quoted.select(F.concat_ws(_LINE_END, F.when(opens_file, header), "line").alias("line"))
+    lines.write.option("maxRecordsPerFile", 0).text(folder, lineSep=_LINE_END)
+    if rows.sparkSession.read.text(folder).isEmpty():
+        rows.sparkSession.range(1, numPartitions=1).select(header).write.mode("append").text(folder, lineSep=_LINE_END)
 
 
 def read_csv(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """Read back what ``write_csv`` wrote, every cell as text."""
     reader = spark.read.schema(", ".join(f"`{name}` string" for name in columns))
     # Left at its default, the escape of the escape is the NUL character, which would vanish from cells.
-    rows = reader.options(**_CSV, multiLine=True, charToEscapeQuoteEscaping='"').csv(folder)
+    rows = reader.options(**_CSV, multiLine=True, lineSep=_LINE_END, charToEscapeQuoteEscaping='"').csv(folder)
     return rows.selectExpr(*(f"coalesce(`{name}`, '') AS `{name}`" for name in columns))
 
 
@@ -44,3 +57,8 @@ def write_json(rows: DataFrame, folder: str) -> None:
 def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Read back the fields in ``schema`` of what ``write_json`` wrote."""
     return spark.read.schema(schema).options(**_JSON, mode="FAILFAST").json(folder)
+
+
+def _csv_line(cells: list[Column]) -> Column:
+    quote = F.lit('"')
+    return F.concat(quote, F.concat_ws('","', *(F.replace(cell, quote, F.lit('""')) for cell in cells)), quote)
