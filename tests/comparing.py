@@ -46,6 +46,10 @@ def evaluate(spark, expression: str, texts: Iterable[str | None]) -> list:
     return [row[0] for row in rows.selectExpr(expression).collect()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _nulls_last(row: tuple) -> list:
     return [(value is None, value) for value in row]
 

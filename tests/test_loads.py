@@ -8,14 +8,17 @@ import pytest
 from pyspark import TaskContext
 
 from tests import builders as make
-from tests.comparing import run_sql, values
+from tests.comparing import plan_of, run_sql, values
 from tourlake import schemas
-from tourlake.operators import leaderboards
+from tourlake.operators import leaderboards, leagues
 from tourlake.plans import backfill, ledgers, snapshots
 from tourlake.plans.analytics import Analytics
 from tourlake.plans.backfill import LoadReport, Scope
 from tourlake.plans.raw_layer import RowCountMismatch
 from tourlake.queries import loads, sql
+from tourlake.sources.landing import Landing
+from tourlake.sources.snapshot import Snapshot
+from tourlake.sources.warehouse import Warehouse
 
 AS_OF = date(2026, 9, 9)
 FINAL_CUP = make.league_event("7", make.competitor("1"), make.competitor("2")) | {"recap": {"kept": [1.5, None]}}
@@ -147,4 +150,53 @@ def test_a_broken_fetch_leaves_the_last_good_directory(start, caplog):
     stored = values(writer.read(schemas.RAW_DIRECTORY), "raw_id payload")
     assert len(stored) == 3 and json.loads(stored[-1][1]) == {"id": 1, "country": "Last", "extra": None}
     assert values(Analytics(writer.snapshot).directory(), "player_id country") == [("1", "Last")]
-    assert "broken: 1 pages (no_data)" in caplog.text
+    assert values(writer.read(schemas.REFUSED_DIRECTORY_PAGES), "source_run_id reason") == [("broken", "no_data")]
+    assert "Refused 1 directory fetches" in caplog.text
+
+
+def test_every_refused_fetch_has_a_stored_reason(start):
+    tables = make.Tables()
+    for number in range(25):
+        tables.add("directory_pages", source_run_id=f"{number:02d}", html=make.page({}) if number % 2 else "<html>")
+    warehouse, inbox = start(tables)
+    with warehouse.writing() as writer:
+        snapshots.land_directory(writer, inbox.read(schemas.DIRECTORY_PAGES))
+    stored = values(warehouse.snapshot().read(schemas.REFUSED_DIRECTORY_PAGES), "source_run_id reason")
+    assert stored == [(f"{number:02d}", "no_directory" if number % 2 else "no_data") for number in range(25)]
+
+
+def one_settled_and_one_open_event() -> make.Tables:
+    tables = make.Tables().add("schedule_responses", body=make.schedule(make.event("a"), make.event("b")))
+    tables.loaded(make.event("a"), make.player("1")).add("league_listings", body=make.listing("a", "b"))
+    for id in "ab":
+        tables.responded(make.board(id, make.player("2"))).league_responded(make.league_event(id, make.competitor("1")))
+    return tables.add("league_checkpoints", event_id="a", status="failed")
+
+
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_only_bodies_of_pending_events_are_parsed(as_if_large, monkeypatch, tmp_path, limit, join):
+    parsed = []
+
+    def watch(module, name: str) -> None:
+        judge = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda responses: parsed.append(responses) or judge(responses))
+
+    watch(leaderboards, "judge_both_ways")
+    watch(leagues, "judge_responses")
+    monkeypatch.setattr(backfill, "MAX_BROADCAST_KEYS", limit)
+    inbox = Snapshot.of_folder(as_if_large, one_settled_and_one_open_event().write(tmp_path / "tables"))
+    warehouse = Warehouse(as_if_large, str(tmp_path / "warehouse")).create(inbox)
+    assert load(warehouse, inbox) == [LoadReport(completed=1)] * 2
+    assert [values(responses, "response_id") for responses in parsed] == [[2], [2]]
+    assert all(join in plan_of(responses) for responses in parsed)
+
+
+def test_a_load_counts_the_broken_lines_of_its_landing_folder(spark, start, tmp_path):
+    warehouse, saved = start(one_settled_and_one_open_event())
+    landing = Landing(spark, str(tmp_path / "landing"))
+    for table in schemas.RESPONSE_TABLES:
+        landing.save(table, saved.read(table))
+    # Half-written lines, made up for the test.
+    (tmp_path / "landing/leaderboard_responses/broken.json").write_text('{"response_id": 9, "bo\n{}\n')
+    (tmp_path / "landing/league_listings/broken.json").write_text("<html>\n")
+    assert load(warehouse, landing) == [LoadReport(1, unreadable_lines=2), LoadReport(1, unreadable_lines=1)]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import builders as make
-from tests.comparing import assert_same_rows, run_sql, values
+from tests.comparing import assert_same_rows, plan_of, run_sql, values
 from tourlake import schemas
 from tourlake.plans import backfill, ledgers
 from tourlake.plans.analytics import Analytics
@@ -72,8 +72,9 @@ def test_a_replayed_batch_does_not_count_twice_and_old_rows_do_not_rename(start,
     so_far = warehouse.snapshot().read(schemas.LIVE_SEASON_SUMMARY)
     assert values(so_far, "player_id events_played") == [("1", 1), ("3", 2)]
     pq.write_table(raw[:4], f"{arrivals.landing}/older.parquet")
+    crash_after_commit(monkeypatch, run)
     run()
-    live = warehouse.snapshot().read(schemas.LIVE_SEASON_SUMMARY)
+    live = warehouse.snapshot().read(schemas.LIVE_SEASON_SUMMARY).select(*schemas.PLAYER_SEASON_SUMMARY.columns)
     assert values(live, "*") == values(Analytics(stored).season_summary(), "*")
 
 
@@ -97,3 +98,39 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, hostile_folder, tm
     ]
     assert 0 < len(landed[0]) < len(landed[1]) < len(landed[2]) == len(everything)
     assert all(so_far == everything[: len(so_far)] for so_far in landed)
+
+
+@pytest.mark.parametrize(
+    ("track", "source", "sign_of_splitting"),
+    [
+        (tables.track_season_summary, "raw_results", "skew=true"),
+        (tables.track_event_status, "leaderboard_responses", "partial_first"),
+    ],
+)
+def test_a_key_with_a_third_of_the_rows_reaches_no_task_whole(
+    as_if_large, monkeypatch, tmp_path, track, source, sign_of_splitting
+):
+    session = as_if_large.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    saved = make.Tables().loaded(make.event("hot"), *(make.player(str(number)) for number in range(1000)))
+    for number in range(400):
+        saved.loaded(make.event(str(number)), *(make.player(str(id)) for id in range(5)))
+        id = number if number % 3 else 0
+        saved.responded(make.board(str(id)), response_id=id, fetched_at=make.at(0))
+    stored = Snapshot.of_folder(session, saved.write(tmp_path / "tables"))
+    session.read.parquet(f"{tmp_path}/tables/{source}.parquet").repartition(6).write.parquet(f"{tmp_path}/landing")
+    plans, stage = [], Writer.stage
+
+    def run_and_stage(writer, table, rows, **options):
+        rows.collect()
+        plans.append(plan_of(rows))
+        return stage(writer, table, rows, **options)
+
+    monkeypatch.setattr(Writer, "stage", run_and_stage)
+    with Warehouse(session, str(tmp_path / "warehouse")).writing(adopt=stored) as writer:
+        track(writer, Arrivals(f"{tmp_path}/landing", f"{tmp_path}/progress"))
+    assert sign_of_splitting in plans[0]

@@ -37,11 +37,37 @@ _SEASON_TOTALS = (*_TOTALS, "max(event_end_date) AS latest_event_date")
 def season_summary(players: DataFrame) -> DataFrame:
     """Starts, wins (shared ones too), top tens and cuts missed per tour, season and player.
 
-    A renamed player goes by the name of their latest start. Works on a stream as well.
+    A renamed player goes by the name of their latest start.
     """
     return summarise(players, PLAYER_SEASON, *_SEASON_TOTALS)
 
 
+def season_totals(players: DataFrame, batch_no: int) -> DataFrame:
+    """The ``season_summary`` of one batch of starts, with what ``add_season_totals`` needs to merge it."""
+    latest = f"min_by(tournament_id, {_LATEST_START_FIRST}) AS latest_tournament_id"
+    return summarise(players, PLAYER_SEASON, *_SEASON_TOTALS, latest, f"{batch_no:d}L AS batch_no")
+
+
+def add_season_totals(batch: DataFrame, so_far: DataFrame) -> DataFrame:
+    """The rows that change when a batch's ``season_totals`` are added to totals that do not include it yet."""
+    new, old = (
+        rows.selectExpr(f"struct({', '.join(PLAYER_SEASON)}) AS key", f"struct(*) AS {side}")
+        for rows, side in ((batch, "new"), (so_far, "old"))
+    )
+    new_start, old_start = (
+        sort_key(f"-unix_date({side}.latest_event_date)", f"{side}.latest_tournament_id", f"{side}.player_name")
+        for side in ("new", "old")
+    )
+    latest = f"IF({old_start} < {new_start}, old, new)"
+    pairs = new.join(old, "key", "left").where("old IS NULL OR old.batch_no < new.batch_no")
+    return pairs.selectExpr(
+        "key.*",
+        "new.batch_no",
+        *(f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in ("events_played", "wins", "top_10s", "cuts")),
+        *(f"{latest}.{name} AS {name}" for name in ("player_name", "latest_event_date", "latest_tournament_id")),
+    )
+
+
 def season_leaders(summary: DataFrame, k: int = 15) -> DataFrame:
     """The leading rows of a season's summary, all tours together."""
     return top_rows(summary, (), (desc("wins"), desc("top_10s"), "player_name", *PLAYER_KEY), k)
@@ -94,6 +120,12 @@ def career_leaders(totals: DataFrame, k: int = 10, min_starts: int = MIN_STARTS_
     return top_rows(qualified, (*TOUR, "metric"), _standings_order(desc("metric_value")), k)
 
 
+def standouts(totals: DataFrame, scope: Sequence[str], k: int = 8) -> DataFrame:
+    """The ``k`` leading players of each ``scope``, by top tens and by wins."""
+    candidates = _by_metric(totals, ("top_10s", "wins"))
+    return top_rows(candidates, (*scope, "metric"), _standings_order(desc("metric_value")), k)
+
+
 def metric_leaders(results: DataFrame, k: int = 8) -> DataFrame:
     """The standouts of each tour's latest season, by top tens and by wins.
 
@@ -102,12 +134,7 @@ def metric_leaders(results: DataFrame, k: int = 8) -> DataFrame:
     """
     classified = results.where("result_kind IS NOT NULL").selectExpr("*", f"{IS_PLAYER} AS individual")
     summary = summarise(classified, (*PLAYER_SEASON, "individual"), *_TOTALS)
-    leaders = top_rows(
-        _by_metric(summary, ("top_10s", "wins")),
-        (*TOUR_SEASON, "individual", "metric"),
-        _standings_order(desc("metric_value")),
-        k,
-    )
+    leaders = standouts(summary, (*TOUR_SEASON, "individual"), k)
     dated = leaders.selectExpr("*", f"max(season_year) {over(TOUR)} AS latest_season")
     return dated.where("individual AND season_year = latest_season")
 

@@ -7,7 +7,7 @@ and commits both. A run that stops in between changes nothing, and the next one
 
 import logging
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -20,14 +20,14 @@ from tourlake.operators.relational import restrict
 from tourlake.plans import raw_layer
 from tourlake.scratch import cut_lineage
 from tourlake.session import in_parallel
-from tourlake.sources.landing import Inbox
+from tourlake.sources.landing import Inbox, Landing
 from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Staged, Writer
 
 log = logging.getLogger(__name__)
 
-# Up to this many response ids (8 MB of values) are broadcast, so that other bodies are not shuffled at all.
-_MAX_BROADCAST_IDS = 1_000_000
+# Up to this many hashed keys (8 MB of values) are broadcast, so that unwanted bodies are not shuffled at all.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -59,11 +59,15 @@ EVERYTHING = Scope()
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many events a load decided each way."""
+    """How many events a load decided each way, and how many lines of its landing folder were no responses.
+
+    Such lines belong to no event and stay in the folder, so they are warned about but do not fail the load.
+    """
 
     completed: int = 0
     failed: int = 0
     deferred: int = 0
+    unreadable_lines: int = 0
 
     @property
     def succeeded(self) -> bool:
@@ -79,6 +83,9 @@ class StagedLoad:
     checkpoint_table: schemas.Table
     checkpoints: DataFrame
 
+    def noting(self, unreadable_lines: int) -> "StagedLoad":
+        return replace(self, report=replace(self.report, unreadable_lines=unreadable_lines))
+
 
 def update_schedules(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING, *, refresh: bool = False) -> None:
     """Fill the schedule cache from saved responses; with ``refresh``, replace cached schedules too."""
@@ -101,15 +108,12 @@ def load_leaderboards(
     writer: Writer, inbox: Inbox, as_of: date, scope: Scope = EVERYTHING, *, refresh_schedules: bool = False
 ) -> LoadReport:
     """Update the schedule cache and load every pending primary-feed event that ended before ``as_of``."""
-    update_schedules(writer, inbox, scope, refresh=refresh_schedules)
-    events = scheduled_events(writer.snapshot, as_of, scope)
-    return finish(writer, stage_leaderboards(writer, events, inbox.read(schemas.LEADERBOARD_RESPONSES), scope))
+    return finish(writer, _stage_primary_feed(writer, inbox, as_of, scope, refresh_schedules))
 
 
 def load_league_events(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING) -> LoadReport:
     """Load every pending event of the league listings."""
-    responses = inbox.read(schemas.LEAGUE_RESPONSES)
-    return finish(writer, stage_league_events(writer, listed_events(inbox, scope), responses, scope))
+    return finish(writer, _stage_league_feed(writer, inbox, scope))
 
 
 def load_both_feeds(writer: Writer, inbox: Inbox, as_of: date, scope: Scope = EVERYTHING) -> list[LoadReport]:
@@ -119,23 +123,18 @@ def load_both_feeds(writer: Writer, inbox: Inbox, as_of: date, scope: Scope = EV
 
 def stage_both_feeds(writer: Writer, inbox: Inbox, as_of: date, scope: Scope) -> list[StagedLoad]:
     """Fill the schedule cache and stage both feeds. They share no table, so they run side by side."""
-
-    def primary() -> StagedLoad:
-        update_schedules(writer, inbox, scope)
-        events = scheduled_events(writer.snapshot, as_of, scope)
-        return stage_leaderboards(writer, events, inbox.read(schemas.LEADERBOARD_RESPONSES), scope)
-
-    def league() -> StagedLoad:
-        return stage_league_events(writer, listed_events(inbox, scope), inbox.read(schemas.LEAGUE_RESPONSES), scope)
-
-    return in_parallel(writer.spark, primary, league)
+    return in_parallel(
+        writer.spark,
+        lambda: _stage_primary_feed(writer, inbox, as_of, scope, refresh_schedules=False),
+        lambda: _stage_league_feed(writer, inbox, scope),
+    )
 
 
 def stage_leaderboards(writer: Writer, events: DataFrame, responses: DataFrame, scope: Scope) -> StagedLoad:
     """Decide the pending ``events`` and write the complete ones' records, each event under a new run id."""
     table = schemas.RESULT_CHECKPOINTS
-    responses = scope.of_primary(responses)
     pending = _pending(writer, table, events, schedules.LOADING_ORDER, scope)
+    responses = _narrowed(scope.of_primary(responses), pending, table.key, pending.count())
     decided, report = _settle(
         leaderboards.with_decisions(pending, responses, retry_failed=scope.retry_failed),
         *table.key,
@@ -154,8 +153,8 @@ def stage_leaderboards(writer: Writer, events: DataFrame, responses: DataFrame,
 def stage_league_events(writer: Writer, events: DataFrame, responses: DataFrame, scope: Scope) -> StagedLoad:
     """Decide the pending ``events`` and write the complete ones whole, each under a new raw id."""
     table = schemas.LEAGUE_CHECKPOINTS
-    responses = scope.of_leagues(responses)
     pending = _pending(writer, table, events, leagues.LOADING_ORDER, scope)
+    responses = _narrowed(scope.of_leagues(responses), pending, table.key, pending.count())
     raw_id = raw_layer.new_raw_id(writer, schemas.RAW_LEAGUE_EVENTS, writer.snapshot.read_history(table))
     decided, report = _settle(
         leagues.with_decisions(pending, responses, retry_failed=scope.retry_failed),
@@ -174,18 +173,35 @@ def stage_league_events(writer: Writer, events: DataFrame, responses: DataFrame,
 def finish(writer: Writer, load: StagedLoad) -> LoadReport:
     """Upsert a load's checkpoints and make them visible together with its raw rows."""
     report = load.report
-    if report != LoadReport():
+    if report.completed or report.failed or report.deferred:
         writer.commit(*load.raw, writer.stage(load.checkpoint_table, load.checkpoints))
-    level, outcome = (logging.INFO, "succeeded") if report.succeeded else (logging.WARNING, "was unsuccessful")
+    level = logging.INFO if report.succeeded and not report.unreadable_lines else logging.WARNING
+    outcome = "succeeded" if report.succeeded else "was unsuccessful"
     log.log(level, "The load into %s %s: %s", load.checkpoint_table.name, outcome, report)
     return report
 
 
+def _stage_primary_feed(writer: Writer, inbox: Inbox, as_of: date, scope: Scope, refresh_schedules: bool) -> StagedLoad:
+    update_schedules(writer, inbox, scope, refresh=refresh_schedules)
+    events = scheduled_events(writer.snapshot, as_of, scope)
+    load = stage_leaderboards(writer, events, inbox.read(schemas.LEADERBOARD_RESPONSES), scope)
+    return load.noting(_unreadable_lines(inbox, schemas.SCHEDULE_RESPONSES, schemas.LEADERBOARD_RESPONSES))
+
+
+def _stage_league_feed(writer: Writer, inbox: Inbox, scope: Scope) -> StagedLoad:
+    load = stage_league_events(writer, listed_events(inbox, scope), inbox.read(schemas.LEAGUE_RESPONSES), scope)
+    return load.noting(_unreadable_lines(inbox, schemas.LEAGUE_LISTINGS, schemas.LEAGUE_RESPONSES))
+
+
+def _unreadable_lines(inbox: Inbox, *tables: schemas.Table) -> int:
+    return inbox.count_unreadable(*tables) if isinstance(inbox, Landing) else 0
+
+
 def _pending(writer: Writer, table: schemas.Table, events: DataFrame, order: Sequence[str], scope: Scope) -> DataFrame:
     known = decisions.with_checkpoint_status(events, writer.read(table), table.key)
     pending = decisions.still_open(known, scope.retry_failed)
     tour_and_season = table.key[:2]
-    return pending if scope.limit is None else top_rows(pending, tour_and_season, order, scope.limit)
+    return cut_lineage(pending if scope.limit is None else top_rows(pending, tour_and_season, order, scope.limit))
 
 
 def _settle(events: DataFrame, *columns: str) -> tuple[DataFrame, LoadReport]:
@@ -206,6 +222,14 @@ def _settle(events: DataFrame, *columns: str) -> tuple[DataFrame, LoadReport]:
 
 
 def _with_bodies(wanted: DataFrame, count: int, responses: DataFrame) -> DataFrame:
-    if count <= _MAX_BROADCAST_IDS:
-        responses = responses.join(F.broadcast(wanted.selectExpr("response_id")), "response_id", "left_semi")
-    return decisions.with_bodies(wanted, responses)
+    return decisions.with_bodies(wanted, _narrowed(responses, wanted, ["response_id"], count))
+
+
+def _narrowed(responses: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
+    """Drop, before their bodies are parsed, responses whose ``key`` none of the ``count`` wanted rows has.
+
+    Keys are compared by hash, which fixes their size. A stray match is harmless, as an exact join follows.
+    """
+    hashes = wanted.select(F.xxhash64(*key).alias("wanted"))
+    keys = F.broadcast(hashes) if count <= MAX_BROADCAST_KEYS else hashes
+    return responses.join(keys, F.xxhash64(*key) == F.col("wanted"), "left_semi")

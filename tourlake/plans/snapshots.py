@@ -13,8 +13,6 @@ from tourlake.sources.warehouse import Writer
 
 log = logging.getLogger(__name__)
 
-_REFUSALS_LOGGED = 20
-
 
 def land_round_snapshots(writer: Writer, responses: DataFrame) -> DataFrame:
     """Append every valid single-round leaderboard under a run id of its own; return each response's verdict.
@@ -43,18 +41,18 @@ def land_directory(writer: Writer, pages: DataFrame) -> DataFrame:
     """Append each new fetch of the directory as one snapshot; return the new fetches with their verdicts.
 
     One refused page refuses its whole fetch, since a partial snapshot would wipe the other pages' countries.
-    That only warns: the last good snapshot stays in use.
+    That only warns: the last good snapshot stays in use, and ``refused_directory_pages`` keeps every reason.
     """
     stored_runs = writer.read(schemas.RAW_DIRECTORY).selectExpr("source_run_id").distinct()
     judged = cut_lineage(look_up(directory.judge_pages(pages), stored_runs, ["source_run_id"], "left_anti"))
     fetches = cut_lineage(directory.judge_fetches(judged))
-    for fetch in fetches.where("refused_pages > 0").take(_REFUSALS_LOGGED):
-        log.warning(
-            "Refused directory fetch %s: %d pages (%s)", fetch.source_run_id, fetch.refused_pages, fetch.reasons
-        )
+    [(refused, accepted)] = fetches.selectExpr("count_if(refused_pages > 0)", "count_if(refused_pages = 0)").collect()
+    if refused:
+        writer.commit(writer.stage(schemas.REFUSED_DIRECTORY_PAGES, judged.where("reason IS NOT NULL")))
+        log.warning("Refused %d directory fetches; see the table %s", refused, schemas.REFUSED_DIRECTORY_PAGES.name)
 
     whole = fetches.where("refused_pages = 0").selectExpr("source_run_id", "row_count", "finished_at AS ingested_at")
-    if not whole.isEmpty():
+    if accepted:
         # Of a player listed twice the higher raw id wins, so ids must follow the order of the pages.
         in_order = judged.join(whole, "source_run_id").orderBy("source_run_id", "page_id")
         writer.commit(raw_layer.stage_runs(writer, schemas.RAW_DIRECTORY, directory.page_players(in_order), whole))

@@ -60,7 +60,7 @@ def stream_season_summary(spark: SparkSession, location: str) -> DataFrame:
     with scratch_writer(tables) as writer:
         for arrivals in replay(tables.read(schemas.RAW_RESULTS), _AS_INGESTED, _folder(spark)):
             live.track_season_summary(writer, arrivals)
-    return writer.read(schemas.LIVE_SEASON_SUMMARY)
+    return writer.read(schemas.LIVE_SEASON_SUMMARY).selectExpr(*schemas.PLAYER_SEASON_SUMMARY.columns)
 
 
 def _folder(spark: SparkSession) -> str:

@@ -77,6 +77,12 @@ LEAGUE_CHECKPOINTS = Table(
     (*_text(*LEAGUE_EVENT_KEY, "event_name", "status"), "raw_id bigint", *_OUTCOME),
     key=LEAGUE_EVENT_KEY,
 )
+# Why each page of a directory fetch was refused, and the whole fetch with it.
+REFUSED_DIRECTORY_PAGES = Table(
+    "refused_directory_pages",
+    ("page_id bigint", "source_run_id string", "fetched_at timestamp", "reason string"),
+    key=("page_id",),
+)
 
 STORED_TABLES = (
     RAW_RESULTS,
@@ -165,4 +171,13 @@ EVENT_STATUS = Table(
     (*_text(*EVENT_KEY, "status"), "response_id bigint", "status_with_retry string", "responses bigint"),
     key=EVENT_KEY,
 )
-LIVE_SEASON_SUMMARY = Table("live_season_summary", PLAYER_SEASON_SUMMARY.fields, key=PLAYER_SEASON)
+RESPONSE_VERDICTS = Table(
+    "response_verdicts",
+    ("response_id bigint", *_text(*EVENT_KEY), "fetched_at timestamp", *_text("solo_reason", "team_reason")),
+    key=("response_id",),
+)
+LIVE_SEASON_SUMMARY = Table(
+    "live_season_summary",
+    (*PLAYER_SEASON_SUMMARY.fields, "latest_tournament_id string", "batch_no bigint"),
+    key=PLAYER_SEASON,
+)

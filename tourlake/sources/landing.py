@@ -15,6 +15,11 @@ from tourlake.sources.snapshot import Snapshot
 LINE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
 
+def is_response(table: Table) -> str:
+    """Whether a line gave the id and the time that every saved response has."""
+    return f"({table.columns[0]} IS NOT NULL AND fetched_at IS NOT NULL)"
+
+
 @dataclass(frozen=True)
 class Landing:
     spark: SparkSession
@@ -25,8 +30,11 @@ class Landing:
 
     def read(self, table: Table) -> DataFrame:
         """The saved responses, whatever their bodies hold."""
-        identified = f"{table.columns[0]} IS NOT NULL AND fetched_at IS NOT NULL"
-        return self.read_lines(table).where(identified).drop("unreadable_line")
+        return self.read_lines(table).where(is_response(table)).drop("unreadable_line")
+
+    def count_unreadable(self, *tables: Table) -> int:
+        """How many lines of these tables ``read`` leaves out because they are no responses."""
+        return sum(self.read_lines(table).where(f"NOT {is_response(table)}").count() for table in tables)
 
     def read_lines(self, table: Table) -> DataFrame:
         """One row per line. A line that is no response at all has its text in ``unreadable_line``."""

@@ -16,7 +16,7 @@ _SAMPLE_ROWS = 1000
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Where a table's files arrive, and where the one stream reading them keeps its progress and state.
+    """Where a table's files arrive, and where the one stream reading them keeps its progress.
 
     The files are ``parquet``, or ``json`` lines as in a landing folder.
     """
@@ -32,15 +32,14 @@ class Arrivals:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.load(self.landing, self.file_format, **LINE_FORMAT)
 
-    def drain(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> None:
-        """Hand every batch that is available to ``handle``, then stop.
+    def drain(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Hand every batch that is available to ``handle`` with its number, from 0, then stop.
 
         A batch that was interrupted is handed over again on the next call, so ``handle`` must be idempotent.
         """
         query = (
-            stream.writeStream.outputMode("update")
-            .option("checkpointLocation", self.progress)
-            .foreachBatch(lambda batch, _: handle(batch))
+            stream.writeStream.option("checkpointLocation", self.progress)
+            .foreachBatch(handle)
             .trigger(availableNow=True)
             .start()
         )

@@ -5,29 +5,43 @@ and an event that is settled ignores further responses, so a replayed batch adds
 event that is not yet listed or over is passed by; the event stays pending for a later response or a backfill.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tourlake import schemas
 from tourlake.plans import backfill
+from tourlake.plans.backfill import EVERYTHING, LoadReport, Scope, StagedLoad
+from tourlake.sources.landing import is_response
 from tourlake.sources.warehouse import Writer
 from tourlake.streaming.arrivals import Arrivals
 
 
 def ingest_leaderboards(
-    writer: Writer, arrivals: Arrivals, events: DataFrame, scope: backfill.Scope = backfill.EVERYTHING
-) -> None:
-    """Load the newly arrived responses for ``events``, as given by ``backfill.scheduled_events``."""
-    arrivals.drain(
-        arrivals.read(writer.spark, schemas.LEADERBOARD_RESPONSES),
-        lambda batch: backfill.finish(writer, backfill.stage_leaderboards(writer, events, batch, scope)),
-    )
+    writer: Writer, arrivals: Arrivals, events: DataFrame, scope: Scope = EVERYTHING
+) -> list[LoadReport]:
+    """Load the new responses for ``events``, as given by ``backfill.scheduled_events``; report on each batch."""
+    stage = partial(backfill.stage_leaderboards, writer, events, scope=scope)
+    return _ingest(writer, arrivals, schemas.LEADERBOARD_RESPONSES, stage)
 
 
 def ingest_league_events(
-    writer: Writer, arrivals: Arrivals, events: DataFrame, scope: backfill.Scope = backfill.EVERYTHING
-) -> None:
-    """Load the newly arrived responses for ``events``, as given by ``backfill.listed_events``."""
-    arrivals.drain(
-        arrivals.read(writer.spark, schemas.LEAGUE_RESPONSES),
-        lambda batch: backfill.finish(writer, backfill.stage_league_events(writer, events, batch, scope)),
-    )
+    writer: Writer, arrivals: Arrivals, events: DataFrame, scope: Scope = EVERYTHING
+) -> list[LoadReport]:
+    """Load the new responses for ``events``, as given by ``backfill.listed_events``; report on each batch."""
+    stage = partial(backfill.stage_league_events, writer, events, scope=scope)
+    return _ingest(writer, arrivals, schemas.LEAGUE_RESPONSES, stage)
+
+
+def _ingest(
+    writer: Writer, arrivals: Arrivals, table: schemas.Table, stage: Callable[[DataFrame], StagedLoad]
+) -> list[LoadReport]:
+    reports = []
+
+    def load(lines: DataFrame, _: int) -> None:
+        unreadable = lines.where(f"NOT {is_response(table)}").count() if arrivals.file_format == "json" else 0
+        reports.append(backfill.finish(writer, stage(lines.where(is_response(table))).noting(unreadable)))
+
+    arrivals.drain(arrivals.read(writer.spark, table), load)
+    return reports

@@ -1,7 +1,8 @@
-"""Tables kept current by stateful streaming aggregations.
+"""Tables that are kept current while their input arrives.
 
-All aggregates are counts, minima and maxima, so neither arrival order nor batch boundaries matter. A batch
-upserts only the keys it touched, with their whole new values, so replaying it writes the same rows again.
+The streams themselves hold no state. Each batch is reduced by ordinary joins and aggregations, which combine
+before the shuffle and can split a hot key, and is then merged into the warehouse in one commit. All aggregates are
+counts, minima and maxima, so neither arrival order nor batch boundaries matter, and a replayed batch changes nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -9,24 +10,23 @@ from pyspark.sql import DataFrame
 from tourlake import schemas
 from tourlake.operators import leaderboards, records, results, schedules, standings
 from tourlake.operators.decisions import deciding_response, is_settled, with_checkpoint_status
-from tourlake.operators.relational import summarise
+from tourlake.operators.relational import look_up, summarise
 from tourlake.sources.warehouse import Writer
 from tourlake.streaming.arrivals import Arrivals
 
 
-def event_status(responses: DataFrame, cached_schedules: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The status that each event's responses lead to from its checkpoint, with and without retries.
+def event_status(verdicts: DataFrame, cached_schedules: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The status that each event's distinct judged responses lead to from its checkpoint, with and without retries.
 
     Responses are reduced to one row per event before they meet the schedule and the checkpoints, so an event
     that is polled very often does not crowd a join.
     """
-    distinct = leaderboards.judge_distinct(responses.where("round_id IS NULL"))
     as_solo, as_team = (
         f"""struct({deciding_response(reason, (), retry_failed=False)} AS plain,
             {deciding_response(reason, (), retry_failed=True)} AS retried)"""
         for reason in ("solo_reason", "team_reason")
     )
-    events = summarise(distinct, schemas.EVENT_KEY, f"{as_solo} AS solo", f"{as_team} AS team", "count(*) AS responses")
+    events = summarise(verdicts, schemas.EVENT_KEY, f"{as_solo} AS solo", f"{as_team} AS team", "count(*) AS responses")
     decided = events.join(schedules.first_listings(cached_schedules), list(schemas.EVENT_KEY), "left").selectExpr(
         *schemas.EVENT_KEY, "responses", "IF(format = 'team', team, solo) AS outcome"
     )
@@ -42,23 +42,37 @@ def event_status(responses: DataFrame, cached_schedules: DataFrame, checkpoints:
 
 
 def track_event_status(writer: Writer, arrivals: Arrivals) -> None:
-    """Bring the ``event_status`` table up to date with the leaderboard responses that have arrived."""
-    status = event_status(
-        arrivals.read(writer.spark, schemas.LEADERBOARD_RESPONSES),
-        writer.read(schemas.RAW_SCHEDULES),
-        writer.read(schemas.RESULT_CHECKPOINTS),
-    )
-    _keep_current(writer, arrivals, schemas.EVENT_STATUS, status)
+    """Bring the ``event_status`` table up to date with the leaderboard responses that have arrived.
+
+    Each response's verdict is upserted under its id, and the events of the batch are decided again from theirs.
+    """
+
+    def merge(responses: DataFrame, _: int) -> None:
+        verdicts = writer.stage(schemas.RESPONSE_VERDICTS, leaderboards.judge_distinct(responses))
+        touched = writer.read_back(verdicts).selectExpr(*schemas.EVENT_KEY).distinct()
+        so_far = writer.preview([verdicts]).read(schemas.RESPONSE_VERDICTS)
+        status = event_status(
+            look_up(so_far, touched, schemas.EVENT_KEY, "left_semi"),
+            writer.read(schemas.RAW_SCHEDULES),
+            writer.read(schemas.RESULT_CHECKPOINTS),
+        )
+        writer.commit(verdicts, writer.stage(schemas.EVENT_STATUS, status))
+
+    arrivals.drain(arrivals.read(writer.spark, schemas.LEADERBOARD_RESPONSES).where("round_id IS NULL"), merge)
 
 
 def track_season_summary(writer: Writer, arrivals: Arrivals) -> None:
-    """Bring the ``live_season_summary`` table up to date with the raw results that have arrived."""
-    completed = records.completed_results(
-        arrivals.read(writer.spark, schemas.RAW_RESULTS), writer.read(schemas.RESULT_CHECKPOINTS)
-    )
-    summary = standings.season_summary(results.players_of(completed))
-    _keep_current(writer, arrivals, schemas.LIVE_SEASON_SUMMARY, summary)
+    """Bring the ``live_season_summary`` table up to date with the raw results that have arrived.
+
+    A row notes the last batch that it includes, so a replay passes it by. A stream's first batch starts afresh.
+    """
+    table = schemas.LIVE_SEASON_SUMMARY
 
+    def merge(raw: DataFrame, batch_no: int) -> None:
+        completed = records.completed_results(raw, writer.read(schemas.RESULT_CHECKPOINTS))
+        changed = standings.season_totals(results.players_of(completed), batch_no)
+        if batch_no > 0:
+            changed = standings.add_season_totals(changed, writer.read(table))
+        writer.commit(writer.stage(table, changed, replace=batch_no == 0))
 
-def _keep_current(writer: Writer, arrivals: Arrivals, table: schemas.Table, stream: DataFrame) -> None:
-    arrivals.drain(stream, lambda changed: writer.commit(writer.stage(table, changed)))
+    arrivals.drain(arrivals.read(writer.spark, schemas.RAW_RESULTS), merge)
