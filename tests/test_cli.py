@@ -31,6 +31,7 @@ def saved_responses(folder) -> str:
 def test_from_nothing_to_reports(run, tmp_path, capsys):
     inbox, warehouse = saved_responses(tmp_path / "inbox"), tmp_path / "warehouse"
     assert run("init", warehouse) == 0
+    assert run("query", "season_leaders", warehouse) == 1
     assert run("backfill", "league", warehouse, inbox) == 0
     assert run("snapshot", warehouse, inbox) == 0
     assert run("refresh", warehouse, inbox, "--as-of", "2026-09-09") == 1
@@ -59,3 +60,15 @@ def test_a_busy_warehouse_is_reported_and_can_be_unlocked(spark, run, tmp_path):
         assert run("rebuild", tmp_path) == 1
         assert run("unlock", tmp_path) == 0
         assert run("init", tmp_path) == 0
+
+
+def test_queries_and_exports_take_their_arguments(run, tmp_path):
+    folder = make.small_season().write(tmp_path / "tables")
+    chosen = ("--set", "seasons", "2023,2025", "--set", "k", "1")
+    assert run("query", "tour_leaders", folder, *chosen, "--output", tmp_path / "leaders") == 0
+    assert pq.read_table(tmp_path / "leaders")["player_name"].to_pylist() == ["Ana Ash"] * 2
+    assert run("query", "tour_leaders", folder, "--set", "colour", "red") == 1
+    view = ("--seasons", "2026", "--term", "ana", "--sort-by", "event_end_date")
+    assert run("export", "histories", folder, tmp_path / "csv", *view) == 0
+    lines = [line for file in sorted((tmp_path / "csv").glob("part-*")) for line in file.read_text().splitlines()[1:]]
+    assert [line.split(",")[3] for line in lines] == ['"2026-01-18"', '"2026-07-19"']

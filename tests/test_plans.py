@@ -3,16 +3,12 @@
 import pytest
 
 from tests import builders as make
-from tests.comparing import QUERIES
-from tourlake.operators.parsing import with_document
+from tests.comparing import QUERIES, plan_of
+from tourlake.operators import results
 from tourlake.operators.relational import look_up
 from tourlake.plans import refresh
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -27,10 +23,11 @@ def plan_of(rows) -> str:
         "quality_profile",
     ],
 )
-def test_each_feed_is_parsed_once_and_no_document_is_shuffled(as_if_large, hostile_folder, name):
-    plan = plan_of(QUERIES[name](as_if_large, hostile_folder))
-    assert plan.count("from_json(") == 2
-    assert not any(slow in plan for slow in ("Python", "CartesianProduct", "NestedLoopJoin"))
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
+def test_each_feed_is_parsed_once_and_no_document_is_shuffled(as_if_large, data_root, name, size):
+    plan = plan_of(QUERIES[name](as_if_large, str(data_root / size)))
+    assert plan.count("columnNameOfCorruptRecord") == 2
+    assert not any(slow in plan for slow in ("Python", "CartesianProduct", "NestedLoopJoin", "RoundRobin"))
     lines = plan.splitlines()
     shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
     assert not any(", payload#" in line or "[payload#" in line for line in shuffled)
@@ -47,10 +44,22 @@ def test_overall_top_lists_do_not_sort_the_table(as_if_large, hostile_folder, na
     assert "TakeOrderedAndProject" in plan and "SinglePartition" not in plan
 
 
-@pytest.mark.parametrize(("rows", "dealt_out"), [(10, False), (50_000, True), (10**10, False)])
-def test_only_a_small_input_is_dealt_out_for_parsing(spark, rows, dealt_out):
-    parsed = with_document(spark.range(rows).selectExpr("string(id) AS text"), "text", "string")
-    assert ("RoundRobinPartitioning" in plan_of(parsed)) == (dealt_out and spark.sparkContext.defaultParallelism > 1)
+@pytest.mark.parametrize(
+    "name",
+    ["career_standings", "wins_by_country", "referenced_countries", "export_standings_csv", "export_leaderboards_csv"],
+)
+def test_results_and_countries_share_one_parse_of_the_league_feed(spark, hostile_folder, monkeypatch, name):
+    parses, parse = [], results.league_results
+    monkeypatch.setattr(results, "league_results", lambda *arguments: parses.append(name) or parse(*arguments))
+    plan = plan_of(QUERIES[name](spark, hostile_folder))
+    assert parses == [name] and "competitions" not in plan
+
+
+def test_many_statuses_are_not_ranked_in_one_task(as_if_large, hostile_folder):
+    lines = plan_of(QUERIES["outcome_mix"](as_if_large, hostile_folder)).splitlines()
+    windows = [line for line in lines if "Window [" in line]
+    assert any("row_number()" in line and "_slice" in line for line in windows)
+    assert not any("sum(results" in line for line in windows)
 
 
 def test_a_hot_key_of_a_lookup_is_split_over_tasks(spark):

@@ -9,9 +9,11 @@ from tests import builders as make
 from tests.comparing import values
 from tourlake import schemas
 from tourlake.operators.results import combine
-from tourlake.plans import publish, refresh
+from tourlake.plans import backfill, publish, refresh
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality import gate
+from tourlake.queries import events, quality
+from tourlake.queries.inputs import NothingPublished
 from tourlake.scratch import cut_lineage
 from tourlake.sources.snapshot import Snapshot
 
@@ -125,3 +127,23 @@ def test_unreadable_directory_and_league_files_only_warn(start, tmp_path, caplog
         (tmp_path / "tables" / f"{table}.parquet").write_text("not Parquet at all")
     assert refresh.refresh_season(warehouse, inbox, "2026", AS_OF).outcome == "published"
     assert "without the directory refresh" in caplog.text and "without the league load" in caplog.text
+
+
+def test_excluded_records_are_counted_against_the_current_checkpoints(spark, start):
+    tables = make.small_season().add("raw_schedules", payload=make.schedule(make.event("new")))
+    warehouse, inbox = start(tables.responded(make.board("new", make.player("1"), make.player("2"))))
+    with warehouse.writing() as writer:
+        assert publish.rebuild(writer).published
+        assert backfill.load_leaderboards(writer, inbox, date(2026, 9, 9)).completed == 1
+    location = warehouse.root.path
+    excluded = quality.quality_profile(spark, location).where("check_name LIKE 'Raw records%'")
+    assert quality.unpublished_raw(spark, location).count() == 1
+    assert values(excluded, "flagged total") == [(1, 12)]
+    assert values(quality.warehouse_inventory(spark, location), "raw_excluded player_results") == [(1, 7)]
+
+
+def test_nothing_published_is_not_an_empty_report(spark, start):
+    warehouse, _ = start(make.small_season())
+    with pytest.raises(NothingPublished):
+        events.tournament_summary(spark, warehouse.root.path)
+    assert values(quality.warehouse_inventory(spark, warehouse.root.path), "raw_results player_results") == [(10, 0)]

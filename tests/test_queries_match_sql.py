@@ -45,10 +45,10 @@ def published(spark, data_root, tmp_path_factory):
     return run_queries(spark, root, REPORTS), expected_from(folder)
 
 
-def check(run, name, has_rows=True):
+def check(run, name):
     results, statements = run
     expected = statements[name].result()
-    assert (expected.num_rows > 0) == has_rows
+    assert expected.num_rows > 0
     assert_same_rows(results[name].result(), expected)
 
 
@@ -57,10 +57,14 @@ def test_on_realistic_data(realistic, name):
     check(realistic, name)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", [name for name in STATED if name != "published_tournament_summary"])
 def test_on_corrupted_data(corrupted, name):
-    # The gate blocks this data, so nothing is ever published from it.
-    check(corrupted, name, has_rows=name != "published_tournament_summary")
+    check(corrupted, name)
+
+
+def test_corrupted_data_is_not_published_and_the_reader_learns_why(corrupted):
+    [row] = corrupted[0]["published_tournament_summary"].result().to_pylist()
+    assert row["tournament_id"] is None and "player_duplicate_key" in row["blocked_by"]
 
 
 @pytest.mark.parametrize("name", REPORTS)

@@ -3,15 +3,16 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
+from tourlake.operators.ordering import By
 from tourlake.plans import backfill, exports, publish, refresh, snapshots, sql
 from tourlake.queries.catalog import all_queries
-from tourlake.queries.inputs import analytics_at
+from tourlake.queries.inputs import NothingPublished, analytics_at
 from tourlake.session import build_session
 from tourlake.sources.landing import Inbox, Landing
 from tourlake.sources.snapshot import Snapshot
@@ -23,13 +24,13 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
-_EXPORTS = {
-    "dashboard": exports.export_dashboard,
+_CSV_EXPORTS = {
     "standings": exports.export_standings,
     "leaderboards": exports.export_leaderboards,
     "histories": exports.export_player_histories,
 }
 _ROWS_SHOWN = 50
+_TRUTHS = {"true": True, "false": False}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -41,6 +42,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except WarehouseBusy as busy:
         log.error("%s If that run has died, use the unlock command.", busy)
         return 1
+    except (NothingPublished, argparse.ArgumentTypeError) as problem:
+        log.error("%s", problem)
+        return 1
 
 
 def _init(spark: SparkSession, args: Arguments) -> None:
@@ -109,15 +113,30 @@ def _unlock(spark: SparkSession, args: Arguments) -> None:
 
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the dashboard's JSON or one of the CSV exports to a new folder."""
-    _EXPORTS[args.kind](analytics_at(spark, args.location), args.folder)
+    analytics = analytics_at(spark, args.location).within(tours=args.tours, seasons=args.seasons)
+    if args.kind in _CSV_EXPORTS:
+        order = [By.named(args.sort_by, args.descending)] if args.sort_by else []
+        _CSV_EXPORTS[args.kind](analytics, args.folder, args.term, order)
+    elif args.term or args.sort_by:
+        raise argparse.ArgumentTypeError("Only the CSV exports can be searched and sorted.")
+    else:
+        exports.export_dashboard(analytics, args.folder)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query."""
     query = all_queries()[args.name]
     offered = {"as_of": args.as_of, "season": args.season or str(args.as_of.year)}
-    accepted = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
-    _deliver(query(spark, args.location, **accepted), args.output)
+    _, _, *further = inspect.signature(query).parameters.values()
+    kinds = {parameter.name: parameter.annotation for parameter in further}
+    chosen = {name: value for name, value in offered.items() if name in kinds}
+    for name, text in args.set:
+        try:
+            chosen[name] = _typed(text, kinds[name])
+        except (KeyError, ValueError):
+            known = ", ".join(kinds) or "nothing"
+            raise argparse.ArgumentTypeError(f"Cannot set {name} to {text!r}; {args.name} takes {known}.") from None
+    _deliver(query(spark, args.location, **chosen), args.output)
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
@@ -130,6 +149,14 @@ def _inbox(spark: SparkSession, args: Arguments) -> Inbox:
     return Landing(spark, args.inbox) if args.format == "json" else Snapshot.of_folder(spark, args.inbox)
 
 
+def _typed(text: str, kind: object) -> object:
+    if kind == Collection[str]:
+        return text.split(",")
+    if kind in (bool, bool | None):
+        return _TRUTHS[text]
+    return {int: int, date: date.fromisoformat}.get(kind, str)(text)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -145,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         "feed": {"choices": ["primary", "league"]},
         "arrivals": {"help": "folder in which response files arrive"},
         "progress": {"help": "folder in which the stream saves its progress"},
-        "kind": {"choices": list(_EXPORTS)},
+        "kind": {"choices": ["dashboard", *_CSV_EXPORTS]},
         "folder": {"help": "new folder to write to"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "statement": {"help": "SQL text, with :name for bound values"},
@@ -160,6 +187,16 @@ def _parser() -> argparse.ArgumentParser:
         "--retry-failed": {"action": "store_true", "help": "give failed events another chance"},
         "--refresh-schedules": {"action": "store_true", "help": "replace cached schedules with the newest saved"},
         "--bind": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
+        "--set": {
+            "nargs": 2,
+            "action": "append",
+            "default": [],
+            "metavar": ("NAME", "VALUE"),
+            "help": "an argument of the query, such as: term van, page 2, seasons 2023,2025 or descending true",
+        },
+        "--term": {"default": "", "help": "keep the names that contain this"},
+        "--sort-by": {"help": "a column of the standings or results, such as top_10_rate or score_to_par"},
+        "--descending": {"action": "store_true", "help": "sort from the highest value"},
         "--output": {"help": "write all rows as Parquet here instead of showing the first"},
     }
     commands: dict[Callable, str] = {
@@ -171,8 +208,8 @@ def _parser() -> argparse.ArgumentParser:
         _rebuild: "warehouse --inbox --format",
         _audit: "warehouse",
         _unlock: "warehouse",
-        _export: "kind location folder",
-        _query: "name location --season --as-of --output",
+        _export: "kind location folder --tours --seasons --term --sort-by --descending",
+        _query: "name location --season --as-of --set --output",
         _sql: "location statement --bind --output",
     }
     parser = argparse.ArgumentParser(prog="tourlake", description=__doc__)

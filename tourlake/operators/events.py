@@ -125,9 +125,13 @@ def team_leaderboards(teams: DataFrame) -> DataFrame:
 
 
 def search_event_results(entries: DataFrame, term: str, sort_by: By) -> DataFrame:
-    """Each event's players, and teams by their members, whose name contains ``term``, in order."""
+    """Each event's players, and teams by their members, whose name contains ``term``, in order.
+
+    ``entries`` must carry ``rounds_played``, which a team does not have.
+    """
     fields = entries.selectExpr(
-        "*",
+        "* EXCEPT (rounds_played)",
+        f"IF({IS_PLAYER}, rounds_played, NULL) AS rounds_played",
         f"IF({IS_PLAYER}, entry_name, {golf.team_name('members', ' ')}) AS names",
         f"count(*) {over(EVENT_KEY)} AS field_size",
     )

@@ -91,8 +91,9 @@ def score_distribution(rounds: DataFrame, widest: int = 12) -> DataFrame:
 def outcome_mix(players: DataFrame) -> DataFrame:
     """Results per status, commonest first. The feeds' own wordings are kept apart."""
     statuses = players.selectExpr("coalesce(player_status, 'unknown') AS status")
-    counts = with_share(summarise(statuses, ["status"], "count(*) AS results"), "results")
-    return number_small_groups(counts, (), (desc("results"), "status"))
+    counts = number_rows(summarise(statuses, ["status"], "count(*) AS results"), (), (desc("results"), "status"))
+    totalled = counts.withColumn("total", counts.selectExpr("sum(results)").scalar())
+    return totalled.selectExpr("* EXCEPT (total)", f"{percent('results', 'total')} AS share_pct")
 
 
 def with_share(counts: DataFrame, column: str) -> DataFrame:

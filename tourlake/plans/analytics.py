@@ -10,7 +10,7 @@ from tourlake import schemas
 from tourlake.operators import dimensions, records, results, standings
 from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import restrict, union_all
-from tourlake.scratch import scratch_tables
+from tourlake.scratch import cut_lineage, scratch_tables
 from tourlake.session import in_parallel
 from tourlake.sources.snapshot import Snapshot
 
@@ -48,6 +48,15 @@ class Analytics:
             )
             yield _StagedAnalytics(self.snapshot, self.tours, self.seasons, completed=completed, league=league)
 
+    def for_countries(self, detail: Detail = Detail.NONE) -> "Analytics":
+        """Parse the league feed now, once, for a report that takes both results and countries from it."""
+        league = cut_lineage(self.within().league_results(detail | Detail.FLAGS))
+        return _WithParsedLeague(self.snapshot, self.tours, self.seasons, league=league)
+
+    def current_records(self) -> DataFrame | None:
+        """The raw records that count now, or ``None`` where ``primary_results`` are always just those."""
+        return None
+
     def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
         """The primary feed's typed records beside their payloads."""
         return self._completed(self.read(schemas.RAW_RESULTS), detail)
@@ -112,16 +121,20 @@ class Analytics:
 
 
 @dataclass(frozen=True, kw_only=True)
-class _StagedAnalytics(Analytics):
-    completed: DataFrame
+class _WithParsedLeague(Analytics):
     league: DataFrame
 
-    def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
-        return self._scoped(self.completed)
-
     def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
         return self._scoped(self.league)
 
+
+@dataclass(frozen=True, kw_only=True)
+class _StagedAnalytics(_WithParsedLeague):
+    completed: DataFrame
+
+    def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
+        return self._scoped(self.completed)
+
     def teams(self) -> DataFrame:
         return results.teams_of(self.completed_results())
 
@@ -137,6 +150,13 @@ class PublishedAnalytics(Analytics):
     def staged(self, detail: Detail = Detail.NONE) -> Iterator[Analytics]:
         yield self
 
+    def for_countries(self, detail: Detail = Detail.NONE) -> Analytics:
+        return self
+
+    def current_records(self) -> DataFrame:
+        keyed = records.keyed_records(self.read(schemas.RAW_RESULTS))
+        return records.visible(keyed, self.read(schemas.RESULT_CHECKPOINTS))
+
     def players(self, detail: Detail = Detail.NONE) -> DataFrame:
         return self._scoped(self.read(schemas.PLAYER_RESULTS_WITH_ROUNDS))
 

@@ -1,13 +1,19 @@
-"""Everything about one event or one player. The filter is applied first, so only their rows are ranked."""
+"""From the list of events down to everything about one event or one player.
+
+A page first saves the few rows that it is about, so its parts neither parse nor rank anything else.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tourlake.operators import events, standings
+from tourlake.operators import events, results, standings
+from tourlake.operators.ordering import desc, top_rows
 from tourlake.operators.parsing import Detail
-from tourlake.operators.relational import restrict
+from tourlake.operators.relational import pick, restrict, union_all
 from tourlake.plans.analytics import Analytics
+from tourlake.schemas import EVENT_KEY, PLAYER_KEY, PLAYER_SEASON
+from tourlake.scratch import cut_lineage
 
 
 @dataclass(frozen=True)
@@ -18,6 +24,15 @@ class EventPage:
     players: DataFrame
     teams: DataFrame
 
+    def lines(self) -> DataFrame:
+        """The page as one table: a row per player and team, each with the header's facts."""
+        entries = union_all(
+            self.players.selectExpr("*", "'individual' AS entry_type", "player_id AS entry_id"),
+            self.teams.selectExpr("*", "'team' AS entry_type", "team_id AS entry_id"),
+        ).selectExpr("*", "coalesce(player_name, team_name) AS entry_name")
+        facts = self.header.drop("tournament_name", "event_end_date")
+        return entries.drop(*facts.drop(*EVENT_KEY).columns).join(facts, list(EVENT_KEY), "left")
+
 
 @dataclass(frozen=True)
 class PlayerPage:
@@ -27,24 +42,60 @@ class PlayerPage:
     seasons: DataFrame
     history: DataFrame
 
+    def lines(self) -> DataFrame:
+        """The page as one table: a row per start, each with its season's figures and the career's."""
+        seasons = self.seasons.selectExpr(
+            *PLAYER_SEASON, "events_played AS season_starts", "wins AS season_wins", "best_finish", "scoring_avg"
+        )
+        totals = ("events_played AS career_starts", "wins AS career_wins", "top_10s AS career_top_10s")
+        career = self.career.selectExpr(*PLAYER_KEY, "player_name", *totals)
+        return self.history.join(seasons, list(PLAYER_SEASON)).join(career, list(PLAYER_KEY))
+
+
+def tournament_summary(analytics: Analytics) -> DataFrame:
+    """The list of events with an individual field, each with its cut, winner, purse and courses."""
+    return pick(
+        events.tournament_summary(analytics.results(Detail.ROUNDS | Detail.EVENT_FACTS)),
+        """org_id season_year tournament_id tournament_name event_end_date field_size missed_cut made_cut winner
+        winner_count winning_score purse winners_share fedex_points format cut_score course_count course_name
+        team_rows""",
+    )
+
 
-def event_page(analytics: Analytics, tour: str, season: str, tournament_id: str) -> EventPage:
-    scoped = analytics.within(tours=[tour], seasons=[season])
+def event_page(
+    analytics: Analytics, tour: str, season: str | None = None, tournament_id: str | None = None
+) -> EventPage:
+    """The page of a tour's latest event that fits the season and id, as far as those are given."""
 
-    def of_event(rows: DataFrame) -> DataFrame:
-        return restrict(rows, tournament_id=[tournament_id])
+    def matching(detail: Detail) -> DataFrame:
+        scoped = analytics.within(tours=[tour], seasons=_only(season))
+        return restrict(scoped.results(detail), tournament_id=_only(tournament_id)).where("result_kind IS NOT NULL")
 
+    if season is None or tournament_id is None:
+        newest_first = (desc("event_end_date"), desc("season_year"), "tournament_id")
+        latest = pick(top_rows(matching(Detail.NONE), (), newest_first, 1), "season_year tournament_id").first()
+        season, tournament_id = latest or (season, tournament_id)
+    field = cut_lineage(matching(Detail.SCORECARDS | Detail.EVENT_FACTS))
     return EventPage(
-        header=events.event_headers(of_event(scoped.results(Detail.EVENT_FACTS))),
-        players=events.event_leaderboards(of_event(scoped.players(Detail.SCORECARDS))),
-        teams=events.team_leaderboards(of_event(scoped.teams())),
+        header=events.event_headers(field),
+        players=events.event_leaderboards(results.players_of(field)),
+        teams=events.team_leaderboards(results.teams_of(field)),
     )
 
 
-def player_page(analytics: Analytics, tour: str, player_id: str) -> PlayerPage:
-    starts = restrict(analytics.within(tours=[tour]).players(Detail.SCORECARDS), player_id=[player_id])
+def player_page(analytics: Analytics, tour: str, player_id: str | None = None) -> PlayerPage:
+    """The page of one player on a tour, by default of the one who leads its standings."""
+    scoped = analytics.within(tours=[tour])
+    if player_id is None:
+        totals = standings.player_totals(scoped.players().where("player_id IS NOT NULL"))
+        [player_id] = pick(top_rows(totals, (), standings.STANDINGS_ORDER, 1), "player_id").first() or [None]
+    starts = cut_lineage(restrict(scoped.players(Detail.SCORECARDS), player_id=[player_id]))
     return PlayerPage(
         career=standings.player_totals(starts),
         seasons=standings.player_profiles(starts),
         history=standings.player_history(starts),
     )
+
+
+def _only(value: str | None) -> list[str] | None:
+    return None if value is None else [value]

@@ -1,4 +1,8 @@
-"""What goes into each export, and in which order. Each returns the columns or datasets it wrote."""
+"""What goes into each export, and in which order. Each returns the columns or datasets it wrote.
+
+An export covers the tours and seasons that its ``analytics`` are scoped to. In the CSV exports, a ``term`` keeps the
+names that contain it, and ``sort_by`` goes before the usual order within each tour, event or player.
+"""
 
 from functools import partial
 
@@ -8,19 +12,21 @@ from tourlake import schemas
 from tourlake.functions.numbers import rounded_ratio
 from tourlake.operators import schedules, standings
 from tourlake.operators.dimensions import with_country
-from tourlake.operators.ordering import desc, sort_columns
+from tourlake.operators.ordering import Order, desc, sort_columns
 from tourlake.operators.parsing import Detail
-from tourlake.operators.relational import pick
+from tourlake.operators.relational import pick, search
 from tourlake.operators.results import IS_PLAYER
 from tourlake.plans.analytics import Analytics
 from tourlake.session import in_parallel
 from tourlake.sources.exports import write_csv, write_json
 
 
-def export_standings(analytics: Analytics, folder: str) -> list[str]:
-    """Every tour's career standings, in order of place."""
-    totals = with_country(standings.player_totals(analytics.players()), analytics.countries())
-    lines = totals.orderBy(*sort_columns(("org_id", *standings.STANDINGS_ORDER))).selectExpr(
+def export_standings(analytics: Analytics, folder: str, term: str = "", sort_by: Order = ()) -> list[str]:
+    """Every tour's standings, in order of place."""
+    analytics = analytics.for_countries()
+    matches = search(standings.player_totals(analytics.players()), ["player_name"], term)
+    totals = with_country(matches, analytics.countries())
+    lines = totals.orderBy(*sort_columns(("org_id", *sort_by, *standings.STANDINGS_ORDER))).selectExpr(
         "org_id",
         "player_name",
         "country",
@@ -37,12 +43,13 @@ def export_standings(analytics: Analytics, folder: str) -> list[str]:
     return lines.columns
 
 
-def export_leaderboards(analytics: Analytics, folder: str) -> list[str]:
+def export_leaderboards(analytics: Analytics, folder: str, term: str = "", sort_by: Order = ()) -> list[str]:
     """Every event's players and teams in finishing order; an event is never split over files."""
+    analytics = analytics.for_countries(Detail.ROUNDS_PLAYED)
     # Teams have no country. Their ids stand in for the missing player id so that they do not pile up on null.
     entries = analytics.entries(Detail.ROUNDS_PLAYED).selectExpr("* EXCEPT (player_id)", "entry_id AS player_id")
-    order = (*schemas.EVENT_KEY, "finish_rank", f"IF({IS_PLAYER}, entry_name, entry_id)")
-    boards = with_country(entries, analytics.countries()).repartition(*schemas.EVENT_KEY)
+    order = (*schemas.EVENT_KEY, *sort_by, "finish_rank", f"IF({IS_PLAYER}, entry_name, entry_id)")
+    boards = with_country(search(entries, ["entry_name"], term), analytics.countries()).repartition(*schemas.EVENT_KEY)
     lines = boards.sortWithinPartitions(*sort_columns(order)).selectExpr(
         *schemas.EVENT_KEY,
         "tournament_name AS tournament",
@@ -60,13 +67,13 @@ def export_leaderboards(analytics: Analytics, folder: str) -> list[str]:
     return lines.columns
 
 
-def export_player_histories(analytics: Analytics, folder: str) -> list[str]:
+def export_player_histories(analytics: Analytics, folder: str, term: str = "", sort_by: Order = ()) -> list[str]:
     """Every player's results, newest first. A long history runs on into the next file."""
     results = pick(
-        analytics.player_results(),
+        search(analytics.player_results(), ["player_name"], term),
         "org_id player_id tournament_name event_end_date player_name finish_position score_to_par rounds_played",
     )
-    order = sort_columns((*schemas.PLAYER_KEY, desc("event_end_date"), "tournament_name"))
+    order = sort_columns((*schemas.PLAYER_KEY, *sort_by, desc("event_end_date"), "tournament_name"))
     # A sort samples its input before it reads it. The rebalance lets both read a shuffle, not the raw JSON.
     lines = results.hint("rebalance").orderBy(*order)
     write_csv(lines, folder)

@@ -89,8 +89,13 @@ def ingestion_runs(raw: DataFrame) -> DataFrame:
     )
 
 
-def quality_profile(results: DataFrame, raw: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Gaps worth knowing about, each as ``flagged`` rows out of a ``total``."""
+def quality_profile(
+    results: DataFrame, raw: DataFrame, checkpoints: DataFrame, current_records: DataFrame | None = None
+) -> DataFrame:
+    """Gaps worth knowing about, each as ``flagged`` rows out of a ``total``.
+
+    Where ``results`` may be older than the checkpoints, ``current_records`` are the raw records that count now.
+    """
     entrants = summarise(
         results,
         (*EVENT_KEY, "player_id"),
@@ -102,7 +107,7 @@ def quality_profile(results: DataFrame, raw: DataFrame, checkpoints: DataFrame)
     )
     sums = (f"coalesce(sum({n}), 0) AS {n}" for n in ("completed", "players", "unranked", "unscored", "unplayed"))
     figures = side_by_side(
-        entrants.selectExpr("count_if(players > 1) AS repeated", *sums),
+        *_with_current_count(entrants.selectExpr("count_if(players > 1) AS repeated", *sums), current_records),
         raw.selectExpr("count(*) AS raw_rows"),
         checkpoints.selectExpr("count(*) AS checkpoints", "count_if(status != 'complete') AS unfinished"),
     )
@@ -119,11 +124,15 @@ def quality_profile(results: DataFrame, raw: DataFrame, checkpoints: DataFrame)
 
 
 def warehouse_inventory(
-    results_with_rounds: DataFrame, raw: DataFrame, checkpoints: DataFrame, cached_schedules: DataFrame
+    results_with_rounds: DataFrame,
+    raw: DataFrame,
+    checkpoints: DataFrame,
+    cached_schedules: DataFrame,
+    current_records: DataFrame | None = None,
 ) -> DataFrame:
-    """One row of stock figures for every layer, from one pass over each table."""
+    """One row of stock figures for every layer. ``current_records`` are as for ``quality_profile``."""
     figures = side_by_side(
-        _result_stock(results_with_rounds),
+        *_with_current_count(_result_stock(results_with_rounds), current_records),
         raw.selectExpr(
             "count(*) AS raw_results",
             "count(DISTINCT source_run_id) AS raw_runs",
@@ -152,6 +161,12 @@ def dataset_signature(results: DataFrame, cached_schedules: DataFrame, raw_direc
     )
 
 
+def _with_current_count(of_results: DataFrame, current_records: DataFrame | None) -> list[DataFrame]:
+    if current_records is None:
+        return [of_results]
+    return [of_results.drop("completed"), current_records.selectExpr("count(*) AS completed")]
+
+
 def _load_counts(decided: DataFrame, eligible: str) -> DataFrame:
     settled = is_settled("checkpoint_status", retry_failed=False)
     pending = f"{eligible} AND NOT {settled}"

@@ -5,9 +5,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tourlake.queries import events, exports, feeds, loads, model, players, publishing, quality, scoring, streams
+from tourlake.queries import events, exports, feeds, loads, model, pages, players, publishing, quality, scoring, streams
 
-TOPICS = (model, players, events, scoring, quality, feeds, loads, publishing, exports, streams)
+TOPICS = (model, players, events, pages, scoring, quality, feeds, loads, publishing, exports, streams)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -7,6 +7,7 @@ from tourlake.operators.ordering import By
 from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.operators.results import with_members_as_text
+from tourlake.plans import drilldown
 from tourlake.queries.inputs import analytics_at
 
 
@@ -34,12 +35,7 @@ def tournament_summary(spark: SparkSession, location: str) -> DataFrame:
 
     Events with only team results have no individual field and are left out.
     """
-    return pick(
-        _summary(spark, location),
-        """org_id season_year tournament_id tournament_name event_end_date field_size missed_cut made_cut winner
-        winner_count winning_score purse winners_share fedex_points format cut_score course_count course_name
-        team_rows""",
-    )
+    return drilldown.tournament_summary(analytics_at(spark, location))
 
 
 def event_courses(spark: SparkSession, location: str) -> DataFrame:
@@ -84,8 +80,9 @@ def sorted_event_results(
 ) -> DataFrame:
     """Every event's whole field, players and teams together, sorted by rank, score or rounds played."""
     return pick(
-        events.search_event_results(analytics_at(spark, location).entries(), "", By.named(sort_by, descending)),
-        "org_id season_year tournament_id place entry_type entry_id entry_name finish_position score_label",
+        events.search_event_results(_entries(spark, location), "", By.named(sort_by, descending)),
+        """org_id season_year tournament_id place entry_type entry_id entry_name finish_position score_label
+        finish_rank score_to_par rounds_played""",
     )
 
 
@@ -94,7 +91,7 @@ def search_event_results(
 ) -> DataFrame:
     """Every event's players and team members searched by name, the matches sorted by any column."""
     return pick(
-        events.search_event_results(analytics_at(spark, location).entries(), term, By.named(sort_by, descending)),
+        events.search_event_results(_entries(spark, location), term, By.named(sort_by, descending)),
         "org_id season_year tournament_id place entry_type entry_id entry_name finish_position score_to_par field_size",
     )
 
@@ -104,7 +101,7 @@ def search_tournaments(
 ) -> DataFrame:
     """Every tour's events searched by tournament, course or winner, richest first by default."""
     return pick(
-        events.search_tournaments(_summary(spark, location), term, By.named(sort_by, descending)),
+        events.search_tournaments(tournament_summary(spark, location), term, By.named(sort_by, descending)),
         "org_id season_year tournament_id place tournament_name event_end_date course_name winner purse",
     )
 
@@ -139,5 +136,5 @@ def lowest_winning_scores(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def _summary(spark: SparkSession, location: str) -> DataFrame:
-    return events.tournament_summary(analytics_at(spark, location).results(Detail.ROUNDS | Detail.EVENT_FACTS))
+def _entries(spark: SparkSession, location: str) -> DataFrame:
+    return analytics_at(spark, location).entries(Detail.ROUNDS_PLAYED)

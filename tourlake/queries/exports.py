@@ -1,13 +1,14 @@
 """Write an export to the shared folder and return it as a consumer would read it; and the SQL surface."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourlake.operators import standings
 from tourlake.operators.relational import summarise, union_all
 from tourlake.plans import exports, sql
 from tourlake.plans.analytics import Analytics
-from tourlake.queries.inputs import analytics_at
+from tourlake.queries.inputs import MAIN_TOUR, SOME_SEASONS, analytics_at
 from tourlake.scratch import scratch_folder
 from tourlake.sources.exports import read_csv, read_json
 
@@ -32,6 +33,21 @@ def export_standings_csv(spark: SparkSession, location: str) -> DataFrame:
     return _csv_round_trip(spark, location, exports.export_standings)
 
 
+def export_standings_view_csv(
+    spark: SparkSession,
+    location: str,
+    tour: str = MAIN_TOUR,
+    seasons: Collection[str] = SOME_SEASONS,
+    term: str = "AN",
+    sort_by: str = "top_10_rate",
+    descending: bool | None = None,
+) -> DataFrame:
+    """All pages of a tour's standings over a set of seasons, searched by name and sorted, as CSV."""
+    analytics = analytics_at(spark, location).within(tours=[tour], seasons=seasons)
+    folder, order = scratch_folder(spark, "export"), [standings.by_column(sort_by, descending)]
+    return read_csv(spark, folder, exports.export_standings(analytics, folder, term, order))
+
+
 def export_leaderboards_csv(spark: SparkSession, location: str) -> DataFrame:
     """Every event's final leaderboard, players and teams, as spreadsheet-safe CSV."""
     return _csv_round_trip(spark, location, exports.export_leaderboards)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
+from tourlake.schemas import PLAYER_RESULTS
 from tourlake.scratch import scratch_folder
 from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Warehouse, Writer
@@ -14,18 +15,30 @@ from tourlake.sources.warehouse import Warehouse, Writer
 # Queries never read the clock, so that a result can be reproduced. Pass another day or season to move them.
 AS_OF = date(2026, 9, 9)
 SEASON = "2026"
+SOME_SEASONS = ("2023", "2025", "2026")
+MAIN_TOUR = "1"
 
 
-def analytics_at(spark: SparkSession, location: str) -> Analytics:
-    """A warehouse's published analytics, or those derived from a folder of stored tables."""
+class NothingPublished(LookupError):
+    """A warehouse has no published tables yet, which is not the same as having no events."""
+
+
+def analytics_at(spark: SparkSession, location: str, *, unpublished_ok: bool = False) -> Analytics:
+    """A warehouse's published analytics, or those derived from a folder of stored tables.
+
+    A warehouse that has never published raises ``NothingPublished``, or with ``unpublished_ok`` reads as empty.
+    """
     warehouse = Warehouse(spark, location)
-    if warehouse.exists():
-        return PublishedAnalytics(warehouse.snapshot())
-    return Analytics(Snapshot.of_folder(spark, location))
+    if not warehouse.exists():
+        return Analytics(Snapshot.of_folder(spark, location))
+    snapshot = warehouse.snapshot()
+    if not (unpublished_ok or snapshot.has(PLAYER_RESULTS)):
+        raise NothingPublished(f"No rebuild of {location} has passed the quality gate yet.")
+    return PublishedAnalytics(snapshot)
 
 
 def tables_at(spark: SparkSession, location: str) -> Snapshot:
-    return analytics_at(spark, location).snapshot
+    return analytics_at(spark, location, unpublished_ok=True).snapshot
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -133,7 +133,7 @@ def tournament_dimension(spark: SparkSession, location: str) -> DataFrame:
 
 def referenced_countries(spark: SparkSession, location: str) -> DataFrame:
     """The country codes that players in the results need a flag for, each with one country name."""
-    analytics = analytics_at(spark, location)
+    analytics = analytics_at(spark, location).for_countries()
     people = dimensions.player_dimension(analytics.results())
     return dimensions.referenced_countries(analytics.directory(), analytics.league_countries(), people)
 

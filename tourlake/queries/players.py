@@ -34,7 +34,7 @@ def career_standings(spark: SparkSession, location: str) -> DataFrame:
 
     The top-ten rate is over all starts, the average finish over ranked starts only. Places are never shared.
     """
-    analytics = analytics_at(spark, location)
+    analytics = analytics_at(spark, location).for_countries()
     return pick(
         standings.standings(with_country(standings.player_totals(analytics.players()), analytics.countries())),
         """org_id player_id place player_name country country_code seasons_played seasons events_played wins
@@ -118,7 +118,7 @@ def wins_by_country(spark: SparkSession, location: str) -> DataFrame:
 
     Titles of players without a known country are counted together as one.
     """
-    analytics = analytics_at(spark, location)
+    analytics = analytics_at(spark, location).for_countries()
     countries = standings.wins_by_country(analytics.players(), analytics.countries())
     return pick(countries, "org_id place country wins winners")
 

@@ -6,11 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
-from tourlake.operators.relational import report_rows
-from tourlake.plans import backfill, publish, refresh
+from tourlake.operators.relational import report_rows, union_all
+from tourlake.plans import backfill, drilldown, publish, refresh
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality.gate import CONSTRAINTS, GATE_CHECKS
-from tourlake.queries import events
 from tourlake.queries.inputs import AS_OF, SEASON, scratch_warehouse, scratch_writer, tables_at
 from tourlake.sources.warehouse import Warehouse
 
@@ -22,10 +21,32 @@ def rebuild_analytics(spark: SparkSession, location: str) -> DataFrame:
 
 
 def published_tournament_summary(spark: SparkSession, location: str) -> DataFrame:
-    """Publish, then summarise the events as a reader would: from the published tables alone."""
+    """Publish, then summarise the events as a reader would: from the published tables alone.
+
+    If the gate blocks the rebuild, there is one row instead, whose ``blocked_by`` names the failed checks.
+    """
     warehouse = scratch_warehouse(spark).create(tables_at(spark, location))
-    refresh.rebuild_only(warehouse)
-    return events.tournament_summary(spark, warehouse.root.path)
+    rebuilt = refresh.rebuild_only(warehouse)
+    blocked = [] if rebuilt.published else [{"blocked_by": ", ".join(rebuilt.verdict.failed_checks)}]
+    summary = drilldown.tournament_summary(PublishedAnalytics(warehouse.snapshot()))
+    return union_all(summary, report_rows(spark, blocked, "blocked_by: string"))
+
+
+def audit_published(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """Publish, load all that is pending, and put the published tables through the gate again; one row per check.
+
+    ``after_loads`` shows how far the published tables have fallen behind the raw layer since ``at_rebuild``.
+    """
+    tables = tables_at(spark, location)
+    with scratch_writer(tables) as writer:
+        rebuilt = publish.rebuild(writer)
+        backfill.load_both_feeds(writer, tables, as_of)
+    before, after = rebuilt.verdict.violations, publish.audit_published(writer.snapshot).violations
+    rows = [
+        {"check_name": name, "published": rebuilt.published, "at_rebuild": before[name], "after_loads": after[name]}
+        for name in after
+    ]
+    return report_rows(spark, rows, "check_name: string, published: boolean, at_rebuild: bigint, after_loads: bigint")
 
 
 def backfill_then_rebuild(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:

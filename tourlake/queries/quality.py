@@ -32,11 +32,12 @@ def constraint_violations(spark: SparkSession, location: str, as_of: date = AS_O
 
 def quality_profile(spark: SparkSession, location: str) -> DataFrame:
     """Gaps in the warehouse that are worth knowing but never block publication."""
-    analytics = analytics_at(spark, location)
+    analytics = analytics_at(spark, location, unpublished_ok=True)
     return health.quality_profile(
         analytics.results(Detail.ROUNDS_PLAYED),
         analytics.read(schemas.RAW_RESULTS),
         analytics.read(schemas.RESULT_CHECKPOINTS),
+        analytics.current_records(),
     )
 
 
@@ -54,7 +55,7 @@ def checkpoint_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 
     A failed checkpoint agrees as long as it promises no rows.
     """
-    analytics = analytics_at(spark, location)
+    analytics = analytics_at(spark, location, unpublished_ok=True)
     return pick(
         health.checkpoint_reconciliation(analytics.read(schemas.RESULT_CHECKPOINTS), analytics.primary_results()),
         """org_id season_year tournament_id tournament_name status source_run_id error_text updated_at row_count
@@ -96,12 +97,13 @@ def warehouse_inventory(spark: SparkSession, location: str) -> DataFrame:
 
     Distinct counts are exact; ``approx_player_counts`` is the cheaper estimate.
     """
-    analytics = analytics_at(spark, location)
+    analytics = analytics_at(spark, location, unpublished_ok=True)
     inventory = health.warehouse_inventory(
         analytics.results(Detail.ROUNDS),
         analytics.read(schemas.RAW_RESULTS),
         analytics.read(schemas.RESULT_CHECKPOINTS),
         analytics.read(schemas.RAW_SCHEDULES),
+        analytics.current_records(),
     )
     return pick(
         inventory,
@@ -113,7 +115,7 @@ def warehouse_inventory(spark: SparkSession, location: str) -> DataFrame:
 
 def dataset_signature(spark: SparkSession, location: str) -> DataFrame:
     """The fingerprint that tells a reader whether its cached copy of the data is out of date."""
-    analytics = analytics_at(spark, location)
+    analytics = analytics_at(spark, location, unpublished_ok=True)
     return health.dataset_signature(
         analytics.results(), analytics.read(schemas.RAW_SCHEDULES), analytics.read(schemas.RAW_DIRECTORY)
     )
