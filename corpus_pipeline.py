@@ -1,14 +1,15 @@
 """From raw documents to training shards: drop toxic, duplicate and leaked texts, then mix the sources and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds the other tables
-(see ``tourlake.llm.queries``). All but the last return the columns that they were given.
+(see ``tourlake.llm.queries``). All but the last return the columns that they were given, whatever those are
+called. An empty table stays empty. Nulls, ties and repeated rows are treated as each stage's operator describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.llm import decontamination, jaccard, mixing, queries, sharding
-from tourlake.llm.frames import fingerprint
+from tourlake.llm.frames import fingerprint, saved_stages
 from tourlake.scratch import scratch_folder
 
 
@@ -54,10 +55,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result stays as Parquet in a new part of the shared folder."""
-    folder = scratch_folder(spark, "corpus")
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder; the last one stays."""
+    *earlier, (last_name, last_stage) = STAGES
+    docs, folder = queries.read_table(spark, sf_dir, "documents"), scratch_folder(spark, last_name)
+    with saved_stages(spark) as save:
+        for _, stage in earlier:
+            docs = save(stage(spark, docs, sf_dir))
+        last_stage(spark, docs, sf_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
