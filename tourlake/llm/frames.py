@@ -15,6 +15,7 @@ Save = Callable[[DataFrame], DataFrame]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A saved row can hold megabytes, so the writer has to look at its buffer from the first row on.
 _PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+_SLICES_PER_TASK, _MOST_SLICES, _FEWEST_SLICE_ROWS = 16, 100_000, 8
 
 
 @contextmanager
@@ -73,14 +74,14 @@ def extend_given_rows(numbered: DataFrame, results: DataFrame) -> DataFrame:
 def total_before(
     rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], save: Save, **amounts: Column
 ) -> DataFrame:
-    """Add, under each name of ``amounts``, its sum over the earlier rows of the group. ``order`` must not tie.
+    """Add, under each name of ``amounts``, its sum over the group's earlier rows in ascending ``order``.
 
-    Groups may be of any size. Rows are range-partitioned into slices, summed within their slice, and a group that
-    goes on from earlier slices is given their total. Only one group per slice can, which bounds the broadcast.
+    Groups may be of any size, but the order must not tie. Rows are cut into ranges and summed within their slice,
+    and a group that goes on from earlier slices is given their total. Only one group per slice can, which bounds
+    the broadcast. ``rows`` are shuffled once but read several times, so they should come from saved stages.
     """
-    keyed = rows.withColumn("_group", F.struct(*group or [F.lit(0)]))
-    # Range bounds come from a sample, so slices are only stable once they are saved.
-    sliced = save(keyed.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id()))
+    keys = {"_group": F.struct(*group or [F.lit(0)]), "_key": F.struct(*group, *order)}
+    sliced = _with_slices(rows.withColumns(keys), save)
     totals = sliced.groupBy("_group", "_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     earlier_slices = _before(Window.partitionBy("_group").orderBy("_slice"))
     carried = totals.select(
@@ -89,13 +90,26 @@ def total_before(
         F.count("*").over(earlier_slices).alias("_earlier"),
         F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias("_carried"),
     ).where("_earlier > 0")
-    earlier_rows = _before(Window.partitionBy("_group", "_slice").orderBy(*order))
+    earlier_rows = _before(Window.partitionBy("_group", "_slice").orderBy("_key"))
     sums = {
         name: F.zeroifnull(F.sum(amount).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")
         for name, amount in amounts.items()
     }
     summed = sliced.join(F.broadcast(carried), ["_group", "_slice"], "left").withColumns(sums)
-    return summed.drop("_group", "_slice", "_earlier", "_carried")
+    return summed.drop(*keys, "_slice", "_earlier", "_carried")
+
+
+def _with_slices(keyed: DataFrame, save: Save) -> DataFrame:
+    """Number ranges of ``_key``. A bounded draw of keys are their borders, among which each row finds its place."""
+    rows = keyed.count()
+    slices = min(_SLICES_PER_TASK * shuffle_partitions(keyed.sparkSession), _MOST_SLICES, rows // _FEWEST_SLICE_ROWS)
+    drawn = keyed.select("_key").where(F.xxhash64("_key") % (rows // (slices + 1) + 1) == 0).limit(2 * slices + 1)
+    borders = save(drawn.agg(F.sort_array(F.collect_list("_key")).alias("borders")))
+    sliced = keyed.withColumns({"_borders": borders.scalar(), "_slice": F.lit(0)})
+    for bit in reversed(range((2 * slices + 1).bit_length())):
+        passed = f"get(_borders, _slice + {2**bit - 1}) <= _key"
+        sliced = sliced.withColumn("_slice", F.expr(f"_slice + IF({passed}, {2**bit}, 0)"))
+    return sliced.drop("_borders")
 
 
 def _before(window):

@@ -39,8 +39,8 @@ def word_count(text: str | Column) -> Column:
 def cycled_weights(docs: DataFrame, cycle: Sequence[float], source: str = "source") -> DataFrame:
     """Weigh the sources, in order of code point with null last, by the values of ``cycle``, repeating."""
     with saved_stages(docs.sparkSession) as save:
-        sources = docs.select(F.col(source).alias("source")).distinct()
-        ranked = total_before(sources, [], [F.asc_nulls_last("source")], save, place=F.lit(1))
+        sources = save(docs.select(F.col(source).alias("source")).distinct())
+        ranked = total_before(sources, [], [F.isnull("source"), "source"], save, place=F.lit(1))
         weight = F.lit([float(value) for value in cycle])[F.col("place") % len(cycle)]
         return cut_lineage(ranked.select("source", weight.alias("weight")))
 
@@ -88,7 +88,7 @@ def mix_sources(
         block_tokens = int(min(block_tokens, max(smallest // _LEAST_BLOCKS, 1)))
         seats = save(_apportion(sources, block_tokens, shards, save))
         ends = seats.groupBy("source").agg(F.expr(f"sort_array(collect_list(seats * {block_tokens})) AS shard_ends"))
-        ringed = save(total_before(rows, ["source"], ["draw", "size", "row"], save, start=F.col("size")))
+        ringed = total_before(rows, ["source"], ["draw", "size", "row"], save, start=F.col("size"))
         selected = _select(ringed.join(save(sources.join(ends, "source", "left")), "source"))
         blocks = F.col("seats") - F.lag("seats", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
         quotas = seats.withColumn("blocks", blocks).selectExpr("source.name AS source", "shard", "blocks")
@@ -114,7 +114,7 @@ def _with_targets(sources: DataFrame, share: float, save: Save) -> DataFrame:
     [(total,)] = sources.agg(F.zeroifnull(F.sum("source_size"))).collect()
     weighted = sources.where("weight IS NOT NULL")
     [(all_caps,)] = weighted.agg(F.zeroifnull(F.sum("cap"))).collect()
-    roomiest_first = [F.expr("cap / weight").desc(), F.col("source")]
+    roomiest_first = [F.expr("-cap / weight"), "source"]
     ranked = total_before(weighted, [], roomiest_first, save, caps=F.col("cap"), weights=F.col("weight"))
     left_over = F.lit(float(share * total)) - (all_caps - F.col("caps") - F.col("cap"))
     [(rate,)] = ranked.agg(F.zeroifnull(F.max(left_over / (F.col("weights") + F.col("weight"))))).collect()
@@ -144,7 +144,7 @@ def _apportion(sources: DataFrame, block_tokens: int, shards: int, save: Save) -
     open_seats = save(bounds.groupBy("shard").agg(F.expr("max(house) - sum(sure) AS open")))
     contested = bounds.where("possible > sure").selectExpr("*", "explode(sequence(sure, possible - 1)) AS held")
     quotients = contested.selectExpr("source", "shard", "round(votes / (2 * held + 1), 12) AS quotient", "held")
-    ranked = total_before(quotients, ["shard"], [F.desc("quotient"), "source", "held"], save, place=F.lit(1))
+    ranked = total_before(quotients, ["shard"], [-F.col("quotient"), "source", "held"], save, place=F.lit(1))
     won = ranked.join(open_seats, "shard").where("place < open").selectExpr("source", "shard", "1L AS seats")
     every_seat = bounds.selectExpr("source", "shard", "sure AS seats").unionByName(won)
     return every_seat.groupBy("source", "shard").agg(F.sum("seats").alias("seats"))

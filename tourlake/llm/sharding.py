@@ -2,7 +2,7 @@
 
 A node that has to become several shards is split along its widest dimension, at the byte-weighted median (for an odd
 number of shards, at the matching quantile). All nodes of a level are split at once by exact distributed running
-totals, so a level costs the same whether one value holds a third of the rows or none does.
+totals, so a level costs the same whether one value holds a third of the rows or none does. Only the medians are saved.
 """
 
 import math
@@ -16,6 +16,8 @@ from tourlake.llm.frames import Save, extend_given_rows, number_given_rows, save
 
 # Keeping a group whole moves a split by up to half the group. That may be this share of a shard, or the largest row.
 _SLACK = 0.05
+# A level has at most one node per shard. Up to this many shards its nodes are broadcast; more are joined by shuffle.
+_MOST_BROADCAST_NODES = 500_000
 
 
 def stored_bytes(text: str | Column) -> Column:
@@ -89,18 +91,17 @@ def _leaves(units: DataFrame, dimensions: int, shards: int, save: Save) -> DataF
     widths = [F.expr(f"coalesce(max(point[{d}]) / 2 - min(point[{d}]) / 2, 0)") for d in range(dimensions)]
     relative = F.array(*(width / (whole or 1) for width, whole in zip(widths, units.agg(*widths).first())))
     widest = F.array_position(relative, F.array_max(relative)).cast("int")
+    small = F.broadcast if shards <= _MOST_BROADCAST_NODES else lambda nodes: nodes
     for _ in range((shards - 1).bit_length()):
         nodes = save(units.groupBy("shard").agg(F.sum("bytes").alias("node_bytes"), widest.alias("widest")))
-        along = units.join(nodes, "shard").withColumn("value", F.expr("element_at(point, widest)"))
-        ranked = total_before(along, ["shard"], ["value", "unit"], save, before=F.col("bytes"))
-        goes_left = "before + bytes / 2 < node_bytes * (leaves div 2 / leaves)"
-        units = save(
-            ranked.selectExpr(
-                "unit",
-                "bytes",
-                "point",
-                f"int(IF({goes_left}, shard, shard + leaves div 2)) AS shard",
-                f"int(IF({goes_left}, leaves div 2, leaves - leaves div 2)) AS leaves",
-            )
-        )
+        place = F.expr("struct(element_at(point, widest) AS value, unit)")
+        ranked = total_before(units.join(small(nodes), "shard"), ["shard"], [place], save, before=F.col("bytes"))
+        left = ranked.where("before + bytes / 2 < node_bytes * (leaves div 2 / leaves)")
+        splits = save(nodes.join(left.groupBy("shard").agg(F.max(place).alias("median")), "shard", "left"))
+        sided = units.join(small(splits), "shard").withColumn("goes_left", place <= F.col("median"))
+        # As a generator's output, a node's name is not expanded into the expressions of all levels above it.
+        child = """inline_outer(array(struct(
+            int(IF(goes_left, shard, shard + leaves div 2)) AS shard,
+            int(IF(goes_left, leaves div 2, leaves - leaves div 2)) AS leaves)))"""
+        units = sided.selectExpr("unit", "bytes", "point", child)
     return units.select("unit", "shard")
