@@ -1,9 +1,7 @@
 import random
 from collections import Counter
 from pathlib import Path
-from urllib.parse import urlparse
 
-import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -22,10 +20,16 @@ def run(spark, folder: Path, docs: list[tuple], labels: list[tuple], benchmark:
     }
     for name, content in tables.items():
         content.write.parquet(f"{folder}/{name}.parquet")
-    written = Path(urlparse(corpus_pipeline.run(spark, str(folder)).inputFiles()[0]).path).parents[1]
-    results = {name: pq.read_table(written / name) for name, _ in corpus_pipeline.STAGES}
-    assert all(result.column_names == tables["documents"].columns for result in list(results.values())[:-1])
-    return results
+    inputs, stages = [], dict(corpus_pipeline.STAGES)
+
+    def watched(stage):
+        return lambda spark, docs, folder: inputs.append(docs.toArrow()) or stage(spark, docs, folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in stages.items()])
+        last = corpus_pipeline.run(spark, str(folder)).toArrow()
+    assert all(given.column_names == tables["documents"].columns for given in inputs)
+    return dict(zip(stages, [*inputs[1:], last]))
 
 
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
