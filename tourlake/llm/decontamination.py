@@ -16,7 +16,7 @@ from tourlake.llm.frames import Save, fingerprint, saved_stages
 from tourlake.scratch import cut_lineage
 
 # Words are runs of letters, marks and digits, in lower case. A Chinese or Japanese character is a word by itself.
-_UNSPACED = r"぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 # Up to this many benchmark words, some 200 bytes each with their seeds, are broadcast. More are joined by shuffle.
 BROADCAST_WORDS = 500_000
@@ -144,14 +144,23 @@ def _verified(hits: DataFrame, seeds: Seeds) -> DataFrame:
     """One row per hit and window around it that has enough equal words."""
     shortest = min(map(len, seeds.masks))
     back = seeds.window - shortest
-    # Bit i says whether the words at offset i - back from the hit are equal.
-    equal = " + ".join(
-        f"IF(get(words, at + {bit - back}) = get(item_words, item_at + {bit - back}), {1 << bit}L, 0L)"
-        for bit in range(back + seeds.window)
+    before = f"least(at, item_at, {back})"
+    ours, theirs = (
+        f"slice({words}, {at} - {before} + 1, {before} + {seeds.window})"
+        for words, at in (("words", "at"), ("item_words", "item_at"))
     )
+    # The generator ends the loop over all positions here, small enough to be compiled, and passes on just the slices.
+    around = hits.selectExpr(
+        "id",
+        "item",
+        f"at - {before} AS origin",
+        f"least(size(item_words), {seeds.matches}) AS needed",
+        f"inline_outer(array(struct({ours} AS ours, {theirs} AS theirs)))",
+    )
+    # Bit i says whether the words i places after the origin are equal.
+    bits = "transform(ours, (word, i) -> IF(word = get(theirs, i), shiftleft(1L, i), 0L))"
+    aligned = around.selectExpr("* EXCEPT (ours, theirs)", f"aggregate({bits}, 0L, (all, bit) -> all | bit) AS equal")
     windows = ", ".join(f"{((1 << seeds.window) - 1) << shift}L" for shift in range(back + 1))
-    needed = f"least(size(item_words), {seeds.matches})"
-    aligned = hits.selectExpr("id", "item", f"at - {back} AS origin", f"{needed} AS needed", f"{equal} AS equal")
     windowed = aligned.selectExpr("*", f"explode(array({windows})) AS window").selectExpr("*", "equal & window AS bits")
     return windowed.where("bit_count(bits) >= needed").selectExpr(
         "id",
