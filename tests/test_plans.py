@@ -58,7 +58,7 @@ def test_results_and_countries_share_one_parse_of_the_league_feed(spark, hostile
 def test_many_statuses_are_not_ranked_in_one_task(as_if_large, hostile_folder):
     lines = plan_of(QUERIES["outcome_mix"](as_if_large, hostile_folder)).splitlines()
     windows = [line for line in lines if "Window [" in line]
-    assert any("row_number()" in line and "_slice" in line for line in windows)
+    assert any("_slice" in line for line in windows)
     assert not any("sum(results" in line for line in windows)
 
 

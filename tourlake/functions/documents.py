@@ -24,8 +24,7 @@ _UP_TO_FRAGILE_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*[,\]}])"
 )
-_INTEGER, _QUOTED_INTEGER = r"\A([+-]?\d+)\z", r'\A"([+-]?\d+)"\z'
-_NUMBER = r"\A(-?\d.*)"
+_INTEGER = r"\A([+-]?\d+)\z"
 _DAY = r"\A((?!0000)\d{4}-\d\d-\d\d)"
 _MILLIS_PER_DAY = 86_400_000
 # 0001-01-01 and 9999-12-31, in days since 1970.
@@ -79,6 +78,11 @@ def document(text: str, layout: Layout) -> str:
     return f"coalesce({quick}, {_with_source_texts(tolerant, [layout], envelope, f'$.{_SEAL}.{_BODY}')})[0]"
 
 
+def part_of(text: str, path: str, variant: str, layout: Layout) -> str:
+    """The part at ``path`` of a document, which was read as a ``variant``, as ``document`` would give its layout."""
+    return _with_source_texts(field(variant, "$", _data_type(layout)), layout, text, path)
+
+
 def is_json(text: str) -> str:
     """Whether ``text`` is exactly one JSON value, of any type."""
     return f"({document(text, 'variant')} IS NOT NULL)"
@@ -117,9 +121,9 @@ def extended_int(variant: str, data_type: str = "int") -> str:
 
     Any other spelling, or a number too large for ``data_type``, is null.
     """
-    wrapped = (_wrapped_integer(variant, f"$.$number{width}") for width in ("Int", "Long"))
-    bare = f"IF(schema_of_variant({variant}) IN ('BIGINT', 'STRING'), {field(variant, '$')}, NULL)"
-    return f"try_cast(coalesce({', '.join(wrapped)}, {_captured(bare, _INTEGER)}) AS {data_type})"
+    wrapped = (_of_type(variant, f"$.$number{width}", "STRING") for width in ("Int", "Long"))
+    spelled = f"coalesce({', '.join(wrapped)}, {_of_type(variant, '$', 'BIGINT', 'STRING')})"
+    return f"try_cast({_captured(spelled, _INTEGER)} AS {data_type})"
 
 
 def iso_day(text: str) -> str:
@@ -133,12 +137,11 @@ def extended_date(variant: str) -> str:
     ``{"$date": {"$numberLong": "ms"}}`` and ``{"$date": ms}`` give the UTC day. ``{"$date": text}`` and bare text
     give the day they start with. Anything else, or an impossible day, is null.
     """
-    number = _captured(f"to_json({field(variant, '$.$date', 'variant')})", _NUMBER)
-    millis = f"try_cast(coalesce({_wrapped_integer(variant, '$.$date.$numberLong')}, {number}) AS double)"
+    wrapped = _captured(_of_type(variant, "$.$date.$numberLong", "STRING"), _INTEGER)
+    millis = f"try_cast(coalesce({wrapped}, {_of_type(variant, '$.$date', 'BIGINT', 'DECIMAL', 'DOUBLE')}) AS double)"
     day = f"floor({millis} / {_MILLIS_PER_DAY})"
     text = f"coalesce({field(variant, '$.$date')}, {field(variant, '$')})"
-    either = f"IF(day BETWEEN {_FIRST_DAY} AND {_LAST_DAY}, date_from_unix_date(int(day)), {iso_day(text)})"
-    return let("day", day, either)
+    return f"IF({day} BETWEEN {_FIRST_DAY} AND {_LAST_DAY}, date_from_unix_date(int({day})), {iso_day(text)})"
 
 
 def _data_type(layout: Layout) -> str:
@@ -166,8 +169,10 @@ def _with_source_texts(value: str, layout: Layout, source: str, path: str) -> st
     return part if layout == "string" else value
 
 
-def _wrapped_integer(variant: str, path: str) -> str:
-    return _captured(f"to_json({field(variant, path, 'variant')})", _QUOTED_INTEGER)
+def _of_type(variant: str, path: str, *types: str) -> str:
+    """The text of the value at ``path`` if it has one of the ``types``, a decimal's precision aside."""
+    found = f"substring_index(schema_of_variant({field(variant, path, 'variant')}), '(', 1)"
+    return f"IF({found} IN ({', '.join(map(repr, types))}), {field(variant, path)}, NULL)"
 
 
 def _captured(text: str, pattern: str) -> str:

@@ -10,7 +10,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tourlake.functions import golf
-from tourlake.functions.documents import count_of, extended_date, extended_int, list_of, shape
+from tourlake.functions.documents import count_of, extended_date, extended_int, list_of, part_of, shape
 from tourlake.functions.lists import non_empty
 from tourlake.operators.parsing import Detail, with_document
 from tourlake.operators.relational import summarise
@@ -66,12 +66,14 @@ def typed_records(raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
     ``ambiguous``.
     """
     name = golf.full_name("doc.player")
-    has_player, has_team = _has_key("player"), _has_key("team")
+    # The key list is only consulted for the few records without a readable player.
+    has_player = """(doc.player IS NOT NULL
+        OR (doc IS NOT NULL AND array_contains(json_object_keys(payload), 'player') IS TRUE))"""
     classified = with_document(raw, "payload", _layout(detail)).selectExpr(
         "*",
-        "doc.team AS team",
+        f"{part_of('payload', '$.team', 'doc.team', _TEAM_LAYOUT)} AS team",
         f"""CASE
-            WHEN {has_team} THEN 'team'
+            WHEN doc.team IS NOT NULL THEN 'team'
             WHEN contains({name}, '/') THEN 'combined_team'
             WHEN {has_player} THEN 'player'
         END AS result_kind""",
@@ -82,7 +84,7 @@ def typed_records(raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
         "* EXCEPT (doc, team)",
         *_CLAIMED_EVENT,
         "'primary' AS feed",
-        f"{has_team} = {has_player} AS ambiguous",
+        f"(doc.team IS NOT NULL) = {has_player} AS ambiguous",
         "doc.schedule.format AS format",
         "to_json(doc.schedule.date.end) AS end_date_text",
         f"{extended_date('doc.schedule.date.end')} AS event_end_date",
@@ -126,12 +128,12 @@ def possibly_of_seasons(raw: DataFrame, seasons: Collection[str]) -> DataFrame:
     """
     if not all(season.isascii() and season.isdigit() for season in seasons):
         return raw
-    return raw.where(_contains(*seasons, r"\u003"))
+    return _containing(raw, *seasons, r"\u003")
 
 
 def possibly_teams(raw: DataFrame) -> DataFrame:
     """Skip, without parsing them, records with no ``team`` key, no slash and no escape that could spell one."""
-    return raw.where(_contains('"team"', "/", r"\u00"))
+    return _containing(raw, '"team"', "/", r"\u00")
 
 
 def event_metadata(results_with_facts: DataFrame) -> DataFrame:
@@ -145,7 +147,7 @@ def _layout(detail: Detail) -> str:
     return shape(
         tournament=shape(*_EVENT_FIELDS, cutLines=list_of("cutScore", cutCount="variant") if facts else None),
         player=shape("playerId", "firstName", "lastName", "position", "total", "status", rounds=rounds),
-        team=_TEAM_LAYOUT,
+        team="variant",
         schedule=(
             shape("format", "name", **_AMOUNTS, date=shape("weekNumber", end="variant"))
             if facts
@@ -154,15 +156,8 @@ def _layout(detail: Detail) -> str:
     )
 
 
-def _has_key(name: str) -> str:
-    """Whether a record has the key, whatever it holds. The keys are only listed where the text could spell it."""
-    spelled = _contains(f'"{name}"', r"\u006", r"\u007")
-    return f"""(doc.{name} IS NOT NULL
-        OR (doc IS NOT NULL AND {spelled} AND array_contains(json_object_keys(payload), '{name}') IS TRUE))"""
-
-
-def _contains(*texts: str) -> str:
-    return "(" + " OR ".join(f"contains(payload, r'{text}')" for text in texts) + ")"
+def _containing(raw: DataFrame, *texts: str) -> DataFrame:
+    return raw.where(" OR ".join(f"contains(payload, r'{text}')" for text in texts))
 
 
 def _complete(checkpoints: DataFrame) -> DataFrame:
