@@ -22,6 +22,7 @@ from tourlake.llm import words
 from tourlake.llm.frames import Save, readable, shuffle_partitions
 
 _KEYS_PER_BUCKET = 1 << 19
+_COUNTS, _FULL_BYTE = "small binary, large binary", 255
 
 
 class Chunk(NamedTuple):
@@ -44,7 +45,7 @@ def to_chunks(docs: DataFrame, text: str, **carried: Column) -> DataFrame:
                     {
                         "size": [len(found.ids) + len(rows)],
                         "vocabulary": [words.hash_words(found.vocabulary).tobytes()],
-                        "ids": [found.ids.astype(np.int32).tobytes()],
+                        "ids": [_compressed(found.ids)],
                         "lengths": [found.lengths],
                         "rows": pa.ListArray.from_arrays([0, len(rows)], rows),
                     }
@@ -82,25 +83,25 @@ def count_keys(
                         "chunk": pa.repeat(batch["chunk"][row], len(bounds) - 1),
                         "bucket": bucket[bounds[:-1]],
                         "keys": _packed(keys, bounds),
-                        "counts": _packed(counts.astype(np.int32), bounds),
+                        **_packed_counts(counts, bounds),
                     }
                 )
 
     def answer(questions: pa.Table) -> pa.Table:
         _, which = np.unique(_unpacked(questions["keys"], np.uint64), return_inverse=True)
-        totals = np.bincount(which, _unpacked(questions["counts"], np.int32)).astype(np.int64)
+        totals = np.bincount(which, _unpacked_counts(questions)).astype(np.int64)
         bounds = words.offsets(pc.binary_length(questions["keys"]).to_numpy() // 8)
         return pa.table(
             {
                 "chunk": questions["chunk"],
                 "bucket": questions["bucket"],
-                "totals": _packed(totals[which], bounds),
                 "in_bucket": np.full(questions.num_rows, np.count_nonzero(totals)),
+                **_packed_counts(totals[which], bounds),
             }
         )
 
-    questions = chunks.mapInArrow(ask, "chunk long, bucket long, keys binary, counts binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "chunk long, bucket long, totals binary, in_bucket long")
+    questions = chunks.mapInArrow(ask, f"chunk long, bucket long, keys binary, {_COUNTS}")
+    answers = questions.groupBy("bucket").applyInArrow(answer, f"chunk long, bucket long, in_bucket long, {_COUNTS}")
     return save(answers)
 
 
@@ -118,12 +119,12 @@ def with_counts(
 ) -> DataFrame:
     """Call ``use`` with each chunk and, for each of ``answers``, the totals of the keys that the chunk asked for."""
     counts = range(len(answers))
-    numbered = (answers[n].selectExpr("chunk AS asker", "bucket", "totals", f"{n} AS count") for n in counts)
+    numbered = (answers[n].selectExpr("chunk AS asker", "bucket", "small", "large", f"{n} AS count") for n in counts)
     wanted = reduce(DataFrame.unionByName, numbered).join(chunks.selectExpr("chunk AS asker"), "asker", "left_semi")
 
     def apply(chunk: pa.Table, replies: pa.Table) -> pa.Table:
         replies = replies.sort_by("bucket")
-        totals = [_unpacked(replies.filter(pc.equal(replies["count"], n))["totals"], np.int64) for n in counts]
+        totals = [_unpacked_counts(replies.filter(pc.equal(replies["count"], n))) for n in counts]
         return use(_chunk_at(chunk, 0), totals)
 
     return chunks.groupBy("chunk").cogroup(wanted.groupBy("asker")).applyInArrow(apply, schema)
@@ -131,8 +132,34 @@ def with_counts(
 
 def _chunk_at(chunks: pa.Table | pa.RecordBatch, row: int) -> Chunk:
     vocabulary = np.frombuffer(chunks["vocabulary"][row].as_py(), np.uint64)
-    ids = np.frombuffer(chunks["ids"][row].as_py(), np.int32)
-    return Chunk(chunks["rows"][row].values, vocabulary[ids], chunks["lengths"][row].values.to_numpy())
+    lengths = chunks["lengths"][row].values.to_numpy()
+    ids = _decompressed(chunks["ids"][row].as_py(), int(lengths.sum()))
+    return Chunk(chunks["rows"][row].values, vocabulary[ids], lengths)
+
+
+def _compressed(ids: np.ndarray) -> bytes:
+    """Word numbers with their bytes of equal rank together, so that the many zeros among the high ones vanish."""
+    return pa.compress(ids.astype(np.int32).view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def _decompressed(ids: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(ids, 4 * count, "zstd", asbytes=True), np.uint8)
+    return planes.reshape(4, count).T.flatten().view(np.int32)
+
+
+def _packed_counts(counts: np.ndarray, bounds: np.ndarray) -> dict[str, pa.Array]:
+    """Nearly all counts fit a byte. The others fill theirs and follow in full."""
+    is_large = counts >= _FULL_BYTE
+    return {
+        "small": _packed(np.minimum(counts, _FULL_BYTE).astype(np.uint8), bounds),
+        "large": _packed(counts[is_large].astype(np.int64), words.offsets(is_large)[bounds]),
+    }
+
+
+def _unpacked_counts(rows: pa.Table) -> np.ndarray:
+    counts = _unpacked(rows["small"], np.uint8).astype(np.int64)
+    counts[counts == _FULL_BYTE] = _unpacked(rows["large"], np.int64)
+    return counts
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

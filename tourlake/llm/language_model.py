@@ -62,7 +62,8 @@ def score_corpus(
         tuning = to_chunks(texts.where(tunes), "text", **carried).withColumn("tunes", F.lit(True))
         others = to_chunks(texts.where(~tunes), "text", **carried).withColumn("tunes", F.lit(False))
         chunks = save_chunks(others.unionByName(tuning), save)
-        answers = [count_keys(chunks, _training_counts(n), save) for n in range(1, order + 1)]
+        # The highest order has the largest shuffle, so it goes first, while no other answers take up the disk.
+        answers = [count_keys(chunks, _training_counts(n), save) for n in range(order, 0, -1)][::-1]
         totals = _Totals(*_training_size(chunks), vocabulary=distinct_keys(answers[0]))
         events = save(_deleted_events(chunks.where("tunes"), answers, totals))
         weights = np.zeros((0, _BUCKETS))
