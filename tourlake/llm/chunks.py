@@ -14,14 +14,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tourlake.llm import words
 from tourlake.llm.frames import Save, readable, shuffle_partitions
 
-_KEYS_PER_BUCKET = 1 << 19
+_FEWEST_BUCKET_KEYS, _MOST_BUCKET_KEYS = 1 << 15, 1 << 19
+# monotonically_increasing_id numbers a partition's rows in this many low bits.
+_ROW_NUMBER_BITS = 33
 _COUNTS, _FULL_BYTE = "small binary, large binary", 255
 
 
@@ -58,7 +60,10 @@ def to_chunks(docs: DataFrame, text: str, **carried: Column) -> DataFrame:
 
 def save_chunks(chunks: DataFrame, save: Save) -> DataFrame:
     """Number and save the chunks, so that a question and its answer mean the same texts whatever is run again."""
-    return save(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    saved = save(chunks.withColumn("task", F.spark_partition_id()).withColumn("chunk", F.monotonically_increasing_id()))
+    [(tasks,)] = saved.selectExpr("coalesce(max(task), 0) + 1").collect()
+    # Each task's first chunk, then each one's second: numbers with few gaps can be dealt out evenly.
+    return saved.withColumn("chunk", F.col("chunk") % 2**_ROW_NUMBER_BITS * tasks + F.col("task")).drop("task")
 
 
 def count_keys(
@@ -69,7 +74,8 @@ def count_keys(
     The saved answers are for ``with_counts`` and ``distinct_keys``.
     """
     [(size,)] = chunks.agg(F.zeroifnull(F.sum("size"))).collect()
-    buckets = max(math.ceil(size / _KEYS_PER_BUCKET), 2 * shuffle_partitions(chunks.sparkSession))
+    tasks = min(shuffle_partitions(chunks.sparkSession), size // _FEWEST_BUCKET_KEYS + 1)
+    buckets = tasks * max(math.ceil(size / tasks / _MOST_BUCKET_KEYS), 2)
     bucket_width = np.uint64(2**64 // buckets + 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,8 +107,8 @@ def count_keys(
         )
 
     questions = chunks.mapInArrow(ask, f"chunk long, bucket long, keys binary, {_COUNTS}")
-    answers = questions.groupBy("bucket").applyInArrow(answer, f"chunk long, bucket long, in_bucket long, {_COUNTS}")
-    return save(answers)
+    by_bucket = _dealt(questions, "bucket", tasks)
+    return save(by_bucket.applyInArrow(answer, f"chunk long, bucket long, in_bucket long, {_COUNTS}"))
 
 
 def distinct_keys(answers: DataFrame) -> int:
@@ -127,7 +133,13 @@ def with_counts(
         totals = [_unpacked_counts(replies.filter(pc.equal(replies["count"], n))) for n in counts]
         return use(_chunk_at(chunk, 0), totals)
 
-    return chunks.groupBy("chunk").cogroup(wanted.groupBy("asker")).applyInArrow(apply, schema)
+    tasks = min(shuffle_partitions(chunks.sparkSession), max(chunks.count(), 1))
+    return _dealt(chunks, "chunk", tasks).cogroup(_dealt(wanted, "asker", tasks)).applyInArrow(apply, schema)
+
+
+def _dealt(rows: DataFrame, number: str, tasks: int) -> GroupedData:
+    """Deal numbered groups to the tasks in turn. They are few and large, so hashing would give some tasks several."""
+    return rows.withColumn("group", F.col(number).cast("int")).repartitionById(tasks, "group").groupBy("group")
 
 
 def _chunk_at(chunks: pa.Table | pa.RecordBatch, row: int) -> Chunk:
