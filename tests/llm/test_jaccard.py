@@ -1,9 +1,11 @@
 import random
 
 import pytest
+from pyspark import TaskContext
 
 from tests.llm import brute_force
 from tests.llm.texts import bag, edited, some_words, table, with_clashes
+from tourlake.llm import graph, words
 from tourlake.llm.jaccard import cheapest_boundary, drop_near_duplicates, jaccard_join
 
 
@@ -22,8 +24,8 @@ def corpus() -> list[tuple]:
     texts += [some_words(chance, chance.randint(0, 25)) + passage for _ in range(60)]
     chain = some_words(chance, 200)
     texts += [chain[start : start + 60] for start in range(0, 140, 5)]
-    odd = [None, None, "", " \t\n", "One", "ONE\n", "É", "é", "a b", "a\xa0b", "a a a a a a a", "a a a a a", "a a a a"]
-    docs = [" ".join(words) for words in texts] + odd
+    odd = [None, None, "", " \t\n", "One", "ONE\n", "É", "é", "a b", "a\xa0b", "a " * 7, "a " * 5, "a " * 4]
+    docs = [*map(" ".join, texts), *odd]
     chance.shuffle(docs)
     return [*enumerate(docs, -5), (7, docs[12]), (7, "another text"), (None, docs[0]), (None, None)]
 
@@ -64,6 +66,25 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept.select("doc_id", "text")) == dict.fromkeys(expected, 1)
 
 
+def test_texts_without_words_stand_alone(spark):
+    found = jaccard_join(table(spark, [(1, None), (2, ""), (3, " \n"), (4, "")]))
+    assert sorted(found.collect()) == [(id, 0, id, 0) for id in (1, 2, 3, 4)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     found = jaccard_join(table(spark, []))
     assert (found.columns, found.count()) == (["doc_id", "n_shingles", "component_id", "n_links"], 0)
+
+
+def test_tasks_that_fail_once_change_nothing(spark, corpus, monkeypatch):
+    def failing_once(function):
+        def flaky(*arguments):
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("simulated loss of an executor")
+            return function(*arguments)
+
+        return flaky
+
+    monkeypatch.setattr(words, "hash_ngrams", failing_once(words.hash_ngrams))
+    monkeypatch.setattr(graph, "tile_links", failing_once(graph.tile_links))
+    assert bag(jaccard_join(table(spark, corpus[:150]))) == brute_force.jaccard_join(corpus[:150])

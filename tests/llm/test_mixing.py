@@ -75,7 +75,8 @@ def test_words_end_at_ascii_white_space(spark):
     assert [row[0] for row in docs.orderBy("doc_id").select(word_count("text")).collect()] == [0, 0, 0, 3, 100_000]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    docs = table(spark, [], DOCS)
+@pytest.mark.parametrize("rows", [[], [(1, None, 0), (2, "a", None)]], ids=["no rows", "no words"])
+def test_nothing_is_taken_from_nothing(spark, rows):
+    docs = table(spark, rows, DOCS)
     mix = mix_sources(docs, cycled_weights(docs, (1,)), size=F.col("size"))
-    assert (mix.documents.count(), mix.quotas.count()) == (0, 0)
+    assert sorted(mix.documents.collect()) == [(*row, 0, 0, 0, []) for row in rows] and mix.quotas.isEmpty()

@@ -51,6 +51,7 @@ def test_whole_texts_and_unseen_forms_are_scored(spark, model):
     found = scores(model, table(spark, list(enumerate(texts))))
     assert (found >= 0.3).tolist() == [False] * 4 + [True] * 2
     assert 0 <= found[0] == found[1] == found.min()
+    assert scores(model, table(spark, [(1, None)])).tolist() == [found[0]]
 
 
 def test_the_sample_does_not_depend_on_the_layout(spark, corpus, confirmed):
@@ -78,7 +79,11 @@ def test_a_negative_risk_on_clean_text_is_not_followed(loss, unlabelled_margin,
     assert slopes == pytest.approx(differences, abs=1e-5)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "quaxhead"), (2, None)]], ids=["no documents", "none confirmed"])
+@pytest.mark.parametrize(
+    "rows",
+    [[], [(1, "quaxhead"), (2, None)], [(1, ""), (9, None)]],
+    ids=["no documents", "none confirmed", "no words"],
+)
 def test_without_confirmed_texts_nothing_is_toxic(spark, rows):
-    model = toxicity.fit_toxicity_model(table(spark, rows), table(spark, [], "doc_id long"), PRIOR)
+    model = toxicity.fit_toxicity_model(table(spark, rows), table(spark, [(9,)], "doc_id long"), PRIOR)
     assert scores(model, table(spark, rows)).tolist() == [0] * len(rows)
