@@ -49,12 +49,12 @@ def test_the_threshold_itself_links(spark):
     assert sorted(found.collect()) == [(1, 100, 1, 1), (2, 80, 1, 1), (3, 100, 3, 0), (4, 79, 4, 0)]
 
 
-def test_long_lists_move_the_boundary_up(spark):
-    def boundary(blocks: int) -> int:
+def test_lists_of_many_blocks_move_the_boundary_up_but_full_blocks_do_not(spark):
+    def boundary(blocks: int, sets_per_block: int = 1) -> int:
         sets = [(block, list(range(100 * width, 101 * width))) for width in (2, 9, 50) for block in range(blocks)]
-        return cheapest_boundary(table(spark, sets, "block long, prefix array<long>"))
+        return cheapest_boundary(table(spark, sets * sets_per_block, "block long, prefix array<long>"))
 
-    assert [boundary(1), boundary(5), boundary(30)] == [2, 9, 50]
+    assert [boundary(1), boundary(5), boundary(30), boundary(30, sets_per_block=20)] == [2, 9, 50, 2]
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -83,14 +83,16 @@ def drop_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "te
 def cheapest_boundary(sets: DataFrame) -> int:
     """The largest ``prefix`` size that should enumerate subsets, so that the join makes the fewest rows.
 
-    Enumerating costs a set one row per subset. Scanning costs it one row per ``block`` in each of its lists.
+    Enumerating costs a set one row per subset. Scanning a list costs one row per pair of its blocks, which all sets
+    in the list share. So near copies, which fill a few blocks, scan cheaply however many they are.
     """
     sized = sets.withColumn("width", F.size("prefix")).where(f"width <= {_LARGEST_BOUNDARY}")
-    lengths = sets.select("block", F.explode("prefix").alias("shingle")).distinct().groupBy("shingle").count()
+    entries = sets.select("block", F.explode("prefix").alias("shingle")).groupBy("shingle", "block").count()
+    shares = entries.groupBy("shingle").agg(F.expr("pow(count(*), 2) / sum(count) AS rows_per_set"))
     scans = sized.select("width", F.explode("prefix").alias("shingle")).groupBy("shingle", "width").count()
-    costs = scans.join(lengths.toDF("shingle", "blocks"), "shingle").groupBy("width")
+    costs = scans.join(shares, "shingle").groupBy("width")
     savings = np.zeros(_LARGEST_BOUNDARY + 1)
-    for width, saving in costs.agg(F.expr("sum(count * (blocks - (width - 1) / 2))")).collect():
+    for width, saving in costs.agg(F.expr("sum(count * (rows_per_set - (width - 1) / 2))")).collect():
         savings[width] = saving
     return int(np.argmax(np.cumsum(savings)))
 
