@@ -72,3 +72,18 @@ def test_queries_and_exports_take_their_arguments(run, tmp_path):
     assert run("export", "histories", folder, tmp_path / "csv", *view) == 0
     lines = [line for file in sorted((tmp_path / "csv").glob("part-*")) for line in file.read_text().splitlines()[1:]]
     assert [line.split(",")[3] for line in lines] == ['"2026-01-18"', '"2026-07-19"']
+
+
+def test_snapshot_and_directory_loads_warn_of_broken_landing_lines(run, tmp_path, caplog):
+    warehouse, landing = tmp_path / "warehouse", tmp_path / "landing"
+    # Half-written lines, made up for the test.
+    for table, lines in {"leaderboard_responses": '{"response_id": 9, "bo\n{}\n', "directory_pages": "<p>\n"}.items():
+        (landing / table).mkdir(parents=True)
+        (landing / table / "broken.json").write_text(lines)
+    run("init", warehouse)
+    assert run("snapshot", warehouse, landing, "--format", "json") == 0
+    run("rebuild", warehouse, "--inbox", landing, "--format", "json")
+    assert [message for message in caplog.messages if message.startswith("Skipped")] == [
+        "Skipped 2 unreadable lines of leaderboard_responses",
+        "Skipped 1 unreadable lines of directory_pages",
+    ]

@@ -14,7 +14,7 @@ from tourlake.plans import backfill, exports, publish, refresh, snapshots, sql
 from tourlake.queries.catalog import all_queries
 from tourlake.queries.inputs import NothingPublished, analytics_at
 from tourlake.session import build_session
-from tourlake.sources.landing import Inbox, Landing
+from tourlake.sources.landing import Inbox, Landing, read_and_warn
 from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Warehouse, WarehouseBusy
 from tourlake.streaming import ingest
@@ -92,7 +92,7 @@ def _stream(spark: SparkSession, args: Arguments) -> bool:
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
     """Append the single-round leaderboards to the raw layer; they stay out of the analytics."""
     with Warehouse(spark, args.warehouse).writing() as writer:
-        snapshots.land_round_snapshots(writer, _inbox(spark, args).read(schemas.LEADERBOARD_RESPONSES))
+        snapshots.land_round_snapshots(writer, read_and_warn(_inbox(spark, args), schemas.LEADERBOARD_RESPONSES))
 
 
 def _rebuild(spark: SparkSession, args: Arguments) -> bool:

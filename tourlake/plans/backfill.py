@@ -20,7 +20,7 @@ from tourlake.operators.relational import restrict
 from tourlake.plans import raw_layer
 from tourlake.scratch import cut_lineage
 from tourlake.session import in_parallel
-from tourlake.sources.landing import Inbox, Landing
+from tourlake.sources.landing import Inbox, unreadable_lines
 from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Staged, Writer
 
@@ -83,8 +83,8 @@ class StagedLoad:
     checkpoint_table: schemas.Table
     checkpoints: DataFrame
 
-    def noting(self, unreadable_lines: int) -> "StagedLoad":
-        return replace(self, report=replace(self.report, unreadable_lines=unreadable_lines))
+    def noting(self, unreadable: int) -> "StagedLoad":
+        return replace(self, report=replace(self.report, unreadable_lines=unreadable))
 
 
 def update_schedules(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING, *, refresh: bool = False) -> None:
@@ -185,16 +185,12 @@ def _stage_primary_feed(writer: Writer, inbox: Inbox, as_of: date, scope: Scope,
     update_schedules(writer, inbox, scope, refresh=refresh_schedules)
     events = scheduled_events(writer.snapshot, as_of, scope)
     load = stage_leaderboards(writer, events, inbox.read(schemas.LEADERBOARD_RESPONSES), scope)
-    return load.noting(_unreadable_lines(inbox, schemas.SCHEDULE_RESPONSES, schemas.LEADERBOARD_RESPONSES))
+    return load.noting(unreadable_lines(inbox, schemas.SCHEDULE_RESPONSES, schemas.LEADERBOARD_RESPONSES))
 
 
 def _stage_league_feed(writer: Writer, inbox: Inbox, scope: Scope) -> StagedLoad:
     load = stage_league_events(writer, listed_events(inbox, scope), inbox.read(schemas.LEAGUE_RESPONSES), scope)
-    return load.noting(_unreadable_lines(inbox, schemas.LEAGUE_LISTINGS, schemas.LEAGUE_RESPONSES))
-
-
-def _unreadable_lines(inbox: Inbox, *tables: schemas.Table) -> int:
-    return inbox.count_unreadable(*tables) if isinstance(inbox, Landing) else 0
+    return load.noting(unreadable_lines(inbox, schemas.LEAGUE_LISTINGS, schemas.LEAGUE_RESPONSES))
 
 
 def _pending(writer: Writer, table: schemas.Table, events: DataFrame, order: Sequence[str], scope: Scope) -> DataFrame:

@@ -13,7 +13,7 @@ from tourlake.plans import backfill, publish, snapshots
 from tourlake.plans.backfill import LoadReport
 from tourlake.plans.raw_layer import RowCountMismatch
 from tourlake.schemas import DIRECTORY_PAGES
-from tourlake.sources.landing import Inbox
+from tourlake.sources.landing import Inbox, read_and_warn
 from tourlake.sources.warehouse import Warehouse, Writer
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def rebuild_only(warehouse: Warehouse, directory_from: Inbox | None = None) -> p
 
 def _refresh_directory(writer: Writer, inbox: Inbox) -> None:
     with _optional("directory refresh"):
-        snapshots.land_directory(writer, inbox.read(DIRECTORY_PAGES))
+        snapshots.land_directory(writer, read_and_warn(inbox, DIRECTORY_PAGES))
 
 
 @contextmanager

@@ -4,6 +4,7 @@ Each kind of response has a subfolder of UTF-8 JSON Lines files: one response pe
 beside what was requested. Files can be large and are split over tasks, and a broken body cannot break its line.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tourlake.schemas import Table
 from tourlake.session import apply_defaults
 from tourlake.sources.snapshot import Snapshot
 
+log = logging.getLogger(__name__)
+
 LINE_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
 
@@ -69,3 +72,15 @@ def read_body_files(spark: SparkSession, folder: str, table: Table) -> DataFrame
 
 # Where a load finds the saved responses: Parquet tables or a landing folder.
 Inbox = Snapshot | Landing
+
+
+def unreadable_lines(inbox: Inbox, *tables: Table) -> int:
+    """How many lines of these tables are no responses. Parquet tables have none."""
+    return inbox.count_unreadable(*tables) if isinstance(inbox, Landing) else 0
+
+
+def read_and_warn(inbox: Inbox, table: Table) -> DataFrame:
+    """The saved responses for a load that has no report to count unreadable lines in; it logs their number."""
+    if skipped := unreadable_lines(inbox, table):
+        log.warning("Skipped %d unreadable lines of %s", skipped, table.name)
+    return inbox.read(table)
