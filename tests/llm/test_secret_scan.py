@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import random
+import string
 import uuid
 
 from tests.llm.texts import prose, table, with_clashes
@@ -52,6 +53,17 @@ def test_random_strings_are_found_and_names_are_not(spark):
     assert found[len(keys) :] == [[]] * len(harmless)
 
 
+def test_keys_in_one_letter_case_are_told_from_long_words(spark):
+    chance = random.Random(4)
+    alphabets = [string.ascii_lowercase, string.ascii_uppercase] * 100
+    keys = ["".join(chance.choices(alphabet, k=chance.randint(20, 48))) for alphabet in alphabets]
+    long_words = ["kraftfahrzeughaftpflichtversicherung", "INTERNATIONALIZATION", "anticonstitutionnellement"]
+    long_words += ["k" * 40, "z" * 21, "ACGTTGCAAGTCGATCGGATCTAGC"]
+    found = spans(spark, keys + long_words)
+    assert sum(own == [("random", 0, len(key))] for key, own in zip(keys, found)) >= 190
+    assert found[len(keys) :] == [[]] * len(long_words)
+
+
 def test_rows_and_columns_stay_and_secrets_can_be_masked(spark):
     rows = [(1, f"é secret: {HEX} and {RANDOM}.")] * 2 + [(None, "clean"), (2, None)]
     docs = with_clashes(table(spark, rows), "secrets", "start")

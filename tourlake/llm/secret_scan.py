@@ -48,6 +48,10 @@ _KNOWN = re.compile(
     re.I,
 )
 _SEPARATOR = re.compile(r"[+/_=-]")
+# So many letters in one case can be a compound word or a key. Their shape does not tell which, but their tokens do.
+_LONG_RUN = re.compile(r"[a-z]{20}|[A-Z]{20}")
+# A run with fewer distinct letters is a filler, a drawn-out word or a gene sequence, however badly it tokenizes.
+_FEWEST_KEY_LETTERS = 8
 
 
 def scan_secrets(
@@ -119,7 +123,7 @@ def find_spans(text: str, candidates: re.Pattern, is_random: Callable[[str], boo
 def is_known_shape(candidate: str) -> bool:
     """Whether a string is a digest, an identifier, or a name or path made of those and of words."""
     return bool(_KNOWN.fullmatch(candidate)) or all(
-        _KNOWN.fullmatch(segment) or all(map(_NAME_PART.fullmatch, _SEPARATOR.split(segment)))
+        _KNOWN.fullmatch(segment) or all(map(_is_name_part, _SEPARATOR.split(segment)))
         for segment in candidate.split("/")
     )
 
@@ -132,3 +136,8 @@ def chars_per_token(candidate: str, encoding: tiktoken.Encoding) -> float:
 def load_encoding(rank_file: bytes) -> tiktoken.Encoding:
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
     return tiktoken.Encoding("secret-scan", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+def _is_name_part(part: str) -> bool:
+    may_be_key = _LONG_RUN.search(part) and len(set(part)) >= _FEWEST_KEY_LETTERS
+    return bool(_NAME_PART.fullmatch(part)) and not may_be_key
