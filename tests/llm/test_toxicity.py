@@ -1,10 +1,11 @@
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
-from tests.llm.texts import some_words, table, with_clashes
-from tourlake.llm import toxicity
+from tests.llm.texts import edited, some_words, table, with_clashes
+from tourlake.llm import queries, toxicity
 
 # Made-up insults. Those that begin alike are each too rare to learn alone.
 INSULTS = ["Zorkish!", "quaxhead", *(f"vexwit{a}{b}" for a in "abcdefgh" for b in "abcdefgh")]
@@ -15,6 +16,10 @@ def scores(model, docs) -> np.ndarray:
     return np.array([row[0] for row in docs.orderBy("doc_id").select(model.score("text")).collect()])
 
 
+def rare_words(chance: random.Random, count: int) -> list[str]:
+    return ["".join(chance.choices(ascii_lowercase, k=9)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def corpus() -> list[tuple]:
     """Every fifth text is toxic."""
@@ -54,6 +59,47 @@ def test_whole_texts_and_unseen_forms_are_scored(spark, model):
     assert scores(model, table(spark, [(1, None)])).tolist() == [found[0]]
 
 
+def test_every_significant_cue_is_kept(spark, corpus):
+    # The insults are made up for the test. Each is in six of a hundred otherwise unrelated texts.
+    chance, toxic = random.Random(15), {id: [] for id in range(2000, 2100)}
+    insults = rare_words(chance, 1500)
+    for insult in insults:
+        for id in chance.sample(list(toxic), 6):
+            toxic[id].append(insult)
+    rows = [*(row for row in corpus if row[0] % 5), *((id, " ".join(words)) for id, words in toxic.items())]
+    confirmed = table(spark, [(id,) for id in toxic], "doc_id long")
+    model = toxicity.fit_toxicity_model(table(spark, rows), confirmed, len(toxic) / len(rows))
+    assert {f"{insult} " for insult in insults} <= set(model.cues)
+
+
+@pytest.mark.parametrize("edits", [0, 5], ids=["exact", "near"])
+def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark, corpus, confirmed, edits):
+    chance = random.Random(16)
+    long = rare_words(chance, 1500) + INSULTS[:2] * 20
+    copies = [(id, " ".join(edited(chance, long, edits))) for id in range(2000, 2400)]
+    ids = table(spark, [*confirmed, *((id,) for id, _ in copies)], "doc_id long")
+    # There is room for the hundred other confirmed texts only if the copies take one place.
+    model = toxicity.fit_toxicity_model(table(spark, [*corpus, *copies]), ids, PRIOR, max_confirmed=101)
+    rejected = scores(model, table(spark, corpus[500:])) >= 0.3
+    is_toxic = np.arange(500, 1500) % 5 == 0
+    assert rejected[is_toxic].mean() >= 0.97 and rejected[~is_toxic].mean() <= 0.01
+    assert not {f"{word} " for word in long[:1500]} & set(model.cues)
+
+
+def test_labelled_copies_do_not_move_the_class_prior(spark, corpus):
+    chance = random.Random(17)
+    originals = [" ".join(some_words(chance, 200) + insults) for insults in ([], INSULTS[:2] * 3)]
+
+    def fitted(copies: int) -> toxicity.ToxicityModel:
+        ids = range(2000, 2000 + copies)
+        docs = [*corpus, *((id, f"{originals[id % 3 > 0]} {'!' * (id % 50)}") for id in ids)]
+        labels = [*((id, int(id % 5 == 0)) for id in range(500)), *((id, int(id % 3 > 0)) for id in ids)]
+        return queries.toxicity_model(table(spark, docs), table(spark, labels, "doc_id long, toxic int"))
+
+    few, many = fitted(12), fitted(900)
+    assert many.cues == few.cues and many.bias == pytest.approx(few.bias, abs=0.05)
+
+
 def test_the_sample_does_not_depend_on_the_layout(spark, corpus, confirmed):
     first, second = (
         toxicity.fit_toxicity_model(

@@ -122,8 +122,7 @@ def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labels outside the held-out quarter. Clean labels only help to estimate the class prior."""
     training = labels.where(~in_fold(4, 2)).where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()
-    [(prior,)] = training.selectExpr("(count_if(toxic = 1) + 1) / (count(*) + 2)").collect()
-    return fit_toxicity_model(docs, training.where("toxic = 1"), prior)
+    return fit_toxicity_model(docs, training.where("toxic = 1"), clean=training.where("toxic = 0"))
 
 
 def _predictions(docs: DataFrame, held_out: Column, score: Column, positive_from: float) -> DataFrame:

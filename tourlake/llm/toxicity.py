@@ -6,6 +6,8 @@ non-negative estimator (Kiryo, Niu, du Plessis and Sugiyama, 2017) then steps ba
 
 The features are the rates of cues: words and word beginnings that are significantly more common in confirmed texts.
 Spark counts and selects them. A cue can only raise a score, so no word makes up for an insult.
+
+A group of exact or near copies counts as one text. Otherwise every word of a much copied toxic text would be a cue.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tourlake.llm import words
-from tourlake.llm.frames import Save, readable, saved_stages
+from tourlake.llm.frames import Save, fingerprint, readable, saved_stages
+from tourlake.llm.jaccard import jaccard_join
 
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
 # A cue needs this log-likelihood ratio against chance, and this estimated share of its texts must be toxic.
@@ -28,6 +31,8 @@ _LEAST_EVIDENCE, _LEAST_PURITY = 5, 0.3
 # Rates are per hundred words and at most 1. Texts count as this many words longer, which tempers very short ones.
 _EXTRA_WORDS = 30
 _STEPS, _LEARNING_RATE, _START_WEIGHT, _WEIGHT_DECAY = 300, 0.2, 2.0, 0.1
+# More ids than this are joined by shuffle, with the same result.
+_BROADCAST_IDS = 1_000_000
 
 # From scores to the loss of calling those texts clean, and its slope.
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -68,29 +73,42 @@ class ToxicityModel:
 def fit_toxicity_model(
     docs: DataFrame,
     confirmed: DataFrame,
-    prior: float,
+    prior: float | None = None,
     *,
+    clean: DataFrame | None = None,
     id: str = "doc_id",
     text: str = "text",
     max_confirmed: int = 10_000,
     max_unlabelled: int = 50_000,
-    max_cues: int = 4096,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the ``docs`` whose ``id`` is in ``confirmed``, with all of ``docs`` as the unlabelled text.
 
-    ``prior`` is the share of ``docs`` that is toxic. The fit uses a sample, by seeded hash of the id, of at most
-    ``max_confirmed`` and ``max_unlabelled`` whole texts, and only their rates of at most ``max_cues`` cues are
-    collected. An id counts once, with its first text in sort order, and rows without an id are not learned from.
-    With no confirmed text or no cue there is nothing to hold against any text, and all score 0. Other input columns
-    are not read.
+    Texts that ``jaccard_join`` connects are one group and count once, as a confirmed text if one of them is.
+    ``prior`` is the share of the groups that is toxic. To have it estimated from all labelled groups, give the ids
+    of texts labelled ``clean`` instead.
+
+    The fit uses a sample, by seeded hash of the id, of at most ``max_confirmed`` confirmed groups and the groups of
+    at most ``max_unlabelled`` distinct texts. Every significant cue is kept, and only the sample's rates of them are
+    collected. Rows that only share an id are different texts with one label, and rows without an id are not learned
+    from. With no confirmed text or no cue there is nothing to hold against any text, and all score 0. Other input
+    columns are not read.
     """
-    if not 0 < prior < 1:
+    if (prior is None) == (clean is None):
+        raise ValueError("Give either the class prior or the clean ids to estimate it from.")
+    if prior is not None and not 0 < prior < 1:
         raise ValueError("The class prior must lie between 0 and 1.")
-    texts = docs.select(F.col(id).alias("id"), readable(text).alias("text"))
+    named = docs.select(F.col(id).alias("id"), readable(text).alias("text")).where("id IS NOT NULL")
+    texts = named.withColumn("key", fingerprint("text"))
+    labels = confirmed.select(F.col(id).alias("id"), F.lit(True).alias("toxic"))
+    if clean is not None:
+        labels = labels.union(clean.select(id, F.lit(False)))
     with saved_stages(docs.sparkSession) as save:
-        sample = save(_sample(texts, confirmed.select(id).toDF("id"), max_confirmed, max_unlabelled, seed, save))
-        cues = _select_cues(sample, prior, max_cues)
+        groups = save(_copy_groups(texts, save(_candidates(texts, labels, max_unlabelled, seed, save))))
+        if prior is None:
+            [(prior,)] = groups.selectExpr("(count_if(confirmed) + 1) / (count_if(labelled) + 2)").collect()
+        sample = save(_sample(texts, groups, max_confirmed, seed, save))
+        cues = _select_cues(sample, prior)
         if not cues:
             return ToxicityModel((), np.zeros(0), -np.inf)
         rates, *roles = _collect_rates(sample, cues)
@@ -164,22 +182,40 @@ def _count_forms(found: words.Words, columns: np.ndarray) -> tuple[np.ndarray, n
     return distinct >> 32, distinct & 0xFFFFFFFF, counts
 
 
-def _sample(
-    texts: DataFrame, confirmed: DataFrame, max_confirmed: int, max_unlabelled: int, seed: int, save: Save
-) -> DataFrame:
+def _candidates(texts: DataFrame, labels: DataFrame, max_unlabelled: int, seed: int, save: Save) -> DataFrame:
+    """The key, smallest id and roles of each distinct text that has a label or is drawn as unlabelled."""
+    copies = texts.select("id", "key").join(labels, "id", "left").groupBy("key")
+    roles = F.expr("count_if(toxic) > 0 AS confirmed"), F.expr("count(toxic) > 0 AS labelled")
+    distinct = save(copies.agg(F.min("id").alias("id"), *roles))
+    drawn = _draw(distinct, max_unlabelled, seed)
+    marked = distinct.join(drawn, "key", "left").withColumn("unlabelled", F.isnotnull("drawn"))
+    return marked.where("labelled OR unlabelled").drop("drawn")
+
+
+def _copy_groups(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """One candidate for each group of near copies, a confirmed one if there is any, with the roles of them all."""
+    ids = candidates.select("id")
+    chosen = texts.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "id", "left_semi")
+    groups = candidates.join(jaccard_join(chosen, id="key"), "key").groupBy("component_id")
+    member = F.expr("min_by(struct(id, key), struct(NOT confirmed, id, key)) AS member")
+    roles = ("confirmed", "labelled", "unlabelled")
+    return groups.agg(member, *(F.bool_or(role).alias(role) for role in roles)).select("member.*", *roles)
+
+
+def _sample(texts: DataFrame, groups: DataFrame, max_confirmed: int, seed: int, save: Save) -> DataFrame:
     """Draw the ids first. Their number is bounded, so they are broadcast and only the drawn texts are shuffled."""
-    ids = texts.select("id").where("id IS NOT NULL").distinct()
-    draw = F.xxhash64(F.lit(seed), "id")
-    toxic = ids.join(confirmed, "id", "left_semi").orderBy(draw).limit(max_confirmed)
-    drawn = toxic.withColumn("toxic", F.lit(True)).unionByName(
-        ids.orderBy(draw).limit(max_unlabelled).withColumn("toxic", F.lit(False))
-    )
-    roles = save(drawn.groupBy("id").agg(F.expr("any(toxic) AS confirmed"), F.expr("any(NOT toxic) AS unlabelled")))
-    return texts.join(F.broadcast(roles), "id").groupBy(*roles.columns).agg(F.min("text").alias("text"))
+    marked = groups.join(_draw(groups.where("confirmed"), max_confirmed, seed), "key", "left")
+    drawn = marked.where("drawn OR unlabelled")
+    roles = save(drawn.select("id", "key", F.isnotnull("drawn").alias("confirmed"), "unlabelled"))
+    return texts.join(F.broadcast(roles), ["id", "key"]).dropDuplicates(["key"])
+
+
+def _draw(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    return rows.orderBy(F.xxhash64(F.lit(seed), "id"), "key").limit(size).select("key", F.lit(True).alias("drawn"))
 
 
-def _select_cues(sample: DataFrame, prior: float, max_cues: int) -> tuple[str, ...]:
-    """The forms that lean most significantly towards the confirmed texts, by a binomial likelihood ratio."""
+def _select_cues(sample: DataFrame, prior: float) -> tuple[str, ...]:
+    """All forms that lean significantly towards the confirmed texts, by a binomial likelihood ratio."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in words.slices(batch["text"])):
@@ -202,7 +238,7 @@ def _select_cues(sample: DataFrame, prior: float, max_cues: int) -> tuple[str, .
     )
     is_pure = prior * hits / confirmed >= _LEAST_PURITY * F.col("unlabelled") / unlabelled
     telling = totals.where(is_pure & (hits > chance * holders) & (evidence >= _LEAST_EVIDENCE))
-    return tuple(row.cue for row in telling.orderBy(evidence.desc(), "cue").limit(max_cues).collect())
+    return tuple(row.cue for row in telling.orderBy(evidence.desc(), "cue").collect())
 
 
 def _collect_rates(sample: DataFrame, cues: tuple[str, ...]) -> tuple[Rates, np.ndarray, np.ndarray]:
@@ -214,7 +250,8 @@ def _collect_rates(sample: DataFrame, cues: tuple[str, ...]) -> tuple[Rates, np.
             yield part.drop_columns("text").append_column("columns", columns).append_column("values", values)
 
     schema = StructType([*sample.drop("text").schema, *StructType.fromDDL("columns array<long>, values array<double>")])
-    table = sample.mapInArrow(rate, schema).toArrow().sort_by("id")
+    rated = sample.mapInArrow(rate, schema).select("key.*", "confirmed", "unlabelled", "columns", "values")
+    table = rated.toArrow().sort_by([("high", "ascending"), ("low", "ascending")])
     columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
     rows = words.owners(pc.list_value_length(table["columns"]).to_numpy())
     return Rates(rows, columns, values), table["confirmed"].to_numpy(), table["unlabelled"].to_numpy()
