@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 from math import log10
 
@@ -119,3 +120,67 @@ def sainte_lague(votes: dict, seats: int) -> list:
         winners.append(max(votes, key=lambda party: Fraction(votes[party]) / (2 * held[party] + 1)))
         held[winners[-1]] += 1
     return winners
+
+
+def hex_digest(*texts: str) -> str:
+    return sha256("".join(texts).encode()).hexdigest()
+
+
+def nulls_first(value) -> tuple:
+    return value is not None, value
+
+
+def leaf_digest(*fields) -> str:
+    return hex_digest(*("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields))
+
+
+def merkle_tree(nodes: list[str], arity: int = 2) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and each node's siblings to the left and right at every level."""
+    places, proofs = list(range(len(nodes))), [[] for _ in nodes]
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for proof, place in zip(proofs, places):
+            run = runs[place // arity]
+            proof.append(("".join(run[: place % arity]), "".join(run[place % arity + 1 :])))
+        nodes, places = [hex_digest(*run) for run in runs], [place // arity for place in places]
+    return nodes[0], proofs
+
+
+def merkle_manifest(leaves: list[tuple], arity: int = 2) -> list[tuple]:
+    """For (key, part, leaf) rows: key, part, position, leaf, subroot, root and proof."""
+    parts = sorted({part for _, part, _ in leaves}, key=nulls_first)
+    ordered = sorted(leaves, key=lambda row: (nulls_first(row[0]), row[2]))
+    members = [[row for row in ordered if row[1] == part] for part in parts]
+    trees = [merkle_tree([leaf for *_, leaf in rows], arity) for rows in members]
+    root, upper_proofs = merkle_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (key, part, position, leaf, subroot, root, (*proofs[position], *upper))
+        for rows, (subroot, proofs), upper in zip(members, trees, upper_proofs)
+        for position, (key, part, leaf) in enumerate(rows)
+    ]
+
+
+def folded(digest: str, proof) -> str:
+    for left, right in proof:
+        digest = hex_digest(left, digest, right)
+    return digest
+
+
+def prefix_trie(conversations: dict) -> Counter:
+    """For lists of (role, text) by id: each node's figures, from its members and from all the nodes below it."""
+    members, ends = {}, {}
+    for id, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:depth]), []).append(id)
+        ends.setdefault(tuple(turns), []).extend([] if id is None else [id])
+    smallest = {node: min((id for id in ids if id is not None), default=None) for node, ids in members.items()}
+    children, leaves, saved = Counter(node[:-1] for node in members if node), Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(words_of(node[-1][1])) if node else 0
+    return Counter(
+        (smallest[node], len(node), smallest[node[:-1]] if node else None, len(ids), children[node], leaves[node])
+        + (saved[node], hex_digest(",".join(map(str, sorted(ends.get(node, []))))))
+        for node, ids in members.items()
+    )
