@@ -74,6 +74,10 @@ def test_near_duplicate_texts_match_sql(spark, folder):
     assert_same_rows(queries.near_duplicate_texts(spark, folder).toArrow(), expected)
 
 
+def test_identical_texts_match_sql(spark, folder):
+    assert_same_rows(queries.identical_texts(spark, folder).toArrow(), run_sql(folder, statements.IDENTICAL_TEXTS_SQL))
+
+
 def test_unigram_scores_match_sql_and_the_trigram_model_beats_them(spark, folder, texts):
     folds = pa.table({"doc_id": list(texts), "held_out": [in_fold(id, 10, 0) for id in texts]})
     expected = run_sql(folder, statements.UNIGRAM_SCORES_SQL, folds=folds).sort_by("doc_id").to_pylist()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.llm import decontamination, embeddings, jaccard, language_model, main_text, mixing, quality, sharding
+from tourlake.llm.exact_duplicates import exact_duplicates
 from tourlake.llm.frames import fingerprint
 from tourlake.llm.secret_scan import scan_secrets
 from tourlake.llm.toxicity import ToxicityModel, fit_toxicity_model
@@ -119,6 +120,12 @@ def near_duplicate_embeddings(spark: SparkSession, location: str) -> DataFrame:
     return embeddings.embedding_duplicates(read_table(spark, location, "embeddings"), within="label")
 
 
+def identical_texts(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's class of identical texts, of which the one with the largest id stays. Null counts as empty."""
+    classes = exact_duplicates(read_table(spark, location, "documents"), keep="largest")
+    return classes.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from the labels outside the held-out quarter. Clean labels only help to estimate the class prior."""
     training = labels.where(~in_fold(4, 2)).where("toxic IN (0, 1)").select("doc_id", "toxic").distinct()

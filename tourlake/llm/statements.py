@@ -33,3 +33,9 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(seen) AS n_known, train_tok
     fsum(log10((coalesce(seen, 0) + 0.1) / (train_tokens + 0.1 * (vocabulary + 1)))) AS base_score
 FROM tokens LEFT JOIN counts USING (token), totals GROUP BY ALL
 """
+
+IDENTICAL_TEXTS_SQL = """
+SELECT doc_id, max(doc_id) OVER same_text AS keep_id, count(*) OVER same_text AS group_size, doc_id = keep_id AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same_text AS (PARTITION BY coalesce(text, ''))
+"""
