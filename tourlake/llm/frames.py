@@ -81,7 +81,7 @@ def total_before(
     the broadcast. ``rows`` are shuffled once but read several times, so they should come from saved stages.
     """
     keys = {"_group": F.struct(*group or [F.lit(0)]), "_key": F.struct(*group, *order)}
-    sliced = _with_slices(rows.withColumns(keys), save)
+    sliced = with_range_slices(rows.withColumns(keys), F.col("_key"), save)
     totals = sliced.groupBy("_group", "_slice").agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
     earlier_slices = _before(Window.partitionBy("_group").orderBy("_slice"))
     carried = totals.select(
@@ -99,8 +99,9 @@ def total_before(
     return summed.drop(*keys, "_slice", "_earlier", "_carried")
 
 
-def _with_slices(keyed: DataFrame, save: Save) -> DataFrame:
-    """Number ranges of ``_key``. A bounded draw of keys are their borders, among which each row finds its place."""
+def with_range_slices(unsliced: DataFrame, key: Column, save: Save) -> DataFrame:
+    """Add ``_key`` and ``_slice``, the number of its range. A bounded draw of keys are the borders of the ranges."""
+    keyed = unsliced.withColumn("_key", key)
     rows = keyed.count()
     slices = min(_SLICES_PER_TASK * shuffle_partitions(keyed.sparkSession), _MOST_SLICES, rows // _FEWEST_SLICE_ROWS)
     drawn = keyed.select("_key").where(F.xxhash64("_key") % (rows // (slices + 1) + 1) == 0).limit(2 * slices + 1)
