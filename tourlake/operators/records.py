@@ -10,8 +10,19 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from tourlake.functions import golf
-from tourlake.functions.documents import count_of, extended_date, extended_int, list_of, part_of, shape
+from tourlake.functions.documents import (
+    count_of,
+    document,
+    extended_date,
+    extended_int,
+    list_of,
+    part_of,
+    restore_numbers,
+    shape,
+    shield_numbers,
+)
 from tourlake.functions.lists import non_empty
+from tourlake.operators.bloom import possibly_among
 from tourlake.operators.parsing import Detail, with_document
 from tourlake.operators.relational import summarise
 from tourlake.schemas import EVENT_KEY, EVENT_METADATA
@@ -121,6 +132,11 @@ def unpublished_raw(raw: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return keyed_records(raw).join(_complete(checkpoints), _CHECKPOINT_MATCH, "left_anti")
 
 
+def possibly_visible(raw: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Skip, without parsing or shuffling them, records of runs that no complete one of ``checkpoints`` names."""
+    return possibly_among(raw, _complete(checkpoints), ["source_run_id"])
+
+
 def possibly_of_seasons(raw: DataFrame, seasons: Collection[str]) -> DataFrame:
     """Skip, without parsing them, records whose text cannot name one of ``seasons``.
 
@@ -141,6 +157,14 @@ def event_metadata(results_with_facts: DataFrame) -> DataFrame:
     return summarise(results_with_facts, EVENT_KEY, *EVENT_FACTS)
 
 
+def loaded_schedules(raw: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Each complete event's ``schedule_json`` as its first record holds it, null if that has none."""
+    of_events = visible(keyed_records(possibly_visible(raw, checkpoints)), checkpoints)
+    first = summarise(of_events, EVENT_KEY, "min_by(payload, raw_id) AS payload")
+    schedule = f"to_json({document(shield_numbers('payload'), shape(schedule='variant'))}.schedule)"
+    return first.selectExpr(*EVENT_KEY, f"{restore_numbers(schedule)} AS schedule_json")
+
+
 def _layout(detail: Detail) -> str:
     facts = Detail.EVENT_FACTS in detail
     rounds = _ROUNDS_LAYOUT if Detail.ROUNDS in detail else list_of() if Detail.ROUNDS_PLAYED in detail else None

@@ -35,10 +35,10 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     return rows.join(table.selectExpr(f"inline(array(struct({names})))", f"* EXCEPT ({names})"), list(key), how)
 
 
-def measure(rows: DataFrame, **aggregates: str) -> DataFrame:
-    """Counts over a whole table as ``(measure, amount)`` rows, all taken in one pass."""
+def measure(rows: DataFrame, by: Sequence[str] = (), **aggregates: str) -> DataFrame:
+    """Counts over a whole table, or per ``by``, as ``(measure, amount)`` rows, all taken in one pass."""
     pairs = ", ".join(f"'{name}', CAST(coalesce({value}, 0) AS bigint)" for name, value in aggregates.items())
-    return rows.selectExpr(f"explode(map({pairs})) AS (measure, amount)")
+    return summarise(rows, by, f"map({pairs}) AS amounts").selectExpr(*by, "explode(amounts) AS (measure, amount)")
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
@@ -55,6 +55,11 @@ def restrict(rows: DataFrame, **allowed: Collection[str] | None) -> DataFrame:
     return rows
 
 
+def only(value: str | None) -> list[str] | None:
+    """One allowed value for ``restrict``, or any if there is none."""
+    return None if value is None else [value]
+
+
 def search(rows: DataFrame, columns: Sequence[str], term: str) -> DataFrame:
     """Keep rows where one of ``columns`` contains ``term`` literally, ignoring case. No term keeps all."""
     if not term:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tourlake.functions import golf
 from tourlake.functions.documents import count_of, iso_day, list_of, shape
+from tourlake.operators.bloom import possibly_among
 from tourlake.operators.parsing import Detail, with_document
 from tourlake.operators.relational import union_all
 from tourlake.schemas import EVENT_KEY, TEAM_RESULTS
@@ -67,6 +68,11 @@ def league_results(raw_events: DataFrame, checkpoints: DataFrame, detail: Detail
     return competitors.join(complete, "raw_id")
 
 
+def possibly_visible_events(raw_events: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Skip, without parsing or shuffling them, league events that no complete one of ``checkpoints`` points to."""
+    return possibly_among(raw_events, checkpoints.where("status = 'complete'"), ["raw_id"])
+
+
 def players_of(results: DataFrame) -> DataFrame:
     """Individual results. A team's score never counts towards its members."""
     return results.where(IS_PLAYER)

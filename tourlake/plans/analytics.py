@@ -1,6 +1,6 @@
 """The analytics relations of a snapshot, derived from its raw layer or read as published."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -25,33 +25,43 @@ class Analytics:
     snapshot: Snapshot
     tours: Collection[str] | None = None
     seasons: Collection[str] | None = None
+    tournaments: Collection[str] | None = None
 
     def read(self, table: schemas.Table) -> DataFrame:
         return self.snapshot.read(table)
 
-    def within(self, *, tours: Collection[str] | None = None, seasons: Collection[str] | None = None) -> "Analytics":
-        """The results of just some tours and seasons; ``None`` means all. Countries are not affected."""
-        return replace(self, tours=tours, seasons=seasons)
+    def within(
+        self,
+        *,
+        tours: Collection[str] | None = None,
+        seasons: Collection[str] | None = None,
+        tournaments: Collection[str] | None = None,
+    ) -> "Analytics":
+        """The results of just some tours, seasons and tournament ids; ``None`` means all. Countries are not affected.
+
+        Raw documents outside the scope are skipped before they are parsed.
+        """
+        return replace(self, tours=tours, seasons=seasons, tournaments=tournaments)
 
     @contextmanager
     def staged(self, detail: Detail = Detail.NONE) -> Iterator["Analytics"]:
         """Parse both feeds once, into scratch Parquet, and derive everything from that within the block.
 
-        ``detail`` must cover all that the block goes on to use.
+        ``detail`` and the present scope must cover all that the block goes on to use.
         """
-        spark, whole = self.snapshot.spark, self.within()
+        spark, leagues = self.snapshot.spark, self.within() if Detail.FLAGS in detail else self
         with scratch_tables(spark) as save:
             completed, league = in_parallel(
                 spark,
-                lambda: save(whole.primary_results(detail)),
-                lambda: save(whole.league_results(detail)),
+                lambda: save(self.primary_results(detail)),
+                lambda: save(leagues.league_results(detail)),
             )
-            yield _StagedAnalytics(self.snapshot, self.tours, self.seasons, completed=completed, league=league)
+            yield _StagedAnalytics(self.snapshot, *self._scope, completed=completed, league=league)
 
     def for_countries(self, detail: Detail = Detail.NONE) -> "Analytics":
         """Parse the league feed now, once, for a report that takes both results and countries from it."""
         league = cut_lineage(self.within().league_results(detail | Detail.FLAGS))
-        return _WithParsedLeague(self.snapshot, self.tours, self.seasons, league=league)
+        return _WithParsedLeague(self.snapshot, *self._scope, league=league)
 
     def current_records(self) -> DataFrame | None:
         """The raw records that count now, or ``None`` where ``primary_results`` are always just those."""
@@ -64,10 +74,9 @@ class Analytics:
     def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
         """The league feed's competitors, typed like the primary feed's records."""
         raw = self.read(schemas.RAW_LEAGUE_EVENTS)
-        checkpoints = restrict(self.read(schemas.LEAGUE_CHECKPOINTS), league=self.tours, season_year=self.seasons)
-        if self.tours or self.seasons:
-            # Even when it takes a shuffle, dropping an event is far cheaper than parsing it.
-            raw = raw.join(checkpoints, "raw_id", "left_semi")
+        checkpoints = self._scoped(self.read(schemas.LEAGUE_CHECKPOINTS), schemas.LEAGUE_EVENT_KEY)
+        if any(self._scope):
+            raw = results.possibly_visible_events(raw, checkpoints)
         return results.league_results(raw, checkpoints, detail)
 
     def primary_results(self, detail: Detail = Detail.NONE) -> DataFrame:
@@ -112,18 +121,29 @@ class Analytics:
     def countries(self) -> DataFrame:
         return dimensions.player_countries(self.directory(), self.league_countries())
 
+    @property
+    def _scope(self) -> tuple[Collection[str] | None, ...]:
+        return self.tours, self.seasons, self.tournaments
+
     def _completed(self, raw: DataFrame, detail: Detail = Detail.NONE) -> DataFrame:
-        candidates = records.possibly_of_seasons(raw, self.seasons) if self.seasons else raw
-        return records.completed_results(candidates, self._scoped(self.read(schemas.RESULT_CHECKPOINTS)), detail)
+        checkpoints = self._scoped(self.read(schemas.RESULT_CHECKPOINTS))
+        if self.seasons:
+            raw = records.possibly_of_seasons(raw, self.seasons)
+        if any(self._scope):
+            raw = records.possibly_visible(raw, checkpoints)
+        return records.completed_results(raw, checkpoints, detail)
 
-    def _scoped(self, rows: DataFrame) -> DataFrame:
-        return restrict(rows, org_id=self.tours, season_year=self.seasons)
+    def _scoped(self, rows: DataFrame, key: Sequence[str] = schemas.EVENT_KEY) -> DataFrame:
+        return restrict(rows, **dict(zip(key, self._scope)))
 
 
 @dataclass(frozen=True, kw_only=True)
 class _WithParsedLeague(Analytics):
     league: DataFrame
 
+    def for_countries(self, detail: Detail = Detail.NONE) -> Analytics:
+        return self
+
     def league_results(self, detail: Detail = Detail.NONE) -> DataFrame:
         return self._scoped(self.league)
 
@@ -179,6 +199,8 @@ class PublishedAnalytics(Analytics):
         return self._scoped(self.read(schemas.EVENT_METADATA))
 
     def season_summary(self) -> DataFrame:
+        if self.tournaments is not None:
+            return super().season_summary()
         return self._scoped(self.read(schemas.PLAYER_SEASON_SUMMARY))
 
     def directory(self) -> DataFrame:
