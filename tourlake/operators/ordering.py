@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tourlake.operators.relational import summarise
+from tourlake.operators.relational import look_up, summarise
 from tourlake.scratch import cut_lineage
 
 MAX_WINDOW_ROWS_SETTING = "spark.tourlake.maxWindowRows"
@@ -50,6 +50,11 @@ class By:
     def sql(self) -> str:
         return f"{self.value} {'DESC' if self.descending else 'ASC'} NULLS {'FIRST' if self.nulls_first else 'LAST'}"
 
+    def puts_after(self, later: str, earlier: str) -> str:
+        """Whether this step sorts the value ``later`` strictly after ``earlier``."""
+        null, other = (earlier, later) if self.nulls_first else (later, earlier)
+        return f"({later} {'<' if self.descending else '>'} {earlier} OR {null} IS NULL AND {other} IS NOT NULL)"
+
     @property
     def column(self) -> Column:
         value = F.expr(self.value)
@@ -113,6 +118,36 @@ def paginate(rows: DataFrame, group: Sequence[str], order: Order, page: int, siz
     return paged.where(f"(place - 1) div {size:d} = page")
 
 
+def page_after(
+    rows: DataFrame, group: Sequence[str], order: Order, size: int, cursors: DataFrame | None = None
+) -> DataFrame:
+    """The next ``size`` rows of each group that has a ``cursor``; without cursors, the first of every group.
+
+    Each row gets its ``place`` and its own ``cursor``, a text that holds its group, sort key and place, so a page can
+    be passed as the cursors of the next. Rows up to the cursor are filtered out and the rest trimmed before the
+    shuffle, so a deep page costs what the first does. Rows that come or go before the cursor shift nothing. The order
+    must not tie, and a text that is no cursor is an error.
+    """
+    if size < 1:
+        raise ValueError("The size of a page must be at least 1.")
+    steps = dict(enumerate(_steps(order)))
+    values = ", ".join(f"{step.value} AS v{n}" for n, step in steps.items())
+    keyed = _with_group(rows, group).selectExpr("*", f"struct({values}) AS _key", "0 AS _passed")
+    if cursors is not None:
+        mark = F.from_json("cursor", keyed.selectExpr("_group", "_key", "_passed").schema, {"mode": "FAILFAST"})
+        marks = cursors.select(mark.alias("mark")).selectExpr("mark.*")
+        furthest = summarise(marks, ["_group"], "max_by(_key, _passed) AS _last", "max(_passed) AS _passed")
+        follows = "false"
+        for n, step in reversed(steps.items()):
+            follows = f"({step.puts_after(f'_key.v{n}', f'_last.v{n}')} OR _key.v{n} <=> _last.v{n} AND {follows})"
+        keyed = look_up(keyed.drop("_passed"), furthest, ["_group"], "inner").where(follows)
+    return top_rows(keyed, group, order, size, "_rank").selectExpr(
+        "* EXCEPT (_group, _key, _passed, _rank)",
+        "_passed + _rank AS place",
+        "to_json(struct(_group, _key, _passed + _rank AS _passed)) AS cursor",
+    )
+
+
 def number_streaks(rows: DataFrame, group: Sequence[str], order: Order, name: str, holds: str) -> DataFrame:
     """Number rows as ``name`` and find the unbroken runs in which the non-null condition ``holds``.
 

@@ -9,7 +9,17 @@ from tourlake.functions import golf
 from tourlake.functions.lists import sort_key
 from tourlake.functions.numbers import percent
 from tourlake.operators.dimensions import with_country
-from tourlake.operators.ordering import By, Order, desc, number_rows, number_streaks, over, paginate, top_rows
+from tourlake.operators.ordering import (
+    By,
+    Order,
+    desc,
+    number_rows,
+    number_streaks,
+    over,
+    page_after,
+    paginate,
+    top_rows,
+)
 from tourlake.operators.relational import pick, search, summarise
 from tourlake.operators.results import IS_PLAYER, IS_TEAM
 from tourlake.operators.scoring import NESTED_SCORING, with_scorecards
@@ -19,9 +29,10 @@ UNKNOWN_COUNTRY = "Country not listed"
 # A top-ten rate over fewer starts than this says too little to lead a table.
 MIN_STARTS_FOR_RATE = 25
 
+STANDOUT_METRICS = ("top_10s", "wins")
 STANDINGS_ORDER = (desc("wins"), desc("top_10s"), "player_name", "player_id")
 _LOWEST_FIRST = ("player_name", "avg_finish", "best_finish")
-_CAREER_ORDER = ("event_end_date", "season_year", "tournament_id", "raw_id", "entry_no")
+CAREER_ORDER = ("event_end_date", "season_year", "tournament_id", "raw_id", "entry_no")
 
 _LATEST_START_FIRST = sort_key("-unix_date(event_end_date)", "tournament_id", "player_name")
 _TOTALS = (
@@ -113,6 +124,13 @@ def standings_page(totals: DataFrame, term: str, sort_by: By | None, page: int,
     return paginate(search(totals, ["player_name"], term), TOUR, _standings_order(sort_by), page, size)
 
 
+def standings_after(
+    totals: DataFrame, term: str, sort_by: By | None, cursors: DataFrame | None, size: int = 8
+) -> DataFrame:
+    """``standings_page`` for a reader who scrolls: the page that follows each tour's last ``cursor``."""
+    return page_after(search(totals, ["player_name"], term), TOUR, _standings_order(sort_by), size, cursors)
+
+
 def career_leaders(totals: DataFrame, k: int = 10, min_starts: int = MIN_STARTS_FOR_RATE) -> DataFrame:
     """Each tour's all-time leaders by wins, top tens, starts and top-ten rate."""
     candidates = _by_metric(totals, ("wins", "top_10s", "events_played", "top_10_rate"))
@@ -122,7 +140,7 @@ def career_leaders(totals: DataFrame, k: int = 10, min_starts: int = MIN_STARTS_
 
 def standouts(totals: DataFrame, scope: Sequence[str], k: int = 8) -> DataFrame:
     """The ``k`` leading players of each ``scope``, by top tens and by wins."""
-    candidates = _by_metric(totals, ("top_10s", "wins"))
+    candidates = _by_metric(totals, STANDOUT_METRICS)
     return top_rows(candidates, (*scope, "metric"), _standings_order(desc("metric_value")), k)
 
 
@@ -149,11 +167,9 @@ def wins_by_country(players: DataFrame, countries: DataFrame, k: int = 8) -> Dat
     return top_rows(totals, TOUR, (desc("wins"), "country"), k)
 
 
-def player_profiles(players_with_rounds: DataFrame) -> DataFrame:
-    """Season totals with that season's best finish and scoring, in one aggregation."""
-    return summarise(
-        players_with_rounds, PLAYER_SEASON, *_SEASON_TOTALS, "min(finish_rank) AS best_finish", *NESTED_SCORING
-    )
+def player_profiles(players_with_rounds: DataFrame, scope: Sequence[str] = PLAYER_SEASON) -> DataFrame:
+    """Totals, best finish and scoring per season or, with ``PLAYER_KEY``, per career, in one aggregation."""
+    return summarise(players_with_rounds, scope, *_SEASON_TOTALS, "min(finish_rank) AS best_finish", *NESTED_SCORING)
 
 
 def player_roster(profiles: DataFrame) -> DataFrame:
@@ -170,13 +186,13 @@ def player_history(players_with_rounds: DataFrame) -> DataFrame:
         finish_rank score_text score_to_par player_status rounds_played total_strokes round_detail
         raw_id entry_no""",
     )
-    return number_rows(starts, PLAYER_KEY, _CAREER_ORDER, "start_no")
+    return number_rows(starts, PLAYER_KEY, CAREER_ORDER, "start_no")
 
 
 def finish_trend(players: DataFrame) -> DataFrame:
     """Every player's starts in date order, split into runs that an unranked start ends."""
-    starts = players.selectExpr(*PLAYER_KEY, *_CAREER_ORDER, "finish_position", "finish_rank")
-    return number_streaks(starts, PLAYER_KEY, _CAREER_ORDER, "start_no", "finish_rank IS NOT NULL")
+    starts = players.selectExpr(*PLAYER_KEY, *CAREER_ORDER, "finish_position", "finish_rank")
+    return number_streaks(starts, PLAYER_KEY, CAREER_ORDER, "start_no", "finish_rank IS NOT NULL")
 
 
 def headline_figures(results: DataFrame, scope: Sequence[str]) -> DataFrame:

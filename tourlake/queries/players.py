@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tourlake.operators import standings
 from tourlake.operators.dimensions import with_country
 from tourlake.operators.parsing import Detail
-from tourlake.operators.relational import pick
+from tourlake.operators.relational import only, pick, report_rows, union_all
 from tourlake.queries.inputs import SEASON, analytics_at
 from tourlake.schemas import TOUR, TOUR_SEASON
+from tourlake.scratch import cut_lineage
 
 
 def player_season_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -77,6 +78,28 @@ def standings_search_page(
     )
 
 
+def scroll_standings(
+    spark: SparkSession,
+    location: str,
+    cursor: str | None = None,
+    pages: int = 2,
+    tour: str | None = None,
+    term: str = "",
+    sort_by: str = "avg_finish",
+    descending: bool | None = None,
+) -> DataFrame:
+    """Successive pages of the career standings, each going on from the last row of the one before.
+
+    They start at the top of every tour, or after the row whose ``cursor`` is given, however far down that is.
+    """
+    totals = cut_lineage(standings.player_totals(analytics_at(spark, location).within(tours=only(tour)).players()))
+    page = report_rows(spark, [{"cursor": cursor}], "cursor: string") if cursor else None
+    order, shown = standings.by_column(sort_by, descending), []
+    for _ in range(pages):
+        shown.append(page := cut_lineage(standings.standings_after(totals, term, order, page)))
+    return pick(union_all(*shown), "org_id place player_id player_name events_played wins top_10s avg_finish cursor")
+
+
 def player_list(spark: SparkSession, location: str) -> DataFrame:
     """Every tour's players in order of name, with their career totals."""
     totals = standings.player_totals(analytics_at(spark, location).players())
