@@ -124,6 +124,12 @@ class Tables:
             self.add("raw_results", source_run_id=run, payload=record)
         return self.add("result_checkpoints", **key, status=status, source_run_id=run, row_count=len(entries))
 
+    def league_loaded(self, played: dict, **values) -> "Tables":
+        """A league event as an earlier load left it."""
+        key = {"event_id": played["id"], "raw_id": len(self.rows["raw_league_events"]) + 1}
+        loaded = {"status": "complete", "row_count": len(played["competitions"][0]["competitors"]), "event_name": "Cup"}
+        return self.add("raw_league_events", **key, payload=played).add("league_checkpoints", **key | loaded | values)
+
     def responded(self, body, tournament_id=None, **values) -> "Tables":
         return self.add("leaderboard_responses", tournament_id=tournament_id or body["tournId"], body=body, **values)
 

@@ -1,8 +1,10 @@
 """Run queries and compare results regardless of row order."""
 
+import re
 from collections import Counter
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
+from itertools import pairwise
 
 import duckdb
 import pyarrow as pa
@@ -50,6 +52,12 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_lines(plan: str, *columns: str) -> list[str]:
+    """The steps of a plan that hand one of ``columns`` to a shuffle or a broadcast."""
+    feeding = [below for line, below in pairwise(plan.splitlines()) if "Exchange" in line]
+    return [line for line in feeding if re.search(rf"(\[|, )({'|'.join(columns)})#\d+[,\]]", line)]
+
+
 def _nulls_last(row: tuple) -> list:
     return [(value is None, value) for value in row]
 

@@ -3,6 +3,8 @@
 from tourlake.functions.documents import let
 from tourlake.functions.lists import sort_key
 
+_ROUND_FIELDS = ("round_no", "strokes", "score_to_par", "course_name")
+
 
 def score_to_par(label: str) -> str:
     """``E`` is even par and ``-16`` or ``+3`` that many strokes; only spaces are trimmed."""
@@ -43,17 +45,26 @@ def team_name(members: str, separator: str = " / ") -> str:
     return f"array_join(transform({members}, member -> {full_name('member')}), '{separator}')"
 
 
+def listed_text(items: str, *fields: str) -> str:
+    """A list of structs flattened to ``field:field|...``, for outputs that cannot hold a list; null if empty."""
+    cells = ", ".join(f"coalesce(CAST(item.{name} AS string), '')" for name in fields)
+    return f"nullif(array_join(transform({items}, item -> concat_ws(':', {cells})), '|'), '')"
+
+
 def members_text(members: str) -> str:
-    """Members flattened to ``id:first:last|...``, for outputs that cannot hold a list."""
-    cells = _cells("member.playerId", "member.firstName", "member.lastName")
-    return f"array_join(transform({members}, member -> {cells}), '|')"
+    """Members flattened to ``id:first:last|...``."""
+    return listed_text(members, "playerId", "firstName", "lastName")
+
+
+def rounds_in_order(rounds: str) -> str:
+    """Rounds by number, strokes, score to par and course, whatever their order in the source."""
+    key = sort_key(*(f"played.{name}" for name in _ROUND_FIELDS), played="played")
+    return f"sort_array(transform({rounds}, played -> {key})).played"
 
 
 def rounds_text(rounds: str) -> str:
     """Rounds flattened to ``round:strokes:to_par:course|...`` in that order; null without rounds."""
-    fields = ("played.round_no", "played.strokes", "played.score_to_par", "played.course_name")
-    in_order = f"sort_array(transform({rounds}, played -> {sort_key(*fields, text=_cells(*fields))}))"
-    return f"IF(array_size({rounds}) > 0, array_join({in_order}.text, '|'), NULL)"
+    return listed_text(rounds_in_order(rounds), *_ROUND_FIELDS)
 
 
 def season_range_label(seasons: str) -> str:
@@ -71,8 +82,3 @@ def season_range_label(seasons: str) -> str:
 def flag_code(url: str) -> str:
     """The country code in a flag image's address, such as ``NIR`` in ``.../500/nir.png``."""
     return rf"upper(nullif(regexp_extract({url}, r'/(\p{{Alpha}}{{2,3}})\.png\z', 1), ''))"
-
-
-def _cells(*values: str) -> str:
-    texts = ", ".join(f"coalesce(CAST({value} AS string), '')" for value in values)
-    return f"concat_ws(':', {texts})"

@@ -10,7 +10,7 @@ from tourlake.operators.ordering import By, desc, number_rows, number_small_grou
 from tourlake.operators.records import EVENT_FACTS
 from tourlake.operators.relational import search, summarise
 from tourlake.operators.results import IS_PLAYER, IS_TEAM, with_team_rank
-from tourlake.operators.scoring import with_scorecards
+from tourlake.operators.scoring import with_cards, with_scorecards
 from tourlake.schemas import EVENT_KEY, TOUR, TOUR_SEASON
 
 _NEWEST_FIRST = (desc("event_end_date"), "tournament_name", "season_year", "tournament_id")
@@ -43,6 +43,16 @@ _PODIUM = f"sort_array(collect_list(IF(finish_rank = 1, {_WINNER}, NULL)))"
 _WINNER_NAMES = f"array_join({lists.non_empty('array_compact(podium.shown_as)')}, ', ')"
 _WINNING_SCORE = "get(podium, 0).score_label"
 
+# A team is found by its members' names with just a space between them.
+SEARCHED_NAMES = f"IF({IS_PLAYER}, entry_name, {golf.team_name('members', ' ')})"
+ENTRY_TIES = (_LISTED_AS, "entry_id", "finish_position", "entry_name")
+
+_PAGE_HEADER = "tournament_name, event_end_date, purse, winners_share, fedex_points, format, cut_score, week_number"
+_RESULT = "finish_position, finish_rank, score_text, score_to_par"
+_PLAYER_LINE = f"""struct(place, player_id, player_name, {_RESULT}, player_status, rounds_played,
+    {lists.total('card.strokes')} AS total_strokes, coalesce({golf.rounds_in_order('card')}, array()) AS rounds)"""
+_TEAM_LINE = f"struct(place, team_id, {golf.team_name('members')} AS team_name, {_RESULT}, members)"
+
 
 def event_catalog(entries: DataFrame) -> DataFrame:
     """Every event, newest first within its tour. One with both players and teams counts as individual."""
@@ -124,6 +134,26 @@ def team_leaderboards(teams: DataFrame) -> DataFrame:
     return number_small_groups(named, EVENT_KEY, ("finish_rank", "team_id", "raw_id"))
 
 
+def event_documents(results_with_rounds_and_facts: DataFrame) -> DataFrame:
+    """One nested row per event: its ``header``, its ``players`` with their rounds and its ``teams`` with members.
+
+    Both lists are in order of place, as in the two leaderboards. A team-only event has a null header. The windows
+    and the aggregation share one shuffle.
+    """
+    order = ("finish_rank", "player_name", "player_id", "team_id", "raw_id", "entry_no")
+    so_far = over(EVENT_KEY, order, "ROWS UNBOUNDED PRECEDING")
+    place = f"int(IF({IS_PLAYER}, count_if({IS_PLAYER}) {so_far}, count_if({IS_TEAM}) {so_far})) AS place"
+    pages = summarise(
+        with_cards(results_with_rounds_and_facts.selectExpr("*", place)),
+        EVENT_KEY,
+        *_HEADER,
+        f"sort_array(collect_list({_PLAYER_LINE}) {_OF_PLAYERS}) AS players",
+        f"sort_array(collect_list({_TEAM_LINE}) FILTER (WHERE {IS_TEAM})) AS teams",
+    )
+    header = f"IF(field_size > 0, struct({_PAGE_HEADER}), NULL) AS header"
+    return pages.where("field_size > 0 OR size(teams) > 0").selectExpr(*EVENT_KEY, header, "players", "teams")
+
+
 def search_event_results(entries: DataFrame, term: str, sort_by: By) -> DataFrame:
     """Each event's players, and teams by their members, whose name contains ``term``, in order.
 
@@ -132,10 +162,10 @@ def search_event_results(entries: DataFrame, term: str, sort_by: By) -> DataFram
     fields = entries.selectExpr(
         "* EXCEPT (rounds_played)",
         f"IF({IS_PLAYER}, rounds_played, NULL) AS rounds_played",
-        f"IF({IS_PLAYER}, entry_name, {golf.team_name('members', ' ')}) AS names",
+        f"{SEARCHED_NAMES} AS names",
         f"count(*) {over(EVENT_KEY)} AS field_size",
     )
-    order = (sort_by, _LISTED_AS, "entry_id", "finish_position", "entry_name", "entry_type", "score_label")
+    order = (sort_by, *ENTRY_TIES, "entry_type", "score_label")
     return number_small_groups(search(fields, ["names"], term), EVENT_KEY, order)
 
 

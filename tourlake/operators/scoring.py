@@ -38,10 +38,15 @@ def scorecards(players_with_rounds: DataFrame) -> DataFrame:
     )
 
 
+def with_cards(players_with_rounds: DataFrame) -> DataFrame:
+    """Add as ``card`` all rounds of the result's player in its event; null without a player id."""
+    card = f"IF(player_id IS NULL, NULL, flatten(collect_list(rounds) {over(_CARD_KEY)}))"
+    return players_with_rounds.selectExpr("*", f"{card} AS card")
+
+
 def with_scorecards(players_with_rounds: DataFrame) -> DataFrame:
     """Add ``total_strokes`` and ``round_detail`` from each result's scorecard; null without one or an id."""
-    card = f"IF(player_id IS NULL, NULL, flatten(collect_list(rounds) {over(_CARD_KEY)}))"
-    return players_with_rounds.selectExpr("*", f"{card} AS card").selectExpr("* EXCEPT (card)", *_CARD)
+    return with_cards(players_with_rounds).selectExpr("* EXCEPT (card)", *_CARD)
 
 
 def player_scoring(rounds: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
-"""From the list of events down to everything about one event or one player.
+"""From a tour's overview and the list of events down to everything about one event or one player.
 
 A page first saves the few rows that it is about, so its parts neither parse nor rank anything else.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,9 @@ from pyspark.sql import DataFrame
 from tourlake.operators import events, results, standings
 from tourlake.operators.ordering import desc, top_rows
 from tourlake.operators.parsing import Detail
-from tourlake.operators.relational import pick, restrict, union_all
+from tourlake.operators.relational import only, pick, restrict, summarise, union_all
 from tourlake.plans.analytics import Analytics
-from tourlake.schemas import EVENT_KEY, PLAYER_KEY, PLAYER_SEASON
+from tourlake.schemas import EVENT_KEY, LINEAGE, PLAYER_KEY, PLAYER_SEASON, TOUR
 from tourlake.scratch import cut_lineage
 
 
@@ -68,8 +69,8 @@ def event_page(
     """The page of a tour's latest event that fits the season and id, as far as those are given."""
 
     def matching(detail: Detail) -> DataFrame:
-        scoped = analytics.within(tours=[tour], seasons=_only(season))
-        return restrict(scoped.results(detail), tournament_id=_only(tournament_id)).where("result_kind IS NOT NULL")
+        scoped = analytics.within(tours=[tour], seasons=only(season), tournaments=only(tournament_id))
+        return scoped.results(detail).where("result_kind IS NOT NULL")
 
     if season is None or tournament_id is None:
         newest_first = (desc("event_end_date"), desc("season_year"), "tournament_id")
@@ -85,11 +86,11 @@ def event_page(
 
 def player_page(analytics: Analytics, tour: str, player_id: str | None = None) -> PlayerPage:
     """The page of one player on a tour, by default of the one who leads its standings."""
-    scoped = analytics.within(tours=[tour])
+    players = analytics.within(tours=[tour]).players(Detail.SCORECARDS).where("player_id IS NOT NULL")
+    starts = cut_lineage(restrict(players, player_id=only(player_id)))
     if player_id is None:
-        totals = standings.player_totals(scoped.players().where("player_id IS NOT NULL"))
-        [player_id] = pick(top_rows(totals, (), standings.STANDINGS_ORDER, 1), "player_id").first() or [None]
-    starts = cut_lineage(restrict(scoped.players(Detail.SCORECARDS), player_id=[player_id]))
+        leader = pick(top_rows(standings.player_totals(starts), (), standings.STANDINGS_ORDER, 1), "player_id").first()
+        starts = cut_lineage(restrict(starts, player_id=leader or []))
     return PlayerPage(
         career=standings.player_totals(starts),
         seasons=standings.player_profiles(starts),
@@ -97,5 +98,22 @@ def player_page(analytics: Analytics, tour: str, player_id: str | None = None) -
     )
 
 
-def _only(value: str | None) -> list[str] | None:
-    return None if value is None else [value]
+def tour_overview(analytics: Analytics, seasons: Collection[str], tour: str | None = None, k: int = 8) -> DataFrame:
+    """One row per tour over any set of seasons taken together, or the row of just one ``tour``.
+
+    Beside the headline figures it lists the ``k`` standouts by top tens and by wins, and names the latest event and
+    its winners. The scope's results are parsed once.
+    """
+    entries = results.entries_of(analytics.within(tours=only(tour), seasons=seasons).results())
+    saved = cut_lineage(entries.drop("event_key", "score_text", "score_to_par", "player_status", "rounds", *LINEAGE))
+    leaders = standings.standouts(standings.player_totals(results.players_of(saved)), TOUR, k)
+    leader = "struct(place, player_id, player_name, metric_value AS count)"
+    lists = (
+        f"sort_array(collect_list({leader}) FILTER (WHERE metric = '{metric}')) AS {metric}_leaders"
+        for metric in standings.STANDOUT_METRICS
+    )
+    latest = events.recent_events(saved, 1).selectExpr(
+        *TOUR, "tournament_name AS latest_event", "winners AS latest_winners"
+    )
+    figures = standings.headline_figures(saved, TOUR).join(latest, list(TOUR))
+    return figures.join(summarise(leaders, TOUR, *lists), list(TOUR), "left")

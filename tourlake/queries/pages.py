@@ -3,12 +3,61 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tourlake.functions import golf
 from tourlake.operators import standings
 from tourlake.operators.relational import pick
 from tourlake.plans import drilldown
+from tourlake.plans.pages import EventPages, PlayerPages
 from tourlake.queries.inputs import MAIN_TOUR, SOME_SEASONS, analytics_at
-from tourlake.schemas import TOUR
+from tourlake.schemas import EVENT_KEY, TOUR
+from tourlake.scratch import scratch_folder
+
+
+def event_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write every event's page as a JSON document; one row per page as read back.
+
+    A row has the header's facts, all null for a team-only event, the lengths of the lists, and both leaderboards as
+    text in order of place.
+    """
+    pages = EventPages.write(analytics_at(spark, location), scratch_folder(spark, "event-pages"))
+    return pages.read().selectExpr(
+        *EVENT_KEY,
+        "header.*",
+        "bigint(size(players)) AS player_rows",
+        "bigint(size(teams)) AS team_rows",
+        "bigint(size(flatten(players.rounds))) AS round_rows",
+        f"{golf.listed_text('players', 'player_id', 'finish_position', 'total_strokes')} AS player_board",
+        f"{golf.listed_text('teams', 'team_id', 'finish_position', 'team_name')} AS team_board",
+    )
+
+
+def player_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Write every player's page; one row per start as read back, beside the career totals and scoring figures.
+
+    A player on two tours has two pages. Scoring figures are null without rounds, as for league players.
+    """
+    return pick(
+        PlayerPages.write(analytics_at(spark, location), scratch_folder(spark, "player-pages")).read(),
+        """org_id player_id player_name events_played wins top_10s cuts best_finish latest_event_date rounds_logged
+        scoring_avg avg_to_par best_round start_no season_year tournament_id tournament_name event_end_date
+        finish_position finish_rank score_text score_to_par player_status rounds_played total_strokes round_detail""",
+    )
+
+
+def tour_overview(
+    spark: SparkSession, location: str, seasons: Collection[str] = SOME_SEASONS, tour: str | None = None
+) -> DataFrame:
+    """Each tour's headline figures, standouts as ``id:name:count|...`` and latest winners over any set of seasons."""
+    overview = drilldown.tour_overview(analytics_at(spark, location), seasons, tour)
+    names = (f"{metric}_leaders" for metric in standings.STANDOUT_METRICS)
+    as_text = {name: F.expr(golf.listed_text(name, "player_id", "player_name", "count")) for name in names}
+    return pick(
+        overview.withColumns(as_text),
+        """org_id events individual_events team_events players player_records team_records winners first_date last_date
+        top_10s_leaders wins_leaders latest_event latest_winners""",
+    )
 
 
 def event_page(

@@ -1,8 +1,12 @@
 """CSV for spreadsheets and JSON for dashboards. Exports never overwrite a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tourlake.operators.ordering import number_rows
 
 # A spreadsheet runs a cell as a formula if it starts with one of these.
 _FORMULA_START = r"\A[=+\-@\t\r]"
@@ -15,13 +19,12 @@ _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"
 
 def spreadsheet_cells(rows: DataFrame) -> DataFrame:
     """Every value as text, null as empty. Text that looks like a formula gets an apostrophe; numbers do not."""
-    cells = []
-    for column in rows.schema:
-        name = f"`{column.name}`"
-        guarded = f"IF({name} RLIKE r'{_FORMULA_START}', concat(chr(39), {name}), {name})"
-        text = guarded if isinstance(column.dataType, StringType) else f"CAST({name} AS string)"
-        cells.append(f"coalesce({text}, '') AS {name}")
-    return rows.selectExpr(*cells)
+    return rows.selectExpr(*(f"{_cell(column)} AS `{column.name}`" for column in rows.schema))
+
+
+def joined_cells(rows: DataFrame) -> str:
+    """A row's ``spreadsheet_cells`` joined by bars: the last thing that lines can be ordered by."""
+    return f"concat_ws('|', {', '.join(map(_cell, rows.schema))})"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -41,22 +44,39 @@ def write_csv(rows: DataFrame, folder: str) -> None:
         rows.sparkSession.range(1, numPartitions=1).select(header).write.mode("append").text(folder, lineSep=_LINE_END)
 
 
-def read_csv(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
-    """Read back what ``write_csv`` wrote, every cell as text."""
+def read_csv(spark: SparkSession, folder: str, columns: Sequence[str], *further: str) -> DataFrame:
+    """Read back what ``write_csv`` wrote, every cell as text, and any ``further`` select items of the scan."""
     reader = spark.read.schema(", ".join(f"`{name}` string" for name in columns))
     # Left at its default, the escape of the escape is the NUL character, which would vanish from cells.
     rows = reader.options(**_CSV, multiLine=True, lineSep=_LINE_END, charToEscapeQuoteEscaping='"').csv(folder)
-    return rows.selectExpr(*(f"coalesce(`{name}`, '') AS `{name}`" for name in columns))
+    return rows.selectExpr(*(f"coalesce(`{name}`, '') AS `{name}`" for name in columns), *further)
+
 
+def read_sheets(spark: SparkSession, folder: str, columns: Sequence[str], sheet: Sequence[str]) -> DataFrame:
+    """``read_csv`` with ``line_no``, which numbers the lines that share their ``sheet`` cells as the files have them.
 
-def write_json(rows: DataFrame, folder: str) -> None:
+    A file whose cells may hold line breaks is read by one task from its start, so rows are numbered in its order. A
+    sheet that runs on into the next part file goes on counting there.
+    """
+    part = "int(split_part(_metadata.file_name, '-', 2)) AS _part"
+    lines = read_csv(spark, folder, columns, part, "monotonically_increasing_id() AS _position")
+    return number_rows(lines, sheet, ["_part", "_position"], "line_no").drop("_part", "_position")
+
+
+def write_json(rows: DataFrame, folder: str, *subfolders_by: str) -> None:
     """Write gzip-compressed JSON Lines with ISO dates, UTC times and nulls spelled out."""
-    rows.write.options(**_JSON, ignoreNullFields=False, compression="gzip").json(folder)
+    rows.write.partitionBy(*subfolders_by).options(**_JSON, ignoreNullFields=False, compression="gzip").json(folder)
 
 
-def read_json(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def read_json(spark: SparkSession, folders: str | list[str], schema: str | StructType) -> DataFrame:
     """Read back the fields in ``schema`` of what ``write_json`` wrote."""
-    return spark.read.schema(schema).options(**_JSON, mode="FAILFAST").json(folder)
+    return spark.read.schema(schema).options(**_JSON, mode="FAILFAST").json(folders)
+
+
+def _cell(column: StructField) -> str:
+    name = f"`{column.name}`"
+    guarded = f"IF({name} RLIKE r'{_FORMULA_START}', concat(chr(39), {name}), {name})"
+    return f"coalesce({guarded if isinstance(column.dataType, StringType) else f'CAST({name} AS string)'}, '')"
 
 
 def _csv_line(cells: list[Column]) -> Column:
