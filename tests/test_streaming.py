@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from tests import builders as make
 from tests.comparing import assert_same_rows, plan_of, run_sql, values
 from tourlake import schemas
+from tourlake.operators import schedules
 from tourlake.plans import backfill, ledgers
 from tourlake.plans.analytics import Analytics
 from tourlake.queries import sql
@@ -100,16 +101,34 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, hostile_folder, tm
     assert all(so_far == everything[: len(so_far)] for so_far in landed)
 
 
-@pytest.mark.parametrize(
-    ("track", "source", "sign_of_splitting"),
-    [
-        (tables.track_season_summary, "raw_results", "skew=true"),
-        (tables.track_event_status, "leaderboard_responses", "partial_first"),
-    ],
-)
-def test_a_key_with_a_third_of_the_rows_reaches_no_task_whole(
-    as_if_large, monkeypatch, tmp_path, track, source, sign_of_splitting
-):
+def test_a_batch_touches_only_its_own_events_and_schedules_are_parsed_once(start, arrivals, monkeypatch, tmp_path):
+    saved = make.Tables()
+    for number in range(60):
+        saved.responded(make.board(str(number), make.player("1"), status="Suspended"))
+    warehouse, _ = start(saved.responded(make.board("7", make.player("1"))).responded(make.board("8")))
+    responses = pq.read_table(tmp_path / "tables" / "leaderboard_responses.parquet")
+
+    def run():
+        with warehouse.writing() as writer:
+            return tables.track_event_status(writer, arrivals)
+
+    pq.write_table(responses[:60], f"{arrivals.landing}/history.parquet")
+    crash_after_commit(monkeypatch, run)
+    for name, rows in {"one": [7, 60], "other": [8, 61]}.items():
+        pq.write_table(responses.take(rows), f"{arrivals.landing}/{name}.parquet")
+    parses, parse = [], schedules.first_listings
+    monkeypatch.setattr(schedules, "first_listings", lambda cached: parses.append(1) or parse(cached))
+    _, *later = run()
+    touched = [(batch.numInputRows, [state.numRowsUpdated for state in batch.stateOperators]) for batch in later]
+    assert touched == [(2, [1, 1])] * 2 and len(parses) == 1
+    status = warehouse.snapshot().read(schemas.EVENT_STATUS)
+    assert values(status, "count(*) sum(responses)") == [(60, 62)]
+    assert values(status.where("responses = 2"), "tournament_id status") == [("7", "complete"), ("8", "failed")]
+
+
+@pytest.fixture
+def with_hot_keys(as_if_large, tmp_path):
+    """Run a stream over six files in which one event's records, and one response's copies, are a third of all."""
     session = as_if_large.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "24")
@@ -122,7 +141,16 @@ def test_a_key_with_a_third_of_the_rows_reaches_no_task_whole(
         id = number if number % 3 else 0
         saved.responded(make.board(str(id)), response_id=id, fetched_at=make.at(0))
     stored = Snapshot.of_folder(session, saved.write(tmp_path / "tables"))
-    session.read.parquet(f"{tmp_path}/tables/{source}.parquet").repartition(6).write.parquet(f"{tmp_path}/landing")
+
+    def run(track, source: str):
+        session.read.parquet(f"{tmp_path}/tables/{source}.parquet").repartition(6).write.parquet(f"{tmp_path}/landing")
+        with Warehouse(session, str(tmp_path / "warehouse")).writing(adopt=stored) as writer:
+            return track(writer, Arrivals(f"{tmp_path}/landing", f"{tmp_path}/progress"))
+
+    return run
+
+
+def test_an_event_with_a_third_of_the_records_reaches_no_task_whole(with_hot_keys, monkeypatch):
     plans, stage = [], Writer.stage
 
     def run_and_stage(writer, table, rows, **options):
@@ -131,6 +159,12 @@ def test_a_key_with_a_third_of_the_rows_reaches_no_task_whole(
         return stage(writer, table, rows, **options)
 
     monkeypatch.setattr(Writer, "stage", run_and_stage)
-    with Warehouse(session, str(tmp_path / "warehouse")).writing(adopt=stored) as writer:
-        track(writer, Arrivals(f"{tmp_path}/landing", f"{tmp_path}/progress"))
-    assert sign_of_splitting in plans[0]
+    with_hot_keys(tables.track_season_summary, "raw_results")
+    assert "skew=true" in plans[0]
+
+
+def test_the_copies_of_a_response_leave_each_task_once(with_hot_keys):
+    [batch] = with_hot_keys(tables.track_event_status, "leaderboard_responses")
+    [seen] = [state for state in batch.stateOperators if state.operatorName == "dedupe"]
+    assert (batch.numInputRows, seen.numRowsUpdated) == (400, 267)
+    assert seen.customMetrics["numDroppedDuplicateRows"] < 6

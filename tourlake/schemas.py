@@ -5,6 +5,8 @@ from dataclasses import dataclass
 TOUR = ("org_id",)
 TOUR_SEASON = ("org_id", "season_year")
 EVENT_KEY = ("org_id", "season_year", "tournament_id")
+# An event of either feed. A league counts as a tour, and its event id as a tournament id.
+FEED_KEY = ("feed", *EVENT_KEY)
 PLAYER_KEY = ("org_id", "player_id")
 PLAYER_SEASON = ("org_id", "season_year", "player_id")
 LEAGUE_SEASON = ("league", "season_year")
@@ -171,11 +173,6 @@ EVENT_STATUS = Table(
     (*_text(*EVENT_KEY, "status"), "response_id bigint", "status_with_retry string", "responses bigint"),
     key=EVENT_KEY,
 )
-RESPONSE_VERDICTS = Table(
-    "response_verdicts",
-    ("response_id bigint", *_text(*EVENT_KEY), "fetched_at timestamp", *_text("solo_reason", "team_reason")),
-    key=("response_id",),
-)
 LIVE_SEASON_SUMMARY = Table(
     "live_season_summary",
     (*PLAYER_SEASON_SUMMARY.fields, "latest_tournament_id string", "batch_no bigint"),

@@ -15,6 +15,10 @@ _DEFAULTS = {
     # JSON compresses tenfold and is costly to parse, so even small files and shuffles are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A stream's state is looked up by key on disk, instead of being loaded whole into the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tourlake.schemas import Table
 from tourlake.session import apply_defaults
@@ -32,19 +33,22 @@ class Arrivals:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.load(self.landing, self.file_format, **LINE_FORMAT)
 
-    def drain(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+    def drain(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> list[StreamingQueryProgress]:
         """Hand every batch that is available to ``handle`` with its number, from 0, then stop.
 
-        A batch that was interrupted is handed over again on the next call, so ``handle`` must be idempotent.
+        A batch that was interrupted is handed over again on the next call, so ``handle`` must be idempotent. Of an
+        aggregation, it gets the rows that the batch changed.
         """
         query = (
             stream.writeStream.option("checkpointLocation", self.progress)
+            .outputMode("update")
             .foreachBatch(handle)
             .trigger(availableNow=True)
             .start()
         )
         try:
             query.awaitTermination()
+            return query.recentProgress
         finally:
             query.stop()
 

@@ -1,39 +1,59 @@
 """Tables that are kept current while their input arrives.
 
-The streams themselves hold no state. Each batch is reduced by ordinary joins and aggregations, which combine
-before the shuffle and can split a hot key, and is then merged into the warehouse in one commit. All aggregates are
-counts, minima and maxima, so neither arrival order nor batch boundaries matter, and a replayed batch changes nothing.
+A batch is reduced before it is shuffled, so no hot key reaches a task whole, and is then merged into the warehouse in
+one commit. All aggregates are counts, minima and maxima, so neither arrival order nor batch boundaries matter, and a
+replayed batch changes nothing.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tourlake import schemas
 from tourlake.operators import leaderboards, records, results, schedules, standings
-from tourlake.operators.decisions import deciding_response, is_settled, with_checkpoint_status
-from tourlake.operators.relational import look_up, summarise
+from tourlake.operators.bloom import possibly_among
+from tourlake.operators.decisions import deciding_response, is_settled
+from tourlake.operators.relational import summarise
+from tourlake.schemas import EVENT_KEY
+from tourlake.scratch import scratch_tables
+from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Writer
 from tourlake.streaming.arrivals import Arrivals
 
 
-def event_status(verdicts: DataFrame, cached_schedules: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """The status that each event's distinct judged responses lead to from its checkpoint, with and without retries.
+def event_outcomes(responses: DataFrame) -> DataFrame:
+    """Per event, the number of its distinct responses and those that decide it, as a ``solo`` and a ``team`` event.
 
-    Responses are reduced to one row per event before they meet the schedule and the checkpoints, so an event
-    that is polled very often does not crowd a join.
+    On a stream, the ids that were seen and each event's row are state, addressed by key.
     """
+
+    def without_local_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    reasons = ("solo_reason", "team_reason")
+    verdicts = leaderboards.judge_both_ways(responses).selectExpr("response_id", *EVENT_KEY, "fetched_at", *reasons)
+    # Unlike an aggregation, a stream's deduplication does not combine before its shuffle.
+    distinct = verdicts.mapInArrow(without_local_copies, verdicts.schema).dropDuplicates(["response_id"])
     as_solo, as_team = (
         f"""struct({deciding_response(reason, (), retry_failed=False)} AS plain,
             {deciding_response(reason, (), retry_failed=True)} AS retried)"""
-        for reason in ("solo_reason", "team_reason")
+        for reason in reasons
     )
-    events = summarise(verdicts, schemas.EVENT_KEY, f"{as_solo} AS solo", f"{as_team} AS team", "count(*) AS responses")
-    decided = events.join(schedules.first_listings(cached_schedules), list(schemas.EVENT_KEY), "left").selectExpr(
-        *schemas.EVENT_KEY, "responses", "IF(format = 'team', team, solo) AS outcome"
+    return summarise(distinct, EVENT_KEY, f"{as_solo} AS solo", f"{as_team} AS team", "count(*) AS responses")
+
+
+def event_status(outcomes: DataFrame, known_events: DataFrame) -> DataFrame:
+    """The status that each event's outcome leads to from its checkpoint, with and without retries."""
+    decided = outcomes.join(known_events, list(EVENT_KEY), "left").selectExpr(
+        "*", "IF(format = 'team', team, solo) AS outcome"
     )
     settled = is_settled("checkpoint_status", retry_failed=False)
     complete = is_settled("checkpoint_status", retry_failed=True)
-    return with_checkpoint_status(decided, checkpoints, schemas.EVENT_KEY).selectExpr(
-        *schemas.EVENT_KEY,
+    return decided.selectExpr(
+        *EVENT_KEY,
         f"IF({settled}, checkpoint_status, outcome.plain.status) AS status",
         f"IF({settled}, NULL, outcome.plain.response_id) AS response_id",
         f"IF({complete}, checkpoint_status, outcome.retried.status) AS status_with_retry",
@@ -41,24 +61,22 @@ def event_status(verdicts: DataFrame, cached_schedules: DataFrame, checkpoints:
     )
 
 
-def track_event_status(writer: Writer, arrivals: Arrivals) -> None:
+def track_event_status(writer: Writer, arrivals: Arrivals) -> list[StreamingQueryProgress]:
     """Bring the ``event_status`` table up to date with the leaderboard responses that have arrived.
 
-    Each response's verdict is upserted under its id, and the events of the batch are decided again from theirs.
+    A batch looks up just its own response ids and events in the stream's state, and upserts just those events. It
+    reads nothing that earlier batches wrote. Schedules are parsed once per run. Returns the latest batches' progress.
     """
+    responses = arrivals.read(writer.spark, schemas.LEADERBOARD_RESPONSES).where("round_id IS NULL")
+    with scratch_tables(writer.spark) as save:
+        known = save(_known_events(writer.snapshot))
 
-    def merge(responses: DataFrame, _: int) -> None:
-        verdicts = writer.stage(schemas.RESPONSE_VERDICTS, leaderboards.judge_distinct(responses))
-        touched = writer.read_back(verdicts).selectExpr(*schemas.EVENT_KEY).distinct()
-        so_far = writer.preview([verdicts]).read(schemas.RESPONSE_VERDICTS)
-        status = event_status(
-            look_up(so_far, touched, schemas.EVENT_KEY, "left_semi"),
-            writer.read(schemas.RAW_SCHEDULES),
-            writer.read(schemas.RESULT_CHECKPOINTS),
-        )
-        writer.commit(verdicts, writer.stage(schemas.EVENT_STATUS, status))
+        def merge(outcomes: DataFrame, _: int) -> None:
+            touched = save(outcomes)
+            status = event_status(touched, possibly_among(known, touched, EVENT_KEY))
+            writer.commit(writer.stage(schemas.EVENT_STATUS, status))
 
-    arrivals.drain(arrivals.read(writer.spark, schemas.LEADERBOARD_RESPONSES).where("round_id IS NULL"), merge)
+        return arrivals.drain(event_outcomes(responses), merge)
 
 
 def track_season_summary(writer: Writer, arrivals: Arrivals) -> None:
@@ -76,3 +94,10 @@ def track_season_summary(writer: Writer, arrivals: Arrivals) -> None:
         writer.commit(writer.stage(table, changed, replace=batch_no == 0))
 
     arrivals.drain(arrivals.read(writer.spark, schemas.RAW_RESULTS), merge)
+
+
+def _known_events(state: Snapshot) -> DataFrame:
+    """The events that are scheduled for teams or have a checkpoint, with just their format and status."""
+    of_teams = schedules.first_listings(state.read(schemas.RAW_SCHEDULES)).where("format = 'team'")
+    statuses = state.read(schemas.RESULT_CHECKPOINTS).selectExpr(*EVENT_KEY, "status AS checkpoint_status")
+    return of_teams.selectExpr(*EVENT_KEY, "format").join(statuses, list(EVENT_KEY), "full")
