@@ -3,10 +3,12 @@
 import pytest
 
 from tests import builders as make
-from tests.comparing import QUERIES, plan_of
-from tourlake.operators import results
+from tests.comparing import QUERIES, plan_of, shuffled_lines, values
+from tourlake import schemas
+from tourlake.operators import bloom, leaderboards, records, results
 from tourlake.operators.relational import look_up
 from tourlake.plans import refresh
+from tourlake.queries.inputs import analytics_at
 
 
 @pytest.mark.parametrize(
@@ -80,3 +82,37 @@ def test_a_published_season_is_read_from_its_own_files_without_json(spark, start
     plan = plan_of(QUERIES["season_leaders"](spark, warehouse.root.path))
     assert "PartitionFilters: [(coalesce(season_year" in plan
     assert "from_json" not in plan and "rounds" not in plan
+
+
+def test_a_tour_is_chosen_before_the_parse_and_without_a_shuffle(as_if_large, data_root):
+    everything = analytics_at(as_if_large, str(data_root / "sf0.01"))
+    tours = ["1", values(everything.read(schemas.LEAGUE_CHECKPOINTS), "min(league)")[0]]
+    scoped = everything.within(tours=tours).results()
+    plan = plan_of(scoped)
+    for feed in plan.split("columnNameOfCorruptRecord")[1:]:
+        before_the_scan = feed.partition("FileScan")[0]
+        assert "BroadcastHashJoin" in before_the_scan and "LeftSemi" in before_the_scan
+    assert not shuffled_lines(plan, "payload")
+    shown = "feed raw_id org_id player_id"
+    assert values(scoped, shown) == [row for row in values(everything.results(), shown) if row[2] in tours]
+    checkpoints = everything.read(schemas.RESULT_CHECKPOINTS).where("org_id = '1'")
+    parsed = records.possibly_visible(everything.read(schemas.RAW_RESULTS), checkpoints).count()
+    assert parsed < 1.1 * scoped.where("feed = 'primary'").count()
+
+
+@pytest.mark.parametrize(("most_blocks", "strangers"), [(bloom.MOST_BLOCKS, range(40)), (2, range(90_000, 95_001))])
+def test_a_bloom_filter_loses_no_key_even_when_it_is_far_too_small(spark, monkeypatch, most_blocks, strangers):
+    monkeypatch.setattr(bloom, "MOST_BLOCKS", most_blocks)
+    rows = spark.range(100_000).selectExpr("id", "nullif(string(id), '0') AS name")
+    passed = bloom.possibly_among(rows, rows.where("id % 20 = 0"), ["name"], expected=5000)
+    [(wanted, others)] = values(passed, "count_if(id%20=0) count_if(id%20>0)")
+    assert wanted == 5000 and others in strangers
+
+
+def test_boards_are_split_where_they_lie_or_after_one_even_shuffle(as_if_large, hostile_folder, monkeypatch):
+    in_place = QUERIES["split_leaderboards"](as_if_large, hostile_folder)
+    monkeypatch.setattr(leaderboards, "MAX_BROADCAST_BYTES", 0)
+    moved = QUERIES["split_leaderboards"](as_if_large, hostile_folder)
+    assert "hashpartitioning" not in plan_of(in_place) and not shuffled_lines(plan_of(in_place), "body")
+    assert len(shuffled_lines(plan_of(moved), "body")) == 1 and "hashpartitioning(response_id" not in plan_of(moved)
+    assert values(in_place, "*") == values(moved, "*")

@@ -22,7 +22,11 @@ from tourlake.operators.decisions import deciding_response, status_of
 from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import look_up, summarise
 from tourlake.schemas import EVENT_KEY
+from tourlake.scratch import cut_lineage
 
+MAX_BROADCAST_BYTES = 64 << 20
+
+_POSITION = ["file_path", "row_index"]
 _ENTRIES_LAYOUT = list_of("playerId", "teamId", players=list_of("playerId"))
 _BOARD_LAYOUT = shape("orgId", "year", "tournId", "status", roundId="variant", leaderboardRows=_ENTRIES_LAYOUT)
 _BOARD_FAULT = f"""CASE
@@ -82,9 +86,18 @@ def judge_responses(responses: DataFrame, listings: DataFrame) -> DataFrame:
 
 
 def valid_boards(responses: DataFrame, listings: DataFrame) -> DataFrame:
-    """The distinct responses that ``judge_responses`` does not fail, ready for ``split_boards``, from one scan."""
-    plausible = judge_both_ways(responses).where(f"{status_of('team_reason')} != 'failed'")
-    judged = _with_listing(plausible.dropDuplicates(["response_id"]), listings)
+    """The distinct responses that ``judge_responses`` does not fail, ready for ``split_boards``.
+
+    ``responses`` come straight from Parquet. Their small columns alone tell where each response's first copy lies in
+    its file, and which listing goes with it. Up to ``MAX_BROADCAST_BYTES`` of such notes go to the bodies, which are
+    then read once and never move. Beyond that the bodies are shuffled once, evenly, by their position.
+    """
+    located = responses.selectExpr("*", "_metadata.file_path", "_metadata.row_index")
+    firsts = summarise(located, ["response_id", *EVENT_KEY], f"min(struct({', '.join(_POSITION)})) AS first")
+    notes = cut_lineage(_with_listing(firsts, listings).selectExpr("first.*", "format", "schedule_json"))
+    [(size,)] = notes.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").collect()
+    chosen = located.join(notes.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash"), _POSITION)
+    judged = judge_both_ways(chosen)
     valid = judged.where(f"{status_of(_SCHEDULED_REASON)} != 'failed'")
     return valid.selectExpr("response_id", "body", f"{_SCHEDULE_JSON} AS schedule_json")
 
@@ -119,7 +132,7 @@ def split_boards(boards: DataFrame) -> DataFrame:
     The ``payload`` holds the board's other fields as ``tournament``, the entry as ``player`` or ``team``, and
     ``schedule_json``, if there is one, as ``schedule``. A player id goes before a team id.
     """
-    fields = field(f"parse_json({shield_numbers('body')})", "$", _OBJECT)
+    fields = field(f"try_parse_json({shield_numbers('body')})", "$", _OBJECT)
     context = "map_filter(fields, (name, value) -> name != 'leaderboardRows')"
     parts = boards.selectExpr("* EXCEPT (body)", f"{once(fields)} AS fields").selectExpr(
         "* EXCEPT (fields)",
