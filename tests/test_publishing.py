@@ -12,7 +12,7 @@ from tourlake.operators.results import combine
 from tourlake.plans import backfill, publish, refresh
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality import gate
-from tourlake.queries import events, quality
+from tourlake.queries import events, publishing, quality
 from tourlake.queries.inputs import NothingPublished
 from tourlake.scratch import cut_lineage
 from tourlake.sources.snapshot import Snapshot
@@ -100,6 +100,33 @@ def test_bad_new_data_stays_loaded_but_unpublished(start, caplog):
     assert publish.audit_published(warehouse.snapshot()).failed_checks == {"player_count": 2}
 
 
+@pytest.mark.parametrize(
+    ("stored_name", "drift"),
+    [
+        ("Di Dale", {"player_count": (0, 2)}),
+        (" ", {"player_count": (8, 10), "espn_player_count": (1, 1), "team_count": (2, 2)}),
+    ],
+    ids=["published", "blocked"],
+)
+def test_audits_hold_the_published_tables_against_the_raw_layer(spark, tmp_path, stored_name, drift):
+    tables = sound_tables().loaded(make.event("more"), make.player("4", stored_name))
+    tables.responded(make.board("new", make.player("7", total="?"), make.player("7")))
+    rows = publishing.audit_published(spark, tables.write(tmp_path)).collect()
+    found = {row.check_name: (row.violations_before, row.violations_after) for row in rows}
+    assert found == dict.fromkeys(gate.GATE_CHECKS, (0, 0)) | drift
+    assert [row.published for row in rows] == [stored_name != " "] * 9
+
+
+def test_country_coverage_by_hand(spark, tmp_path):
+    tables = sound_tables().loaded(make.event("more"), make.player("4"), make.player(None), make.player(None))
+    for person in ({"id": "1", "country": "Norland"}, {"id": "2", "country": " "}, {"country": "Sudria"}):
+        tables.add("raw_directory", source_run_id="newest", payload=person)
+    assert values(quality.country_coverage(spark, tables.write(tmp_path)), "*") == [
+        ("1", 5, 1, 10, 3, 30.0, 3, 1),
+        ("north", 1, 1, 1, 1, 100.0, 0, 0),
+    ]
+
+
 def test_a_rebuild_that_breaks_changes_nothing_and_the_next_gives_the_same_tables(start, monkeypatch):
     warehouse, _ = start(sound_tables())
     refresh.rebuild_only(warehouse)

@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tourlake.operators.relational import summarise
+
 # What a checkpoint tells an operator for each reason that a response was not loaded.
 EXPLANATIONS = {
     "invalid_json": "The body is empty, cut off or not JSON.",
@@ -36,7 +38,7 @@ def explanation_of(reason: str) -> str:
 
 
 def is_settled(status: str, retry_failed: bool) -> str:
-    """Whether a status is final. A complete event is never reloaded, even if the feed corrects it."""
+    """Whether a status is final. No backfill reloads a complete event, even if the feed corrects it."""
     final = "'complete'" if retry_failed else "'complete', 'failed'"
     return f"coalesce({status} IN ({final}), false)"
 
@@ -56,6 +58,12 @@ def deciding_response(reason: str, carried: Sequence[str], retry_failed: bool) -
     return f"min_by(struct({fields}), {precedence})"
 
 
+def with_latest_complete(events: DataFrame, judged: DataFrame, key: Sequence[str], *carried: str) -> DataFrame:
+    """The events with a complete response, the ``latest`` of which gives its ``response_id`` and what is carried."""
+    latest = f"max_by(struct(response_id, {', '.join(carried)}), struct(fetched_at, response_id)) AS latest"
+    return events.join(summarise(judged.where("status = 'complete'"), key, latest), list(key))
+
+
 def with_checkpoint_status(events: DataFrame, checkpoints: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add each event's stored ``checkpoint_status``, null if it was never attempted."""
     return events.join(checkpoints.selectExpr(*key, "status AS checkpoint_status"), list(key), "left")

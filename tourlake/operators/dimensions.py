@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tourlake.functions import golf
 from tourlake.functions.documents import shape
 from tourlake.functions.lists import sort_key
+from tourlake.functions.numbers import percent
 from tourlake.operators.ordering import desc, sort_columns
 from tourlake.operators.parsing import with_document
 from tourlake.operators.relational import look_up, summarise, union_all
 from tourlake.operators.results import IS_PLAYER
-from tourlake.schemas import EVENT_KEY
+from tourlake.schemas import EVENT_KEY, PLAYER_KEY, TOUR
 
 PERSON_LAYOUT = shape("id", "displayName", "country", "countryFlag")
 
@@ -62,6 +63,29 @@ def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
     return look_up(rows, countries.selectExpr("player_id", "country", "country_code"), ["player_id"])
 
 
+def country_coverage(players: DataFrame, directory: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per tour, how many players and results have a country, and what the players without one have in common.
+
+    Results without an id form one player, who is unlisted. Starts are counted per player before the join.
+    """
+    mentions = union_all(
+        directory.selectExpr("player_id", "true AS listed"), countries.selectExpr("player_id", "true AS placed")
+    )
+    known = summarise(mentions, ["player_id"], "any(listed) AS listed", "any(placed) AS placed")
+    placed_results = "sum(IF(placed, starts, 0))"
+    return summarise(
+        look_up(summarise(players, PLAYER_KEY, "count(*) AS starts"), known, ["player_id"]),
+        TOUR,
+        "count(*) AS players",
+        "count_if(placed) AS players_with_country",
+        "sum(starts) AS results",
+        f"{placed_results} AS results_with_country",
+        f"{percent(placed_results, 'sum(starts)')} AS result_percent",
+        "count_if(placed IS NULL AND listed IS NULL) AS missing_unlisted",
+        "count_if(placed IS NULL AND starts = 1) AS missing_one_start",
+    )
+
+
 def referenced_countries(directory: DataFrame, league_countries: DataFrame, people: DataFrame) -> DataFrame:
     """The country codes that ``people`` need a flag for, each with one name, the directory's if it has one."""
     listed = directory.where(r"country_code RLIKE r'\A[A-Z]{3}\z'").join(people, "player_id", "left_semi")

@@ -16,6 +16,7 @@ _COMPETITIONS_LAYOUT = list_of(competitors=list_of(athlete=shape("id")))
 _RESPONSE_LAYOUT = shape(
     events=list_of("id", "name", status=shape(type=shape("name")), competitions=_COMPETITIONS_LAYOUT)
 )
+_EVENT_INDEX = "CAST(array_position(doc.events.id, event_id) AS int) - 1"
 _FIELD = "get(event.competitions, 0).competitors"
 _FIRST_FAULT = f"""CASE
     WHEN doc IS NULL AND NOT {is_json('body')} THEN 'invalid_json'
@@ -54,9 +55,8 @@ def judge_responses(responses: DataFrame) -> DataFrame:
     Finality is tested before shape, so an unfinished event waits whatever it looks like. Finished team and
     match-play events fail: they have no individual stroke-play leaderboard.
     """
-    index = "CAST(array_position(doc.events.id, event_id) AS int) - 1"
     found = with_document(responses, "body", _RESPONSE_LAYOUT).selectExpr(
-        "*", f"{index} AS event_index", f"get(doc.events, {index}) AS event"
+        "*", f"{_EVENT_INDEX} AS event_index", f"get(doc.events, {_EVENT_INDEX}) AS event"
     )
     return found.selectExpr("*", f"{_FIRST_FAULT} AS reason").selectExpr(
         "* EXCEPT (body, doc, event)",
@@ -80,6 +80,12 @@ def with_decisions(events: DataFrame, responses: DataFrame, *, retry_failed: boo
     return events.join(decided.selectExpr(*LEAGUE_EVENT_KEY, "decision.*"), list(LEAGUE_EVENT_KEY), "left")
 
 
+def with_event_index(responses: DataFrame) -> DataFrame:
+    """Add the ``event_index`` of the requested event, as ``judge_responses`` does, and keep the body."""
+    parsed = with_document(responses, "body", shape(events=list_of("id")))
+    return parsed.selectExpr("* EXCEPT (doc)", f"{_EVENT_INDEX} AS event_index")
+
+
 def whole_events(responses: DataFrame) -> DataFrame:
     """Add as ``payload`` the event at ``event_index`` of each ``body``, with every field and number as it came."""
     event = f"get({document(shield_numbers('body'), shape(events=['string']))}.events, event_index)"

@@ -146,7 +146,7 @@ def stage_leaderboards(writer: Writer, events: DataFrame, responses: DataFrame,
         return StagedLoad(report, [], table, decided)
     complete = decided.where("status = 'complete'")
     wanted = complete.selectExpr("response_id", "source_run_id", "schedule_json", "updated_at AS ingested_at")
-    records = leaderboards.split_boards(_with_bodies(wanted, report.completed, responses))
+    records = leaderboards.split_boards(with_bodies(wanted, report.completed, responses))
     return StagedLoad(report, [raw_layer.stage_runs(writer, schemas.RAW_RESULTS, records, complete)], table, decided)
 
 
@@ -166,7 +166,7 @@ def stage_league_events(writer: Writer, events: DataFrame, responses: DataFrame,
     if not report.completed:
         return StagedLoad(report, [], table, decided)
     wanted = decided.where("status = 'complete'").withColumnRenamed("updated_at", "ingested_at")
-    whole = leagues.whole_events(_with_bodies(wanted, report.completed, responses))
+    whole = leagues.whole_events(with_bodies(wanted, report.completed, responses))
     return StagedLoad(report, [writer.stage(schemas.RAW_LEAGUE_EVENTS, whole)], table, decided)
 
 
@@ -181,6 +181,11 @@ def finish(writer: Writer, load: StagedLoad) -> LoadReport:
     return report
 
 
+def with_bodies(wanted: DataFrame, count: int, responses: DataFrame) -> DataFrame:
+    """Add to each of the ``count`` wanted rows the body of its ``response_id``. No other body is parsed."""
+    return decisions.with_bodies(wanted, _narrowed(responses, wanted, ["response_id"], count))
+
+
 def _stage_primary_feed(writer: Writer, inbox: Inbox, as_of: date, scope: Scope, refresh_schedules: bool) -> StagedLoad:
     update_schedules(writer, inbox, scope, refresh=refresh_schedules)
     events = scheduled_events(writer.snapshot, as_of, scope)
@@ -217,10 +222,6 @@ def _settle(events: DataFrame, *columns: str) -> tuple[DataFrame, LoadReport]:
     return decided, LoadReport(*counts)
 
 
-def _with_bodies(wanted: DataFrame, count: int, responses: DataFrame) -> DataFrame:
-    return decisions.with_bodies(wanted, _narrowed(responses, wanted, ["response_id"], count))
-
-
 def _narrowed(responses: DataFrame, wanted: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """Drop, before their bodies are parsed, responses whose ``key`` none of the ``count`` wanted rows has.
 

@@ -5,11 +5,9 @@ from pyspark.sql import DataFrame
 from tourlake import schemas
 from tourlake.operators import records, results
 from tourlake.operators.relational import summarise, union_all
-from tourlake.schemas import EVENT_KEY, LEAGUE_EVENT_KEY
+from tourlake.schemas import EVENT_KEY, FEED_KEY, LEAGUE_EVENT_KEY
 from tourlake.sources.snapshot import Snapshot
 
-FEED_KEY = ["feed", *EVENT_KEY]
-
 
 def primary_ledger(snapshot: Snapshot) -> DataFrame:
     checkpoints = snapshot.read(schemas.RESULT_CHECKPOINTS)
@@ -36,13 +34,20 @@ def statuses(snapshot: Snapshot, name: str) -> DataFrame:
     return both_feeds(primary, league, f"status AS {name}")
 
 
+def with_feed_keys(primary: DataFrame, league: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give per-event rows of the two feeds the columns of ``FEED_KEY``, where a league is a tour."""
+    league_key = (f"{own} AS {shared}" for own, shared in zip(LEAGUE_EVENT_KEY, EVENT_KEY) if own != shared)
+    return primary.selectExpr("*", "'primary' AS feed"), league.selectExpr("*", "'league' AS feed", *league_key)
+
+
 def both_feeds(primary: DataFrame, league: DataFrame, *columns: str) -> DataFrame:
-    """Stack per-event rows of the two feeds under ``FEED_KEY``, where a league is a tour."""
-    league_key = (f"{own} AS {shared}" for own, shared in zip(LEAGUE_EVENT_KEY, EVENT_KEY))
-    return union_all(
-        primary.selectExpr("'primary' AS feed", *EVENT_KEY, *columns),
-        league.selectExpr("'league' AS feed", *league_key, *columns),
-    )
+    """Stack per-event rows of the two feeds under ``FEED_KEY``."""
+    return union_all(*(rows.selectExpr(*FEED_KEY, *columns) for rows in with_feed_keys(primary, league)))
+
+
+def of_events(primary: DataFrame, league: DataFrame, events: DataFrame) -> list[DataFrame]:
+    """Each feed's per-event rows joined to ``events``, which has one row per ``FEED_KEY``."""
+    return [rows.join(events, list(FEED_KEY)) for rows in with_feed_keys(primary, league)]
 
 
 def _with_visible_rows(checkpoints: DataFrame, visible: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -12,6 +12,7 @@ from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import measure, union_all
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality import gate
+from tourlake.scratch import scratch_tables
 from tourlake.session import in_parallel
 from tourlake.sources.snapshot import Snapshot
 from tourlake.sources.warehouse import Staged, Writer
@@ -49,9 +50,15 @@ def rebuild(writer: Writer) -> Rebuild:
 
 
 def audit_published(snapshot: Snapshot) -> gate.Verdict:
-    """Put the published tables through the gate again, to see whether they and the raw layer have drifted."""
-    with Analytics(snapshot).staged() as source:
-        return _audit(source, PublishedAnalytics(snapshot))
+    """Put the published tables through the gate's checks again, to see whether they and the raw layer have drifted.
+
+    While nothing is published, the tables count as empty. An audit changes nothing.
+    """
+    published = PublishedAnalytics(snapshot)
+    with scratch_tables(snapshot.spark) as save:
+        completed = save(Analytics(snapshot).primary_results().selectExpr(*gate.RECORD_COLUMNS))
+        checkpoints = map(snapshot.read, (schemas.RESULT_CHECKPOINTS, schemas.LEAGUE_CHECKPOINTS))
+        return gate.judge(gate.gate_checks(completed, *checkpoints, published.players(), published.teams()))
 
 
 def gate_checks(source: Analytics, players: DataFrame, teams: DataFrame) -> DataFrame:

@@ -34,11 +34,12 @@ def new_raw_id(writer: Writer, table: Table, *pointers: DataFrame) -> str:
 def stage_runs(writer: Writer, table: Table, records: DataFrame, expected: DataFrame) -> Staged:
     """Stage raw records under new ids and verify each run's stored rows against ``expected.row_count``."""
     staged = writer.stage(table, records.selectExpr("*", f"{new_raw_id(writer, table)} AS raw_id"))
-    ledger = union_all(
-        expected.selectExpr("source_run_id", "row_count"),
-        writer.read_back(staged).selectExpr("source_run_id", "-1 AS row_count"),
-    )
-    unbalanced = summarise(ledger, ["source_run_id"], "sum(row_count) AS missing").where("missing != 0")
-    if run := unbalanced.first():
-        raise RowCountMismatch(f"Run {run.source_run_id} is {run.missing} rows short in {staged.folder}.")
+    verify_row_counts(staged, writer.read_back(staged), expected, "source_run_id")
     return staged
+
+
+def verify_row_counts(staged: Staged, stored: DataFrame, expected: DataFrame, load: str) -> None:
+    """Raise unless each ``load`` has as many ``stored`` rows as ``expected.row_count`` says."""
+    ledger = union_all(expected.selectExpr(load, "row_count"), stored.selectExpr(load, "-1 AS row_count"))
+    if short := summarise(ledger, [load], "sum(row_count) AS missing").where("missing != 0").first():
+        raise RowCountMismatch(f"Run {short[load]} is {short.missing} rows short in {staged.folder}.")

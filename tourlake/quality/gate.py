@@ -1,7 +1,7 @@
 """The checks that decide whether analytics may be published. Each counts violations; zero passes."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -34,6 +34,8 @@ CONSTRAINTS = {
     "dangling_raw_id": "league checkpoints that point to no raw event",
 }
 
+# What the checks read of a completed record.
+RECORD_COLUMNS = ("feed", "raw_id", "source_run_id", "result_kind", "ambiguous", "format")
 # What feeds print in place of a score, trimmed and in upper case.
 NO_SCORE_LABELS = ("", "-", "--", "WD", "DQ", "DNS", "CUT")
 _ODD_SCORE = f"score_to_par IS NULL AND upper(trim(score_text)) NOT IN {NO_SCORE_LABELS}"
@@ -79,30 +81,35 @@ def gate_checks(
     league_checkpoints: DataFrame,
     players: DataFrame,
     teams: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """``GATE_CHECKS`` as ``(check_name, violations)``: do the results agree with the records behind them?
 
     Each table is measured on its own. A check that compares two tables takes one count as positive and the
-    other as negative, so adding up the measures leaves the gap.
+    other as negative, so adding up the measures leaves the gap. With columns ``by``, which all the tables must
+    have, each of their groups is checked as if it were the whole warehouse.
     """
-    complete = checkpoints.where("status = 'complete'")
-    runs = summarise(completed, ["source_run_id"], "count(*) AS visible_rows")
+    complete, run = checkpoints.where("status = 'complete'"), [*by, "source_run_id"]
     scored_in_points = completed.where("format = 'stableford'").selectExpr("feed", "raw_id")
     return _totals(
+        by,
         measure(
-            look_up(complete, runs, ["source_run_id"]),
+            look_up(complete, summarise(completed, run, "count(*) AS visible_rows"), run),
+            by,
             checkpoint_counts="count_if(row_count != coalesce(visible_rows, 0))",
             no_completed_events="IF(count(*) = 0, 1, 0)",
         ),
         measure(
             completed,
+            by,
             unclassified_raw_rows="count_if(ambiguous)",
             player_count=f"count_if({IS_PLAYER})",
             team_count=f"count_if({IS_TEAM})",
         ),
-        measure(league_checkpoints.where("status = 'complete'"), espn_player_count="sum(row_count)"),
+        measure(league_checkpoints.where("status = 'complete'"), by, espn_player_count="sum(row_count)"),
         measure(
             players,
+            by,
             player_count="-count_if(feed = 'primary')",
             espn_player_count="-count_if(feed = 'league')",
             team_in_player_results="count_if(contains(player_name, '/'))",
@@ -110,14 +117,19 @@ def gate_checks(
         ),
         measure(
             players.where(_ODD_SCORE).join(scored_in_points, ["feed", "raw_id"], "left_anti"),
+            by,
             unexpected_score_format="count(*)",
         ),
-        measure(teams, team_count="-count(*)", unexpected_score_format=f"count_if({_ODD_SCORE})"),
+        measure(teams, by, team_count="-count(*)", unexpected_score_format=f"count_if({_ODD_SCORE})"),
     )
 
 
 def constraint_checks(
-    results: DataFrame, checkpoints: DataFrame, league_checkpoints: DataFrame, raw_league_events: DataFrame
+    results: DataFrame,
+    checkpoints: DataFrame,
+    league_checkpoints: DataFrame,
+    raw_league_events: DataFrame,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """``CONSTRAINTS`` as ``(check_name, violations)``: the keys and links that Parquet does not enforce."""
     incomplete = f"""event_end_date IS NULL OR IF({IS_PLAYER},
@@ -125,29 +137,32 @@ def constraint_checks(
         team_id IS NULL OR members IS NULL)"""
     entrants = summarise(
         results,
-        (*EVENT_KEY, "player_id", "team_id"),
+        list(dict.fromkeys((*by, *EVENT_KEY, "player_id", "team_id"))),
         "count(*) AS listings",
         f"count_if({IS_PLAYER} AND ({incomplete})) AS incomplete_players",
         f"count_if({IS_TEAM} AND ({incomplete})) AS incomplete_teams",
     )
     stored_events = raw_league_events.selectExpr("raw_id", "true AS stored")
     return _totals(
+        by,
         measure(
             entrants,
+            by,
             player_duplicate_key="count_if(player_id IS NOT NULL AND listings > 1)",
             team_duplicate_key="count_if(team_id IS NOT NULL AND listings > 1)",
             player_null_required="sum(incomplete_players)",
             team_null_required="sum(incomplete_teams)",
         ),
-        measure(checkpoints, bad_status=_BAD_STATUS),
+        measure(checkpoints, by, bad_status=_BAD_STATUS),
         measure(
             league_checkpoints.join(stored_events, "raw_id", "left"),
+            by,
             bad_status=_BAD_STATUS,
             dangling_raw_id="count_if(raw_id IS NOT NULL AND stored IS NULL)",
         ),
     )
 
 
-def _totals(*measures: DataFrame) -> DataFrame:
-    totals = summarise(union_all(*measures), ["measure"], "abs(sum(amount)) AS violations")
+def _totals(by: Sequence[str], *measures: DataFrame) -> DataFrame:
+    totals = summarise(union_all(*measures), [*by, "measure"], "abs(sum(amount)) AS violations")
     return totals.withColumnRenamed("measure", "check_name")

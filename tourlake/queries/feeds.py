@@ -8,6 +8,7 @@ from tourlake import schemas
 from tourlake.operators import decisions, directory, leaderboards, leagues, schedules
 from tourlake.operators.ordering import number_small_groups
 from tourlake.operators.relational import pick, union_all
+from tourlake.plans.corrections import find_corrections
 from tourlake.quality import health
 from tourlake.queries.inputs import AS_OF, tables_at
 from tourlake.scratch import scratch_folder
@@ -54,6 +55,15 @@ def split_leaderboards(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def provider_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """The entries that a provider has added, removed or changed since their event was loaded, in both feeds.
+
+    Each complete event is compared with its latest complete response, by position and score as the feed wrote them.
+    """
+    tables = tables_at(spark, location)
+    return find_corrections(tables, tables).changes
+
+
 def schedule_events(spark: SparkSession, location: str) -> DataFrame:
     """One typed row per event of the cached schedules, exactly as listed."""
     return pick(

@@ -64,7 +64,7 @@ def backfill_retry_failed(spark: SparkSession, location: str, as_of: date = AS_O
         backfill.load_both_feeds(writer, tables, as_of, Scope(retry_failed=True))
     decided = ledgers.ledger(writer.snapshot).where("response_id IS NOT NULL")
     return pick(
-        decided.join(ledgers.statuses(tables, "previous_status"), ledgers.FEED_KEY, "left"),
+        decided.join(ledgers.statuses(tables, "previous_status"), list(schemas.FEED_KEY), "left"),
         "feed org_id season_year tournament_id previous_status status response_id row_count visible_rows",
     )
 
@@ -87,15 +87,15 @@ def backfill_resume(spark: SparkSession, location: str, as_of: date = AS_OF) ->
     final = warehouse.snapshot()
 
     events = ledgers.both_feeds(backfill.scheduled_events(final, as_of), backfill.listed_events(tables))
-    known = events.join(ledgers.statuses(tables, "checkpoint_status"), ledgers.FEED_KEY, "left")
+    known = events.join(ledgers.statuses(tables, "checkpoint_status"), list(schemas.FEED_KEY), "left")
     history = (
         decisions.still_open(known, retry_failed=False)
-        .join(ledgers.statuses(after_limit, "status_after_limit"), ledgers.FEED_KEY, "left")
-        .join(ledgers.statuses(after_stop, "status_after_stop"), ledgers.FEED_KEY, "left")
-        .join(ledgers.ledger(final), ledgers.FEED_KEY, "left")
+        .join(ledgers.statuses(after_limit, "status_after_limit"), list(schemas.FEED_KEY), "left")
+        .join(ledgers.statuses(after_stop, "status_after_stop"), list(schemas.FEED_KEY), "left")
+        .join(ledgers.ledger(final), list(schemas.FEED_KEY), "left")
     )
     return history.selectExpr(
-        *ledgers.FEED_KEY,
+        *schemas.FEED_KEY,
         "status_after_limit",
         "status_after_stop",
         "status",

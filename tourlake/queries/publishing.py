@@ -6,11 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
-from tourlake.operators.relational import report_rows, union_all
-from tourlake.plans import backfill, drilldown, publish, refresh
+from tourlake.operators import events
+from tourlake.operators.relational import pick, report_rows, summarise, union_all
+from tourlake.plans import backfill, corrections, drilldown, ledgers, publish, quarantine, refresh
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality.gate import CONSTRAINTS, GATE_CHECKS
 from tourlake.queries.inputs import AS_OF, SEASON, scratch_warehouse, scratch_writer, tables_at
+from tourlake.schemas import EVENT_KEY, FEED_KEY
 from tourlake.sources.warehouse import Warehouse
 
 
@@ -33,20 +35,61 @@ def published_tournament_summary(spark: SparkSession, location: str) -> DataFram
 
 
 def audit_published(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
-    """Publish, load all that is pending, and put the published tables through the gate again; one row per check.
+    """Rebuild and audit, then load all that is pending and audit again; one row per check of the gate.
 
-    ``after_loads`` shows how far the published tables have fallen behind the raw layer since ``at_rebuild``.
+    The second audit shows how far the published tables have fallen behind the raw layer. If the rebuild was not
+    ``published``, both audits find empty tables.
     """
     tables = tables_at(spark, location)
     with scratch_writer(tables) as writer:
-        rebuilt = publish.rebuild(writer)
+        published = publish.rebuild(writer).published
+        before = publish.audit_published(writer.snapshot).violations
         backfill.load_both_feeds(writer, tables, as_of)
-    before, after = rebuilt.verdict.violations, publish.audit_published(writer.snapshot).violations
+        after = publish.audit_published(writer.snapshot).violations
     rows = [
-        {"check_name": name, "published": rebuilt.published, "at_rebuild": before[name], "after_loads": after[name]}
-        for name in after
+        {"check_name": name, "violations_before": before[name], "violations_after": after[name], "published": published}
+        for name in GATE_CHECKS
     ]
-    return report_rows(spark, rows, "check_name: string, published: boolean, at_rebuild: bigint, after_loads: bigint")
+    return report_rows(
+        spark, rows, "check_name: string, violations_before: bigint, violations_after: bigint, published: boolean"
+    )
+
+
+def apply_corrections(spark: SparkSession, location: str) -> DataFrame:
+    """Publish, reload the settled events that a provider has corrected, and rebuild; one row per reloaded event.
+
+    Its rows and its winners before and after are those of the two rebuilds, whether or not they passed the gate.
+    ``published`` says whether the second one did.
+    """
+    tables = tables_at(spark, location)
+    with scratch_writer(tables) as writer:
+        before = publish.rebuild(writer).candidate
+        run = corrections.apply_corrections(writer, tables)
+    report = _with_result_rows(run.reloaded, run.rebuild.candidate, "visible_rows")
+    for name, rebuilt in (("winners_before", before), ("winners_after", run.rebuild.candidate)):
+        winners = events.event_winners(rebuilt.entries().where("finish_rank = 1"))
+        report = report.join(winners.selectExpr(*EVENT_KEY, f"winners AS {name}"), list(EVENT_KEY), "left")
+    return pick(
+        report.selectExpr("*", f"{run.rebuild.published} AS published"),
+        """feed org_id season_year tournament_id response_id previous_row_count row_count visible_rows winners_before
+        winners_after published""",
+    )
+
+
+def quarantine_then_publish(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
+    """Load all history, withdraw the events that would block the gate and publish the rest; a row per judged event.
+
+    ``published_rows`` is what readers get of an event in the end, and null if the rebuild is blocked all the same.
+    """
+    tables, warehouse = tables_at(spark, location), scratch_warehouse(spark)
+    with warehouse.writing(adopt=tables) as writer:
+        backfill.load_both_feeds(writer, tables, as_of)
+        run = quarantine.quarantine_then_publish(writer)
+    state = warehouse.snapshot()
+    judged = run.judged.join(ledgers.statuses(state, "status"), list(FEED_KEY))
+    published_rows = f"IF({run.rebuild.published}, visible, NULL) AS published_rows"
+    counted = _with_result_rows(judged, PublishedAnalytics(state), "visible")
+    return counted.selectExpr(*FEED_KEY, "violations", "status", "result_rows", published_rows)
 
 
 def backfill_then_rebuild(spark: SparkSession, location: str, as_of: date = AS_OF) -> DataFrame:
@@ -98,6 +141,11 @@ def weekly_refresh(spark: SparkSession, location: str, season: str = SEASON, as_
     )
 
 
+def _with_result_rows(of_events: DataFrame, analytics: Analytics, name: str) -> DataFrame:
+    counts = summarise(analytics.results(), FEED_KEY, f"count(*) AS {name}")
+    return of_events.join(counts, list(FEED_KEY), "left").fillna(0, name)
+
+
 def _visible_results(warehouse: Warehouse) -> tuple[int | None, int | None]:
     """How many player and team results a reader gets now; ``None`` while nothing is published."""
     snapshot = warehouse.snapshot()

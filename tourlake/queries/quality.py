@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
-from tourlake.operators import records, schedules
+from tourlake.operators import dimensions, records, schedules
 from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import pick
 from tourlake.plans import backfill, publish
 from tourlake.plans.analytics import Analytics
 from tourlake.quality import gate, health
 from tourlake.queries.inputs import AS_OF, analytics_at, scratch_writer, tables_at
+from tourlake.scratch import cut_lineage
 
 
 def quality_gate(spark: SparkSession, location: str) -> DataFrame:
@@ -41,6 +42,14 @@ def quality_profile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def country_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """How many of each tour's players and results have a country, and how many others are unlisted or started once."""
+    analytics = analytics_at(spark, location).for_countries()
+    directory = cut_lineage(analytics.directory())
+    countries = dimensions.player_countries(directory, analytics.league_countries())
+    return dimensions.country_coverage(analytics.players(), directory, countries)
+
+
 def unpublished_raw(spark: SparkSession, location: str) -> DataFrame:
     """The raw records that no complete checkpoint covers, with the event that each claims."""
     tables = tables_at(spark, location)

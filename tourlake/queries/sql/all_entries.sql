@@ -1 +1 @@
-SELECT * EXCLUDE (people, rounds_played, player_status) FROM entry_rows
+SELECT * EXCLUDE (people, rounds_played, player_status, feed) FROM entry_rows

@@ -8,7 +8,7 @@ SELECT org_id, season_year, tournament_id, org_id || '/' || season_year || '/' |
         WHEN score_text != '' THEN score_text
         ELSE '—'
     END AS score_label,
-    people, rounds_played, player_status
+    people, rounds_played, player_status, ifnull(feed, 'primary') AS feed
 FROM (
     SELECT *, 'individual' AS entry_type, player_id AS entry_id,
         CASE WHEN player_name IS NOT NULL THEN [player_name] END AS people
