@@ -1,83 +1,108 @@
 """What goes into each export, and in which order. Each returns the columns or datasets it wrote.
 
 An export covers the tours and seasons that its ``analytics`` are scoped to. In the CSV exports, a ``term`` keeps the
-names that contain it, and ``sort_by`` goes before the usual order within each tour, event or player.
+names that contain it, and ``sort_by`` goes first in the order within each tour, event or player.
 """
 
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tourlake import schemas
 from tourlake.functions.numbers import rounded_ratio
-from tourlake.operators import schedules, standings
+from tourlake.operators import events, schedules, standings
 from tourlake.operators.dimensions import with_country
-from tourlake.operators.ordering import Order, desc, sort_columns
+from tourlake.operators.ordering import By, Order, desc, sort_columns
 from tourlake.operators.parsing import Detail
-from tourlake.operators.relational import pick, search
+from tourlake.operators.relational import look_up, only, pick, search
 from tourlake.operators.results import IS_PLAYER
 from tourlake.plans.analytics import Analytics
+from tourlake.scratch import cut_lineage
 from tourlake.session import in_parallel
-from tourlake.sources.exports import write_csv, write_json
+from tourlake.sources.exports import joined_cells, read_sheets, write_csv, write_json
+
+# The views that a reader can export, with the cells that all lines of one sheet share.
+VIEW_SHEETS = {"standings": schemas.TOUR, "leaderboard": schemas.EVENT_KEY, "history": schemas.PLAYER_KEY}
+
+_LEADERBOARD_CELLS = {name: name for name in schemas.EVENT_KEY} | {
+    "tournament": "tournament_name",
+    "date": "event_end_date",
+    "type": "entry_type",
+    "name": "entry_name",
+    "position": "finish_position",
+    "score_to_par": "score_to_par",
+    "score_text": "score_text",
+    "country": f"IF({IS_PLAYER}, country, NULL)",
+    "rounds_played": f"IF({IS_PLAYER}, rounds_played, NULL)",
+    "status": f"IF({IS_PLAYER}, player_status, NULL)",
+}
+_HISTORY_CELLS = (
+    "org_id player_id tournament_name event_end_date player_name finish_position score_to_par rounds_played"
+)
+
+
+@dataclass(frozen=True)
+class ExportedView:
+    """Where a view's sheets were written, and with which cells."""
+
+    view: str
+    folder: str
+    columns: Sequence[str]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The lines as text, each with its ``line_no`` within its sheet."""
+        return read_sheets(spark, self.folder, self.columns, VIEW_SHEETS[self.view])
+
+
+def export_view(
+    analytics: Analytics,
+    view: str,
+    folder: str,
+    *,
+    seasons: Collection[str] | None = None,
+    term: str = "",
+    tour: str | None = None,
+    sort_by: str | None = None,
+    descending: bool | None = None,
+) -> ExportedView:
+    """Write all pages of a view as a reader has scoped, searched and sorted it. Sheets share files or span them.
+
+    Totals, names and season labels are those of the chosen seasons. Average and best finish are career figures, which
+    the standings show only over all seasons. Histories are those of the identified players that the standings would
+    list, newest first, and take no other order.
+    """
+    if view not in VIEW_SHEETS or (view == "history" and sort_by):
+        raise ValueError(f"The views are {', '.join(VIEW_SHEETS)}, of which a history cannot be sorted.")
+    scoped = analytics.within(tours=only(tour), seasons=seasons)
+    if view == "history":
+        lines = _history_lines(scoped, term, ()).where("player_id IS NOT NULL")
+    elif view == "leaderboard":
+        lines = _leaderboard_lines(scoped, term, [By.named(sort_by, bool(descending))] if sort_by else ())
+    else:
+        lines = _standings_lines(scoped, term, [standings.by_column(sort_by, descending)] if sort_by else ())
+        lines = lines if seasons is None else lines.drop("average_finish", "best_finish")
+    return ExportedView(view, folder, _written(lines, folder))
 
 
 def export_standings(analytics: Analytics, folder: str, term: str = "", sort_by: Order = ()) -> list[str]:
     """Every tour's standings, in order of place."""
-    analytics = analytics.for_countries()
-    matches = search(standings.player_totals(analytics.players()), ["player_name"], term)
-    totals = with_country(matches, analytics.countries())
-    lines = totals.orderBy(*sort_columns(("org_id", *sort_by, *standings.STANDINGS_ORDER))).selectExpr(
-        "org_id",
-        "player_name",
-        "country",
-        "seasons",
-        "events_played",
-        "wins",
-        "top_10s",
-        "cuts",
-        f"{rounded_ratio('100 * top_10s', 'events_played', 1)} AS top_10_percent",
-        f"{rounded_ratio('rank_total', 'ranked_starts', 1)} AS average_finish",
-        "best_finish",
-    )
-    write_csv(lines, folder)
-    return lines.columns
+    return _written(_standings_lines(analytics, term, sort_by), folder)
 
 
 def export_leaderboards(analytics: Analytics, folder: str, term: str = "", sort_by: Order = ()) -> list[str]:
     """Every event's players and teams in finishing order; an event is never split over files."""
-    analytics = analytics.for_countries(Detail.ROUNDS_PLAYED)
-    # Teams have no country. Their ids stand in for the missing player id so that they do not pile up on null.
-    entries = analytics.entries(Detail.ROUNDS_PLAYED).selectExpr("* EXCEPT (player_id)", "entry_id AS player_id")
-    order = (*schemas.EVENT_KEY, *sort_by, "finish_rank", f"IF({IS_PLAYER}, entry_name, entry_id)")
-    boards = with_country(search(entries, ["entry_name"], term), analytics.countries()).repartition(*schemas.EVENT_KEY)
-    lines = boards.sortWithinPartitions(*sort_columns(order)).selectExpr(
-        *schemas.EVENT_KEY,
-        "tournament_name AS tournament",
-        "event_end_date AS date",
-        "entry_type AS type",
-        "entry_name AS name",
-        "finish_position AS position",
-        "score_to_par",
-        "score_text",
-        f"IF({IS_PLAYER}, country, NULL) AS country",
-        f"IF({IS_PLAYER}, rounds_played, NULL) AS rounds_played",
-        f"IF({IS_PLAYER}, player_status, NULL) AS status",
-    )
-    write_csv(lines, folder)
-    return lines.columns
+    return _written(_leaderboard_lines(analytics, term, sort_by), folder)
 
 
 def export_player_histories(analytics: Analytics, folder: str, term: str = "", sort_by: Order = ()) -> list[str]:
-    """Every player's results, newest first. A long history runs on into the next file."""
-    results = pick(
-        search(analytics.player_results(), ["player_name"], term),
-        "org_id player_id tournament_name event_end_date player_name finish_position score_to_par rounds_played",
-    )
-    order = sort_columns((*schemas.PLAYER_KEY, *sort_by, desc("event_end_date"), "tournament_name"))
-    # A sort samples its input before it reads it. The rebalance lets both read a shuffle, not the raw JSON.
-    lines = results.hint("rebalance").orderBy(*order)
-    write_csv(lines, folder)
-    return lines.columns
+    """Every player's results, newest first. A long history runs on into the next file.
+
+    A term finds players by their latest name, and keeps their results under earlier names too.
+    """
+    return _written(_history_lines(analytics, term, sort_by), folder)
 
 
 def dashboard_datasets(analytics: Analytics) -> dict[str, DataFrame]:
@@ -98,3 +123,51 @@ def export_dashboard(analytics: Analytics, folder: str) -> list[str]:
         writes = (partial(write_json, rows, f"{folder}/{name}") for name, rows in datasets.items())
         in_parallel(analytics.snapshot.spark, *writes)
     return list(datasets)
+
+
+def _written(lines: DataFrame, folder: str) -> list[str]:
+    write_csv(lines, folder)
+    return lines.columns
+
+
+def _standings_lines(analytics: Analytics, term: str, sort_by: Order) -> DataFrame:
+    analytics = analytics.for_countries()
+    matches = search(standings.player_totals(analytics.players()), ["player_name"], term)
+    totals = with_country(matches, analytics.countries())
+    return totals.orderBy(*sort_columns(("org_id", *sort_by, *standings.STANDINGS_ORDER))).selectExpr(
+        "org_id",
+        "player_name",
+        "country",
+        "seasons",
+        "events_played",
+        "wins",
+        "top_10s",
+        "cuts",
+        f"{rounded_ratio('100 * top_10s', 'events_played', 1)} AS top_10_percent",
+        f"{rounded_ratio('rank_total', 'ranked_starts', 1)} AS average_finish",
+        "best_finish",
+    )
+
+
+def _leaderboard_lines(analytics: Analytics, term: str, sort_by: Order) -> DataFrame:
+    analytics = analytics.for_countries(Detail.ROUNDS_PLAYED)
+    # Teams have no country. Their ids stand in for the missing player id so that they do not pile up on null.
+    entries = analytics.entries(Detail.ROUNDS_PLAYED).selectExpr(
+        "* EXCEPT (player_id)", "entry_id AS player_id", f"{events.SEARCHED_NAMES} AS names"
+    )
+    cells = {name: F.expr(value) for name, value in _LEADERBOARD_CELLS.items()}
+    boards = with_country(search(entries, ["names"], term), analytics.countries()).withColumns(cells)
+    within_event = (*(sort_by or ["finish_rank"]), *events.ENTRY_TIES, joined_cells(boards.select(*cells)))
+    order = sort_columns((*schemas.EVENT_KEY, *within_event))
+    return boards.repartition(*schemas.EVENT_KEY).sortWithinPartitions(*order).select(*cells)
+
+
+def _history_lines(analytics: Analytics, term: str, sort_by: Order) -> DataFrame:
+    starts = analytics.players(Detail.ROUNDS_PLAYED)
+    if term:
+        starts = cut_lineage(starts.drop("rounds"))
+        matches = search(standings.player_totals(starts), ["player_name"], term)
+        starts = look_up(starts, matches, schemas.PLAYER_KEY, "left_semi")
+    order = sort_columns((*schemas.PLAYER_KEY, *sort_by, desc("event_end_date"), *standings.CAREER_ORDER))
+    # A sort samples its input before it reads it. The rebalance lets both read a shuffle, not the raw JSON.
+    return pick(starts.hint("rebalance").orderBy(*order), _HISTORY_CELLS)

@@ -1,15 +1,20 @@
 """Write an export to the shared folder and return it as a consumer would read it; and the SQL surface."""
 
 from collections.abc import Callable, Collection
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake.operators import standings
-from tourlake.operators.relational import summarise, union_all
-from tourlake.plans import exports, sql
+from tourlake.operators.parsing import Detail
+from tourlake.operators.relational import only, pick, report_rows, summarise, union_all
+from tourlake.plans import backfill, exports, publish, sql
 from tourlake.plans.analytics import Analytics
-from tourlake.queries.inputs import MAIN_TOUR, SOME_SEASONS, analytics_at
+from tourlake.plans.dashboard import DashboardExports, Export
+from tourlake.queries.inputs import AS_OF, MAIN_TOUR, SEASON, SOME_SEASONS, analytics_at, scratch_writer, tables_at
 from tourlake.scratch import scratch_folder
+from tourlake.session import in_parallel
 from tourlake.sources.exports import read_csv, read_json
 
 SCORE_LABEL_AUDIT = """
@@ -23,6 +28,13 @@ SCORE_LABEL_AUDIT = """
 _DESCRIBED_FIELDS = (
     "org_id string, season_year string, event_end_date string, latest_event_date string, fetched_at string"
 )
+_DATASET_COUNTS = {
+    "players": "player_rows",
+    "teams": "team_rows",
+    "summaries": "summary_rows",
+    "countries": "country_rows",
+    "freshness": "freshness_rows",
+}
 
 
 def export_standings_csv(spark: SparkSession, location: str) -> DataFrame:
@@ -48,6 +60,37 @@ def export_standings_view_csv(
     return read_csv(spark, folder, exports.export_standings(analytics, folder, term, order))
 
 
+def export_views_csv(
+    spark: SparkSession,
+    location: str,
+    seasons: Collection[str] = SOME_SEASONS,
+    tour: str | None = None,
+    player_term: str = "AN",
+    entry_term: str = "Van",
+) -> DataFrame:
+    """Export three views of a set of seasons as CSV; one row per line as read back, numbered within its sheet.
+
+    The standings of the players that match ``player_term`` go by top-ten rate, a sheet per tour, and their histories
+    newest first, a sheet per player. The entries that match ``entry_term`` go by score, a sheet per event.
+    """
+    choices = {
+        "standings": {"term": player_term, "sort_by": "top_10_rate"},
+        "leaderboard": {"term": entry_term, "sort_by": "score_to_par"},
+        "history": {"term": player_term},
+    }
+
+    def round_trip(typed: Analytics, view: str) -> DataFrame:
+        folder = scratch_folder(spark, "export")
+        written = exports.export_view(typed, view, folder, seasons=seasons, tour=tour, **choices[view])
+        cells = f"concat_ws('|', {', '.join(written.columns)}) AS cells"
+        return written.read(spark).selectExpr(f"'{view}' AS view_name", *exports.VIEW_SHEETS[view], "line_no", cells)
+
+    scoped = analytics_at(spark, location).within(tours=only(tour), seasons=seasons)
+    with scoped.staged(Detail.ROUNDS_PLAYED | Detail.FLAGS) as typed:
+        views = in_parallel(spark, *(partial(round_trip, typed, view) for view in choices))
+    return pick(union_all(*views), "view_name org_id season_year tournament_id player_id line_no cells")
+
+
 def export_leaderboards_csv(spark: SparkSession, location: str) -> DataFrame:
     """Every event's final leaderboard, players and teams, as spreadsheet-safe CSV."""
     return _csv_round_trip(spark, location, exports.export_leaderboards)
@@ -75,12 +118,57 @@ def export_dashboard_json(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def refresh_dashboard_export(
+    spark: SparkSession, location: str, season: str = SEASON, as_of: date = AS_OF
+) -> DataFrame:
+    """Refresh the dashboard's export five times in a warehouse's week; each outcome, and what readers then have.
+
+    The refreshes come at once, after a rebuild, after refreshing the schedules, after loading a season from both
+    feeds, and after a second rebuild. The figures are null while there is no export.
+    """
+    tables, dashboard = tables_at(spark, location), DashboardExports(spark, scratch_folder(spark, "dashboard"))
+    refreshes, contents = [], {}
+    with scratch_writer(tables) as writer:
+        steps = [
+            lambda: None,
+            lambda: publish.rebuild(writer),
+            lambda: backfill.update_schedules(writer, tables, refresh=True),
+            lambda: backfill.load_both_feeds(writer, tables, as_of, backfill.Scope(seasons=[season])),
+            lambda: publish.rebuild(writer),
+        ]
+        for number, step in enumerate(steps, start=1):
+            step()
+            outcome = dashboard.refresh(writer.snapshot)
+            if outcome == "exported":
+                contents = _contents(dashboard, dashboard.current())
+            refreshes.append({"refresh_no": number, "outcome": outcome, **contents})
+    counts = ", ".join(f"{name}: bigint" for name in _DATASET_COUNTS.values())
+    report = report_rows(spark, refreshes, f"refresh_no: int, outcome: string, {counts}, day: int, micros: bigint")
+    return report.selectExpr(
+        "* EXCEPT (day, micros)",
+        "date_from_unix_date(day) AS latest_event_date",
+        "timestamp_micros(micros) AS latest_schedule_at",
+    )
+
+
 def sql_surface(spark: SparkSession, location: str, kind: str = "player") -> DataFrame:
     """Register the analytics for SQL and audit the score labels of one kind of result with a bound statement."""
     sql.register(analytics_at(spark, location))
     return spark.sql(SCORE_LABEL_AUDIT, {"kind": kind})
 
 
+def _contents(dashboard: DashboardExports, export: Export) -> dict:
+    """The records of each dataset of an export, its latest event's day and its latest schedule's time."""
+    fields = "event_end_date date, fetched_at timestamp"
+    records = (dashboard.read(export, name, fields).selectExpr("*", f"'{name}' AS dataset") for name in _DATASET_COUNTS)
+    figures = union_all(*records).selectExpr(
+        *(f"count_if(dataset = '{name}') AS {count}" for name, count in _DATASET_COUNTS.items()),
+        "unix_date(max(event_end_date) FILTER (WHERE dataset = 'players')) AS day",
+        "unix_micros(max(fetched_at)) AS micros",
+    )
+    return figures.first().asDict()
+
+
 def _csv_round_trip(spark: SparkSession, location: str, export: Callable[[Analytics, str], list[str]]) -> DataFrame:
     folder = scratch_folder(spark, "export")
     return read_csv(spark, folder, export(analytics_at(spark, location), folder))
