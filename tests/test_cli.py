@@ -1,5 +1,7 @@
 """The command line, from an empty folder to published reports."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -87,3 +89,21 @@ def test_snapshot_and_directory_loads_warn_of_broken_landing_lines(run, tmp_path
         "Skipped 2 unreadable lines of leaderboard_responses",
         "Skipped 1 unreadable lines of directory_pages",
     ]
+
+
+def test_from_a_bad_correction_to_pages_and_a_dashboard(run, tmp_path, capsys):
+    tables = make.small_season().responded(make.board("472", make.player("3"), make.player("3")))
+    stored, warehouse, pages = tables.write(tmp_path / "tables"), tmp_path / "warehouse", tmp_path / "pages"
+    run("init", warehouse, "--adopt", stored)
+    assert run("corrections", warehouse, stored, "--output", tmp_path / "changes") == 0
+    assert sorted(pq.read_table(tmp_path / "changes")["change"].to_pylist()) == ["changed", "removed"]
+    assert run("corrections", warehouse, stored, "--apply") == 1
+    assert run("dashboard", warehouse, tmp_path / "dashboard") == 1
+    assert run("quarantine", warehouse) == 0
+    assert "player_duplicate_key:1" in capsys.readouterr().out
+    assert run("dashboard", warehouse, tmp_path / "dashboard") == 0
+    assert run("pages", warehouse, pages) == 0
+    assert run("event", pages, "1", "2025", "006") == 0
+    assert json.loads(capsys.readouterr().out)["header"]["event_end_date"] == "2025-01-12"
+    assert run("player", pages, "1", "2", "--output", tmp_path / "history") == 0
+    assert json.loads(capsys.readouterr().out)["events_played"] == pq.read_table(tmp_path / "history").num_rows == 2

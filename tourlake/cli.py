@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators.ordering import By
-from tourlake.plans import backfill, exports, publish, refresh, snapshots, sql
+from tourlake.plans import backfill, corrections, exports, publish, quarantine, refresh, snapshots, sql
+from tourlake.plans.dashboard import DashboardExports
+from tourlake.plans.pages import EventPages, PlayerPages
 from tourlake.queries.catalog import all_queries
 from tourlake.queries.inputs import NothingPublished, analytics_at
 from tourlake.session import build_session
@@ -100,6 +103,24 @@ def _rebuild(spark: SparkSession, args: Arguments) -> bool:
     return refresh.rebuild_only(Warehouse(spark, args.warehouse), args.inbox and _inbox(spark, args)).published
 
 
+def _corrections(spark: SparkSession, args: Arguments) -> bool:
+    """List what providers have changed in settled events, or with --apply reload those events and publish."""
+    warehouse, scope = Warehouse(spark, args.warehouse), backfill.Scope(args.seasons, args.tours)
+    if args.apply:
+        with warehouse.writing() as writer:
+            return corrections.apply_corrections(writer, _inbox(spark, args), scope).rebuild.published
+    _deliver(corrections.find_corrections(warehouse.snapshot(), _inbox(spark, args), scope).changes, args.output)
+    return True
+
+
+def _quarantine(spark: SparkSession, args: Arguments) -> bool:
+    """Withdraw and list the events that fail the gate's checks, then rebuild and publish the rest."""
+    with Warehouse(spark, args.warehouse).writing() as writer:
+        run = quarantine.quarantine_then_publish(writer)
+    _deliver(run.judged.where("violations IS NOT NULL"), args.output)
+    return run.rebuild.published
+
+
 def _audit(spark: SparkSession, args: Arguments) -> bool:
     """Check the published tables against the raw layer as it is now."""
     return publish.audit_published(Warehouse(spark, args.warehouse).snapshot()).passed
@@ -123,6 +144,32 @@ def _export(spark: SparkSession, args: Arguments) -> None:
         exports.export_dashboard(analytics, args.folder)
 
 
+def _dashboard(spark: SparkSession, args: Arguments) -> bool:
+    """Export the dashboard's JSON again if the published data has changed since the last export."""
+    outcome = DashboardExports(spark, args.exports).refresh(Warehouse(spark, args.warehouse).snapshot())
+    log.info("The dashboard's refresh ended as %s", outcome)
+    return outcome != "not_ready"
+
+
+def _pages(spark: SparkSession, args: Arguments) -> None:
+    """Write every event's and every player's page to a new folder."""
+    analytics = analytics_at(spark, args.location).within(tours=args.tours)
+    EventPages.write(analytics, f"{args.folder}/events")
+    PlayerPages.write(analytics, f"{args.folder}/players")
+
+
+def _event(spark: SparkSession, args: Arguments) -> None:
+    """Print one event's page as JSON."""
+    _print_json(EventPages(spark, f"{args.pages}/events").open(args.tour, args.season, args.id))
+
+
+def _player(spark: SparkSession, args: Arguments) -> None:
+    """Print one player's profile as JSON, and show or write their history."""
+    page = PlayerPages(spark, f"{args.pages}/players").open(args.tour, args.id)
+    _print_json(page.profile)
+    _deliver(page.history, args.output)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query."""
     query = all_queries()[args.name]
@@ -164,6 +211,10 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(_ROWS_SHOWN, truncate=False)
 
 
+def _print_json(document: dict | None) -> None:
+    print(json.dumps(document, default=str, ensure_ascii=False))
+
+
 def _parser() -> argparse.ArgumentParser:
     options = {
         "warehouse": {"help": "root folder of the warehouse"},
@@ -174,6 +225,11 @@ def _parser() -> argparse.ArgumentParser:
         "progress": {"help": "folder in which the stream saves its progress"},
         "kind": {"choices": ["dashboard", *_CSV_EXPORTS]},
         "folder": {"help": "new folder to write to"},
+        "exports": {"help": "folder that holds the dashboard's successive exports"},
+        "pages": {"help": "folder that the pages command wrote"},
+        "tour": {"help": "tour or league id"},
+        "season": {"help": "year of the season"},
+        "id": {"help": "of the tournament or player"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
         "statement": {"help": "SQL text, with :name for bound values"},
         "--inbox": {"help": "folder of saved responses"},
@@ -184,6 +240,7 @@ def _parser() -> argparse.ArgumentParser:
         "--seasons": {"nargs": "+", "help": "by default all"},
         "--tours": {"nargs": "+", "help": "tour or league ids, by default all"},
         "--limit": {"type": int, "help": "pending events to attempt per tour and season"},
+        "--apply": {"action": "store_true", "help": "load the corrections instead of listing them"},
         "--retry-failed": {"action": "store_true", "help": "give failed events another chance"},
         "--refresh-schedules": {"action": "store_true", "help": "replace cached schedules with the newest saved"},
         "--bind": {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")},
@@ -206,9 +263,15 @@ def _parser() -> argparse.ArgumentParser:
         _stream: "feed warehouse inbox arrivals progress --format --as-of --refresh-schedules",
         _snapshot: "warehouse inbox --format",
         _rebuild: "warehouse --inbox --format",
+        _corrections: "warehouse inbox --format --seasons --tours --apply --output",
+        _quarantine: "warehouse --output",
         _audit: "warehouse",
         _unlock: "warehouse",
         _export: "kind location folder --tours --seasons --term --sort-by --descending",
+        _dashboard: "warehouse exports",
+        _pages: "location folder --tours",
+        _event: "pages tour season id",
+        _player: "pages tour id --output",
         _query: "name location --season --as-of --set --output",
         _sql: "location statement --bind --output",
     }
