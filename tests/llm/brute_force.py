@@ -184,3 +184,97 @@ def prefix_trie(conversations: dict) -> Counter:
         + (saved[node], hex_digest(",".join(map(str, sorted(ends.get(node, []))))))
         for node, ids in members.items()
     )
+
+
+def toxicity_scores(texts: list[str], confirmed: list[int], prior: float) -> np.ndarray:
+    """Select cues, fit and score with sets and dense matrices. No text may be a near copy of another."""
+
+    def forms(word: str) -> list[str]:
+        bare = re.sub(r"[\W_]", "", word.lower())
+        return [f"{bare} ", *(bare[:length] for length in range(3, min(len(bare), 7) + 1))] if bare else []
+
+    formed = [[forms(word) for word in text.split()] for text in texts]
+    held = [{form for word in text for form in word} for text in formed]
+    holders, hits = (Counter(form for row in rows for form in held[row]) for rows in (range(len(texts)), confirmed))
+    chance = len(confirmed) / len(texts)
+
+    def is_cue(hit: int, total: int) -> bool:
+        evidence = sum(n * np.log(n / total / share) for n, share in ((hit, chance), (total - hit, 1 - chance)) if n)
+        return hit >= 2 and evidence >= 5 and prior * hit / chance >= 0.3 * total and hit > chance * total
+
+    cues = [form for form, hit in hits.items() if is_cue(hit, holders[form])]
+    counted = [[Counter(sum(text[at : at + 150], [])) for at in range(0, len(text) + 1, 75)] for text in formed]
+    windows = [np.array([[min(counts[cue], 3) for cue in cues] + [1] for counts in text]) for text in counted]
+
+    def worst(weights: np.ndarray) -> np.ndarray:
+        return np.array([max(rows, key=lambda row: (row[:-1].any(), row @ weights)) for rows in windows])
+
+    def sigmoid(margins: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-margins))
+
+    def fitted(loss, slope) -> np.ndarray:
+        logit = np.log(prior / (1 - prior))
+        weights, mean, square = np.array([0.5] * len(cues) + [logit - 2]), 0, 0
+        for step in range(1, 13):
+            unlabelled = worst(weights)
+            toxic = unlabelled[confirmed]
+            on_clean = loss(unlabelled @ weights).mean() - prior * loss(toxic @ weights).mean()
+            as_clean = slope(unlabelled @ weights) @ unlabelled / len(texts)
+            as_clean -= prior * slope(toxic @ weights) @ toxic / len(toxic)
+            gradient = np.sign(on_clean) * as_clean - prior * slope(-toxic @ weights) @ toxic / len(toxic)
+            gradient[:-1] += 0.1 * prior / len(toxic) * weights[:-1]
+            mean, square = 0.7 * mean + 0.3 * gradient, square + gradient**2
+            weights = weights - 0.2 * (13 - step) / 12 * mean / (1 - 0.7**step) / (np.sqrt(square / step) + 1e-8)
+            weights = np.array([*np.maximum(weights[:-1], 0), min(weights[-1], logit)])
+        return weights
+
+    bounded = fitted(sigmoid, lambda margins: sigmoid(margins) * sigmoid(-margins))
+    both = (bounded + fitted(lambda margins: np.logaddexp(0, margins), sigmoid)) / 2
+    return sigmoid(worst(both) @ both)
+
+
+def kd_shards(rows: list[tuple], shards: int) -> dict:
+    """The shard of each (id, bytes, point), for points that differ in every dimension."""
+
+    def widths(some: list[tuple]) -> np.ndarray:
+        return np.ptp([point for *_, point in some], axis=0)
+
+    def split(node: list[tuple], first: int, leaves: int) -> dict:
+        if leaves == 1 or not node:
+            return {id: first for id, *_ in node}
+        widest = np.argmax(widths(node) / widths(rows))
+        node = sorted(node, key=lambda row: row[2][widest])
+        sizes = np.array([size for _, size, _ in node])
+        cut = np.sum(sizes.cumsum() - sizes / 2 < sizes.sum() * (leaves // 2) / leaves)
+        return split(node[:cut], first, leaves // 2) | split(node[cut:], first + leaves // 2, leaves - leaves // 2)
+
+    return split(rows, 0, shards)
+
+
+def pattern_spans(text: str | None) -> list[str]:
+    """The secrets that the three patterns find, as kind:start:end."""
+    patterns = {
+        "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        "access": ("(AKIA[A-Z0-9]+)", 20),
+        "hex": ("([0-9a-f]+)", 24),
+    }
+    found = [
+        (hit.start(), f"{kind}:{hit.start()}:{hit.end()}")
+        for kind, (pattern, shortest) in patterns.items()
+        for hit in re.finditer(pattern, text or "")
+        if len(hit[1]) >= shortest
+    ]
+    return [span for _, span in sorted(found, key=lambda pair: pair[0])]
+
+
+def kept_blocks(blocks: list, tree) -> str:
+    """Walk the decision tree for each of a page's text blocks."""
+    has_article, kept = any(block.in_article and not block.in_aside for block in blocks), []
+    for previous, block, following in zip([None, *blocks], blocks, [*blocks[1:], None]):
+        features, node = block._asdict() | {"beside_article": has_article and not block.in_article}, tree
+        for side, other in (("previous", previous), ("next", following)):
+            features |= {f"{side}_{name}": getattr(other, name, 0) for name in ("words", "link_density")}
+        while not isinstance(node, bool):
+            node = node.low if features[node.feature] <= node.threshold else node.high
+        kept += [block.text] * node
+    return "\n\n".join(kept)

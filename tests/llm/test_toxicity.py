@@ -2,10 +2,13 @@ import random
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.texts import edited, some_words, table, with_clashes
-from tourlake.llm import queries, toxicity
+from tourlake.llm import cues, queries, toxicity
+from tourlake.llm.words import split_words
 
 # Made-up insults. Those that begin alike are each too rare to learn alone.
 INSULTS = ["Zorkish!", "quaxhead", *(f"vexwit{a}{b}" for a in "abcdefgh" for b in "abcdefgh")]
@@ -51,14 +54,30 @@ def test_unconfirmed_toxic_texts_are_found_and_clean_ones_spared(spark, corpus,
 
 
 def test_whole_texts_and_unseen_forms_are_scored(spark, model):
-    long = "ba " * 500_000
-    texts = [None, "", " !? ", long, long + "quaxhead zorkish " * 5000, "you VEXWITLING, you vexwitty"]
+    long = "ba " * 750_000
+    texts = [None, "", " !? ", long, f"{long} quaxhead zorkish {long}", "you VEXWITLING, you vexwitty"]
     found = scores(model, table(spark, list(enumerate(texts))))
     assert (found >= 0.3).tolist() == [False] * 4 + [True] * 2
     assert 0 <= found[0] == found[1] == found.min()
     assert scores(model, table(spark, [(1, None)])).tolist() == [found[0]]
 
 
+def test_clean_text_around_a_toxic_one_does_not_hide_it(spark, corpus, model):
+    chance = random.Random(13)
+    around = (" ".join(some_words(chance, count)) for _ in range(500) for count in (chance.randint(0, 300), 5000))
+    padded = [(id, f"{next(around)} {text} {next(around)}") for id, text in corpus[1000:]]
+    rejected = scores(model, table(spark, padded)) >= 0.3
+    is_toxic = np.arange(1000, 1500) % 5 == 0
+    assert rejected[is_toxic].mean() >= 0.97 and rejected[~is_toxic].mean() <= 0.01
+
+
+def test_scores_are_those_of_a_plain_fit_over_all_texts(many_partitions, corpus):
+    rows, toxic = corpus[:600], range(0, 400, 5)
+    docs, ids = table(many_partitions, rows), table(many_partitions, [(id,) for id in toxic], "doc_id long")
+    expected = brute_force.toxicity_scores([text for _, text in rows], list(toxic), PRIOR)
+    assert scores(toxicity.fit_toxicity_model(docs, ids, PRIOR), docs) == pytest.approx(expected, abs=1e-6)
+
+
 def test_every_significant_cue_is_kept(spark, corpus):
     # The insults are made up for the test. Each is in six of a hundred otherwise unrelated texts.
     chance, toxic = random.Random(15), {id: [] for id in range(2000, 2100)}
@@ -69,7 +88,7 @@ def test_every_significant_cue_is_kept(spark, corpus):
     rows = [*(row for row in corpus if row[0] % 5), *((id, " ".join(words)) for id, words in toxic.items())]
     confirmed = table(spark, [(id,) for id in toxic], "doc_id long")
     model = toxicity.fit_toxicity_model(table(spark, rows), confirmed, len(toxic) / len(rows))
-    assert {f"{insult} " for insult in insults} <= set(model.cues)
+    assert model.is_cue(insults).all()
 
 
 @pytest.mark.parametrize("edits", [0, 5], ids=["exact", "near"])
@@ -83,7 +102,7 @@ def test_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark, corpu
     rejected = scores(model, table(spark, corpus[500:])) >= 0.3
     is_toxic = np.arange(500, 1500) % 5 == 0
     assert rejected[is_toxic].mean() >= 0.97 and rejected[~is_toxic].mean() <= 0.01
-    assert not {f"{word} " for word in long[:1500]} & set(model.cues)
+    assert not model.is_cue(long[:1500]).any()
 
 
 def test_labelled_copies_do_not_move_the_class_prior(spark, corpus):
@@ -97,32 +116,39 @@ def test_labelled_copies_do_not_move_the_class_prior(spark, corpus):
         return queries.toxicity_model(table(spark, docs), table(spark, labels, "doc_id long, toxic int"))
 
     few, many = fitted(12), fitted(900)
-    assert many.cues == few.cues and many.bias == pytest.approx(few.bias, abs=0.05)
+    assert np.array_equal(many.cues, few.cues) and many.bias == pytest.approx(few.bias, abs=0.05)
 
 
 def test_the_sample_does_not_depend_on_the_layout(spark, corpus, confirmed):
     first, second = (
-        toxicity.fit_toxicity_model(
-            table(spark, rows), table(spark, confirmed, "doc_id long"), PRIOR, max_confirmed=40, max_unlabelled=300
-        )
+        toxicity.fit_toxicity_model(table(spark, rows), table(spark, confirmed, "doc_id long"), PRIOR, max_confirmed=40)
         for rows in (corpus, corpus[::-1])
     )
-    assert first.cues == second.cues and first.weights == pytest.approx(second.weights)
+    assert np.array_equal(first.cues, second.cues) and first.weights == pytest.approx(second.weights)
 
 
 @pytest.mark.parametrize("loss", [toxicity.sigmoid_loss, toxicity.log_loss])
 @pytest.mark.parametrize("unlabelled_margin, sign", [(1.0, 1), (-9.0, -1)], ids=["plain", "overfitted"])
 def test_a_negative_risk_on_clean_text_is_not_followed(loss, unlabelled_margin, sign):
-    margins, is_confirmed = np.array([3.0, unlabelled_margin]), np.array([True, False])
+    # A confirmed and an unlabelled text, each with a cue of its own, whose weight is then the text's margin.
+    margins, windows = np.array([3.0, unlabelled_margin]), cues.Windows(*[np.arange(2)] * 3, counts=np.ones(2))
 
     def risk(margins: np.ndarray) -> float:
         on_clean = loss(margins)[0][1] - PRIOR * loss(margins)[0][0]
         return PRIOR * loss(-margins)[0][0] + abs(on_clean)
 
-    slopes = toxicity.risk_slopes(margins, is_confirmed, ~is_confirmed, PRIOR, loss)
+    slopes = toxicity.corrected_slopes(toxicity.risk_terms(windows, np.array([-PRIOR, 1]), np.append(margins, 0), loss))
     assert np.sign(slopes[1]) == sign
     differences = [(risk(margins + step) - risk(margins)) / 1e-6 for step in 1e-6 * np.eye(2)]
-    assert slopes == pytest.approx(differences, abs=1e-5)
+    assert slopes == pytest.approx([*differences, sum(differences)], abs=1e-5)
+
+
+def test_near_copies_share_most_signatures_and_other_texts_none():
+    chance = random.Random(18)
+    original = rare_words(chance, 400)
+    texts = [original, edited(chance, original, 2), original[:3] + rare_words(chance, 9), original[:2], []]
+    first, *others = cues.signatures(split_words(pa.array(map(" ".join, texts))))
+    assert [2 * np.sum(first == other) // cues.SIGNATURES > 0 for other in others] == [True, False, False, False]
 
 
 @pytest.mark.parametrize(

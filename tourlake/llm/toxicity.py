@@ -4,67 +4,61 @@ Unlabelled text is toxic at a known rate, the class prior. So the risk on clean
 minus the prior times that on the confirmed texts. A model that overfits drives this estimate below zero, and the
 non-negative estimator (Kiryo, Niu, du Plessis and Sugiyama, 2017) then steps back instead of following it.
 
-The features are the rates of cues: words and word beginnings that are significantly more common in confirmed texts.
-Spark counts and selects them. A cue can only raise a score, so no word makes up for an insult.
+The features are counts of cues: words and word beginnings that are significantly more common in confirmed texts. A
+text is as toxic as its worst window, and a cue can only raise a score, so no amount of clean text hides a passage.
 
-A group of exact or near copies counts as one text. Otherwise every word of a much copied toxic text would be a cue.
+Spark counts the cues over all texts and, at every step of the fit, sums the risk and its slopes over all texts. No
+text of the corpus is shuffled, and whatever is collected has at most one row per slot of a filter of fixed size.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tourlake.llm import words
-from tourlake.llm.frames import Save, fingerprint, readable, saved_stages
-from tourlake.llm.jaccard import jaccard_join
-
-_STEM_LENGTHS = (3, 4, 5, 6, 7)
-# A cue needs this log-likelihood ratio against chance, and this estimated share of its texts must be toxic.
-_LEAST_EVIDENCE, _LEAST_PURITY = 5, 0.3
-# Rates are per hundred words and at most 1. Texts count as this many words longer, which tempers very short ones.
-_EXTRA_WORDS = 30
-_STEPS, _LEARNING_RATE, _START_WEIGHT, _WEIGHT_DECAY = 300, 0.2, 2.0, 0.1
-# More ids than this are joined by shuffle, with the same result.
-_BROADCAST_IDS = 1_000_000
-
-# From scores to the loss of calling those texts clean, and its slope.
-Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-
 
-class Rates(NamedTuple):
-    """A sparse matrix: text ``rows[i]`` has cue ``columns[i]`` at rate ``values[i]``."""
+from tourlake.llm import cues, words
+from tourlake.llm.cues import Copies, FormSet, Windows
+from tourlake.llm.frames import fingerprint, readable, saved_stages
 
-    rows: np.ndarray
-    columns: np.ndarray
-    values: np.ndarray
+# A cue is in this many confirmed texts, has this log-likelihood ratio against chance, and this estimated share of its
+# texts is toxic.
+_LEAST_HITS, _LEAST_EVIDENCE, _LEAST_PURITY = 2, 5, 0.3
+# All copies of an unlabelled text together weigh one text, or this share of the corpus if that is more.
+_GROUP_SHARE = 1e-4
+_STEPS, _LEARNING_RATE, _MOMENTUM, _WEIGHT_DECAY = 12, 0.2, 0.7, 0.1
+_START_WEIGHT, _START_BELOW_PRIOR = 0.5, 2.0
+_FORMS_PER_MERGE = 2_000_000
 
-    def times(self, weights: np.ndarray, texts: int) -> np.ndarray:
-        return np.bincount(self.rows, self.values * weights[self.columns], texts)
+# From margins to the loss of calling those texts clean, and its slope.
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model over ``cues``. A cue that ends in a space is a whole word, any other a word's beginning."""
+    """A linear model of a window, with a weight for each column of ``cues``."""
 
-    cues: tuple[str, ...]
+    cues: FormSet
     weights: np.ndarray
     bias: float
 
+    def is_cue(self, whole_words: Iterable[str]) -> np.ndarray:
+        return self.cues.columns(cues.hash_forms(pa.array([f"{word} " for word in whole_words]))) >= 0
+
     def score(self, text: str | Column) -> Column:
-        """A score from 0 to 1 for each whole text. A null or empty text has no cue, and so the lowest score."""
+        """A score from 0 to 1 for each whole text, of any length that a task can hold. Equal texts tie exactly.
+
+        A null or empty text has no cue, and so the lowest score.
+        """
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            cues, margins = pa.array(self.cues, pa.string()), np.full(len(texts), self.bias)
+            margins = np.full(len(texts), self.bias)
             for part in words.slices(texts):
-                margins[part] += cue_rates(texts[part], cues).times(self.weights, len(texts[part]))
+                found = words.split_words(texts[part])
+                margins[part] += cues.windows_of(found, self.cues).worst(self.weights, len(found.lengths))[0]
             return pa.array(_sigmoid(margins))
 
         return toxicity(readable(text))
@@ -79,43 +73,48 @@ def fit_toxicity_model(
     id: str = "doc_id",
     text: str = "text",
     max_confirmed: int = 10_000,
-    max_unlabelled: int = 50_000,
     seed: int = 0,
 ) -> ToxicityModel:
-    """Learn from the ``docs`` whose ``id`` is in ``confirmed``, with all of ``docs`` as the unlabelled text.
+    """Learn from the ``docs`` whose ``id`` is in ``confirmed``, with every row of ``docs`` as unlabelled text.
 
-    Texts that ``jaccard_join`` connects are one group and count once, as a confirmed text if one of them is.
-    ``prior`` is the share of the groups that is toxic. To have it estimated from all labelled groups, give the ids
-    of texts labelled ``clean`` instead.
+    ``prior`` is the share of the texts that is toxic. To have it estimated from the labels, give the ids of texts
+    labelled ``clean`` instead. At most ``max_confirmed`` confirmed texts, drawn by seeded hash, are the positives.
 
-    The fit uses a sample, by seeded hash of the id, of at most ``max_confirmed`` confirmed groups and the groups of
-    at most ``max_unlabelled`` distinct texts. Every significant cue is kept, and only the sample's rates of them are
-    collected. Rows that only share an id are different texts with one label, and rows without an id are not learned
-    from. With no confirmed text or no cue there is nothing to hold against any text, and all score 0. Other input
-    columns are not read.
+    Copies and near copies are told by min-hash signatures. A labelled group of them counts once, as confirmed if one
+    of them is, and ties go to the smallest id; otherwise every word of a much copied toxic text would be a cue. An
+    unlabelled group is weighted down so that it cannot sway the fit. Rows that only share an id are different texts
+    with one label, and rows without an id are unlabelled. With no confirmed text or no cue there is nothing to hold
+    against any text, and all score 0. Other input columns are not read.
     """
     if (prior is None) == (clean is None):
         raise ValueError("Give either the class prior or the clean ids to estimate it from.")
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The class prior must lie between 0 and 1.")
-    named = docs.select(F.col(id).alias("id"), readable(text).alias("text")).where("id IS NOT NULL")
-    texts = named.withColumn("key", fingerprint("text"))
-    labels = confirmed.select(F.col(id).alias("id"), F.lit(True).alias("toxic"))
+    texts = docs.select(F.col(id).alias("id"), readable(text).alias("text")).withColumn("key", fingerprint("text"))
+    labels = confirmed.select(F.col(id).alias("id"), F.lit(False).alias("clean"))
     if clean is not None:
-        labels = labels.union(clean.select(id, F.lit(False)))
+        labels = labels.union(clean.select(id, F.lit(True)))
     with saved_stages(docs.sparkSession) as save:
-        groups = save(_copy_groups(texts, save(_candidates(texts, labels, max_unlabelled, seed, save))))
+        signed = save(texts.select("id", "key", _signatures("text").alias("signatures")))
+        labelled = save(_first_of_copies(signed.join(labels, "id")))
         if prior is None:
-            [(prior,)] = groups.selectExpr("(count_if(confirmed) + 1) / (count_if(labelled) + 2)").collect()
-        sample = save(_sample(texts, groups, max_confirmed, seed, save))
-        cues = _select_cues(sample, prior)
-        if not cues:
-            return ToxicityModel((), np.zeros(0), -np.inf)
-        rates, *roles = _collect_rates(sample, cues)
-    # The bounded sigmoid loss gives up on hard examples and the logistic loss strains for them, so they are averaged.
-    fits = [minimise_risk(rates, len(cues), *roles, prior, loss) for loss in (sigmoid_loss, log_loss)]
-    *weights, bias = np.mean(fits, axis=0)
-    return ToxicityModel(cues, np.array(weights), float(bias))
+            [(prior,)] = labelled.selectExpr("(count_if(NOT clean) + 1) / (count(*) + 2)").collect()
+        drawn = labelled.where("NOT clean").orderBy(F.xxhash64(F.lit(seed), "id"), "key").limit(max_confirmed)
+        positives = save(texts.join(F.broadcast(drawn), ["id", "key"], "left_semi").select("text").distinct())
+        copies, n_positives = _heavy_copies(signed), positives.count()
+
+        hits = save(_form_counts(positives).where(f"form IS NOT NULL AND texts >= {_LEAST_HITS}"))
+        holders = save(_form_counts(texts, copies, _form_set(hits)))
+        [(total,)] = holders.where("form IS NULL").agg(F.zeroifnull(F.sum("texts"))).collect()
+        found = _form_set(_telling_forms(hits, holders, n_positives, total, prior))
+        if not len(found.slots):
+            return ToxicityModel(found, np.zeros(0), -np.inf)
+        as_toxic = _examples(positives, found, clean_share=-prior / n_positives)
+        examples = save(as_toxic.union(_examples(texts, found, clean_share=1 / total, copies=copies)))
+        # The bounded sigmoid loss gives up on hard examples and the logistic loss strains for them, so both are fitted.
+        losses, decay = (sigmoid_loss, log_loss), _WEIGHT_DECAY * prior / n_positives
+        *weights, bias = minimise_risk(examples, len(found.slots), prior, decay, losses).mean(axis=0)
+    return ToxicityModel(found, np.array(weights), float(bias))
 
 
 def sigmoid_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,139 +126,149 @@ def log_loss(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.logaddexp(0, margins), _sigmoid(margins)
 
 
-def risk_slopes(
-    margins: np.ndarray, is_confirmed: np.ndarray, is_unlabelled: np.ndarray, prior: float, loss: Loss
-) -> np.ndarray:
-    """The slope of the risk along each text's margin. A negative risk on clean text is pushed back up to zero."""
-    toxic_share = prior * is_confirmed / is_confirmed.sum()
-    clean_share = is_unlabelled / is_unlabelled.sum() - toxic_share
-    (as_clean, clean_slopes), (_, toxic_slopes) = loss(margins), loss(-margins)
-    return np.copysign(1, clean_share @ as_clean) * clean_share * clean_slopes - toxic_share * toxic_slopes
+def risk_terms(windows: Windows, clean_shares: np.ndarray, parameters: np.ndarray, loss: Loss) -> np.ndarray:
+    """What some texts add to the risk on clean and on toxic text: the slope along each parameter, then the risk.
 
-
-def minimise_risk(
-    rates: Rates, cues: int, is_confirmed: np.ndarray, is_unlabelled: np.ndarray, prior: float, loss: Loss
-) -> np.ndarray:
-    """The cues' weights and then the bias, by full-batch Adam. A text without cues stays at or below the prior."""
-    parameters = np.append(np.full(cues, _START_WEIGHT), _logit(prior))
-    mean, square = np.zeros((2, cues + 1))
-    decay = _WEIGHT_DECAY * prior / is_confirmed.sum()
+    An unlabelled text has a positive share in the risk on clean text. A confirmed one has a negative share there,
+    and as large a positive one in the risk on toxic text. The parameters are the cues' weights and the bias.
+    """
+    sums, in_worst = windows.worst(parameters[:-1], len(clean_shares))
+    terms = []
+    for sign, shares in ((1, clean_shares), (-1, np.maximum(-clean_shares, 0))):
+        losses, slopes = loss(sign * (sums + parameters[-1]))
+        slopes = sign * shares * slopes
+        by_entry = in_worst * windows.counts * slopes[windows.owners[windows.rows]]
+        by_cue = np.bincount(windows.columns, by_entry, len(parameters) - 1)
+        terms.append(np.append(by_cue, [slopes.sum(), shares @ losses]))
+    return np.array(terms)
+
+
+def corrected_slopes(terms: np.ndarray) -> np.ndarray:
+    """The gradient from the ``risk_terms`` of all texts. A negative risk on clean text is pushed back up to zero."""
+    on_clean, on_toxic = terms
+    return np.copysign(1, on_clean[-1]) * on_clean[:-1] + on_toxic[:-1]
+
+
+def minimise_risk(examples: DataFrame, columns: int, prior: float, decay: float, losses: Sequence[Loss]) -> np.ndarray:
+    """For each loss the parameters, by full-batch Adam. A text without cues stays at or below the prior."""
+    logit = np.log(prior / (1 - prior))
+    parameters = np.tile(np.append(np.full(columns, _START_WEIGHT), logit - _START_BELOW_PRIOR), (len(losses), 1))
+    lowest, highest = np.append(np.zeros(columns), -np.inf), np.append(np.full(columns, np.inf), logit)
+    mean, square = np.zeros((2, *parameters.shape))
     for step in range(1, _STEPS + 1):
-        weights, bias = parameters[:-1], parameters[-1]
-        slopes = risk_slopes(rates.times(weights, len(is_confirmed)) + bias, is_confirmed, is_unlabelled, prior, loss)
-        by_cue = np.bincount(rates.columns, rates.values * slopes[rates.rows], cues)
-        gradient = np.append(by_cue + decay * weights, slopes.sum())
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        moved = parameters - _LEARNING_RATE * (1 - step / _STEPS) * direction
-        parameters = np.append(np.maximum(moved[:-1], 0), min(moved[-1], _logit(prior)))
+        gradient = np.array([corrected_slopes(terms) for terms in _summed_terms(examples, parameters, losses)])
+        gradient[:, :-1] += decay * parameters[:, :-1]
+        mean, square = _MOMENTUM * mean + (1 - _MOMENTUM) * gradient, square + gradient**2
+        direction = mean / (1 - _MOMENTUM**step) / (np.sqrt(square / step) + 1e-8)
+        parameters = np.clip(parameters - _LEARNING_RATE * (1 - (step - 1) / _STEPS) * direction, lowest, highest)
     return parameters
 
 
-def cue_rates(texts: pa.Array, cues: pa.Array) -> Rates:
-    found = words.split_words(texts)
-    columns = pc.index_in(_forms(found.vocabulary), cues).fill_null(-1).to_numpy()
-    rows, columns, counts = _count_forms(found, columns)
-    return Rates(rows, columns, np.minimum(100 * counts / (found.lengths[rows] + _EXTRA_WORDS), 1))
+def _summed_terms(examples: DataFrame, parameters: np.ndarray, losses: Sequence[Loss]) -> np.ndarray:
+    """Each loss's ``risk_terms``, summed within partitions and then parameter by parameter across them."""
+    names = [f"{side}{number}" for number in range(len(losses)) for side in ("clean", "toxic")]
 
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), parameters.shape[1] + 1))
+        for batch in batches:
+            for row in zip(*batch.columns):
+                shares, *windows = (cell.values.to_numpy() for cell in row)
+                sums += np.vstack([risk_terms(Windows(*windows), shares, *fit) for fit in zip(parameters, losses)])
+        touched = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([touched, *sums[:, touched]], ["term", *names])
 
-def _forms(vocabulary: pa.Array) -> pa.Array:
-    """All words in lower case without punctuation, then all their stems of each length; null where there is none."""
-    bare = pc.replace_substring_regex(pc.utf8_lower(vocabulary.cast(pa.string())), r"[^\pL\pM\pN]+", "")
-    lengths = pc.utf8_length(bare)
-    whole = pc.if_else(pc.greater(lengths, 0), pc.binary_join_element_wise(bare, " ", ""), None)
-    stems = (pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(bare, 0, n), None) for n in _STEM_LENGTHS)
-    return pa.concat_arrays([whole, *stems])
+    partial_sums = examples.mapInArrow(sum_partition, ", ".join(["term long", *(f"{name} double" for name in names)]))
+    terms, *sums = (column.to_numpy() for column in partial_sums.groupBy("term").sum(*names).toArrow().columns)
+    total = np.zeros((len(names), parameters.shape[1] + 1))
+    total[:, terms] = sums
+    return total.reshape(len(losses), 2, -1)
 
 
-def _count_forms(found: words.Words, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts, columns and how often they meet, given the column of each entry of ``_forms`` or -1 for none."""
-    owners, pairs = words.owners(found.lengths), []
-    for of_word in np.split(columns, len(_STEM_LENGTHS) + 1):
-        of_token = of_word[found.ids]
-        pairs.append(owners[of_token >= 0] << 32 | of_token[of_token >= 0])
-    distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-    return distinct >> 32, distinct & 0xFFFFFFFF, counts
+def _signatures(text: str) -> Column:
+    @F.arrow_udf("array<long>")
+    def sign(texts: pa.Array) -> pa.Array:
+        lowest = np.concatenate([cues.signatures(words.split_words(texts[part])) for part in words.slices(texts)])
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * cues.SIGNATURES, lowest.ravel())
 
+    return sign(text)
 
-def _candidates(texts: DataFrame, labels: DataFrame, max_unlabelled: int, seed: int, save: Save) -> DataFrame:
-    """The key, smallest id and roles of each distinct text that has a label or is drawn as unlabelled."""
-    copies = texts.select("id", "key").join(labels, "id", "left").groupBy("key")
-    roles = F.expr("count_if(toxic) > 0 AS confirmed"), F.expr("count(toxic) > 0 AS labelled")
-    distinct = save(copies.agg(F.min("id").alias("id"), *roles))
-    drawn = _draw(distinct, max_unlabelled, seed)
-    marked = distinct.join(drawn, "key", "left").withColumn("unlabelled", F.isnotnull("drawn"))
-    return marked.where("labelled OR unlabelled").drop("drawn")
 
+def _first_of_copies(labelled: DataFrame) -> DataFrame:
+    """The texts that are the first, confirmed ones before clean ones, to have most of their signatures."""
+    by_signature = labelled.withColumn("signature", F.explode("signatures")).groupBy("signature")
+    firsts = by_signature.agg(F.min(F.struct("clean", "id", "key")).alias("text")).groupBy("text").count()
+    return firsts.where(2 * F.col("count") > cues.SIGNATURES).select("text.*")
 
-def _copy_groups(texts: DataFrame, candidates: DataFrame) -> DataFrame:
-    """One candidate for each group of near copies, a confirmed one if there is any, with the roles of them all."""
-    ids = candidates.select("id")
-    chosen = texts.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "id", "left_semi")
-    groups = candidates.join(jaccard_join(chosen, id="key"), "key").groupBy("component_id")
-    member = F.expr("min_by(struct(id, key), struct(NOT confirmed, id, key)) AS member")
-    roles = ("confirmed", "labelled", "unlabelled")
-    return groups.agg(member, *(F.bool_or(role).alias(role) for role in roles)).select("member.*", *roles)
 
+def _heavy_copies(signed: DataFrame) -> Copies:
+    """Whatever the corpus, fewer than ``SIGNATURES / _GROUP_SHARE`` signatures can be this frequent."""
+    heaviest = max(_GROUP_SHARE * signed.count(), 1.0)
+    counts = signed.select(F.explode("signatures").alias("signature")).groupBy("signature").count()
+    heavy = counts.where(F.col("count") > heaviest).toArrow().sort_by("signature")
+    return Copies(heavy["signature"].to_numpy(), heaviest / heavy["count"].to_numpy())
 
-def _sample(texts: DataFrame, groups: DataFrame, max_confirmed: int, seed: int, save: Save) -> DataFrame:
-    """Draw the ids first. Their number is bounded, so they are broadcast and only the drawn texts are shuffled."""
-    marked = groups.join(_draw(groups.where("confirmed"), max_confirmed, seed), "key", "left")
-    drawn = marked.where("drawn OR unlabelled")
-    roles = save(drawn.select("id", "key", F.isnotnull("drawn").alias("confirmed"), "unlabelled"))
-    return texts.join(F.broadcast(roles), ["id", "key"]).dropDuplicates(["key"])
 
+def _weighed(batches: Iterator[pa.RecordBatch], copies: Copies | None) -> Iterator[tuple[words.Words, np.ndarray]]:
+    for batch in batches:
+        for part in words.slices(batch["text"]):
+            found = words.split_words(batch["text"][part])
+            yield found, copies.weigh(found) if copies else np.ones(len(found.lengths))
 
-def _draw(rows: DataFrame, size: int, seed: int) -> DataFrame:
-    return rows.orderBy(F.xxhash64(F.lit(seed), "id"), "key").limit(size).select("key", F.lit(True).alias("drawn"))
 
-
-def _select_cues(sample: DataFrame, prior: float) -> tuple[str, ...]:
-    """All forms that lean significantly towards the confirmed texts, by a binomial likelihood ratio."""
+def _form_counts(texts: DataFrame, copies: Copies | None = None, among: FormSet | None = None) -> DataFrame:
+    """Each ``form`` with the weight of the ``texts`` that have it. The null form has that of all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in words.slices(batch["text"])):
-            found = words.split_words(part["text"])
-            forms = _forms(found.vocabulary).dictionary_encode()
-            rows, columns, _ = _count_forms(found, forms.indices.fill_null(-1).to_numpy())
-            in_role = {role: part[role].to_numpy(zero_copy_only=False)[rows] for role in ("confirmed", "unlabelled")}
-            counts = {role: np.bincount(columns[has], minlength=len(forms.dictionary)) for role, has in in_role.items()}
-            yield pa.record_batch({"cue": forms.dictionary, "texts": np.bincount(columns), **counts})
-
-    texts, confirmed, unlabelled = sample.selectExpr("count(*)", "count_if(confirmed)", "count_if(unlabelled)").first()
-    if not 0 < confirmed < texts:
-        return ()
-    counts = sample.mapInArrow(count, "cue string, texts long, confirmed long, unlabelled long")
-    totals = counts.groupBy("cue").sum("texts", "confirmed", "unlabelled").toDF(*counts.columns)
-    holders, hits, chance = F.col("texts"), F.col("confirmed"), confirmed / texts
+        def merged(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+            sums = pa.concat_tables(parts).group_by("form", use_threads=False).aggregate([("texts", "sum")])
+            return sums.select(["form", "texts_sum"]).rename_columns(["form", "texts"]).to_batches()
+
+        parts = []
+        for found, weights in _weighed(batches, copies):
+            forms, counts = cues.holders(found, weights, among)
+            forms = pa.concat_arrays([pa.array(forms), pa.nulls(1, pa.int64())])
+            parts.append(pa.table({"form": forms, "texts": np.append(counts, weights.sum())}))
+            if sum(map(len, parts)) > _FORMS_PER_MERGE:
+                yield from merged(parts)
+                parts = []
+        yield from parts and merged(parts)
+
+    counts = texts.select("text").mapInArrow(count, "form long, texts double")
+    return counts.groupBy("form").agg(F.sum("texts").alias("texts"))
+
+
+def _telling_forms(in_positives: DataFrame, in_all: DataFrame, positives: int, total: float, prior: float) -> DataFrame:
+    """All forms that lean significantly towards the confirmed texts, by a binomial likelihood ratio."""
+    if not 0 < positives < total:
+        return in_positives.limit(0)
+    hits, holders, chance = F.col("hits"), F.greatest("hits", "texts"), positives / total
     evidence = sum(
         F.zeroifnull(seen * F.log(seen / holders / expected))
         for seen, expected in ((hits, chance), (holders - hits, 1 - chance))
     )
-    is_pure = prior * hits / confirmed >= _LEAST_PURITY * F.col("unlabelled") / unlabelled
-    telling = totals.where(is_pure & (hits > chance * holders) & (evidence >= _LEAST_EVIDENCE))
-    return tuple(row.cue for row in telling.orderBy(evidence.desc(), "cue").collect())
+    is_pure = prior * hits / positives >= _LEAST_PURITY * holders / total
+    counted = in_positives.withColumnRenamed("texts", "hits").join(in_all, "form")
+    return counted.where(is_pure & (hits > chance * holders) & (evidence >= _LEAST_EVIDENCE))
 
 
-def _collect_rates(sample: DataFrame, cues: tuple[str, ...]) -> tuple[Rates, np.ndarray, np.ndarray]:
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in words.slices(batch["text"])):
-            rows, *entries = cue_rates(part["text"], pa.array(cues, pa.string()))
-            bounds = words.offsets(np.bincount(rows, minlength=part.num_rows))
-            columns, values = (pa.ListArray.from_arrays(bounds, entry) for entry in entries)
-            yield part.drop_columns("text").append_column("columns", columns).append_column("values", values)
+def _form_set(forms: DataFrame) -> FormSet:
+    bits = " | ".join(f"shiftleft(1L, int((form >> {shift}) & 63))" for shift in cues.BIT_SHIFTS)
+    slots = forms.groupBy(F.pmod("form", 1 << cues.SLOT_BITS).alias("slot")).agg(F.expr(f"bit_or({bits})"))
+    return FormSet(*(column.to_numpy() for column in slots.toArrow().sort_by("slot").columns))
 
-    schema = StructType([*sample.drop("text").schema, *StructType.fromDDL("columns array<long>, values array<double>")])
-    rated = sample.mapInArrow(rate, schema).select("key.*", "confirmed", "unlabelled", "columns", "values")
-    table = rated.toArrow().sort_by([("high", "ascending"), ("low", "ascending")])
-    columns, values = (pc.list_flatten(table[name]).to_numpy() for name in ("columns", "values"))
-    rows = words.owners(pc.list_value_length(table["columns"]).to_numpy())
-    return Rates(rows, columns, values), table["confirmed"].to_numpy(), table["unlabelled"].to_numpy()
 
+def _examples(texts: DataFrame, found_cues: FormSet, clean_share: float, copies: Copies | None = None) -> DataFrame:
+    """One row for every few megabytes of text: each text's share in the risk on clean text, and their windows."""
+    names = ["clean_shares", *Windows._fields]
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found, weights in _weighed(batches, copies):
+            arrays = (clean_share * weights, *cues.windows_of(found, found_cues))
+            yield pa.record_batch([pa.ListArray.from_arrays([0, len(array)], array) for array in arrays], names)
+
+    schema = ", ".join(["clean_shares array<double>", *(f"{name} array<long>" for name in Windows._fields)])
+    return texts.select("text").mapInArrow(describe, schema)
 
 
-def _logit(probability: float) -> float:
-    return float(np.log(probability / (1 - probability)))
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
