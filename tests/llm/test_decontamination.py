@@ -14,7 +14,8 @@ QUESTION = "A train leaves the northern station at noon and travels east at sixt
 @pytest.mark.parametrize("broadcast_words", [1000, 0], ids=["broadcast", "shuffled"])
 def test_overlaps_are_those_of_brute_force(many_partitions, broadcast_words):
     chance = random.Random(8)
-    items = [some_words(chance, length) for length in (6, 9, 10, 11, 12, 13, 14, 30, 45)] + [["ha"] * 40]
+    items = [some_words(chance, length) for length in (1, 2, 5, 6, 9, 10, 11, 12, 13, 14, 30, 45)]
+    items += [["ha"] * 40, items[2], items[-1]]
     docs = []
     for id in range(120):
         passage = [word if chance.random() > id / 300 else "other" for word in chance.choice(items)]
@@ -31,19 +32,27 @@ def test_overlaps_are_those_of_brute_force(many_partitions, broadcast_words):
 
 def test_each_row_is_judged_by_its_own_whole_text(spark):
     disguised = QUESTION.upper().replace(" ", "### |\n").replace("NOON", "dawn").replace("SIXTY", "ten")
-    leaks = [(1, "filler " * 50_000 + QUESTION), (2, disguised), (2, disguised), (None, QUESTION)]
-    clean = [(2, "same id"), (None, "no id"), (3, None), (4, ""), (5, QUESTION[:44]), (6, "yes or no")]
+    leaks = [(1, "filler " * 50_000 + QUESTION), (2, disguised), (2, disguised), (None, QUESTION), (6, "Yes or no?")]
+    clean = [(2, "same id"), (None, "no id"), (3, None), (4, ""), (5, QUESTION[:44]), (7, "yes or maybe no")]
     docs = with_clashes(table(spark, leaks + clean), "key", "words", "seed", "overlaps", "given")
     items = [(8, QUESTION + "?"), (7, QUESTION), (9, None), (10, ""), (None, "yes or no")]
     benchmark = with_clashes(table(spark, items, ITEMS), "item", "doc_id")
     flagged = flag_contaminated(docs, benchmark).collect()
     assert len(flagged) == len(leaks + clean)
     found = sorted((row.doc_id or 0, *map(tuple, row.overlaps)) for row in flagged if row.contaminated)
-    assert found == [(0, (7, 0, 16, 13)), (1, (7, 50_000, 50_016, 13)), (2, (7, 0, 16, 11)), (2, (7, 0, 16, 11))]
+    quotes = [(0, 0, 16, 13), (1, 50_000, 50_016, 13), (2, 0, 16, 11), (2, 0, 16, 11)]
+    assert found == [*((id, (7, *where), (8, *where)) for id, *where in quotes), (6, (None, 0, 3, 3))]
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == dict.fromkeys(clean, 1)
 
 
+def test_the_caller_chooses_the_shortest_item(spark):
+    benchmark = table(spark, [(1, "Who wrote War and Peace?"), (2, "War and Peace")], ITEMS)
+    docs = table(spark, [(5, "They asked: who wrote War and Peace? Nobody knew."), (6, "Who wrote War and Pieces?")])
+    assert sorted(find_overlaps(docs, benchmark).collect()) == [(5, 1, 2, 7, 5), (5, 2, 4, 7, 3)]
+    assert find_overlaps(docs, benchmark, min_words=4).collect() == [(5, 1, 2, 7, 5)]
+
+
 def test_text_without_spaces_is_matched_by_character(spark):
     # A made-up question in Chinese, once with one character replaced.
     benchmark = table(spark, [(1, "一列火车中午从北站出发向东行驶")], ITEMS)

@@ -6,19 +6,23 @@ a document are hits, and the windows around each hit are then compared word by w
 lossless: wherever the substitutions fall, some mask fits between them, so no overlap is missed.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourlake.llm.frames import Save, fingerprint, saved_stages
+from tourlake.operators.bloom import possibly_among
 from tourlake.scratch import cut_lineage
 
 # Words are runs of letters, marks and digits, in lower case. A Chinese or Japanese character is a word by itself.
 _UNSPACED = r"\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
-# Up to this many benchmark words, some 200 bytes each with their seeds, are broadcast. More are joined by shuffle.
+# Up to this many benchmark words, some 200 bytes each with their seeds, are broadcast. More are joined by shuffle,
+# to just those seeds and texts of the corpus that pass a Bloom filter.
 BROADCAST_WORDS = 500_000
 
 
@@ -51,6 +55,7 @@ def find_overlaps(
     item_id: str = "item_id",
     item_text: str = "text",
     seeds: Seeds = Seeds(),
+    min_words: int = 1,
     broadcast_words: int = BROADCAST_WORDS,
 ) -> DataFrame:
     """One row per document ``id`` and ``item_id`` that overlap, in a stretch of whole texts of any length.
@@ -58,20 +63,21 @@ def find_overlaps(
     ``start`` and ``end`` count the document's words from 0, from the first equal word of a matching window to just
     after the last. ``matches`` is the number of equal words in the best window. Case and punctuation do not matter.
 
-    An item with fewer words than an overlap needs has to appear whole; one shorter than the shortest mask is too
-    common a phrase and matches nothing, like a null or empty text on either side. Items with equal words are one
-    item, under the smallest id. Rows with one id are reported together. Other input columns are not read.
+    An item with fewer words than an overlap needs has to appear whole, however short it is. Raise ``min_words`` to
+    leave out items that are just common phrases. A null or wordless text matches nothing, on either side. Items with
+    equal words are searched once and each reported. Rows with one id are reported together. Other input columns are
+    not read.
     """
-    texts = docs.select(F.col(id).alias("id"), _hashed_words(text).alias("words"))
+    texts = docs.select(F.col(id).alias("id"), fingerprint(id, text).alias("row"), _hashed_words(text).alias("words"))
     worded = benchmark.select(F.col(item_id).alias("item_id"), _hashed_words(item_text).alias("item_words"))
     with saved_stages(docs.sparkSession) as save:
-        distinct = worded.groupBy("item_words").agg(F.min("item_id").alias("item_id"))
-        items = save(distinct.withColumn("item", F.monotonically_increasing_id()))
-        hits = _verified(_hits(texts, items.drop("item_id"), seeds, broadcast_words, save), seeds)
-        overlaps = hits.groupBy("id", "item").agg(
-            F.min("start").alias("start"), F.max("end").alias("end"), F.max("matches").alias("matches")
-        )
-        named = overlaps.join(items.select("item", "item_id"), "item")
+        searched = worded.where(F.size("item_words") >= max(min_words, 1))
+        members = save(searched.withColumn("item", F.xxhash64("item_words")))
+        items = save(members.select("item", "item_words").distinct())
+        hits = _verified(_hits(texts, items, seeds, broadcast_words, save), seeds)
+        extent = F.min("start").alias("start"), F.max("end").alias("end"), F.max("matches").alias("matches")
+        overlaps = hits.groupBy("id", "item").agg(*extent).join(members.select("item", "item_id").distinct(), "item")
+        named = overlaps.groupBy("id", "item_id").agg(*extent)
         return cut_lineage(named.select(F.col("id").alias(id), "item_id", "start", "end", "matches"))
 
 
@@ -109,13 +115,13 @@ def _hashed_words(text: str) -> Column:
     return F.transform(F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0), lambda word: F.xxhash64(word))
 
 
-def _seeded(rows: DataFrame, words: str, position: str, seeds: Seeds) -> DataFrame:
+def _seeded(rows: DataFrame, words: str, position: str, masks: Sequence[str]) -> DataFrame:
     """One row per position and mask that fits there, with the ``seed`` that hashes the unmasked words."""
     hashes = (
-        f"IF({position} + {len(mask)} <= size({words}), xxhash64({number}, "
+        f"IF({position} + {len(mask)} <= size({words}), xxhash64({int(mask, 2)}, "
         + ", ".join(f"{words}[{position} + {offset}]" for offset, bit in enumerate(mask) if bit == "1")
         + "), NULL)"
-        for number, mask in enumerate(seeds.masks)
+        for mask in masks
     )
     # The outer form keeps the optimizer from splitting each text a second time just to test that it has words.
     positions = rows.selectExpr("*", f"posexplode_outer({words}) AS ({position}, word)").drop("word")
@@ -126,18 +132,23 @@ def _hits(texts: DataFrame, items: DataFrame, seeds: Seeds, broadcast_words: int
     """Equal seeds, with the words of both sides and the positions ``at`` and ``item_at`` where they line up."""
     # Where an item repeats itself, seeds with the same surroundings would only find the same overlaps again.
     surroundings = f"xxhash64(slice(item_words, greatest(item_at - {seeds.window}, 0) + 1, {2 * seeds.window}))"
-    index = save(
-        _seeded(items, "item_words", "item_at", seeds)
+    spaced = (
+        _seeded(items, "item_words", "item_at", seeds.masks)
         .groupBy("seed", "item", F.expr(surroundings), F.expr(f"least(item_at, {seeds.window})"))
         .agg(F.min("item_at").alias("item_at"))
-        .select("seed", "item", "item_at")
     )
-    [(size,)] = items.selectExpr("coalesce(sum(size(item_words) + 1), 0)").collect()
+    # An item that no mask fits has one seed of its own length.
+    too_short = f"collect_set(size(item_words)) FILTER (WHERE size(item_words) < {min(map(len, seeds.masks))})"
+    [(size, short_lengths)] = items.selectExpr("coalesce(sum(size(item_words) + 1), 0)", too_short).collect()
+    solid = ["1" * length for length in sorted(short_lengths)]
+    whole = (_seeded(items.where(F.size("item_words") == len(mask)), "item_words", "item_at", [mask]) for mask in solid)
+    index = save(reduce(DataFrame.union, (part.select("seed", "item", "item_at") for part in (spaced, *whole))))
+    masks = [*seeds.masks, *solid]
     if size <= broadcast_words:
-        return _seeded(texts, "words", "at", seeds).join(F.broadcast(index), "seed").join(F.broadcast(items), "item")
-    numbered = save(texts.withColumn("row", F.monotonically_increasing_id()))
-    hits = _seeded(numbered, "words", "at", seeds).select("row", "at", "seed").join(index, "seed")
-    return hits.join(items, "item").join(numbered, "row")
+        return _seeded(texts, "words", "at", masks).join(F.broadcast(index), "seed").join(F.broadcast(items), "item")
+    likely = possibly_among(_seeded(texts, "words", "at", masks), index, ["seed"], expected=size * len(seeds.masks))
+    hits = save(likely.select("row", "at", "seed").join(index, "seed").drop("seed").distinct())
+    return hits.join(items, "item").join(possibly_among(texts, hits, ["row"]).distinct(), "row")
 
 
 def _verified(hits: DataFrame, seeds: Seeds) -> DataFrame:
