@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm import brute_force
 from tests.llm.texts import bag, table, with_clashes
 from tourlake.llm.sharding import assign_shards, stored_bytes, write_shards
 
@@ -45,6 +46,23 @@ def test_shards_are_even_whole_and_the_same_for_any_layout(spark, many_partition
     assert bag(again.select("doc_id", "shard", "slot")) == bag(sharded.select("doc_id", "shard", "slot"))
 
 
+def test_shards_are_the_leaves_of_a_plain_recursive_tree(spark):
+    chance = random.Random(9)
+    rows = [(n, f"{n} " * chance.randint(1, 50), chance.random(), chance.expovariate(0.1)) for n in range(500)]
+    sharded = shard(table(spark, rows, "doc_id long, text string, x double, y double"), ["x", "y"], shards=7)
+    expected = brute_force.kd_shards([(id, len(text) + 1, point) for id, text, *point in rows], 7)
+    assert dict(sharded.select("doc_id", "shard").collect()) == expected
+
+
+def test_copies_from_all_over_the_table_are_divided_only_by_a_median_inside_them(spark):
+    chance = random.Random(5)
+    texts = [f"{n:05}" for n in range(3700)] + [f"copy{n % 5}" for n in range(300)]
+    rows = [(id, text, chance.choice("abcdef"), chance.random()) for id, text in enumerate(texts)]
+    homes = shard(table(spark, rows, DOCS), shards=8).where("text LIKE 'copy%'").groupBy("text")
+    spread = sorted(count for _, count in homes.agg(F.countDistinct("shard")).collect())
+    assert spread[:3] == [1, 1, 1] and spread[-1] <= 2
+
+
 def test_a_grid_is_cut_into_quadrants_and_written_in_order(spark, tmp_path):
     rows = [(4 * x + y, f"{x}{y}", x, 1000 * y) for x, y in product(range(4), repeat=2)]
     grid = table(spark, rows, "doc_id long, text string, x int, y int")

@@ -41,10 +41,11 @@ def assign_shards(
     is measured against the same dimension's width in the whole table. Numbers, dates and times keep their order;
     other values are hashed, which keeps equal ones together. Null and non-finite values come first and add no width.
 
-    Rows of one ``group``, such as the copies of a text, go together, to where the first of them by metadata belongs.
-    A group too heavy for that is divided like any other rows. Ties go by group and id, and repeated rows get slots
-    of their own. A null or negative size is 0. With few rows, shards can be empty. Input columns named ``shard`` or
-    ``slot`` are replaced; all others stay.
+    Rows of one ``group``, such as the copies of a text, all take the place of the first of them by metadata, so they
+    lie side by side in every split. Only a median that falls inside a group can divide it, and only if going round it
+    could unbalance a shard. Ties go by group and id, and repeated rows get slots of their own. A null or negative
+    size is 0. With few rows, shards can be empty. Input columns named ``shard`` or ``slot`` are replaced; all others
+    stay.
     """
     if (shards is None) == (target_bytes is None) or (shards or target_bytes or 0) < 1 or not dimensions:
         raise ValueError("Give at least one dimension, and either a positive number of shards or target bytes.")
@@ -79,10 +80,11 @@ def _coordinate(docs: DataFrame, name: str) -> Column:
 
 
 def _with_units(rows: DataFrame, heaviest: float, save: Save) -> DataFrame:
-    """Name the ``unit`` that a row moves with: its group, or in a group heavier than ``heaviest`` only itself."""
-    heavy = save(rows.groupBy("group").agg((F.sum("bytes") > heaviest).alias("heavy")).where("heavy"))
+    """Name the ``unit`` that a row moves with: its group or, at the point of one heavier than ``heaviest``, itself."""
+    groups = rows.groupBy("group").agg((F.sum("bytes") > heaviest).alias("heavy"), F.min("point").alias("shared"))
     unit = "struct(`group`, IF(heavy, id, NULL) AS id, IF(heavy, row, NULL) AS row) AS unit"
-    return rows.join(heavy, "group", "left").selectExpr("row", "id", "bytes", "point", unit)
+    marked = rows.join(save(groups.where("heavy")), "group", "left")
+    return marked.selectExpr("row", "id", "bytes", "coalesce(shared, point) AS point", unit)
 
 
 def _leaves(units: DataFrame, dimensions: int, shards: int, save: Save) -> DataFrame:
