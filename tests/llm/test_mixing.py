@@ -40,7 +40,7 @@ def test_sources_come_near_their_capped_targets(corpus, mix):
     targets = brute_force.capped_targets(sizes, WEIGHTS, sum(sizes.values()))
     assert {source for source in targets if targets[source] == 3 * sizes[source]} == {"B", "a", "empty"}
     rows = mix.documents.collect()
-    assert len(rows) == len(corpus) and mix.block_tokens > 1
+    assert len(rows) == len(corpus)
     for row in rows:
         size = max(row.size or 0, 0)
         assert (row.source_size, row.weight) == (sizes[row.source], "theirs")
@@ -48,8 +48,20 @@ def test_sources_come_near_their_capped_targets(corpus, mix):
         assert 0 <= row.taken <= 3 * size and abs(row.taken - len(row.mix_shards) * size) <= size / 2
         assert abs(row.taken - size * row.target / max(row.source_size, 1)) <= size
         taken[row.source] += row.taken
+    quotas = mix.quotas.collect()
     for source, target in targets.items():
-        assert taken[source] % mix.block_tokens == 0 and abs(taken[source] - target) <= mix.block_tokens
+        own = [row for row in quotas if row.source == source]
+        assert abs(taken[source] - target) < 1 and taken[source] == sum(row.tokens for row in own)
+        assert sum(row.tokens != 2048 * row.blocks for row in own) <= 1
+
+
+def test_tiny_sources_leave_the_block_size_alone_and_are_spread_over_the_shards(spark):
+    rows = [*((n, "large", 2000) for n in range(1000)), *((-n, f"tiny {n}", 20) for n in range(1, 41))]
+    docs = table(spark, rows, DOCS)
+    quotas = mix_sources(docs, cycled_weights(docs, (1,)), size=F.col("size"), shards=4).quotas.collect()
+    tiny = [row for row in quotas if row.source != "large" and row.tokens]
+    assert sorted(row.blocks for row in quotas if row.source == "large") == [244] * 4
+    assert [(row.blocks, row.tokens) for row in tiny] == [(0, 60)] * 40 and len({row.shard for row in tiny}) == 4
 
 
 def test_the_seed_and_not_the_layout_selects(spark, corpus, mix):
@@ -64,7 +76,8 @@ def test_the_seed_and_not_the_layout_selects(spark, corpus, mix):
 def test_shards_take_the_highest_quotients_in_turn(spark):
     votes = {"a": 53, "b": 24, "c": 9, "d": 9, "e": 3, "f": 2}
     rows = [(100 * n + copy, source, 1) for n, source in enumerate([*votes, "unweighted"]) for copy in range(20)]
-    mix = mix_sources(table(spark, rows, DOCS), weights(spark, votes), size=F.col("size"), share=0.25, shards=5)
+    docs = table(spark, rows, DOCS)
+    mix = mix_sources(docs, weights(spark, votes), size=F.col("size"), share=0.25, shards=5, block_tokens=1)
     expected = Counter((source, seat // 7) for seat, source in enumerate(brute_force.sainte_lague(votes, 35)))
     assert +Counter({(row.source, row.shard): row.blocks for row in mix.quotas.collect()}) == expected
     assert bag(mixed_rows(mix).select("source", "mix_shard")) == expected

@@ -4,7 +4,8 @@
 2. The blocks of the mix are seats, and go to the highest of the quotients target/1, target/3, target/5, ... Shards
    take consecutive seats, so each has a whole number of blocks from every source, in nearly the overall proportions.
 3. A source's documents are laid around a ring in seeded random order, and its blocks are cut from that ring one after
-   the other. So the seed selects the blocks, all are of one size, and nothing repeats before all has been taken.
+   the other. So the seed selects the blocks, and nothing repeats before all has been taken.
+4. Blocks have the size that was asked for. One per source may be partial, so that even a tiny target is met.
 
 Sources may be as many as documents, and one may hold most of them: nothing per source is collected or broadcast.
 """
@@ -19,16 +20,12 @@ from tourlake.llm.frames import Save, extend_given_rows, number_given_rows, save
 from tourlake.llm.words import WORD
 from tourlake.scratch import cut_lineage
 
-# Blocks shrink until the smallest target holds this many, which keeps rounding under half a percent of any target.
-_LEAST_BLOCKS = 200
-
 
 class Mix(NamedTuple):
-    """The documents with what is taken of them; the ``blocks`` per ``source`` and ``shard``; and a block's size."""
+    """The documents with what is taken of them, and the ``blocks`` won and ``tokens`` per ``source`` and ``shard``."""
 
     documents: DataFrame
     quotas: DataFrame
-    block_tokens: int
 
 
 def word_count(text: str | Column) -> Column:
@@ -71,12 +68,7 @@ def mix_sources(
     """
     if share < 0 or min(max_epochs, shards, block_tokens) < 1:
         raise ValueError("The share must not be negative; epochs, shards and block tokens must be at least 1.")
-    numbered = number_given_rows(
-        docs,
-        source=_source_key(source),
-        size=F.greatest(size.cast("long"), F.lit(0)),
-        draw=F.xxhash64(F.lit(seed), *keys),
-    )
+    numbered = number_given_rows(docs, **ring_columns(size, source, keys, seed))
     with saved_stages(docs.sparkSession) as save:
         rows = save(numbered.drop("given"))
         sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -84,15 +76,12 @@ def mix_sources(
         summed = positive.groupBy(_source_key("source").alias("source")).agg(F.expr("sum(double(weight)) AS weight"))
         sources = save(sizes.join(summed, "source", "left").withColumn("cap", F.col("source_size") * max_epochs))
         sources = save(_with_targets(sources, share, save))
-        [(smallest,)] = sources.where("target > 0").agg(F.zeroifnull(F.min("target"))).collect()
-        block_tokens = int(min(block_tokens, max(smallest // _LEAST_BLOCKS, 1)))
-        seats = save(_apportion(sources, block_tokens, shards, save))
-        ends = seats.groupBy("source").agg(F.expr(f"sort_array(collect_list(seats * {block_tokens})) AS shard_ends"))
+        quotas = cut_lineage(_quotas(_apportion(sources, block_tokens, shards, save), block_tokens, shards, seed))
+        ends = quotas.groupBy("source").agg(F.sort_array(F.collect_list("shard_end")).alias("shard_ends"))
         ringed = total_before(rows, ["source"], ["draw", "size", "row"], save, start=F.col("size"))
         selected = _select(ringed.join(save(sources.join(ends, "source", "left")), "source"))
-        blocks = F.col("seats") - F.lag("seats", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
-        quotas = seats.withColumn("blocks", blocks).selectExpr("source.name AS source", "shard", "blocks")
-        return Mix(extend_given_rows(numbered, selected), cut_lineage(quotas), block_tokens)
+        by_shard = quotas.selectExpr("source.name AS source", "shard", "blocks", "tokens")
+        return Mix(extend_given_rows(numbered, selected), by_shard)
 
 
 def mixed_rows(mix: Mix) -> DataFrame:
@@ -100,6 +89,27 @@ def mixed_rows(mix: Mix) -> DataFrame:
     return mix.documents.withColumn("mix_shard", F.explode("mix_shards")).drop("mix_shards")
 
 
+def ring_columns(
+    size: Column, source: str = "source", keys: Sequence[str] = ("doc_id",), seed: int = 0
+) -> dict[str, Column]:
+    """What places a row on its source's ring, from the arguments of ``mix_sources``."""
+    tokens = F.greatest(size.cast("long"), F.lit(0))
+    return {"source": _source_key(source), "size": tokens, "draw": F.xxhash64(F.lit(seed), *keys)}
+
+
+def with_mix_position(mixed: DataFrame, save: Save) -> DataFrame:
+    """Restore the order of a mix from just its rows, which are saved with ``ring_columns`` and a unique ``row``.
+
+    A row's copies are its laps of the ring. ``mix_position`` is the share of its source's taken tokens that come
+    before its middle. Highest quotients deal blocks in that order, so any range of it has the mix's proportions.
+    """
+    lapped = save(total_before(mixed, ["source", "draw"], ["row"], save, lap=F.lit(1)))
+    totals = save(lapped.groupBy("source").agg(F.greatest(F.sum("size"), F.lit(1)).alias("total")))
+    shares = save(lapped.join(totals, "source"))
+    ringed = total_before(shares, ["source"], ["lap", "draw", "row"], save, start=F.col("size"))
+    return ringed.select(*mixed.columns, F.expr("(start + size / 2) / total AS mix_position"))
+
+
 def _source_key(source: str) -> Column:
     """The source inside a struct, where null joins with null."""
     return F.struct(F.col(source).alias("name"))
@@ -126,28 +136,41 @@ def _apportion(sources: DataFrame, block_tokens: int, shards: int, save: Save) -
 
     Rounding every source's share of a house that is smaller by the number of sources gives seats it is sure of, and
     of one larger by as many, the most it can get. Only the quotients in between, about two per source, are ranked.
-    No source wins a block that would pass its cap.
+    The whole house is so large that each source ends within half a block of its target.
     """
-    most = f"cap div {block_tokens}"
-    parties = sources.selectExpr("source", f"{most} AS most", f"least(target / {block_tokens}, {most}) AS votes")
-    parties = parties.where("votes > 0")
-    [(count, votes)] = parties.selectExpr("count(*)", "coalesce(round(sum(votes), 3), 1)").collect()
+    parties = sources.where("target > 0").selectExpr("source", "target", f"target / {block_tokens:d} AS votes")
+    [(count, votes, seats)] = parties.selectExpr("count(*)", "sum(votes)", "sum(floor(votes + 0.5))").collect()
 
     def rounded(house: str) -> str:
-        return f"least(most, floor(votes * greatest({house}, 0) / double({votes}) + 0.5))"
+        return f"floor(votes * greatest({house}, 0) / double({votes or 1}) + 0.5)"
 
     bounds = (
         parties.selectExpr("*", f"explode(sequence(0, {shards - 1:d})) AS shard")
-        .selectExpr("*", f"{round(votes)}L * (shard + 1) div {shards:d} AS house")
+        .selectExpr("*", f"{seats or 0}L * (shard + 1) div {shards:d} AS house")
         .selectExpr("*", f"{rounded(f'house - {count}')} AS sure", f"{rounded(f'house + {count}')} AS possible")
     )
     open_seats = save(bounds.groupBy("shard").agg(F.expr("max(house) - sum(sure) AS open")))
     contested = bounds.where("possible > sure").selectExpr("*", "explode(sequence(sure, possible - 1)) AS held")
-    quotients = contested.selectExpr("source", "shard", "round(votes / (2 * held + 1), 12) AS quotient", "held")
+    seat = ("source", "target", "shard")
+    quotients = contested.selectExpr(*seat, "round(votes / (2 * held + 1), 12) AS quotient", "held")
     ranked = total_before(quotients, ["shard"], [-F.col("quotient"), "source", "held"], save, place=F.lit(1))
-    won = ranked.join(open_seats, "shard").where("place < open").selectExpr("source", "shard", "1L AS seats")
-    every_seat = bounds.selectExpr("source", "shard", "sure AS seats").unionByName(won)
-    return every_seat.groupBy("source", "shard").agg(F.sum("seats").alias("seats"))
+    won = ranked.join(open_seats, "shard").where("place < open").selectExpr(*seat, "1L AS seats")
+    every_seat = bounds.selectExpr(*seat, "sure AS seats").unionByName(won)
+    return every_seat.groupBy(*seat).agg(F.sum("seats").alias("seats"))
+
+
+def _quotas(seats: DataFrame, block_tokens: int, shards: int, seed: int) -> DataFrame:
+    """Each source's ``blocks`` and ``tokens`` per shard, and the ``shard_end`` up to which its ring is then taken.
+
+    Where the seats pass the target, the last block is cut short. Where they fall short, a partial block goes to a
+    seeded shard, so that many sources too small for a seat are spread over all shards.
+    """
+    by_shard = Window.partitionBy("source").orderBy("shard")
+    short = f"greatest(floor(target) - max(seats) OVER (PARTITION BY source) * {block_tokens:d}, 0)"
+    partial = f"IF(shard >= pmod(xxhash64({seed:d}, source), {shards:d}), {short}, 0)"
+    ended = seats.withColumn("shard_end", F.expr(f"least(seats * {block_tokens:d} + {partial}, ceil(target))"))
+    so_far = {"blocks": "seats", "tokens": "shard_end"}
+    return ended.withColumns({name: F.col(total) - F.lag(total, 1, 0).over(by_shard) for name, total in so_far.items()})
 
 
 def _select(ringed: DataFrame) -> DataFrame:
