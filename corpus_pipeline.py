@@ -2,14 +2,15 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds the other tables
 (see ``tourlake.llm.queries``). All but the last return the columns that they were given, whatever those are
-called. An empty table stays empty. Nulls, ties and repeated rows are treated as each stage's operator describes.
+called. An empty table stays empty. Nulls, ties and repeated rows are treated as each stage's operator describes. Every
+stage takes texts whole, at any length that one task can hold.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourlake.llm import decontamination, jaccard, mixing, queries, sharding
-from tourlake.llm.frames import fingerprint, saved_stages
+from tourlake.llm.frames import extend_given_rows, number_given_rows, saved_stages
 from tourlake.scratch import scratch_folder
 
 
@@ -40,9 +41,20 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add every row's ``shard`` and ``slot``. ``sharding.write_shards`` turns the result into a folder per shard."""
-    size, copies = sharding.stored_bytes("text"), fingerprint("text")
-    return sharding.assign_shards(docs, queries.SHARD_DIMENSIONS, size=size, group=copies, shards=queries.SHARDS)
+    """Add every row's ``shard`` and ``slot``. ``sharding.write_shards`` turns the result into a folder per shard.
+
+    Shards and slots follow the order of the mix, which ``doc_id``, ``source`` and ``text`` give. So each shard, and
+    each stretch of one, has the sources in their proportions, and a document returns only a lap of its source later.
+    """
+    ring = mixing.ring_columns(mixing.word_count("text"), keys=("doc_id", "text"))
+    numbered = number_given_rows(docs, **ring, bytes=sharding.stored_bytes("text"))
+    with saved_stages(spark) as save:
+        placed = mixing.with_mix_position(save(numbered.drop("given")), save)
+        ordered = placed.withColumn("order", F.struct("mix_position", "draw"))
+        sharded = sharding.assign_shards(
+            ordered, ["mix_position"], size=F.col("bytes"), group=F.col("order"), id="order", shards=queries.SHARDS
+        )
+        return extend_given_rows(numbered, sharded.select("row", "shard", "slot"))
 
 
 STAGES = [

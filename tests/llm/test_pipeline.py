@@ -55,6 +55,15 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path):
     assert [words["a"], words[None]] == pytest.approx([total * 5 / 8, total / 8], rel=0.03)
     assert set(ids["mixing"]) < set(ids["decontamination"]) and max(ids["mixing"].values()) == 3
     assert ids["sharding"] == ids["mixing"] and set(results["sharding"]["shard"].to_pylist()) == set(range(8))
+    in_order = results["sharding"].sort_by([("shard", "ascending"), ("slot", "ascending")]).to_pylist()
+    for shard in range(8):
+        lengths = [(row["source"], len(row["text"].split())) for row in in_order if row["shard"] == shard]
+        assert {source for source, _ in lengths} == {"a", "b", None}
+        assert sum(n for source, n in lengths if source == "a") == pytest.approx(words["a"] / 8, rel=0.3)
+    last_seen = {}
+    for place, row in enumerate(in_order):
+        assert place - last_seen.get(row["doc_id"], -100) > 50
+        last_seen[row["doc_id"]] = place
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
