@@ -1,11 +1,13 @@
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark import TaskContext
 
 from tests.llm import brute_force
 from tests.llm.texts import bag, edited, some_words, table, with_clashes
-from tourlake.llm import graph, words
+from tourlake.llm import graph, jaccard, words
+from tourlake.llm.frames import saved_stages
 from tourlake.llm.jaccard import cheapest_boundary, drop_near_duplicates, jaccard_join
 
 
@@ -30,8 +32,9 @@ def corpus() -> list[tuple]:
     return [*enumerate(docs, -5), (7, docs[12]), (7, "another text"), (None, docs[0]), (None, None)]
 
 
-@pytest.mark.parametrize("boundary", [None, 0, 1000], ids=["by cost", "all scan", "all enumerate"])
-def test_every_boundary_finds_what_brute_force_finds(many_partitions, corpus, boundary):
+@pytest.mark.parametrize("boundary", [None, 0, 9, 1000], ids=["by cost", "all scan", "both", "all enumerate"])
+def test_every_boundary_finds_what_brute_force_finds(many_partitions, corpus, boundary, monkeypatch):
+    monkeypatch.setattr(jaccard, "_TILE_BLOCKS", 2)
     docs = with_clashes(table(many_partitions, corpus), "id", "size", "node", "n_links", "component_id")
     assert bag(jaccard_join(docs, boundary=boundary)) == brute_force.jaccard_join(corpus)
 
@@ -49,12 +52,30 @@ def test_the_threshold_itself_links(spark):
     assert sorted(found.collect()) == [(1, 100, 1, 1), (2, 80, 1, 1), (3, 100, 3, 0), (4, 79, 4, 0)]
 
 
-def test_lists_of_many_blocks_move_the_boundary_up_but_full_blocks_do_not(spark):
-    def boundary(blocks: int, sets_per_block: int = 1) -> int:
-        sets = [(block, list(range(100 * width, 101 * width))) for width in (2, 9, 50) for block in range(blocks)]
+def test_a_common_shingle_moves_the_boundary_up_but_full_blocks_and_common_subsets_do_not(spark):
+    def boundary(blocks: int, sets_per_block: int = 1, common: int = 1) -> int:
+        sets = [
+            (block, [hash((width, n, n >= common and block + 1)) for n in range(width)])
+            for width in (2, 5, 9)
+            for block in range(blocks)
+        ]
         return cheapest_boundary(table(spark, sets * sets_per_block, "block long, prefix array<long>"))
 
-    assert [boundary(1), boundary(5), boundary(30), boundary(30, sets_per_block=20)] == [2, 9, 50, 2]
+    assert [boundary(2), boundary(10), boundary(30), boundary(100)] == [0, 2, 5, 9]
+    assert [boundary(100, sets_per_block=20), boundary(100, common=4)] == [2, 2]
+
+
+def test_the_chosen_boundary_makes_far_fewer_join_rows_than_scanning_alone(spark):
+    chance = random.Random(4)
+    rows = [(n, n, 10, 8, [chance.randrange(400) * 4 + at for at in range(4)] + [0] * 6) for n in range(3000)]
+    sets = table(spark, rows, "block long, node long, size long, least_overlap int, shingles array<long>")
+    sets = sets.selectExpr("*", "slice(shingles, 1, 4) AS prefix")
+
+    def join_rows(boundary: int) -> int:
+        with saved_stages(spark) as save:
+            return jaccard.block_pairs(save(jaccard.inverted_lists(sets, boundary, Fraction(4, 5))), save).count()
+
+    assert 0 < 50 * join_rows(cheapest_boundary(sets)) < join_rows(0)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):

@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
@@ -29,6 +29,8 @@ from tourlake.scratch import cut_lineage
 # The boundary is looked for up to this prefix size, where one set already has half a million subsets.
 _LARGEST_BOUNDARY = 1000
 _BLOCK_SHINGLES = 1 << 19
+# A list of more blocks than this is joined in tiles, about this many blocks on a side.
+_TILE_BLOCKS = 256
 _MATRIX_CELLS = 1 << 22
 _COMPARED = ("block", "node", "copies", "size", "shingles")
 
@@ -49,8 +51,8 @@ def jaccard_join(
 
     A-Z is lower-cased and words end at ASCII white space. A text of fewer than ``shingle_words`` words is one
     shingle. A null or wordless text has none and links with nothing. Repeated rows are copies like any others. A
-    null id is never the smallest. Shingles are compared by 64-bit hash. ``boundary`` overrides the choice by cost
-    and does not change the result.
+    null id is never the smallest. A text counts whole, at any length that one task can hold. Shingles are compared by
+    64-bit hash. ``boundary`` overrides the choice by cost and does not change the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs at least one word.")
@@ -62,8 +64,8 @@ def jaccard_join(
         sets = save(_in_blocks(_linkable_sets(profiles, nodes, similarity), save))
         if boundary is None:
             boundary = cheapest_boundary(sets)
-        lists = save(_inverted_lists(sets, boundary, similarity))
-        links = save(_compare(_meetings(lists), sets, similarity))
+        lists = save(inverted_lists(sets, boundary, similarity))
+        links = save(_compare(_meetings(block_pairs(lists, save)), sets, similarity))
         labelled = graph.label_members(members, nodes, links, save)
         result = labelled.select("id", "size", "component_id", "n_links")
         return cut_lineage(result.toDF(id, "n_shingles", "component_id", "n_links"))
@@ -83,18 +85,92 @@ def drop_near_duplicates(docs: DataFrame, *, id: str = "doc_id", text: str = "te
 def cheapest_boundary(sets: DataFrame) -> int:
     """The largest ``prefix`` size that should enumerate subsets, so that the join makes the fewest rows.
 
-    Enumerating costs a set one row per subset. Scanning a list costs one row per pair of its blocks, which all sets
-    in the list share. So near copies, which fill a few blocks, scan cheaply however many they are.
+    A pair of blocks in a shingle's list costs a row until neither has a set that scans. Enumerating costs a row per
+    subset, and one per pair of blocks that share it. Those pairs are counted only up to the size at which enumerating
+    could pay without them. So the boundary never costs more than scanning alone, which suits near copies: they fill a
+    few blocks however many they are.
     """
-    sized = sets.withColumn("width", F.size("prefix")).where(f"width <= {_LARGEST_BOUNDARY}")
-    entries = sets.select("block", F.explode("prefix").alias("shingle")).groupBy("shingle", "block").count()
-    shares = entries.groupBy("shingle").agg(F.expr("pow(count(*), 2) / sum(count) AS rows_per_set"))
-    scans = sized.select("width", F.explode("prefix").alias("shingle")).groupBy("shingle", "width").count()
-    costs = scans.join(shares, "shingle").groupBy("width")
-    savings = np.zeros(_LARGEST_BOUNDARY + 1)
-    for width, saving in costs.agg(F.expr("sum(count * (rows_per_set - (width - 1) / 2))")).collect():
-        savings[width] = saving
-    return int(np.argmax(np.cumsum(savings)))
+    sized = sets.select("block", "prefix", F.least(F.size("prefix"), F.lit(_LARGEST_BOUNDARY + 1)).alias("width"))
+    entries = sized.selectExpr("*", "posexplode(prefix) AS (position, signature)")
+    scanning = entries.groupBy("signature", "block").agg(F.max("width").alias("width"))
+    subset_rows = sized.selectExpr("width", "-width * (width - 1) / 2 AS amount")
+    savings = _up_to_each_width(_pairs_by_width(scanning).union(subset_rows))
+    hopeful = int(np.argmax(savings))
+    if hopeful < 2:
+        return hopeful
+    subsets = entries.where(f"width <= {hopeful}").selectExpr("*", "explode(slice(prefix, 1, position)) AS earlier")
+    listed = subsets.groupBy(F.xxhash64("earlier", "signature").alias("signature"), "block")
+    meetings = _up_to_each_width(_pairs_by_width(listed.agg(F.min("width").alias("width"))))
+    return int(np.argmax((savings - meetings)[: hopeful + 1]))
+
+
+def inverted_lists(sets: DataFrame, boundary: int, similarity: Fraction) -> DataFrame:
+    """One row per block and signature, which is a shingle or a subset of two, with the sets that have it.
+
+    A set has to collect two votes from a block. A subset casts both, and so does a set that links on one shingle.
+    ``reach`` is the largest partner with which a set can link if their second common shingle is no earlier than this.
+    """
+    overlap = "CAST(size(shingles) - greatest(position - 1, 0) AS long)"
+    entries = sets.selectExpr("*", "posexplode(prefix) AS (position, shingle)").selectExpr(
+        "*",
+        f"size(prefix) > {boundary:d} OR least_overlap < 2 AS large",
+        f"{overlap} * {similarity.numerator + similarity.denominator} div {similarity.numerator} - size AS reach",
+    )
+    member = ("block", "node", "size", "reach")
+    votes = "IF(least_overlap < 2, 2, 1) AS votes"
+    shingles = entries.selectExpr(*member, "shingle AS signature", "large AS seeks", votes)
+    subsets = (
+        entries.where("NOT large")
+        .selectExpr("*", "explode(slice(prefix, 1, position)) AS earlier")
+        .selectExpr(*member, "xxhash64(earlier, shingle) AS signature", "true AS seeks", "2 AS votes")
+    )
+    return (
+        shingles.unionByName(subsets)
+        .groupBy("signature", "block")
+        .agg(
+            F.expr("collect_list(struct(node, size, reach, seeks, votes)) AS members"),
+            F.expr("struct(min(size) AS size, max(reach) AS reach, bool_or(seeks) AS seeks) AS best"),
+        )
+    )
+
+
+def block_pairs(lists: DataFrame, save: Save) -> DataFrame:
+    """Each two entries of a list, as ``one`` and ``other``, of which at least one seeks. A pair comes once.
+
+    Small sets are in the shingles' lists only to be found, so two of them never make a row there. A long list is cut
+    into groups on both sides, and each pair of groups is a key of its own.
+    """
+    sizes = lists.groupBy("signature").agg(
+        F.ceil(F.count_if("best.seeks") / _TILE_BLOCKS).alias("rows"),
+        F.ceil(F.count("*") / _TILE_BLOCKS).alias("columns"),
+    )
+    entries = lists.join(save(sizes.where("columns > 1")), "signature", "left").fillna(1, ["rows", "columns"])
+
+    def side(name: str, own: str, every: str) -> DataFrame:
+        return entries.where("rows > 0").selectExpr(
+            "signature",
+            f"pmod(block, {own}s) AS {own}",
+            f"explode(sequence(0, {every}s - 1)) AS {every}",
+            f"struct(block, members, best) AS {name}",
+        )
+
+    seekers = side("one", "row", "column").where("one.best.seeks")
+    once = "IF(one.block = other.block, size(one.members) > 1, one.block < other.block OR NOT other.best.seeks)"
+    return seekers.join(side("other", "column", "row"), ["signature", "row", "column"]).where(once)
+
+
+def _pairs_by_width(entries: DataFrame) -> DataFrame:
+    """The ``amount`` of pairs among each list's blocks, under the greater ``width`` of the two."""
+    narrower = F.sum("count").over(Window.partitionBy("signature").orderBy("width")) - F.col("count")
+    pairs = F.col("count") * (narrower + (F.col("count") - 1) / 2)
+    return entries.groupBy("signature", "width").count().select("width", pairs.alias("amount"))
+
+
+def _up_to_each_width(amounts: DataFrame) -> np.ndarray:
+    by_width = np.zeros(_LARGEST_BOUNDARY + 2)
+    for width, amount in amounts.groupBy("width").sum("amount").collect():
+        by_width[width] = amount
+    return np.cumsum(by_width[:-1])
 
 
 def _profiles(docs: DataFrame, id: str, text: str, shingle_words: int, similarity: Fraction, save: Save) -> DataFrame:
@@ -182,44 +258,16 @@ def _in_blocks(sets: DataFrame, save: Save) -> DataFrame:
     return sets.join(crowded, "anchor", "left").withColumn("block", block).drop("anchor", "blocks")
 
 
-def _inverted_lists(sets: DataFrame, boundary: int, similarity: Fraction) -> DataFrame:
-    """One row per block and signature, which is a shingle or a subset of two, with the sets that have it.
-
-    A set has to collect two votes from a block. A subset casts both, and so does a set that links on one shingle.
-    ``reach`` is the largest partner with which a set can link if their second common shingle is no earlier than this.
-    """
-    overlap = "CAST(size(shingles) - greatest(position - 1, 0) AS long)"
-    entries = sets.selectExpr("*", "posexplode(prefix) AS (position, shingle)").selectExpr(
-        "*",
-        f"size(prefix) > {boundary:d} OR least_overlap < 2 AS large",
-        f"{overlap} * {similarity.numerator + similarity.denominator} div {similarity.numerator} - size AS reach",
-    )
-    member = ("block", "node", "size", "reach")
-    votes = "IF(least_overlap < 2, 2, 1) AS votes"
-    shingles = entries.selectExpr(*member, "shingle AS signature", "large AS seeks", votes)
-    subsets = (
-        entries.where("NOT large")
-        .selectExpr("*", "explode(slice(prefix, 1, position)) AS earlier")
-        .selectExpr(*member, "xxhash64(earlier, shingle) AS signature", "true AS seeks", "2 AS votes")
-    )
-    return (
-        shingles.unionByName(subsets)
-        .groupBy("signature", "block")
-        .agg(
-            F.expr("collect_list(struct(node, size, reach, seeks, votes)) AS members"),
-            F.expr("struct(min(size) AS size, max(reach) AS reach, bool_or(seeks) AS seeks) AS best"),
-        )
-    )
+def _meetings(pairs: DataFrame) -> DataFrame:
+    """Each set with the blocks, its own included, from which it has two votes."""
 
+    def ballot(own: str, far: str) -> str:
+        fits = f"(m.seeks OR {far}.best.seeks) AND m.reach >= {far}.best.size AND {far}.best.reach >= m.size"
+        votes = f"flatten(transform(filter({own}.members, m -> {fits}), m -> array_repeat(m.node, m.votes)))"
+        return f"struct({own}.block, {far}.block AS other_block, {votes} AS votes)"
 
-def _meetings(lists: DataFrame) -> DataFrame:
-    """Each set with the blocks, its own included, from which it has two votes."""
-    others = lists.selectExpr("signature", "block AS other_block", "best AS other")
-    pairs = lists.join(others, "signature").where("block != other_block OR size(members) > 1")
-    fitting = "filter(members, m -> (m.seeks OR other.seeks) AND m.reach >= other.size AND other.reach >= m.size)"
-    ballots = pairs.selectExpr(
-        "block", "other_block", f"flatten(transform({fitting}, m -> array_repeat(m.node, m.votes))) AS votes"
-    )
+    both_ways = f"array({ballot('one', 'other')}, {ballot('other', 'one')})"
+    ballots = pairs.selectExpr(f"inline_outer(array_distinct({both_ways}))").where("size(votes) > 0")
     counted = ballots.groupBy("block", "other_block").agg(F.expr("sort_array(flatten(collect_list(votes))) AS votes"))
     twice = "array_distinct(filter(votes, (node, i) -> node = get(votes, i + 1)))"
     return counted.selectExpr(f"explode({twice}) AS node", "other_block")
