@@ -1,4 +1,5 @@
 import math
+from collections import defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -51,6 +52,21 @@ def test_trees_end_in_small_overlapping_leaves(spark):
     assert 2 * 1000 < placed < 3 * 1000
 
 
+def test_vectors_with_a_common_direction_are_not_all_compared_and_trees_are_added_for_recall(spark):
+    chance = np.random.default_rng(5)
+    spread = [at_cosine(chance, np.ones(64), math.sqrt(0.9)) for _ in range(7500)]
+    vectors = [*spread, *(at_cosine(chance, vector, 0.9801) for vector in spread[:500])]
+    rows = [(n, 0, vector.tolist()) for n, vector in enumerate(vectors)]
+    points = table(spark, rows, "node long, root long, vector array<double>")
+    with saved_stages(spark) as save:
+        leaves = forest_leaves(points, trees=3, leaf_size=128, band_width=0.2, seed=0, save=save, recall=0.93).collect()
+    homes = defaultdict(set)
+    for row in leaves:
+        homes[row.node].add(row.cell)
+    assert sum(row.size - 1 for row in leaves) < 8000 * 7999 / 5
+    assert np.mean([bool(homes[n] & homes[7500 + n]) for n in range(500)]) >= 0.9
+
+
 def test_an_empty_table_gives_no_rows(spark):
     found = embedding_duplicates(table(spark, [], VECTORS), within="label")
     assert (found.columns, found.count()) == (["vec_id", "n_links", "component_id", "kept"], 0)

@@ -1,10 +1,13 @@
 """Near-duplicate embeddings, found in a forest of random-projection trees with spill (Dasgupta and Sinha, 2013).
 
-Each level of a tree has its own random direction. Projections are rounded to bands as wide as the distance at which
-two unit vectors still link. A node is cut at one band: lower bands go left, higher ones right, and the band itself
-spills into both children. The band chosen leaves the fewest pairs to compare. That is the median for smooth data, and
-it passes beside a dense cluster rather than through it. A node that no cut makes cheaper is a leaf, whatever its size.
-Leaves are compared exactly, in tiles of bounded size. All trees grow together, one aggregation and join per level.
+Each level of a tree has its own random direction. A node is cut where few pairs are left to compare and few points
+lie within linking distance of the cut. That is the median for smooth data, and it passes beside a dense cluster rather
+than through it. The points nearest to the cut spill into both children, but never more than a tenth of the node. A
+node that no direction cuts cheaply, such as a crowd of near copies, is a leaf whatever its size. Leaves are compared
+exactly, in tiles of bounded size. All trees grow together, one aggregation and join per level.
+
+Probes measure the recall: made-up partners at exactly the threshold, which follow the cuts without shaping them.
+Trees are added until enough probes have shared a leaf with their point.
 """
 
 import math
@@ -13,16 +16,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourlake.llm import graph, words
 from tourlake.llm.frames import Save, fingerprint, saved_stages
+from tourlake.operators.bloom import possibly_among
 from tourlake.scratch import cut_lineage
 
 _NARROWEST_BAND = 0.01
-# A cut has to leave less than this share of a node's pairs.
+# Projections are rounded to steps, so many of which make half a band, the distance at which unit vectors still link.
+_HALF_BAND = 4
+# A cut has to leave less than this share of a node's pairs, even if the whole band around it spilled.
 _WORTHWHILE = 0.9
+_MOST_SPILL = 0.1
+_DIRECTIONS_TRIED = 3
+_PROBES = 2000
 
 
 def embedding_duplicates(
@@ -34,6 +43,7 @@ def embedding_duplicates(
     threshold: float = 0.98,
     trees: int = 8,
     leaf_size: int = 128,
+    recall: float = 0.93,
     seed: int = 0,
 ) -> DataFrame:
     """Link vectors with a cosine of at least ``threshold``, computed in double precision.
@@ -43,11 +53,11 @@ def embedding_duplicates(
 
     Only rows with the same non-null ``within`` value and vectors of the same length are compared. A vector that is
     null, empty or zero, or has a null or non-finite component, links with nothing. Repeated rows are copies like any
-    others. A null id is never the smallest. No link is false. One level of a tree parts a pair at the threshold about
-    once in seventy times, so even 30 levels deep eight trees together miss fewer than one such pair in a thousand.
+    others. A null id is never the smallest. No link is false. The forest starts with ``trees`` trees and grows until
+    it finds the share ``recall`` of the pairs that are exactly at the threshold, and so more of all closer ones.
     """
-    if not 0 < threshold <= 1 or min(trees, leaf_size) < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and trees and leaf size at least 1.")
+    if not 0 < threshold <= 1 or not 0 <= recall < 1 or min(trees, leaf_size) < 1:
+        raise ValueError("The threshold must be in (0, 1], the recall in [0, 1), and trees and leaf size at least 1.")
     given = vectors.select(id, vector, within or F.lit(0)).toDF("id", "vector", "scope")
     usable = F.expr(
         "scope IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -66,63 +76,113 @@ def embedding_duplicates(
         distinct = rows.drop("id").where("fingerprint IS NOT NULL").dropDuplicates(["fingerprint"])
         points = save(distinct.join(nodes, "fingerprint").select("node", "copies", "root", "vector"))
         band_width = max(math.sqrt(2 - 2 * threshold), _NARROWEST_BAND)
-        leaves = forest_leaves(points, trees, leaf_size, band_width, seed, save)
+        leaves = forest_leaves(points, trees, leaf_size, band_width, seed, save, recall)
         links = save(_compare(points, leaves, threshold))
         labelled = graph.label_members(members, nodes, links, save)
         result = labelled.selectExpr("id", "n_links", "component_id", "id <=> component_id")
         return cut_lineage(result.toDF(id, "n_links", "component_id", "kept"))
 
 
-def forest_leaves(points: DataFrame, trees: int, leaf_size: int, band_width: float, seed: int, save: Save) -> DataFrame:
+def forest_leaves(
+    points: DataFrame, trees: int, leaf_size: int, band_width: float, seed: int, save: Save, recall: float = 0
+) -> DataFrame:
     """Each ``node`` of ``points`` with every leaf ``cell`` that holds it, and that leaf's ``size``."""
-    [(largest,)] = points.groupBy("root").count().agg(F.zeroifnull(F.max("count"))).collect()
-    # Spill and lopsided cuts take more levels than halving would.
-    depth = 2 * math.ceil(math.log2(max(largest / leaf_size, 1))) + 1
-    growing = save(_projections(points, trees, depth, band_width, seed))
-    leaves = []
-    for level in range(depth):
-        cuts = save(_best_cuts(growing).withColumn("splits", F.expr(f"splits AND size > {leaf_size:d}")))
-        if level == depth - 1 or cuts.where("splits").isEmpty():
-            leaves.append(growing.join(cuts, "cell"))
-            break
-        leaves.append(growing.join(cuts.where("NOT splits"), "cell"))
-        sides = "filter(array(-1, 1), side -> side * (bands[0] - cut) >= 0)"
-        children = growing.join(cuts.where("splits"), "cell").selectExpr("*", f"explode({sides}) AS side")
-        deeper = children.selectExpr("node", "xxhash64(cell, side) AS cell", f"slice(bands, 2, {depth}) AS bands")
-        growing = save(deeper)
-    return reduce(DataFrame.unionByName, leaves).select("node", "cell", "size")
-
-
-def _projections(points: DataFrame, trees: int, depth: int, band_width: float, seed: int) -> DataFrame:
-    """One row per point and tree, in the tree's root cell, with the band that the point has at each level."""
+    [(largest, total)] = points.groupBy("root").count().agg(F.max("count"), F.sum("count")).fillna(0).collect()
+    # Spill, lopsided cuts and poor directions take more levels than halving would.
+    depth = 2 * math.ceil(math.log2(max(largest / leaf_size, 1))) + _DIRECTIONS_TRIED
+    probed = points.selectExpr("*", "xxhash64(vector) AS draw", f"draw % {total // _PROBES + 1} = 0 AS probed")
+    batches, grown = [], 0
+    while trees > grown:
+        roots = save(_projections(probed, range(grown, trees), depth, band_width, seed))
+        batches.append(save(_grow(roots, depth, leaf_size, save)))
+        leaves, grown = reduce(DataFrame.unionByName, batches), trees
+        missed = _share_missed(leaves)
+        if missed > 1 - recall:
+            trees = math.ceil(grown * math.log(1 - recall) / math.log(min(missed, 0.9)))
+    return leaves.where("node >= 0")
+
+
+def _projections(points: DataFrame, trees: range, depth: int, band_width: float, seed: int) -> DataFrame:
+    """One row per point and tree, in the tree's root cell, with its step at each level. A probe's node is negative."""
+    cosine, step_width = 1 - band_width**2 / 2, band_width / 2 / _HALF_BAND
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
-                directions = np.random.default_rng(seed).standard_normal((length, trees * depth))
-                bands = np.floor(_unit_rows(alike["vector"]) @ directions / band_width).astype(np.int16)
-                listed = pa.ListArray.from_arrays(np.arange(len(bands) + 1) * trees * depth, bands.ravel())
-                yield pa.record_batch({"node": alike["node"], "root": alike["root"], "bands": listed})
-
-    projected = points.select("node", "root", "vector").mapInArrow(project, "node long, root long, bands array<short>")
-    return projected.selectExpr("*", f"explode(sequence(0, {trees - 1:d})) AS tree").selectExpr(
-        "node", "xxhash64(root, tree) AS cell", f"slice(bands, tree * {depth} + 1, {depth}) AS bands"
+                nodes, unit = alike["node"].to_numpy(), _unit_rows(alike["vector"])
+                probed = np.flatnonzero(alike["probed"]) if length > 1 else np.zeros(0, int)
+                draws = alike["draw"].to_numpy().view(np.uint64)
+                partners = [_at_cosine(unit[row], cosine, draws[row]) for row in probed]
+                directions = np.random.default_rng([seed, trees.start]).standard_normal((length, len(trees) * depth))
+                steps = np.floor(np.vstack([unit, *partners]) @ directions / step_width).astype(np.int16)
+                listed = pa.ListArray.from_arrays(np.arange(len(steps) + 1) * steps.shape[1], steps.ravel())
+                roots = alike["root"].to_numpy()
+                yield pa.record_batch(
+                    {"node": np.append(nodes, ~nodes[probed]), "root": np.append(roots, roots[probed]), "steps": listed}
+                )
+
+    projected = points.drop("copies").mapInArrow(project, "node long, root long, steps array<short>")
+    return projected.selectExpr("*", f"explode(sequence(0, {len(trees) - 1})) AS tree").selectExpr(
+        "node", f"xxhash64(root, tree + {trees.start}) AS cell", f"slice(steps, tree * {depth} + 1, {depth}) AS steps"
     )
 
 
+def _at_cosine(unit: np.ndarray, cosine: float, seed: int) -> np.ndarray:
+    aside = np.random.default_rng(seed).standard_normal(len(unit))
+    aside -= aside @ unit * unit
+    return cosine * unit + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
+
+
+def _grow(growing: DataFrame, depth: int, leaf_size: int, save: Save) -> DataFrame:
+    """Cut cells level by level. A large one that a direction does not cut stays whole, to try the next."""
+    leaves, idle_levels = [], 0
+    for level in range(depth):
+        cuts = save(_best_cuts(growing.where("node >= 0")))
+        large = cuts.where(f"size > {leaf_size:d}")
+        [(any_splits,)] = large.agg(F.bool_or("splits")).collect()
+        idle_levels = 0 if any_splits else idle_levels + 1
+        if any_splits is None or idle_levels == _DIRECTIONS_TRIED or level == depth - 1:
+            leaves.append(growing.join(cuts, "cell"))
+            break
+        leaves.append(growing.join(cuts.where(f"size <= {leaf_size:d}"), "cell"))
+        sides = "filter(array(0, 1), side -> IF(side = 0, steps[0] <= left_end, steps[0] >= right_start))"
+        children = growing.join(large, "cell").selectExpr("*", f"explode(IF(splits, {sides}, array(0))) AS side")
+        deeper = children.selectExpr("node", "xxhash64(cell, side) AS cell", f"slice(steps, 2, {depth}) AS steps")
+        growing = save(deeper)
+    return reduce(DataFrame.unionByName, leaves).select("node", "cell", "size")
+
+
 def _best_cuts(growing: DataFrame) -> DataFrame:
-    """Per cell its size, the band that leaves the fewest pairs, and whether cutting there is worthwhile."""
-    histogram = growing.groupBy("cell", F.expr("bands[0] AS band")).count()
-    so_far = F.sum("count").over(Window.partitionBy("cell").orderBy("band"))
-    options = histogram.withColumns({"lower": so_far, "size": F.sum("count").over(Window.partitionBy("cell"))})
-    share = "pow(lower / size, 2) + pow((size - lower + count) / size, 2)"
-    return options.groupBy("cell", "size").agg(
-        F.expr(f"min_by(band, struct({share}, band)) AS cut"), F.expr(f"min({share}) < {_WORTHWHILE} AS splits")
+    """Per cell its size, whether a cut is worthwhile, and the steps at which the two children end and start."""
+    cell, by_step = Window.partitionBy("cell"), Window.partitionBy("cell").orderBy("step")
+
+    def up_to(steps_further: int) -> Column:
+        return F.zeroifnull(F.sum("count").over(by_step.rangeBetween(Window.unboundedPreceding, steps_further)))
+
+    histogram = growing.groupBy("cell", F.expr("int(steps[0]) AS step")).count()
+    sized = histogram.withColumn("size", F.sum("count").over(cell))
+    share = (up_to(_HALF_BAND) / F.col("size")) ** 2 + (1 - up_to(-_HALF_BAND) / F.col("size")) ** 2
+    options = sized.withColumns({"rank": up_to(0), "share": share})
+    chosen = options.withColumn("cut", F.min(F.struct("share", "step", "rank")).over(cell))
+    goes_left = f"step <= cut.step + {_HALF_BAND} AND rank <= cut.rank + {_MOST_SPILL / 2}D * size"
+    goes_right = f"step > cut.step - {_HALF_BAND} AND rank - count >= cut.rank - {_MOST_SPILL / 2}D * size"
+    return chosen.groupBy("cell", "size").agg(
+        F.expr(f"min(share) < {_WORTHWHILE} AS splits"),
+        F.expr(f"max(step) FILTER (WHERE {goes_left}) AS left_end"),
+        F.expr(f"min(step) FILTER (WHERE {goes_right}) AS right_start"),
     )
 
 
+def _share_missed(leaves: DataFrame) -> float:
+    """The share of the probes that are in no leaf with their point."""
+    probes = leaves.where("node < 0").selectExpr("~node AS node", "cell")
+    met = probes.join(possibly_among(leaves, probes, ["node"], _PROBES), ["node", "cell"], "left")
+    [(missed,)] = met.groupBy("node").agg(F.expr("int(count(size) = 0) AS missed")).agg(F.avg("missed")).collect()
+    return missed or 0
+
+
 def _compare(points: DataFrame, leaves: DataFrame, threshold: float) -> DataFrame:
     """Verify the pairs of each leaf. A pair that shares several leaves counts in the one with the lowest number."""
 
