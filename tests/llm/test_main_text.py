@@ -1,9 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests.llm import brute_force
 from tests.llm.texts import table, with_clashes
-from tourlake.llm.main_text import Split, extract_main_text, fit_block_tree, labelled_pages
+from tourlake.llm.main_text import Split, extract_main_text, fit_block_tree, labelled_pages, without_marks
 from tourlake.llm.text_blocks import text_blocks
 
 PAGES = "page_id long, html string"
@@ -35,10 +37,26 @@ def test_the_article_is_found_in_unseen_layouts(spark, tree):
         f"<form><div>{MENU}</div><div role='main'>{STORY}<p hidden>{REMARK}</p></div><label>Search</label></form>",
         f"<div>{MENU}</div><div>Sign in</div><div>{STORY}</div><div>{MENU}</div><div>© Town Crier</div>",
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href='/1'>{REMARK}</a></table>",
+        f"<nav>{MENU}</nav><article class='post comments-open'>{STORY}</article>",
+        f"<nav>{MENU}</nav><div class='widget Blog'><article>{STORY}</article></div>",
+        f"<nav>{MENU}</nav><div class='widget Blog'>{STORY}</div>",
+        f"<div class='page share-enabled'><nav>{MENU}</nav><article>{STORY}</article></div>",
+        f"<article><h1>Bridge shut</h1><p>{FIRST}<section id='related-work'><h2>Nobody was hurt.</h2><p>{SECOND}",
+        f"<article><header><h1>Bridge shut</h1></header><p>{FIRST}<p>Nobody was hurt.<p>{SECOND}</article>",
+        f"<article>{STORY}</article><div id='comments'>{f'<p>{REMARK}' * 30}</div>",
     ]
     assert texts(spark, tree, layouts) == [f"Bridge shut\n\n{FIRST}\n\nNobody was hurt.\n\n{SECOND}"] * len(layouts)
 
 
+def test_realistic_pages_come_out_alike_without_their_marks_and_as_a_plain_walk_gives_them(spark, tree, data_root):
+    marked = pq.read_table(data_root / "sf0.01" / "pages.parquet")["html"].to_pylist()
+    pages = [*marked, *map(without_marks, marked)]
+    found = texts(spark, tree, pages)
+    assert found == [brute_force.kept_blocks(text_blocks(page), tree) for page in pages]
+    assert not any(mark in page for page in pages[len(marked) :] for mark in ("<article", "<nav", "class="))
+    assert sum(bare == whole for whole, bare in zip(found, found[len(marked) :])) >= 0.95 * len(marked)
+
+
 def test_markup_goes_and_all_text_stays(spark, tree):
     cases = {
         None: "",
@@ -64,7 +82,7 @@ def test_rows_and_columns_stay_and_nothing_is_shuffled(spark, tree):
 def test_the_tree_follows_its_labels(spark):
     # Here the block to keep is the one after a link, which only a neighbour's link density can tell.
     page = "<p>a b<p>c d<p><a href='/'>e f</a><p>g h<p>i j<p>k l"
-    tree = fit_block_tree(table(spark, [(page, "g h"), (None, None)], "html string, text string"))
+    tree = fit_block_tree(table(spark, [(page, "g h")] * 2 + [(None, None)], "html string, text string"))
     assert tree == Split("previous_link_density", 0.5, False, True)
     assert fit_block_tree(table(spark, [], "html string, text string")) is True
 

@@ -1,11 +1,13 @@
 """Extract the article from web pages by shallow text features (Kohlschütter, Fankhauser and Nejdl, 2010).
 
-A page is flattened into text blocks. Each is described by its word count and link density, those of its two
-neighbours, and a few marks from the markup around it. A decision tree, learned from a small table of labelled pages,
-keeps or drops it. Only the flattening runs in Python: features, tree and joining are expressions over each page's
-array of blocks, so nothing is shuffled.
+A page is flattened into text blocks. Each is described by its word count and link density, those of its neighbours,
+whether it is among the wordiest siblings, and a few marks from the markup around it. A decision tree, learned from a
+small table of labelled pages, keeps or drops it. Each labelled page is also learned without its marks, so the tree
+does not depend on them. Only the flattening runs in Python: features, tree and joining are expressions over each
+page's array of blocks, so nothing is shuffled.
 """
 
+import re
 import tomllib
 from importlib.resources import files
 from typing import NamedTuple
@@ -21,26 +23,31 @@ from tourlake.llm.frames import readable
 from tourlake.llm.text_blocks import text_blocks
 
 _BLOCKS = (
-    "array<struct<text: string, words: int, link_density: double, in_article: boolean, in_furniture: boolean, "
-    "is_heading: boolean, is_prose: boolean>>"
+    "array<struct<text: string, words: int, link_density: double, in_article: boolean, in_frame: boolean, "
+    "in_aside: boolean, is_heading: boolean, is_prose: boolean, in_wordiest: boolean>>"
 )
 # Of the block `b` at position `i` of `blocks`. Where splits are equally good, the tree takes the earlier feature.
-_REGIONS = {
-    "in_furniture": "int(b.in_furniture)",
+FEATURES = {
+    "in_aside": "int(b.in_aside)",
     "in_article": "int(b.in_article)",
     "beside_article": "int(has_article AND NOT b.in_article)",
-}
-FEATURES = _REGIONS | {
+    "in_frame": "int(b.in_frame)",
+    "in_wordiest": "int(b.in_wordiest)",
+    "is_heading": "int(b.is_heading)",
+    "is_prose": "int(b.is_prose)",
     "link_density": "b.link_density",
     "words": "b.words",
     "previous_words": "coalesce(get(blocks, i - 1).words, 0)",
     "next_words": "coalesce(get(blocks, i + 1).words, 0)",
     "previous_link_density": "coalesce(get(blocks, i - 1).link_density, 0)",
     "next_link_density": "coalesce(get(blocks, i + 1).link_density, 0)",
-    "is_heading": "int(b.is_heading)",
-    "is_prose": "int(b.is_prose)",
 }
 
+# A split has to remove this much impurity, counted in blocks, so that no single odd block makes a rule.
+_LEAST_GAIN = 1.0
+_NAMES = re.compile(r"""\s(?:class|id|role|itemprop)=(?:"[^"]*"|'[^']*')""")
+_SEMANTIC_TAGS = re.compile(r"(</?)(?:article|aside|dialog|footer|form|header|main|menu|nav|section)\b")
+
 
 class Split(NamedTuple):
     """An inner node of the tree. A leaf is a bool: whether the block is kept."""
@@ -56,8 +63,8 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None, *, htm
 
     The default tree is learned from ``labelled_pages``. Character references are decoded and white space in a block
     becomes one space. One ``<br>`` is a space and two end a block. A null, empty or articleless page gives an empty
-    text, and broken markup is read as far as it goes. Rows are handled one by one, so repeated rows stay. An input
-    column named ``text`` is replaced; all others stay.
+    text, and broken markup is read as far as it goes. Rows are handled one by one, at any length that a task can
+    hold, so repeated rows stay. An input column named ``text`` is replaced; all others stay.
     """
     if tree is None:
         tree = fit_block_tree(labelled_pages(pages.sparkSession))
@@ -67,9 +74,18 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None, *, htm
 
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
-    """The library's own labelled table: invented pages in common layouts (``html``) and their articles (``text``)."""
+    """The library's own labelled table: invented pages in common layouts (``html``) and their articles (``text``).
+
+    Every page is there as written and ``without_marks``.
+    """
     pages = tomllib.loads(files(__package__).joinpath("labelled_pages.toml").read_text("utf-8"))["page"]
-    return spark.createDataFrame(pa.Table.from_pylist(pages))
+    bare = [page | {"html": without_marks(page["html"])} for page in pages]
+    return spark.createDataFrame(pa.Table.from_pylist(pages + bare))
+
+
+def without_marks(html: str) -> str:
+    """The page with plain divisions for its semantic elements, and without classes, ids and roles."""
+    return _SEMANTIC_TAGS.sub(r"\1div", _NAMES.sub("", html))
 
 
 def fit_block_tree(labelled: DataFrame, *, max_depth: int = 8, max_blocks: int = 200_000) -> Split | bool:
@@ -93,15 +109,11 @@ def _flattened(pages: DataFrame, html: str, carried: Column) -> DataFrame:
         return pa.array([text_blocks(source.as_py()) for source in sources], arrow_type)
 
     flat = pages.select(carried, flatten(readable(html)).alias("blocks"))
-    return flat.selectExpr("*", "exists(blocks, b -> b.in_article AND NOT b.in_furniture) AS has_article")
+    return flat.selectExpr("*", "exists(blocks, b -> b.in_article AND NOT b.in_aside) AS has_article")
 
 
 def _grow(features: np.ndarray, keep: np.ndarray, depth: int) -> Split | bool:
-    """Split where the Gini impurity falls most, until a node is pure or the tree is ``depth`` deep.
-
-    Regions of a page are told apart first. With few examples, a rule about neighbours that is learned across regions
-    would otherwise overrule markup that leaves no doubt.
-    """
+    """Split where the Gini impurity falls most, until it hardly falls or the tree is ``depth`` deep."""
     options = []
     if depth and keep.any() and not keep.all():
         for number, values in enumerate(features.T):
@@ -110,9 +122,9 @@ def _grow(features: np.ndarray, keep: np.ndarray, depth: int) -> Split | bool:
             high, kept_high = len(keep) - low, keep.sum() - kept_low
             impurity = kept_low * (1 - kept_low / low) + kept_high * (1 - kept_high / high)
             options += zip(impurity.round(9), [number] * len(low), (distinct[:-1] + distinct[1:]) / 2)
-    if not options:
+    if not options or keep.sum() * (1 - keep.mean()) - min(options)[0] < _LEAST_GAIN:
         return bool(2 * keep.sum() >= len(keep))
-    _, number, threshold = min([option for option in options if option[1] < len(_REGIONS)] or options)
+    _, number, threshold = min(options)
     is_low = features[:, number] <= threshold
     low, high = (_grow(features[side], keep[side], depth - 1) for side in (is_low, ~is_low))
     return low if low is high else Split(list(FEATURES)[number], float(threshold), low, high)

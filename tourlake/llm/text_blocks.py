@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # Elements that do not end a block, that have no content, and whose content is never running text.
@@ -23,29 +24,40 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # article; an aside never is.
 _FRAME_TAGS = frozenset("form header".split())
 _ASIDE_TAGS = frozenset("aside dialog footer menu nav".split())
-_FRAME_NAMES = frozenset("banner header masthead menu nav navbar navigation sidebar toolbar topbar".split())
+_FRAME_NAMES = frozenset("banner header masthead menu nav navbar navigation sidebar toolbar topbar widget".split())
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement alert breadcrumb breadcrumbs comment comments complementary consent contentinfo "
     "cookie cookies copyright dialog disclaimer footer modal newsletter notice pagination popup promo recommended "
-    "related replies reply share sharing signup social sponsor sponsored subscribe widget".split()
+    "related replies reply share sharing signup social sponsor sponsored subscribe".split()
 )
-# Whole names that announce the article, and first words of names that only describe the page, as in has-sidebar.
+# Words that say nothing of their own. With any other beside it, as in comments-open, a word announces nothing.
+_FILLERS = frozenset(
+    "area article articles bar block body bottom box buttons container content entry form inner item items left links "
+    "list main page post posts right section site slot stories text thread top unit wrap wrapper".split()
+)
+_TELLING = _FRAME_NAMES | _ASIDE_NAMES | _FILLERS
 _ARTICLE_NAME = re.compile(r"main|article|story|post|(?:article|entry|main|post|story)[-_]?(?:body|content|text)")
-_DESCRIBING = frozenset("category has no tag with without".split())
 
 
 class Block(NamedTuple):
+    """``in_wordiest`` says whether it lies within the run of sibling blocks that has the most unlinked words."""
+
     text: str
     words: int
     link_density: float
     in_article: bool
-    in_furniture: bool
+    in_frame: bool
+    in_aside: bool
     is_heading: bool
     is_prose: bool
+    in_wordiest: bool = False
 
 
 class _Context(NamedTuple):
     tag: str = ""
+    # The tag and number of the innermost element that ends blocks, and the number of the one around that.
+    box: tuple[str, int] = ("", 0)
+    parent: int = 0
     unseen: bool = False
     link: bool = False
     article: bool = False
@@ -61,7 +73,12 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(html)
     reader.close()
     reader.end_block()
-    return reader.blocks
+    words = Counter()
+    for block, parent in zip(reader.blocks, reader.parents):
+        words[parent] += 0 if block.in_aside else block.words * (1 - block.link_density)
+    wordiest = max(words, key=words.get, default=None)
+    run = [at for at, parent in enumerate(reader.parents) if parent == wordiest]
+    return [block._replace(in_wordiest=run[0] <= at <= run[-1]) for at, block in enumerate(reader.blocks)]
 
 
 class _BlockReader(HTMLParser):
@@ -70,10 +87,13 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._open, self._open_tags = [_Context()], Counter()
+        self.parents: list[int] = []
+        self._open, self._open_tags, self._numbers = [_Context()], Counter(), count(1)
         self._pieces, self._linked, self._context, self._after_break = [], 0, None, False
 
     def handle_starttag(self, tag, attrs):
+        if self._open[-1].box[0] == "p" and self._ends_block(tag):
+            self.handle_endtag("p")
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
             self.handle_endtag(tag)
         if tag == "br" and not self._after_break:
@@ -82,7 +102,7 @@ class _BlockReader(HTMLParser):
         elif tag == "br" or self._ends_block(tag):
             self.end_block()
         if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            self._open.append(_enter(self._open[-1], tag, dict(attrs), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -110,24 +130,28 @@ class _BlockReader(HTMLParser):
     def end_block(self):
         if context := self._context:
             words = "".join(self._pieces).split()
-            marks = context.article, context.frame or context.aside, context.heading, context.prose
+            marks = context.article, context.frame, context.aside, context.heading, context.prose
             self.blocks.append(Block(" ".join(words), len(words), min(self._linked / len(words), 1.0), *marks))
+            self.parents.append(context.parent)
         self._pieces, self._linked, self._context, self._after_break = [], 0, None, False
 
     def _ends_block(self, tag: str) -> bool:
         return tag not in _INLINE and tag not in _UNSEEN and not self._open[-1].unseen
 
 
-def _enter(outer: _Context, tag: str, attrs: dict) -> _Context:
-    names, hints, hidden = [], set(), False
+def _enter(outer: _Context, tag: str, attrs: dict, number: int) -> _Context:
+    named_article, hints, hidden = False, set(), False
     if attrs and tag not in ("html", "body"):
         names = " ".join(attrs.get(key) or "" for key in ("class", "id", "role", "itemprop")).lower().split()
-        parts = (re.split("[^a-z]+", name) for name in names if tag not in _INLINE and tag not in _HEADINGS)
-        hints = {word for part in parts if part[0] not in _DESCRIBING for word in part}
+        named_article = any(map(_ARTICLE_NAME.fullmatch, names))
+        if not (named_article or tag in _INLINE or tag in _HEADINGS):
+            hints = hints.union(*filter(_TELLING.issuperset, (re.findall("[a-z]+", name) for name in names)))
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
-    opens_article = tag in ("article", "main") or any(map(_ARTICLE_NAME.fullmatch, names))
+    opens_article = tag in ("article", "main") or named_article
     return _Context(
         tag,
+        box=outer.box if tag in _INLINE else (tag, number),
+        parent=outer.parent if tag in _INLINE else outer.box[1],
         unseen=outer.unseen or hidden or tag in _UNSEEN,
         link=outer.link or (tag == "a" and "href" in attrs),
         article=outer.article or opens_article,
