@@ -48,7 +48,7 @@ _ROWS_AT_ONCE = 2048
 
 
 def document_statistics(text: str | Column) -> Column:
-    """The ``STATISTICS`` of each whole text, as an array. A null text counts as empty."""
+    """The ``STATISTICS`` of each whole text, of any length that a task can hold. A null text counts as empty."""
 
     @F.arrow_udf("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
@@ -133,8 +133,8 @@ def fit_quality_model(
     """Learn from all rows that have ``statistics`` and a ``label`` of 0 or 1. Other rows and columns are ignored.
 
     The kernel's length is ``bandwidth`` times the typical distance of an example from the mean, in standard
-    deviations. A repeated row counts each time. With one class only, every score is on that class's side of 1/2,
-    and with no examples every score is 1/2.
+    deviations. A repeated row counts each time. Examples whose ridge scores tie are calibrated together, to the rate
+    of their labels. With one class only, every score is on that class's side of 1/2, and with no examples it is 1/2.
     """
     if waves < 1 or min(bandwidth, ridge) <= 0:
         raise ValueError("Waves, bandwidth and ridge must be positive.")
@@ -144,7 +144,8 @@ def fit_quality_model(
         centre, spread = _moments(labelled)
         features = FourierFeatures.draw(centre, spread * bandwidth * np.sqrt(len(centre)), waves, seed)
         equations = _normal_equations(labelled, features, size=2 * waves + 1)
-        inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(len(equations)))
+        # The LU routine behind `inv` can deadlock in OpenBLAS once the process has forked, as it does to start Spark.
+        inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(len(equations)), hermitian=True)
         weights = inverse @ equations[:, -1]
         return QualityModel(features, weights, *isotonic(*_left_out_tally(labelled, features, weights, inverse)))
 
