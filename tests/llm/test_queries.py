@@ -1,21 +1,28 @@
 """The corpus queries over the realistic tables."""
 
-import hashlib
 import html
+import random
 import re
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+import corpus_pipeline
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.texts import bag
+from tests.llm.texts import bag, prose
 from tourlake.llm import queries, statements
 
+QUERIES = set(
+    """quality_scores near_duplicate_texts secret_spans language_model_scores byte_balanced_shards benchmark_overlaps
+    page_texts source_mix toxicity_scores near_duplicate_embeddings identical_texts""".split()
+)
+
 
 @pytest.fixture(scope="module")
 def folder(data_root) -> str:
@@ -90,11 +97,11 @@ def test_secret_spans_point_at_what_they_name(spark, folder, texts):
     rows = queries.secret_spans(spark, folder).collect()
     assert len(rows) == len(texts) and sum(row.n_assign for row in rows) > 0
     for row in rows:
-        expected = [f"hex:{hit.start()}:{hit.end()}" for hit in re.finditer("[0-9a-f]{24,}", texts[row.doc_id])]
-        spans = row.spans.split(",")
-        assert [span for span in spans if span.startswith("hex")] == expected and row.n_hex == len(expected)
-        by_pattern = ",".join(span for span in spans if not span.startswith("random"))
-        assert row.base_sha256 == hashlib.sha256(by_pattern.encode()).hexdigest()
+        expected = brute_force.pattern_spans(texts[row.doc_id])
+        kinds = Counter(span.partition(":")[0] for span in expected)
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert [span for span in row.spans.split(",") if span and not span.startswith("random")] == expected
+        assert row.base_sha256 == brute_force.hex_digest(",".join(expected))
 
 
 def test_eight_shards_have_near_equal_bytes(spark, folder, texts):
@@ -132,9 +139,60 @@ def test_the_mix_meets_its_targets(spark, folder, texts):
         sizes[row.source] += len(brute_force.words_of(texts[row.doc_id]))
         taken[row.source] += row.taken
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
-    assert taken == pytest.approx(brute_force.capped_targets(sizes, weights, sum(sizes.values())), rel=0.005)
+    assert taken == pytest.approx(brute_force.capped_targets(sizes, weights, sum(sizes.values())), abs=1)
 
 
 def test_near_duplicate_embeddings_match_brute_force(spark, folder):
     expected = brute_force.cosine_join(rows_of(folder, "embeddings", "vec_id", "embedding", "label"))
     assert bag(queries.near_duplicate_embeddings(spark, folder)) == expected
+
+
+def run_all(spark, like: str, folder, **tables: list[tuple]) -> dict[str, dict]:
+    """Every query's rows by id, over made-up tables with the columns of those in ``like``."""
+    for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
+        schema = pq.read_table(f"{like}/{name}.parquet").schema
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    every = {"pipeline": corpus_pipeline.run} | {name: getattr(queries, name) for name in sorted(QUERIES)}
+    with ThreadPoolExecutor(6) as pool:
+        results = pool.map(lambda query: query(spark, str(folder)).collect(), every.values())
+        return {name: {row[0]: row for row in rows} for name, rows in zip(every, results)}
+
+
+def test_every_query_takes_nulls_and_reads_a_huge_text_to_its_end(spark, folder, tmp_path):
+    # The insult, the password and the question are made up for the test.
+    chance, question = random.Random(23), "Which of the seven bridges of the old town was built last, and by whom"
+    huge = prose(chance, 130_000)
+    docs = [(id, prose(chance, 9) + " Zorkish, zorkish!" * (id % 4 == 0), "en", "a", 1) for id in range(10, 110)]
+    docs += [(1, None, None, None, None), (2, "", "", "", 0), (3, huge, "en", "a", 1), (4, huge, "en", None, 1)]
+    docs += [(5, f"{huge} password=hunter22 {question} zorkish zorkish", "en", "a", 1)]
+    found = run_all(
+        spark,
+        folder,
+        tmp_path,
+        documents=docs,
+        labels=[(1, None, None), *((id, id % 2, int(id % 4 == 0)) for id in range(10, 110))],
+        benchmark=[(1, question), (2, None)],
+        pages=[(1, None, None), (2, "u", f"<article><p>{huge}")],
+        embeddings=[(1, None, None), (2, [None, 1.0], 1), (3, [1.0, 0.0], 1)],
+    )
+    assert len(huge) > 4 << 20
+    assert all(len(found[name]) == len(docs) for name in QUERIES - {"page_texts", "near_duplicate_embeddings"})
+    assert all(0 <= row.score <= 1 for row in found["quality_scores"].values())
+    odd = {name: [rows.get(id) for id in range(1, 6)] for name, rows in found.items()}
+    lengths = [len(brute_force.words_of(text)) for _, text, *_ in docs[-5:]]
+    assert [row.component_id for row in odd["near_duplicate_texts"]] == [1, 2, 3, 3, 3]
+    assert [row.keep_id for row in odd["identical_texts"]] == [2, 2, 4, 4, 5]
+    assert [row.n_tokens - 1 for row in odd["language_model_scores"]] == lengths
+    assert [row.size for row in odd["source_mix"]] == lengths
+    assert [row.size for row in odd["byte_balanced_shards"][:3]] == [1, 1, len(huge.encode()) + 1]
+    findings = {"secret_spans": "n_assign", "benchmark_overlaps": "n_items", "toxicity_scores": "predicted"}
+    for name, column in findings.items():
+        assert [row[column] for row in odd[name]] == [0, 0, 0, 0, 1]
+    assert [row.text for row in odd["page_texts"][:2]] == ["", huge]
+    assert [row.n_links for row in odd["near_duplicate_embeddings"][:3]] == [0, 0, 0]
+    assert [row is not None for row in odd["pipeline"]] == [False, False, True, False, False]
+
+
+def test_every_query_takes_empty_tables(spark, folder, tmp_path):
+    assert run_all(spark, folder, tmp_path) == dict.fromkeys(QUERIES | {"pipeline"}, {})

@@ -4,6 +4,8 @@ import random
 import string
 import uuid
 
+import pytest
+
 from tests.llm.texts import prose, table, with_clashes
 from tourlake.llm.secret_scan import redacted, scan_secrets
 
@@ -77,3 +79,9 @@ def test_rows_and_columns_stay_and_secrets_can_be_masked(spark):
 def test_bytes_that_are_not_text_do_not_stop_the_scan(spark):
     docs = spark.sql("SELECT concat(CAST(X'FF' AS string), ' token=abcdef') AS text")
     assert scan_secrets(docs).select("secrets").first().secrets == [("assign", 2, 14)]
+
+
+def test_a_missing_vocabulary_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
+        scan_secrets(table(spark, []))

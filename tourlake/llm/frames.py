@@ -1,5 +1,6 @@
 """DataFrame steps that several operators share: saved stages, row identity and running totals."""
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PARQUET = {"compression": "zstd", "parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
 _SLICES_PER_TASK, _MOST_SLICES, _FEWEST_SLICE_ROWS = 16, 100_000, 8
 
+# Per session, how many stages are being saved, and the setting that the first of them found.
+_writers: dict[SparkSession, tuple[int, str]] = {}
+_WRITERS_LOCK = threading.Lock()
+
 
 @contextmanager
 def saved_stages(spark: SparkSession) -> Iterator[Save]:
@@ -28,12 +33,8 @@ def saved_stages(spark: SparkSession) -> Iterator[Save]:
 
         def save(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-            spark.conf.set(_SHUFFLE_CLEANUP, "true")
-            try:
+            with _releasing_shuffles(spark):
                 rows.write.options(**_PARQUET).parquet(path)
-            finally:
-                spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield save
@@ -113,5 +114,22 @@ def with_range_slices(unsliced: DataFrame, key: Column, save: Save) -> DataFrame
     return sliced.drop("_borders")
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has only a session-wide setting for this. It changes no result, and the last writer puts it back."""
+    with _WRITERS_LOCK:
+        writers, setting = _writers.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] = writers + 1, setting
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _WRITERS_LOCK:
+            if others := _writers.pop(spark)[0] - 1:
+                _writers[spark] = others, setting
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, setting)
+
+
 def _before(window):
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -50,7 +50,8 @@ def score_corpus(
     null or empty text has. ``scores`` has one row per input row, repeated rows counting each time: its ``id``,
     ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` (log10
     probability under add-0.1 unigrams, a yardstick) and ``score`` (log10 probability under the model). Other input
-    columns are not read. With nothing to learn from, every token is the one unknown and both scores are 0.
+    columns are not read. With nothing to learn from, every token is the one unknown and both scores are 0. A text
+    counts whole, at any length that one task can hold.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")

@@ -72,6 +72,8 @@ def scan_secrets(
     sent to the executors. A null or empty text has no spans. Rows are judged one by one, so repeated rows stay. An
     input column named ``secrets`` is replaced; all others stay.
     """
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Give a vocabulary, or set TOKENIZER_DIR to the folder that holds {_VOCABULARY_FILE}.")
     path = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], _VOCABULARY_FILE))
     ranks = docs.sparkSession.sparkContext.broadcast(path.read_bytes())
 
