@@ -247,7 +247,7 @@ def test_health_reports(report):
 
 
 def test_an_audit_shows_what_was_loaded_since_publication(report):
-    assert report("audit_published", "*", "at_rebuild + after_loads > 0") == [("player_count", True, 0, 2)]
+    assert report("audit_published", "*", "violations_before + violations_after > 0") == [("player_count", 0, 2, True)]
 
 
 def test_a_schedule_is_refused_for_its_first_fault(spark, tmp_path):

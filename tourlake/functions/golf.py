@@ -1,7 +1,7 @@
 """Read and write the labels of a golf leaderboard. An unreadable label is null, never zero."""
 
 from tourlake.functions.documents import let
-from tourlake.functions.lists import sort_key
+from tourlake.functions.lists import non_empty, sort_key
 
 _ROUND_FIELDS = ("round_no", "strokes", "score_to_par", "course_name")
 
@@ -47,13 +47,12 @@ def team_name(members: str, separator: str = " / ") -> str:
 
 def listed_text(items: str, *fields: str) -> str:
     """A list of structs flattened to ``field:field|...``, for outputs that cannot hold a list; null if empty."""
-    cells = ", ".join(f"coalesce(CAST(item.{name} AS string), '')" for name in fields)
-    return f"nullif(array_join(transform({items}, item -> concat_ws(':', {cells})), '|'), '')"
+    return _flattened(non_empty(items), *fields)
 
 
 def members_text(members: str) -> str:
     """Members flattened to ``id:first:last|...``."""
-    return listed_text(members, "playerId", "firstName", "lastName")
+    return _flattened(members, "playerId", "firstName", "lastName")
 
 
 def rounds_in_order(rounds: str) -> str:
@@ -64,7 +63,7 @@ def rounds_in_order(rounds: str) -> str:
 
 def rounds_text(rounds: str) -> str:
     """Rounds flattened to ``round:strokes:to_par:course|...`` in that order; null without rounds."""
-    return listed_text(rounds_in_order(rounds), *_ROUND_FIELDS)
+    return _flattened(rounds_in_order(non_empty(rounds)), *_ROUND_FIELDS)
 
 
 def season_range_label(seasons: str) -> str:
@@ -82,3 +81,8 @@ def season_range_label(seasons: str) -> str:
 def flag_code(url: str) -> str:
     """The country code in a flag image's address, such as ``NIR`` in ``.../500/nir.png``."""
     return rf"upper(nullif(regexp_extract({url}, r'/(\p{{Alpha}}{{2,3}})\.png\z', 1), ''))"
+
+
+def _flattened(items: str, *fields: str) -> str:
+    cells = ", ".join(f"coalesce(CAST(item.{name} AS string), '')" for name in fields)
+    return f"array_join(transform({items}, item -> concat_ws(':', {cells})), '|')"

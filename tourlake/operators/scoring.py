@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tourlake.functions import golf, lists
 from tourlake.functions.numbers import percent, rounded_mean, rounded_ratio
-from tourlake.operators.ordering import By, desc, number_rows, number_small_groups, over, top_rows
+from tourlake.operators.ordering import By, desc, number_rows, over, top_rows
 from tourlake.operators.relational import summarise
 from tourlake.schemas import EVENT_KEY, PLAYER_KEY
 
