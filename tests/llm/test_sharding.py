@@ -78,6 +78,13 @@ def test_the_median_is_weighted_by_bytes(spark):
     assert [(row.shard, row.slot) for row in sharded.collect()] == [(0, 0), *((1, slot) for slot in range(5))]
 
 
+def test_one_dimension_is_cut_where_the_recursive_tree_cuts_it(spark):
+    rows = [(n, f"{n:03}", "a", float(n * 37 % 120)) for n in range(120)]
+    sharded = shard(table(spark, rows, DOCS), ["score"], shards=6)
+    expected = brute_force.kd_shards([(id, 4, [score]) for id, _, _, score in rows], 6)
+    assert dict(sharded.select("doc_id", "shard").collect()) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert shard(table(spark, [], DOCS), shards=2).count() == 0
 

@@ -90,6 +90,11 @@ def _with_units(rows: DataFrame, heaviest: float, save: Save) -> DataFrame:
 def _leaves(units: DataFrame, dimensions: int, shards: int, save: Save) -> DataFrame:
     """Each unit's shard. A node is named by its first ``shard`` and has to become ``leaves`` shards."""
     units = save(units.withColumns({"shard": F.lit(0), "leaves": F.lit(shards)}))
+    if dimensions == 1:
+        # Every split is along the same line, so one running total holds the medians of all levels.
+        [(total,)] = units.selectExpr("greatest(sum(bytes), 1)").collect()
+        ranked = total_before(units, [], ["point", "unit"], save, before=F.col("bytes"))
+        return ranked.selectExpr("unit", f"int(least((before + bytes / 2) / {total} * leaves, leaves - 1)) AS shard")
     widths = [F.expr(f"coalesce(max(point[{d}]) / 2 - min(point[{d}]) / 2, 0)") for d in range(dimensions)]
     relative = F.array(*(width / (whole or 1) for width, whole in zip(widths, units.agg(*widths).first())))
     widest = F.array_position(relative, F.array_max(relative)).cast("int")
