@@ -8,7 +8,6 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.texts import edited, some_words, table, with_clashes
 from tourlake.llm import cues, queries, toxicity
-from tourlake.llm.words import split_words
 
 # Made-up insults. Those that begin alike are each too rare to learn alone.
 INSULTS = ["Zorkish!", "quaxhead", *(f"vexwit{a}{b}" for a in "abcdefgh" for b in "abcdefgh")]
@@ -147,7 +146,7 @@ def test_near_copies_share_most_signatures_and_other_texts_none():
     chance = random.Random(18)
     original = rare_words(chance, 400)
     texts = [original, edited(chance, original, 2), original[:3] + rare_words(chance, 9), original[:2], []]
-    first, *others = cues.signatures(split_words(pa.array(map(" ".join, texts))))
+    first, *others = cues.signatures(cues.read_texts(pa.array(map(" ".join, texts))))
     assert [2 * np.sum(first == other) // cues.SIGNATURES > 0 for other in others] == [True, False, False, False]
 
 

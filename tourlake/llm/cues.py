@@ -1,5 +1,8 @@
 """What the toxicity classifier sees of a batch of texts: hashed word forms, windows and copies. For use in tasks."""
 
+from functools import reduce
+from operator import or_
+from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +20,16 @@ BIT_SHIFTS = range(SLOT_BITS, 60, 6)
 SIGNATURES = 7
 
 _SHINGLE_WORDS = 5
+_NO_FORM = 0
+_ODD_MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+
+
+class Texts(NamedTuple):
+    """The words of several texts, one text after the other, as ``ids`` of rows in ``forms_of`` their vocabulary."""
+
+    forms: np.ndarray
+    ids: np.ndarray
+    lengths: np.ndarray
 
 
 class FormSet(NamedTuple):
@@ -30,11 +43,14 @@ class FormSet(NamedTuple):
 
     def columns(self, forms: np.ndarray) -> np.ndarray:
         """The column of each hashed form, or -1 if it is not in the set."""
-        column_of = np.full(1 << SLOT_BITS, -1)
+        column_of = np.full(1 << SLOT_BITS, -1, np.int32)
         column_of[self.slots] = np.arange(len(self.slots))
-        columns = column_of[forms % (1 << SLOT_BITS)]
-        wanted = np.bitwise_or.reduce([1 << (forms >> shift & 63) for shift in BIT_SHIFTS])
-        return np.where(np.append(self.bits, 0)[columns] & wanted == wanted, columns, -1)
+        columns = column_of[forms & (1 << SLOT_BITS) - 1]
+        is_taken = (columns >= 0) & (forms != _NO_FORM)
+        likely, missing = forms[is_taken], ~self.bits[columns[is_taken]]
+        is_stranger = reduce(or_, (missing >> (likely >> shift & 63) for shift in BIT_SHIFTS)) & 1
+        is_taken[is_taken] = is_stranger == 0
+        return np.where(is_taken, columns, -1)
 
 
 class Copies(NamedTuple):
@@ -43,7 +59,7 @@ class Copies(NamedTuple):
     signatures: np.ndarray
     weights: np.ndarray
 
-    def weigh(self, found: words.Words) -> np.ndarray:
+    def weigh(self, found: Texts) -> np.ndarray:
         """Each text's weight: that of its median signature, so that one shared passage does not make a copy."""
         places = pc.index_in(signatures(found).ravel(), pa.array(self.signatures, pa.int64())).fill_null(-1).to_numpy()
         return np.median(np.append(self.weights, 1)[places].reshape(-1, SIGNATURES), axis=1)
@@ -64,37 +80,50 @@ class Windows(NamedTuple):
         return np.bincount(self.owners[first], sums[first], texts), np.isin(self.rows, first)
 
 
-def hash_forms(forms: pa.Array) -> np.ndarray:
-    """A form that ends in a space is a whole word, any other a word's beginning."""
-    return words.hash_words(forms).view(np.int64)
+def read_texts(texts: pa.Array) -> Texts:
+    found = words.split_words(texts)
+    return Texts(forms_of(found.vocabulary), found.ids, found.lengths)
 
 
-def forms_of(found: words.Words) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashed forms, and for each kind of form and word its place among them, or -1 if it has none.
+def forms_of(vocabulary: pa.Array) -> np.ndarray:
+    """A row of hashes for each word: of itself in lower case without punctuation, then of its stem of each length.
 
-    The kinds are the word in lower case without punctuation, and its stems of each length.
+    A hash is a sum over bytes and their places, so one running sum gives all stems and no string is cut.
     """
-    bare = pc.replace_substring_regex(pc.utf8_lower(found.vocabulary.cast(pa.string())), r"[^\pL\pM\pN]+", "")
-    lengths = pc.utf8_length(bare)
-    whole = pc.if_else(pc.greater(lengths, 0), pc.binary_join_element_wise(bare, " ", ""), None)
-    stems = (pc.if_else(pc.greater_equal(lengths, n), pc.utf8_slice_codeunits(bare, 0, n), None) for n in STEM_LENGTHS)
-    forms = pa.concat_arrays([whole, *stems]).dictionary_encode()
-    return hash_forms(forms.dictionary), forms.indices.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-
-
-def holders(found: words.Words, weights: np.ndarray, among: FormSet | None) -> tuple[np.ndarray, np.ndarray]:
+    bare = pc.ascii_trim(pc.utf8_lower(vocabulary.cast(pa.string())), punctuation)
+    is_odd = pc.invert(pc.utf8_is_alnum(bare))
+    bare = pc.replace_with_mask(bare, is_odd, pc.replace_substring_regex(bare.filter(is_odd), r"[^\pL\pM\pN]+", ""))
+    sizes, letters = (measure(bare).to_numpy() for measure in (pc.binary_length, pc.utf8_length))
+    starts, data = words.offsets(sizes), np.frombuffer(bare.buffers()[2] or b"", np.uint8, sizes.sum())
+    placed = (np.arange(len(data)) - np.repeat(starts[:-1], sizes) << 8 | data).view(np.uint64)
+    sums = np.append(np.uint64(0), np.cumsum(_mixed(placed)))[np.append(data & 0xC0 != 0x80, True)].view(np.int64)
+    first, forms = words.offsets(letters)[:-1], np.full((len(bare), len(STEM_LENGTHS) + 1), _NO_FORM)
+    # The sign tells a whole word from an equal stem.
+    forms[:, 0] = sums[first] - sums[first + letters]
+    for column, length in enumerate(STEM_LENGTHS, start=1):
+        forms[:, column] = sums[first + length * (letters >= length)] - sums[first]
+    return forms
+
+
+def holders(found: Texts, weights: np.ndarray, among: FormSet | None) -> tuple[np.ndarray, np.ndarray]:
     """The forms that the texts have, or those of them ``among`` a set, each with the weight of its texts."""
-    forms, places = forms_of(found)
-    is_wanted = np.ones(len(forms), bool) if among is None else among.columns(forms) >= 0
-    pairs = _distinct(words.owners(found.lengths) << 32 | found.ids)
-    tokens, met = _meetings(np.where(is_wanted, np.arange(len(forms)), -1), places, pairs & 0xFFFFFFFF)
-    pairs = _distinct(pairs[tokens] >> 32 << 32 | met)
-    return forms[is_wanted], np.bincount(pairs & 0xFFFFFFFF, weights[pairs >> 32], len(forms))[is_wanted]
-
-
-def windows_of(found: words.Words, cues: FormSet) -> Windows:
-    forms, places = forms_of(found)
-    tokens, columns = _meetings(cues.columns(forms), places, found.ids)
+    encoded = pa.array(found.forms.ravel()).dictionary_encode()
+    forms, places = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(found.forms.shape)
+    is_wanted = forms != _NO_FORM if among is None else among.columns(forms) >= 0
+    pairs, totals = _distinct(words.owners(found.lengths) << 32 | found.ids), np.zeros(len(forms))
+    texts, ids = pairs >> 32 << 32, pairs & 0xFFFFFFFF
+    for of_words in places.T:
+        met = of_words[ids]
+        held = _distinct((texts | met)[is_wanted[met]])
+        totals += np.bincount(held & 0xFFFFFFFF, weights[held >> 32], len(forms))
+    return forms[is_wanted], totals[is_wanted]
+
+
+def windows_of(found: Texts, cues: FormSet) -> Windows:
+    of_words = cues.columns(found.forms)
+    tokens = np.flatnonzero((of_words >= 0).any(axis=1)[found.ids])
+    of_tokens = of_words[found.ids[tokens]]
+    tokens, columns = tokens[np.nonzero(of_tokens >= 0)[0]], of_tokens[of_tokens >= 0]
     owners, per_text = words.owners(found.lengths)[tokens], found.lengths // STRIDE_WORDS + 1
     strides = (tokens - words.offsets(found.lengths)[owners]) // STRIDE_WORDS
     entries = words.offsets(per_text)[owners] + strides << 32 | columns
@@ -103,25 +132,24 @@ def windows_of(found: words.Words, cues: FormSet) -> Windows:
     return Windows(words.owners(per_text)[numbers], rows, entries & 0xFFFFFFFF, np.minimum(counts, MOST_REPEATS))
 
 
-def signatures(found: words.Words) -> np.ndarray:
+def signatures(found: Texts) -> np.ndarray:
     """Each text's lowest shingle under several hashes. Copies and near copies agree on most of them."""
-    owners, starts = words.owners(found.lengths), words.offsets(found.lengths)[:-1]
-    is_whole = np.arange(len(owners)) >= (starts + np.minimum(found.lengths, _SHINGLE_WORDS) - 1)[owners]
-    tokens = words.hash_words(pc.ascii_lower(found.vocabulary))[found.ids]
-    shingles = words.hash_ngrams(tokens, found.lengths, _SHINGLE_WORDS)[is_whole]
-    lowest, bounds = np.tile(np.arange(SIGNATURES), (len(starts), 1)), words.run_bounds(owners[is_whole])[:-1]
-    for number in range(SIGNATURES if len(shingles) else 0):
-        shingles = words.hash_pairs(shingles, words.END)
-        lowest[found.lengths > 0, number] = np.minimum.reduceat(shingles.view(np.int64), bounds)
+    starts, has_words = words.offsets(found.lengths)[:-1], found.lengths > 0
+    tokens = found.forms[:, 0].astype(np.uint64)[found.ids]
+    shingles = np.append(words.hash_ngrams(tokens, found.lengths, _SHINGLE_WORDS), words.END)
+    whole = np.column_stack([starts + np.minimum(found.lengths, _SHINGLE_WORDS) - 1, starts + found.lengths])
+    lowest = np.tile(np.arange(SIGNATURES), (len(starts), 1))
+    for number in range(SIGNATURES):
+        shingles *= _ODD_MULTIPLIER
+        lowest[has_words, number] = np.minimum.reduceat(shingles.view(np.int64), whole[has_words].ravel())[::2]
     return lowest
 
 
-def _meetings(columns: np.ndarray, places: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where in ``ids`` a word has a form with a column, and that column."""
-    of_words = np.append(columns, -1)[places]
-    tokens = np.flatnonzero((of_words >= 0).any(axis=0)[ids])
-    of_tokens = of_words[:, ids[tokens]]
-    return tokens[np.nonzero(of_tokens >= 0)[1]], of_tokens[of_tokens >= 0]
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for _ in range(2):
+        values *= _ODD_MULTIPLIER
+        values ^= values >> np.uint64(32)
+    return values
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:

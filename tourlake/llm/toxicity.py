@@ -45,7 +45,7 @@ class ToxicityModel:
     bias: float
 
     def is_cue(self, whole_words: Iterable[str]) -> np.ndarray:
-        return self.cues.columns(cues.hash_forms(pa.array([f"{word} " for word in whole_words]))) >= 0
+        return self.cues.columns(cues.forms_of(pa.array(whole_words))[:, 0]) >= 0
 
     def score(self, text: str | Column) -> Column:
         """A score from 0 to 1 for each whole text, of any length that a task can hold. Equal texts tie exactly.
@@ -57,7 +57,7 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = np.full(len(texts), self.bias)
             for part in words.slices(texts):
-                found = words.split_words(texts[part])
+                found = cues.read_texts(texts[part])
                 margins[part] += cues.windows_of(found, self.cues).worst(self.weights, len(found.lengths))[0]
             return pa.array(_sigmoid(margins))
 
@@ -187,7 +187,7 @@ def _summed_terms(examples: DataFrame, parameters: np.ndarray, losses: Sequence[
 def _signatures(text: str) -> Column:
     @F.arrow_udf("array<long>")
     def sign(texts: pa.Array) -> pa.Array:
-        lowest = np.concatenate([cues.signatures(words.split_words(texts[part])) for part in words.slices(texts)])
+        lowest = np.concatenate([cues.signatures(cues.read_texts(texts[part])) for part in words.slices(texts)])
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * cues.SIGNATURES, lowest.ravel())
 
     return sign(text)
@@ -208,10 +208,10 @@ def _heavy_copies(signed: DataFrame) -> Copies:
     return Copies(heavy["signature"].to_numpy(), heaviest / heavy["count"].to_numpy())
 
 
-def _weighed(batches: Iterator[pa.RecordBatch], copies: Copies | None) -> Iterator[tuple[words.Words, np.ndarray]]:
+def _weighed(batches: Iterator[pa.RecordBatch], copies: Copies | None) -> Iterator[tuple[cues.Texts, np.ndarray]]:
     for batch in batches:
         for part in words.slices(batch["text"]):
-            found = words.split_words(batch["text"][part])
+            found = cues.read_texts(batch["text"][part])
             yield found, copies.weigh(found) if copies else np.ones(len(found.lengths))
 
 
