@@ -113,6 +113,12 @@ def _corrections(spark: SparkSession, args: Arguments) -> bool:
     return True
 
 
+def _impact(spark: SparkSession, args: Arguments) -> None:
+    """List whose season totals and places would change if the corrections were applied."""
+    state, scope = Warehouse(spark, args.warehouse).snapshot(), backfill.Scope(args.seasons, args.tours)
+    _deliver(corrections.preview_standings(state, _inbox(spark, args), scope), args.output)
+
+
 def _quarantine(spark: SparkSession, args: Arguments) -> bool:
     """Withdraw and list the events that fail the gate's checks, then rebuild and publish the rest."""
     with Warehouse(spark, args.warehouse).writing() as writer:
@@ -264,6 +270,7 @@ def _parser() -> argparse.ArgumentParser:
         _snapshot: "warehouse inbox --format",
         _rebuild: "warehouse --inbox --format",
         _corrections: "warehouse inbox --format --seasons --tours --apply --output",
+        _impact: "warehouse inbox --format --seasons --tours --output",
         _quarantine: "warehouse --output",
         _audit: "warehouse",
         _unlock: "warehouse",

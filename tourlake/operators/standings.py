@@ -20,10 +20,11 @@ from tourlake.operators.ordering import (
     paginate,
     top_rows,
 )
-from tourlake.operators.relational import pick, search, summarise
+from tourlake.operators.relational import look_up, pick, search, summarise
 from tourlake.operators.results import IS_PLAYER, IS_TEAM
 from tourlake.operators.scoring import NESTED_SCORING, with_scorecards
 from tourlake.schemas import PLAYER_KEY, PLAYER_SEASON, TOUR, TOUR_SEASON
+from tourlake.scratch import cut_lineage
 
 UNKNOWN_COUNTRY = "Country not listed"
 # A top-ten rate over fewer starts than this says too little to lead a table.
@@ -43,6 +44,8 @@ _TOTALS = (
     "count_if(finish_position = 'CUT') AS cuts",
 )
 _SEASON_TOTALS = (*_TOTALS, "max(event_end_date) AS latest_event_date")
+_COUNTS = ("events_played", "wins", "top_10s", "cuts")
+_SIDES = ("before", "after")
 
 
 def season_summary(players: DataFrame) -> DataFrame:
@@ -53,6 +56,28 @@ def season_summary(players: DataFrame) -> DataFrame:
     return summarise(players, PLAYER_SEASON, *_SEASON_TOTALS)
 
 
+def season_shifts(starts: DataFrame) -> DataFrame:
+    """The players whose season totals differ between the starts whose ``side`` is ``before`` and those ``after``.
+
+    Each total and the ``place`` come once per side. Places go by wins, then top tens, among all players of the tour's
+    season, and ties share one. A player without starts on a side has zeros and no place there. The name is that of
+    the ``season_summary`` before, or else the alphabetically first one after.
+    """
+    totals = cut_lineage(summarise(starts, ["side", *PLAYER_SEASON], *_TOTALS, "min(player_name) AS first_name"))
+    # The window sees one row per pair of totals, however many players a tour has.
+    level = ["side", *TOUR_SEASON, "wins", "top_10s"]
+    as_good = f"sum(tied) OVER (PARTITION BY side, {', '.join(TOUR_SEASON)} ORDER BY wins DESC, top_10s DESC)"
+    places = summarise(totals, level, "count(*) AS tied").selectExpr(*level, f"int({as_good} - tied + 1) AS place")
+    on_side = "max({}) FILTER (WHERE side = '{}')".format
+    return summarise(
+        look_up(totals, places, level),
+        PLAYER_SEASON,
+        f"coalesce({on_side('player_name', 'before')}, {on_side('first_name', 'after')}) AS player_name",
+        *(f"{on_side('place', side)} AS place_{side}" for side in _SIDES),
+        *(f"coalesce({on_side(name, side)}, 0) AS {name}_{side}" for name in _COUNTS for side in _SIDES),
+    ).where(" OR ".join(f"{name}_before != {name}_after" for name in _COUNTS))
+
+
 def season_totals(players: DataFrame, batch_no: int) -> DataFrame:
     """The ``season_summary`` of one batch of starts, with what ``add_season_totals`` needs to merge it."""
     latest = f"min_by(tournament_id, {_LATEST_START_FIRST}) AS latest_tournament_id"

@@ -11,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tourlake import schemas
-from tourlake.operators import leaderboards, leagues, records, results, schedules
+from tourlake.operators import leaderboards, leagues, records, results, schedules, standings
 from tourlake.operators.bloom import possibly_among
 from tourlake.operators.changes import changed_entries
 from tourlake.operators.decisions import with_latest_complete
 from tourlake.operators.relational import union_all
 from tourlake.plans import backfill, ledgers, publish, raw_layer
+from tourlake.plans.analytics import Analytics
 from tourlake.plans.backfill import EVERYTHING, Scope
 from tourlake.schemas import EVENT_KEY, FEED_KEY, LEAGUE_EVENT_KEY
 from tourlake.scratch import cut_lineage
@@ -37,6 +38,7 @@ _RELOADED = (
     "string(NULL) AS reason",
     "current_timestamp() AS updated_at",
 )
+_START = (*FEED_KEY, "event_end_date", "player_id", "player_name", "finish_position", "finish_rank")
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,10 @@ class Corrections:
     primary: DataFrame
     league: DataFrame
 
+    def events(self) -> DataFrame:
+        """The keys of the events with a change, which are those that a reload replaces."""
+        return cut_lineage(self.changes.selectExpr(*FEED_KEY).distinct())
+
 
 @dataclass(frozen=True)
 class Reload:
@@ -71,6 +77,26 @@ def find_corrections(state: Snapshot, inbox: Inbox, scope: Scope = EVERYTHING) -
     return Corrections(changed_entries(loaded, latest), primary, league)
 
 
+def preview_standings(state: Snapshot, inbox: Inbox, scope: Scope = EVERYTHING) -> DataFrame:
+    """What reloading the corrected events would do to the season standings, as ``standings.season_shifts`` gives it.
+
+    Nothing is written to the warehouse and the gate is not asked. A start in an untouched event counts on both sides
+    from one parse. The corrected events' responses are shuffled, to take one that was saved twice only once.
+    """
+    found = find_corrections(state, inbox, scope)
+    corrected = found.events()
+    stored = Analytics(state).within(tours=scope.tours, seasons=scope.seasons).players().selectExpr(*_START)
+    sides = "explode(IF(replaced, array('before'), array('before', 'after'))) AS side"
+    marked = stored.join(corrected.selectExpr("*", "true AS replaced"), list(FEED_KEY), "left")
+    primary, league = ledgers.of_events(found.primary, found.league, corrected)
+    reloaded = union_all(
+        _primary_if_loaded(primary, _without_copies(inbox.read(schemas.LEADERBOARD_RESPONSES), primary)),
+        _league_if_loaded(league, _without_copies(inbox.read(schemas.LEAGUE_RESPONSES), league)),
+    )
+    incoming = results.players_of(reloaded).selectExpr(*_START, "'after' AS side")
+    return standings.season_shifts(union_all(marked.selectExpr(*_START, sides), incoming))
+
+
 def reload_corrected(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING) -> DataFrame:
     """Load every corrected event again, whole, and return one row for each.
 
@@ -78,8 +104,7 @@ def reload_corrected(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING) ->
     event shows its old load or its new one, never both. A rerun finds no difference and writes nothing.
     """
     found = find_corrections(writer.snapshot, inbox, scope)
-    corrected = cut_lineage(found.changes.selectExpr(*FEED_KEY).distinct())
-    primary, league = ledgers.of_events(found.primary, found.league, corrected)
+    primary, league = ledgers.of_events(found.primary, found.league, found.events())
     (primary, primary_writes), (league, league_writes) = in_parallel(
         writer.spark,
         lambda: _stage_primary(writer, primary, inbox.read(schemas.LEADERBOARD_RESPONSES)),
@@ -109,6 +134,11 @@ def _answered_league(state: Snapshot, responses: DataFrame, scope: Scope) -> Dat
     return cut_lineage(with_latest_complete(settled, judged, LEAGUE_EVENT_KEY, *carried))
 
 
+def _without_copies(responses: DataFrame, answered: DataFrame) -> DataFrame:
+    latest = answered.selectExpr("latest.response_id")
+    return possibly_among(responses, latest, ["response_id"]).dropDuplicates(["response_id"])
+
+
 def _primary_if_loaded(answered: DataFrame, responses: DataFrame) -> DataFrame:
     """The results of the latest responses, with a response's id in place of the run that a load would give it."""
     chosen = answered.selectExpr(*EVENT_KEY, "tournament_name", "status", "latest.response_id")

@@ -8,7 +8,7 @@ from tourlake import schemas
 from tourlake.operators import decisions, directory, leaderboards, leagues, schedules
 from tourlake.operators.ordering import number_small_groups
 from tourlake.operators.relational import pick, union_all
-from tourlake.plans.corrections import find_corrections
+from tourlake.plans.corrections import find_corrections, preview_standings
 from tourlake.quality import health
 from tourlake.queries.inputs import AS_OF, tables_at
 from tourlake.scratch import scratch_folder
@@ -64,6 +64,15 @@ def provider_corrections(spark: SparkSession, location: str) -> DataFrame:
     return find_corrections(tables, tables).changes
 
 
+def correction_impact(spark: SparkSession, location: str) -> DataFrame:
+    """Whose season totals would change if the provider corrections were applied, for review before doing so.
+
+    One row per tour, season and such player, with place, starts, wins, top tens and missed cuts before and after.
+    """
+    tables = tables_at(spark, location)
+    return preview_standings(tables, tables)
+
+
 def schedule_events(spark: SparkSession, location: str) -> DataFrame:
     """One typed row per event of the cached schedules, exactly as listed."""
     return pick(
