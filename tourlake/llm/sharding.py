@@ -2,7 +2,8 @@
 
 A node that has to become several shards is split along its widest dimension, at the byte-weighted median (for an odd
 number of shards, at the matching quantile). All nodes of a level are split at once by exact distributed running
-totals, so a level costs the same whether one value holds a third of the rows or none does. Only the medians are saved.
+totals, so a level costs the same whether one value holds a third of the rows or none does. Each level is saved, without
+the caller's columns, so that its plan does not grow with the depth of the tree.
 """
 
 import math
@@ -59,7 +60,7 @@ def assign_shards(
         rows = save(_with_units(rows, 2 * max(largest, _SLACK * total / shards), save))
         units = rows.groupBy("unit").agg(F.sum("bytes").alias("bytes"), F.min("point").alias("point"))
         placed = rows.select("row", "id", "unit").join(_leaves(units, len(dimensions), shards, save), "unit")
-        slotted = total_before(placed.drop("unit"), ["shard"], ["id", "row"], save, slot=F.lit(1))
+        slotted = total_before(save(placed.drop("unit")), ["shard"], ["id", "row"], save, slot=F.lit(1))
         return extend_given_rows(numbered, slotted.select("row", "shard", "slot"))
 
 
@@ -106,9 +107,9 @@ def _leaves(units: DataFrame, dimensions: int, shards: int, save: Save) -> DataF
         left = ranked.where("before + bytes / 2 < node_bytes * (leaves div 2 / leaves)")
         splits = save(nodes.join(left.groupBy("shard").agg(F.max(place).alias("median")), "shard", "left"))
         sided = units.join(small(splits), "shard").withColumn("goes_left", place <= F.col("median"))
-        # As a generator's output, a node's name is not expanded into the expressions of all levels above it.
-        child = """inline_outer(array(struct(
-            int(IF(goes_left, shard, shard + leaves div 2)) AS shard,
-            int(IF(goes_left, leaves div 2, leaves - leaves div 2)) AS leaves)))"""
-        units = sided.selectExpr("unit", "bytes", "point", child)
+        child = (
+            "int(IF(goes_left, shard, shard + leaves div 2)) AS shard",
+            "int(IF(goes_left, leaves div 2, leaves - leaves div 2)) AS leaves",
+        )
+        units = save(sided.selectExpr("unit", "bytes", "point", *child))
     return units.select("unit", "shard")
