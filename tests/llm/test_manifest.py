@@ -68,6 +68,21 @@ def test_a_stored_manifest_finds_changed_lost_and_added_rows(spark, corpus, mani
     assert failed[lost].folded_root is None and failed[99].leaf is None
 
 
+def test_a_forged_row_cannot_hide_behind_the_key_of_another(spark, corpus, manifest):
+    (edited, lang, _), *others = corpus
+    intact = others[0][0]
+    forged = [(intact, lang, "smuggled"), (None, lang, "smuggled"), (edited, lang, "one"), (edited, lang, "two")]
+    lines = manifest.verify(table(spark, others + forged, DOCS)).collect()
+    failed = Counter((row.key, row.leaf is not None) for row in lines if not row.verified)
+    assert failed == Counter([(intact, False), (None, False), (edited, True), (edited, False)])
+
+
+def test_differences_count_lost_and_surplus_copies(spark, corpus, manifest):
+    assert manifest.differences(table(spark, corpus[::-1], DOCS)).isEmpty()
+    found = manifest.differences(table(spark, [corpus[0], *corpus[:-1], (None, "a", "new")], DOCS)).drop("leaf")
+    assert Counter(map(tuple, found.collect())) == Counter([(corpus[0][0], 1, 2), (9, 40, 39), (None, 0, 1)])
+
+
 def test_a_lone_leaf_is_the_root(spark):
     lone = build_manifest(table(spark, [("k", None)], "name string, text string"), Layout(["name", "text"], key="name"))
     leaf = brute_force.hex_digest("1:k-")

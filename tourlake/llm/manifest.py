@@ -82,26 +82,38 @@ class Manifest:
     def verify(self, rows: DataFrame) -> DataFrame:
         """Fold each of ``rows`` along the proof of its key. Adds ``folded_root`` and ``verified`` to ``proofs``.
 
-        A changed row folds to another root. A leaf without a row has no folded root, and a row whose key has no leaf
-        gives a line with just its key; neither is verified. Leaves that share a key each take the row that matches
-        them, or else the smallest unmatched one. A proof shows that a row belongs, not how often it was presented.
+        A changed row folds to another root. Each leaf takes the row that matches it, or else the smallest unmatched
+        one with its key. A leaf without a row has no folded root, and a row that no leaf takes gives a line with just
+        its key; neither is verified. A proof shows that a row belongs, and ``differences`` how often it does.
         """
-        offered = cut_lineage(self.layout.leaves_of(rows).selectExpr("struct(key) AS id", "leaf").distinct())
-        listed = self.leaves.withColumn("id", F.struct("key"))
-        strangers = offered.join(listed.select("id", "leaf").distinct(), ["id", "leaf"], "left_anti")
-        changed = cut_lineage(strangers.groupBy("id").agg(F.min("leaf").alias("other")))
-        matched = listed.join(offered.withColumn("same", F.col("leaf")), ["id", "leaf"], "left")
-        paired = matched.join(changed, "id", "left").withColumn("presented", F.coalesce("same", "other"))
-        unlisted = changed.join(listed.select("id").distinct(), "id", "left_anti").select("id.key")
-        every_line = self._finished(paired).unionByName(unlisted, allowMissingColumns=True)
+        counts = cut_lineage(self._counts(rows).selectExpr("struct(key) AS id", "* EXCEPT (key)"))
+        unmatched = counts.where("n_listed = 0 OR n_presented = 0").groupBy("id")
+        stand_in = F.expr("IF(max(n_listed) > 0, min(leaf) FILTER (WHERE n_listed = 0), NULL) AS other")
+        changed = cut_lineage(unmatched.agg(stand_in).where("other IS NOT NULL"))
+        matched = self.leaves.withColumn("id", F.struct("key")).join(counts, ["id", "leaf"])
+        paired = matched.join(changed, "id", "left").withColumn("presented", F.expr("IF(n_presented > 0, leaf, other)"))
+        unlisted = counts.where("n_listed = 0").join(changed.toDF("id", "leaf"), ["id", "leaf"], "left_anti")
+        every_line = self._finished(paired).unionByName(unlisted.select("id.key"), allowMissingColumns=True)
         return every_line.withColumn("verified", F.expr("(folded_root = root) IS TRUE"))
 
+    def differences(self, rows: DataFrame) -> DataFrame:
+        """Each ``key`` and ``leaf`` that the manifest has ``n_listed`` times, but ``rows`` ``n_presented`` times.
+
+        There is none exactly if ``rows`` are the dataset, in any order. So a file that was copied twice shows too.
+        """
+        return self._counts(rows).where("n_listed != n_presented")
+
     def write(self, folder: str) -> None:
         """Store the manifest in a new folder. The layout comes last, so a manifest that can be read is whole."""
         self.leaves.write.parquet(f"{folder}/leaves")
         self.outer.write.parquet(f"{folder}/outer")
         Folder(self.leaves.sparkSession, folder).write_text("layout.json", json.dumps(asdict(self.layout)))
 
+    def _counts(self, rows: DataFrame) -> DataFrame:
+        listed = self.leaves.selectExpr("key", "leaf", "true AS listed")
+        both = listed.union(self.layout.leaves_of(rows).selectExpr("key", "leaf", "false")).groupBy("key", "leaf")
+        return both.agg(F.expr("count_if(listed) AS n_listed"), F.expr("count_if(NOT listed) AS n_presented"))
+
     def _finished(self, leaves: DataFrame) -> DataFrame:
         return _exchange(_as_nodes(leaves, "presented"), self.outer, self.layout).selectExpr(
             _restored("name", leaves, "key"),
