@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.texts import bag, table, with_clashes
 from tourlake.llm.frames import saved_stages
-from tourlake.llm.prefix_trie import prefix_trie, subtree_totals, turn_digest, with_end_digests
+from tourlake.llm.prefix_trie import prefix_trie, subtree_totals, turn_digest, with_end_digests, with_turns
 
 TURNS = "conv_id long, turn long, role string, text string"
 FIGURES = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256".split()
@@ -80,3 +80,19 @@ def test_no_turns_give_a_bare_root_or_nothing(spark):
     no_turns = table(spark, [], TURNS)
     assert not figures(no_turns)
     assert figures(no_turns, table(spark, [(10,), (9,)], "conv_id long")) == brute_force.prefix_trie({9: [], 10: []})
+
+
+def test_every_conversation_can_be_read_back_from_the_nodes(spark):
+    # Chat turns made up for the test.
+    hello, essay = ("user", "hi"), ("bot", "é " * 100_000)
+    chats = {1: [hello, essay], 2: [hello, essay, hello], 3: [hello, ("", "")], 4: [("u", "serhi")]}
+    rows = [(id, at, who or None, said or None) for id, chat in chats.items() for at, (who, said) in enumerate(chat)]
+    turns = table(spark, rows, "conv_id long, turn int, who string, said string")
+    trie = prefix_trie(turns, role="who", text="said")
+    nodes = with_turns(trie, turns, role="who", text="said").collect()
+
+    def way_to(key: bytes) -> list[tuple]:
+        [node] = (row for row in nodes if row.node == key)
+        return [*way_to(node.parent), (node.role, node.text)] if node.depth else []
+
+    assert len(nodes) == 6 and {end.conv_id: way_to(end.node) for end in trie.ends.collect()} == chats

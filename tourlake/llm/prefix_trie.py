@@ -85,11 +85,22 @@ def prefix_trie(
 
 
 def turn_digest(role: str = "role", text: str = "text") -> Column:
-    """The SHA-256 of a turn as ``<length of role>:<role><text>``. Join on it to put the texts beside the nodes."""
+    """The SHA-256 of a turn as ``<length of role>:<role><text>``."""
     speaker, said = (F.coalesce(name, F.lit("")) for name in (role, text))
     return F.unhex(F.sha2(F.concat(F.length(speaker), F.lit(":"), speaker, said), 256))
 
 
+def with_turns(trie: Trie, turns: DataFrame, *, role: str = "role", text: str = "text") -> DataFrame:
+    """The nodes with the ``role`` and whole ``text`` of their last turn, from the ``turns`` that made the trie.
+
+    This stores every shared beginning once and loses nothing: a conversation is the way from its end to the root,
+    reversed. Only the root has null for both. Copies of a turn are combined before their text is shuffled.
+    """
+    said = turns.select(*(F.coalesce(name, F.lit("")) for name in (role, text))).toDF("role", "text").distinct()
+    # With both sides saved, adaptive execution splits a turn that very many nodes end in.
+    return trie.nodes.join(cut_lineage(said.withColumn("turn_digest", turn_digest())), "turn_digest", "left")
+
+
 def subtree_totals(steps: DataFrame, own: DataFrame, deepest: int, band_height: int, save: Save) -> DataFrame:
     """Sum each ``node``'s amounts in ``own`` over its subtree.
 
