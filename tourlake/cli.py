@@ -13,7 +13,7 @@ from tourlake import schemas
 from tourlake.operators.ordering import By
 from tourlake.plans import backfill, corrections, exports, publish, quarantine, refresh, snapshots, sql
 from tourlake.plans.dashboard import DashboardExports
-from tourlake.plans.pages import EventPages, PlayerPages
+from tourlake.plans.releases import PageReleases, Release
 from tourlake.queries.catalog import all_queries
 from tourlake.queries.inputs import NothingPublished, analytics_at
 from tourlake.session import build_session
@@ -158,20 +158,18 @@ def _dashboard(spark: SparkSession, args: Arguments) -> bool:
 
 
 def _pages(spark: SparkSession, args: Arguments) -> None:
-    """Write every event's and every player's page to a new folder."""
-    analytics = analytics_at(spark, args.location).within(tours=args.tours)
-    EventPages.write(analytics, f"{args.folder}/events")
-    PlayerPages.write(analytics, f"{args.folder}/players")
+    """Write every event's and every player's page; when run again, only those whose results have changed."""
+    PageReleases(spark, args.pages).refresh(analytics_at(spark, args.location).within(tours=args.tours))
 
 
 def _event(spark: SparkSession, args: Arguments) -> None:
     """Print one event's page as JSON."""
-    _print_json(EventPages(spark, f"{args.pages}/events").open(args.tour, args.season, args.id))
+    _print_json(_release(spark, args).open_event(args.tour, args.season, args.id))
 
 
 def _player(spark: SparkSession, args: Arguments) -> None:
     """Print one player's profile as JSON, and show or write their history."""
-    page = PlayerPages(spark, f"{args.pages}/players").open(args.tour, args.id)
+    page = _release(spark, args).open_player(args.tour, args.id)
     _print_json(page.profile)
     _deliver(page.history, args.output)
 
@@ -202,6 +200,12 @@ def _inbox(spark: SparkSession, args: Arguments) -> Inbox:
     return Landing(spark, args.inbox) if args.format == "json" else Snapshot.of_folder(spark, args.inbox)
 
 
+def _release(spark: SparkSession, args: Arguments) -> Release:
+    if release := PageReleases(spark, args.pages).current():
+        return release
+    raise NothingPublished(f"The pages command has not written to {args.pages} yet.")
+
+
 def _typed(text: str, kind: object) -> object:
     if kind == Collection[str]:
         return text.split(",")
@@ -232,7 +236,7 @@ def _parser() -> argparse.ArgumentParser:
         "kind": {"choices": ["dashboard", *_CSV_EXPORTS]},
         "folder": {"help": "new folder to write to"},
         "exports": {"help": "folder that holds the dashboard's successive exports"},
-        "pages": {"help": "folder that the pages command wrote"},
+        "pages": {"help": "folder that holds the successive releases of the pages"},
         "tour": {"help": "tour or league id"},
         "season": {"help": "year of the season"},
         "id": {"help": "of the tournament or player"},
@@ -276,7 +280,7 @@ def _parser() -> argparse.ArgumentParser:
         _unlock: "warehouse",
         _export: "kind location folder --tours --seasons --term --sort-by --descending",
         _dashboard: "warehouse exports",
-        _pages: "location folder --tours",
+        _pages: "location pages --tours",
         _event: "pages tour season id",
         _player: "pages tour id --output",
         _query: "name location --season --as-of --set --output",

@@ -1,4 +1,6 @@
-"""Compare two versions of the same events' results, entry by entry."""
+"""Compare two versions of the same results: entry by entry, or whole groups of rows by their stamps."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +31,32 @@ def changed_entries(loaded: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+def stamps(rows: DataFrame, key: Sequence[str], *further: str) -> DataFrame:
+    """Per ``key`` a ``stamp`` of its rows, and any ``further`` aggregates.
+
+    A stamp is the sum of the rows' 64-bit hashes, so it is combined before the shuffle and no key is too large. It
+    depends on every value and on repeats, but not on the order of the rows or the session's time zone.
+    """
+    # Hashing the columns themselves would skip nulls, and so not tell in which column one is.
+    row_hash = "xxhash64(to_json(struct(*), map('timeZone', 'UTC')))"
+    hashed = rows.selectExpr("*", f"CAST({row_hash} AS decimal(28, 0)) AS _hash")
+    return summarise(hashed, key, "sum(_hash) AS stamp", *further)
+
+
+def compare_stamps(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``key``, which has no nulls, with its ``change``: ``added``, ``removed``, ``changed`` or ``kept``.
+
+    The ``stamp`` is that of ``after``, and all other columns are those of ``before``.
+    """
+    both = before.withColumnRenamed("stamp", "_earlier").join(after.select(*key, "stamp"), list(key), "full")
+    change = """CASE
+        WHEN _earlier IS NULL THEN 'added'
+        WHEN stamp IS NULL THEN 'removed'
+        ELSE IF(stamp = _earlier, 'kept', 'changed')
+    END"""
+    return both.selectExpr("* EXCEPT (_earlier)", f"{change} AS change")
+
+
 def _one_per_entry(results: DataFrame, side: str) -> DataFrame:
     # Key and labels are structs, inside which null equals null.
     keyed = entries_of(results).selectExpr(f"struct({', '.join(_ENTRY_KEY)}) AS entry", *_LABELS)

@@ -152,6 +152,10 @@ class _WithParsedLeague(Analytics):
 class _StagedAnalytics(_WithParsedLeague):
     completed: DataFrame
 
+    @contextmanager
+    def staged(self, detail: Detail = Detail.NONE) -> Iterator[Analytics]:
+        yield self
+
     def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
         return self._scoped(self.completed)
 

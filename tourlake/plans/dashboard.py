@@ -4,7 +4,6 @@ Each export has a folder of its own, which is never changed. A small numbered ma
 it together with the signature of its data. So readers get the old export or the new one, never a mixture.
 """
 
-import json
 import logging
 import uuid
 from collections.abc import Mapping
@@ -18,6 +17,7 @@ from tourlake.plans.exports import export_dashboard
 from tourlake.quality.health import dataset_signature
 from tourlake.sources.exports import read_json
 from tourlake.sources.files import Folder
+from tourlake.sources.markers import add_marker, latest_marker
 from tourlake.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ class DashboardExports:
         self.spark, self.root = spark, Folder(spark, root)
 
     def current(self) -> Export | None:
-        marker = self.root.last_name("markers/*.json")
-        return marker and Export(**json.loads(self.root.read_text(f"markers/{marker}")))
+        marker = latest_marker(self.root)
+        return marker and Export(**marker)
 
     def read(self, export: Export, dataset: str, fields: str) -> DataFrame:
         return read_json(self.spark, f"{self.root.path}/{export.name}/{dataset}", fields)
@@ -59,10 +59,7 @@ class DashboardExports:
             return "unchanged"
         export = Export(last.version + 1 if last else 1, f"export-{uuid.uuid4().hex}", signature)
         export_dashboard(published, f"{self.root.path}/{export.name}")
-        draft = f"markers/{export.name}.draft"
-        self.root.write_text(draft, json.dumps(asdict(export), indent=1))
-        if not self.root.move(draft, f"markers/{export.version:010d}.json"):
-            raise FileExistsError(f"Another run has refreshed {self.root.path} meanwhile.")
+        add_marker(self.root, **asdict(export))
         log.info("Exported the dashboard as %s", export)
         return "exported"
 

@@ -4,14 +4,18 @@ Pages are built from any ``Analytics``: published tables, or the raw layer wheth
 Opening one needs only the folder that they were written to.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators import events, standings
+from tourlake.operators.bloom import possibly_among
+from tourlake.operators.changes import stamps
 from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import union_all
+from tourlake.operators.results import IS_PLAYER, IS_TEAM
 from tourlake.plans.analytics import Analytics
 from tourlake.schemas import EVENT_KEY, PLAYER_KEY
 from tourlake.session import in_parallel
@@ -21,17 +25,27 @@ from tourlake.sources.keyed import ClusteredTable, DocumentBuckets
 class EventPages:
     """One JSON document per event. An event is one leaderboard, so its page is small enough to be handed out whole."""
 
+    NAME, KEY = "events", EVENT_KEY
+
     def __init__(self, spark: SparkSession, folder: str):
         self.documents = DocumentBuckets(spark, folder)
 
     @classmethod
-    def write(cls, analytics: Analytics, folder: str) -> "EventPages":
+    def write(cls, analytics: Analytics, folder: str, only: DataFrame | None = None) -> "EventPages":
+        """Write all events' pages, or ``only`` those with the given keys."""
         ledgers = (analytics.read(table) for table in (schemas.RESULT_CHECKPOINTS, schemas.LEAGUE_CHECKPOINTS))
-        at_most = union_all(*ledgers).where("status = 'complete'").count()
-        pages = events.event_documents(analytics.results(Detail.SCORECARDS | Detail.EVENT_FACTS))
-        DocumentBuckets.write(pages, folder, EVENT_KEY, at_most)
+        at_most = (union_all(*ledgers).where("status = 'complete'") if only is None else only).count()
+        results = _of_keys(analytics.results(Detail.SCORECARDS | Detail.EVENT_FACTS), only, EVENT_KEY)
+        DocumentBuckets.write(events.event_documents(results), folder, EVENT_KEY, at_most)
         return cls(analytics.snapshot.spark, folder)
 
+    @staticmethod
+    def stamps(analytics: Analytics) -> DataFrame:
+        """Each page's key and the ``stamp`` of all that it is built from."""
+        results = analytics.results(Detail.SCORECARDS | Detail.EVENT_FACTS)
+        has_page = f"bool_or(({IS_PLAYER}) OR ({IS_TEAM})) AS has_page"
+        return stamps(results, EVENT_KEY, has_page).where("has_page").drop("has_page")
+
     def read(self) -> DataFrame:
         return self.documents.read()
 
@@ -54,19 +68,21 @@ class OpenedPlayer:
 class PlayerPages:
     """A profile per tour and player and a row per start, both as Parquet clustered by that key."""
 
+    NAME, KEY = "players", PLAYER_KEY
+
     def __init__(self, spark: SparkSession, folder: str):
         self.profiles = ClusteredTable(spark, f"{folder}/profiles")
         self.starts = ClusteredTable(spark, f"{folder}/starts")
 
     @classmethod
-    def write(cls, analytics: Analytics, folder: str) -> "PlayerPages":
-        """Results without a player id are on nobody's page, and neither are those of teams."""
+    def write(cls, analytics: Analytics, folder: str, only: DataFrame | None = None) -> "PlayerPages":
+        """Write all players' pages, or ``only`` those with the given keys."""
 
         def store(name: str, rows: DataFrame, *then: str) -> None:
             ClusteredTable.write(rows, f"{folder}/{name}", PLAYER_KEY, then)
 
         with analytics.staged(Detail.SCORECARDS) as typed:
-            players = typed.players(Detail.SCORECARDS).where("player_id IS NOT NULL")
+            players = _of_keys(_starts(typed), only, PLAYER_KEY)
             in_parallel(
                 analytics.snapshot.spark,
                 lambda: store("profiles", standings.player_profiles(players, PLAYER_KEY)),
@@ -74,6 +90,11 @@ class PlayerPages:
             )
         return cls(analytics.snapshot.spark, folder)
 
+    @staticmethod
+    def stamps(analytics: Analytics) -> DataFrame:
+        """Each page's key and the ``stamp`` of all that it is built from."""
+        return stamps(_starts(analytics), PLAYER_KEY)
+
     def read(self) -> DataFrame:
         """Every start beside its player's profile. Both sides are files, so a prolific player's join can be split."""
         return self.starts.read().join(self.profiles.read(), list(PLAYER_KEY))
@@ -81,3 +102,15 @@ class PlayerPages:
     def open(self, tour: str, player_id: str) -> OpenedPlayer:
         profile = self.profiles.look_up(tour, player_id).first()
         return OpenedPlayer(profile and profile.asDict(), self.starts.look_up(tour, player_id).orderBy("start_no"))
+
+
+def _starts(analytics: Analytics) -> DataFrame:
+    """Results without a player id are on nobody's page, and neither are those of teams."""
+    return analytics.players(Detail.SCORECARDS).where("player_id IS NOT NULL")
+
+
+def _of_keys(rows: DataFrame, wanted: DataFrame | None, key: Sequence[str]) -> DataFrame:
+    """Nearly all unwanted rows are dropped where they are read, even if the keys are too many to broadcast."""
+    if wanted is None:
+        return rows
+    return possibly_among(rows, wanted, key, wanted.count()).join(wanted, list(key), "left_semi")

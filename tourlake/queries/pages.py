@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tourlake.functions import golf
 from tourlake.operators import standings
-from tourlake.operators.relational import pick
-from tourlake.plans import drilldown
+from tourlake.operators.relational import pick, summarise, union_all
+from tourlake.plans import corrections, drilldown
+from tourlake.plans.analytics import Analytics
 from tourlake.plans.pages import EventPages, PlayerPages
-from tourlake.queries.inputs import MAIN_TOUR, SOME_SEASONS, analytics_at
+from tourlake.plans.releases import Kind, PageReleases
+from tourlake.queries.inputs import MAIN_TOUR, SOME_SEASONS, analytics_at, scratch_writer, tables_at
 from tourlake.schemas import EVENT_KEY, TOUR
 from tourlake.scratch import scratch_folder
 
@@ -46,6 +48,31 @@ def player_pages(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def refresh_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Release all pages, reload the events that a provider has corrected, and refresh; one row per page of either.
+
+    ``change`` says whether a page was ``kept`` as it lay, or ``added``, ``changed`` or ``removed``. Its figures are
+    read back from the second release. An event's ``page`` is ``season/id``. The gate is not asked.
+    """
+    tables, site = tables_at(spark, location), PageReleases(spark, scratch_folder(spark, "pages"))
+    with scratch_writer(tables) as writer:
+        first = site.refresh(Analytics(writer.snapshot))
+        corrections.reload_corrected(writer, tables)
+        second = site.refresh(Analytics(writer.snapshot))
+
+    def report(kind: Kind, lines: DataFrame, *names: str) -> DataFrame:
+        totals = ("count(*) AS results", "min(finish_rank) AS best_finish", "sum(score_to_par) AS total_to_par")
+        pages = second.changes_since(first, kind).join(summarise(lines, kind.KEY, *totals), list(kind.KEY), "left")
+        return pages.selectExpr(*names, "change", "zeroifnull(results) AS results", "best_finish", "total_to_par")
+
+    boards = (f"transform({name}, row -> struct(row.finish_rank, row.score_to_par))" for name in ("players", "teams"))
+    entries = second.read(EventPages).selectExpr(*EVENT_KEY, f"inline(concat({', '.join(boards)}))")
+    return union_all(
+        report(EventPages, entries, "'event' AS kind", "org_id", "concat(season_year, '/', tournament_id) AS page"),
+        report(PlayerPages, second.read(PlayerPages), "'player' AS kind", "org_id", "player_id AS page"),
+    )
+
+
 def tour_overview(
     spark: SparkSession, location: str, seasons: Collection[str] = SOME_SEASONS, tour: str | None = None
 ) -> DataFrame:
