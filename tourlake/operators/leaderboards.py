@@ -13,13 +13,12 @@ from tourlake.functions.documents import (
     first_present,
     is_json,
     list_of,
-    once,
     restore_numbers,
     shape,
     shield_numbers,
 )
 from tourlake.operators.decisions import deciding_response, status_of
-from tourlake.operators.parsing import with_document
+from tourlake.operators.parsing import with_document, with_once
 from tourlake.operators.relational import look_up, summarise
 from tourlake.schemas import EVENT_KEY
 from tourlake.scratch import cut_lineage
@@ -134,8 +133,8 @@ def split_boards(boards: DataFrame) -> DataFrame:
     """
     fields = field(f"try_parse_json({shield_numbers('body')})", "$", _OBJECT)
     context = "map_filter(fields, (name, value) -> name != 'leaderboardRows')"
-    parts = boards.selectExpr("* EXCEPT (body)", f"{once(fields)} AS fields").selectExpr(
-        "* EXCEPT (fields)",
+    parts = with_once(boards, fields, "fields").selectExpr(
+        "* EXCEPT (body, fields)",
         f"{restore_numbers(f'to_json({context})')} AS context",
         f"{_field_names(context)} AS context_fields",
         f"{field('fields.leaderboardRows', '$', 'array<variant>')} AS board",

@@ -4,7 +4,7 @@ from enum import Flag, auto
 
 from pyspark.sql import DataFrame
 
-from tourlake.functions.documents import Layout, document, once
+from tourlake.functions.documents import Layout, document
 
 
 class Detail(Flag):
@@ -29,4 +29,16 @@ class Detail(Flag):
 
 def with_document(rows: DataFrame, text: str, layout: Layout) -> DataFrame:
     """Add ``doc``, the JSON in ``text`` read as ``layout``."""
-    return rows.selectExpr("*", f"{once(document(text, layout))} AS doc")
+    return with_once(rows, document(text, layout), "doc")
+
+
+def with_once(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add a wide ``value`` as ``name``, evaluated exactly once per row and without misleading the join planner.
+
+    Spark's size estimate grows with a column that a projection adds but not with one that a generator adds, and it
+    shrinks when either is dropped. A document straight from ``once`` would thus make the largest table look small
+    enough to broadcast, so it is projected first. The outer explode keeps Catalyst from evaluating it again to test
+    for an empty list.
+    """
+    boxed = rows.selectExpr("*", f"array({value}) AS _boxed")
+    return boxed.selectExpr("* EXCEPT (_boxed)", f"explode_outer(_boxed) AS {name}")
