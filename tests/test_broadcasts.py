@@ -11,6 +11,7 @@ from tests.comparing import QUERIES, plan_of
 
 READERS_OF_RECORDS = [
     "course_difficulty",
+    "event_courses",
 ]
 
 
