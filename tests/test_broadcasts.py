@@ -12,6 +12,7 @@ from tests.comparing import QUERIES, plan_of
 READERS_OF_RECORDS = [
     "course_difficulty",
     "event_courses",
+    "event_metadata",
 ]
 
 
