@@ -13,6 +13,7 @@ READERS_OF_RECORDS = [
     "course_difficulty",
     "event_courses",
     "event_metadata",
+    "lowest_rounds",
 ]
 
 
