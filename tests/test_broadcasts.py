@@ -14,6 +14,7 @@ READERS_OF_RECORDS = [
     "event_courses",
     "event_metadata",
     "lowest_rounds",
+    "player_scoring",
 ]
 
 
