@@ -15,6 +15,7 @@ READERS_OF_RECORDS = [
     "event_metadata",
     "lowest_rounds",
     "player_scoring",
+    "round_results",
 ]
 
 
