@@ -16,6 +16,7 @@ READERS_OF_RECORDS = [
     "lowest_rounds",
     "player_scoring",
     "round_results",
+    "score_distribution",
 ]
 
 
