@@ -17,6 +17,7 @@ READERS_OF_RECORDS = [
     "player_scoring",
     "round_results",
     "score_distribution",
+    "scoring_by_round",
 ]
 
 
