@@ -18,6 +18,7 @@ READERS_OF_RECORDS = [
     "round_results",
     "score_distribution",
     "scoring_by_round",
+    "search_tournaments",
 ]
 
 
