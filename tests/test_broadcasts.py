@@ -19,6 +19,7 @@ READERS_OF_RECORDS = [
     "score_distribution",
     "scoring_by_round",
     "search_tournaments",
+    "season_timeline",
 ]
 
 
