@@ -21,6 +21,7 @@ READERS_OF_RECORDS = [
     "search_tournaments",
     "season_timeline",
     "tournament_summary",
+    "warehouse_inventory",
 ]
 
 
