@@ -23,6 +23,7 @@ READERS_OF_RECORDS = [
     "tournament_summary",
     "warehouse_inventory",
     "adjusted_player_ratings",
+    "approx_course_quantiles",
 ]
 
 
