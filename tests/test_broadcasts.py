@@ -24,6 +24,7 @@ READERS_OF_RECORDS = [
     "warehouse_inventory",
     "adjusted_player_ratings",
     "approx_course_quantiles",
+    "scorecards",
 ]
 
 
