@@ -25,6 +25,7 @@ READERS_OF_RECORDS = [
     "adjusted_player_ratings",
     "approx_course_quantiles",
     "scorecards",
+    "tournament_dimension",
 ]
 
 
