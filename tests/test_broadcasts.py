@@ -15,6 +15,7 @@ READERS_OF_RECORDS = [
     "event_metadata",
     "lowest_rounds",
     "player_scoring",
+    "quarantine_then_publish",
     "round_results",
     "score_distribution",
     "scoring_by_round",
