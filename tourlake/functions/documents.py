@@ -121,7 +121,7 @@ def extended_int(variant: str, data_type: str = "int") -> str:
 
     Any other spelling, or a number too large for ``data_type``, is null.
     """
-    wrapped = (_of_type(variant, f"$.$number{width}", "STRING") for width in ("Int", "Long"))
+    wrapped = (_text_at(variant, f"$.$number{width}") for width in ("Int", "Long"))
     spelled = f"coalesce({', '.join(wrapped)}, {_of_type(variant, '$', 'BIGINT', 'STRING')})"
     return f"try_cast({_captured(spelled, _INTEGER)} AS {data_type})"
 
@@ -137,7 +137,7 @@ def extended_date(variant: str) -> str:
     ``{"$date": {"$numberLong": "ms"}}`` and ``{"$date": ms}`` give the UTC day. ``{"$date": text}`` and bare text
     give the day they start with. Anything else, or an impossible day, is null.
     """
-    wrapped = _captured(_of_type(variant, "$.$date.$numberLong", "STRING"), _INTEGER)
+    wrapped = _captured(_text_at(variant, "$.$date.$numberLong"), _INTEGER)
     millis = f"try_cast(coalesce({wrapped}, {_of_type(variant, '$.$date', 'BIGINT', 'DECIMAL', 'DOUBLE')}) AS double)"
     day = f"floor({millis} / {_MILLIS_PER_DAY})"
     text = f"coalesce({field(variant, '$.$date')}, {field(variant, '$')})"
@@ -169,6 +169,11 @@ def _with_source_texts(value: str, layout: Layout, source: str, path: str) -> st
     return part if layout == "string" else value
 
 
+def _text_at(variant: str, path: str) -> str:
+    """The value at ``path`` if it is a JSON string. No other casts to binary, so one lookup also tests the type."""
+    return f"CAST({field(variant, path, 'binary')} AS string)"
+
+
 def _of_type(variant: str, path: str, *types: str) -> str:
     """The text of the value at ``path`` if it has one of the ``types``, a decimal's precision aside."""
     found = f"substring_index(schema_of_variant({field(variant, path, 'variant')}), '(', 1)"

@@ -132,9 +132,9 @@ def unpublished_raw(raw: DataFrame, checkpoints: DataFrame) -> DataFrame:
     return keyed_records(raw).join(_complete(checkpoints), _CHECKPOINT_MATCH, "left_anti")
 
 
-def possibly_visible(raw: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def possibly_visible(raw: DataFrame, checkpoints: DataFrame, expected: int | None = None) -> DataFrame:
     """Skip, without parsing or shuffling them, records of runs that no complete one of ``checkpoints`` names."""
-    return possibly_among(raw, _complete(checkpoints), ["source_run_id"])
+    return possibly_among(raw, _complete(checkpoints), ["source_run_id"], expected)
 
 
 def possibly_of_seasons(raw: DataFrame, seasons: Collection[str]) -> DataFrame:

@@ -68,9 +68,9 @@ def league_results(raw_events: DataFrame, checkpoints: DataFrame, detail: Detail
     return competitors.join(complete, "raw_id")
 
 
-def possibly_visible_events(raw_events: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def possibly_visible_events(raw_events: DataFrame, checkpoints: DataFrame, expected: int | None = None) -> DataFrame:
     """Skip, without parsing or shuffling them, league events that no complete one of ``checkpoints`` points to."""
-    return possibly_among(raw_events, checkpoints.where("status = 'complete'"), ["raw_id"])
+    return possibly_among(raw_events, checkpoints.where("status = 'complete'"), ["raw_id"], expected)
 
 
 def players_of(results: DataFrame) -> DataFrame:

@@ -26,6 +26,8 @@ class Analytics:
     tours: Collection[str] | None = None
     seasons: Collection[str] | None = None
     tournaments: Collection[str] | None = None
+    # Count the checkpoints right away, for a filter that keeps documents which none points to from being parsed.
+    skip_strays: bool = False
 
     def read(self, table: schemas.Table) -> DataFrame:
         return self.snapshot.read(table)
@@ -47,13 +49,15 @@ class Analytics:
     def staged(self, detail: Detail = Detail.NONE) -> Iterator["Analytics"]:
         """Parse both feeds once, into scratch Parquet, and derive everything from that within the block.
 
-        ``detail`` and the present scope must cover all that the block goes on to use.
+        ``detail`` and the present scope must cover all that the block goes on to use. Loads that no complete
+        checkpoint points to are skipped before they are parsed.
         """
-        spark, leagues = self.snapshot.spark, self.within() if Detail.FLAGS in detail else self
+        spark, source = self.snapshot.spark, replace(self, skip_strays=True)
+        leagues = source.within() if Detail.FLAGS in detail else source
         with scratch_tables(spark) as save:
             completed, league = in_parallel(
                 spark,
-                lambda: save(self.primary_results(detail)),
+                lambda: save(source.primary_results(detail)),
                 lambda: save(leagues.league_results(detail)),
             )
             yield _StagedAnalytics(self.snapshot, *self._scope, completed=completed, league=league)
@@ -75,8 +79,8 @@ class Analytics:
         """The league feed's competitors, typed like the primary feed's records."""
         raw = self.read(schemas.RAW_LEAGUE_EVENTS)
         checkpoints = self._scoped(self.read(schemas.LEAGUE_CHECKPOINTS), schemas.LEAGUE_EVENT_KEY)
-        if any(self._scope):
-            raw = results.possibly_visible_events(raw, checkpoints)
+        if self.skip_strays or any(self._scope):
+            raw = results.possibly_visible_events(raw, checkpoints, self._most_loads(schemas.LEAGUE_CHECKPOINTS))
         return results.league_results(raw, checkpoints, detail)
 
     def primary_results(self, detail: Detail = Detail.NONE) -> DataFrame:
@@ -129,10 +133,13 @@ class Analytics:
         checkpoints = self._scoped(self.read(schemas.RESULT_CHECKPOINTS))
         if self.seasons:
             raw = records.possibly_of_seasons(raw, self.seasons)
-        if any(self._scope):
-            raw = records.possibly_visible(raw, checkpoints)
+        if self.skip_strays or any(self._scope):
+            raw = records.possibly_visible(raw, checkpoints, self._most_loads(schemas.RESULT_CHECKPOINTS))
         return records.completed_results(raw, checkpoints, detail)
 
+    def _most_loads(self, checkpoints: schemas.Table) -> int | None:
+        return self.snapshot.read_history(checkpoints).count() if self.skip_strays else None
+
     def _scoped(self, rows: DataFrame, key: Sequence[str] = schemas.EVENT_KEY) -> DataFrame:
         return restrict(rows, **dict(zip(key, self._scope)))
 
