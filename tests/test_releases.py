@@ -3,7 +3,7 @@
 import pytest
 
 from tests import builders as make
-from tests.comparing import values
+from tests.comparing import plan_of, values
 from tourlake.operators.changes import compare_stamps, stamps
 from tourlake.plans import refresh, releases
 from tourlake.plans.analytics import Analytics
@@ -110,3 +110,11 @@ def test_a_stamp_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):
     after = stamped(("order", "y", "x"), ("order", "x", "y"), *[("repeat", "x", "y")] * 3, ("null", None, "x"))
     changes = dict(values(compare_stamps(before, after, ["key"]), "key change"))
     assert changes == {"order": "kept", "repeat": "changed", "null": "changed"}
+
+
+def test_a_stamp_tells_nested_nulls_apart_without_printing_its_rows(spark):
+    cards = [None, [], [None], [(None, None)], [(1, None)], [(None, 1)], [(1, None), None], [None, (1, None)]]
+    rows = spark.createDataFrame([("key", card) for card in cards], "key string, card array<struct<a: int, b: int>>")
+    stamped = [stamps(rows.limit(n + 1).offset(n), ["key"]) for n in range(len(cards))]
+    assert len({one.first().stamp for one in stamped}) == len(cards)
+    assert "json" not in plan_of(stamps(rows, ["key"])).lower()

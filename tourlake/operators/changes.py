@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, AtomicType, DataType, StructType, VariantType
 
 from tourlake.functions.lists import sort_key
 from tourlake.operators.relational import summarise
@@ -37,8 +38,7 @@ def stamps(rows: DataFrame, key: Sequence[str], *further: str) -> DataFrame:
     A stamp is the sum of the rows' 64-bit hashes, so it is combined before the shuffle and no key is too large. It
     depends on every value and on repeats, but not on the order of the rows or the session's time zone.
     """
-    # Hashing the columns themselves would skip nulls, and so not tell in which column one is.
-    row_hash = "xxhash64(to_json(struct(*), map('timeZone', 'UTC')))"
+    row_hash = f"xxhash64({', '.join(_hashable(f'`{column.name}`', column.dataType) for column in rows.schema)})"
     hashed = rows.selectExpr("*", f"CAST({row_hash} AS decimal(28, 0)) AS _hash")
     return summarise(hashed, key, "sum(_hash) AS stamp", *further)
 
@@ -57,6 +57,19 @@ def compare_stamps(before: DataFrame, after: DataFrame, key: Sequence[str]) -> D
     return both.selectExpr("* EXCEPT (_earlier)", f"{change} AS change")
 
 
+def _hashable(value: str, data_type: DataType) -> str:
+    """Arguments by which to hash ``value``. A hash skips nulls, so a flag at every level tells where one is."""
+    if isinstance(data_type, StructType):
+        parts = [_hashable(f"{value}.`{part.name}`", part.dataType) for part in data_type]
+    elif isinstance(data_type, ArrayType):
+        parts = [f"transform({value}, _item -> xxhash64({_hashable('_item', data_type.elementType)}))"]
+    elif isinstance(data_type, AtomicType) and not isinstance(data_type, VariantType):
+        parts = [value]
+    else:
+        parts = [f"to_json(array({value}), map('timeZone', 'UTC'))"]
+    return ", ".join([f"{value} IS NULL", *parts])
+
+
 def _one_per_entry(results: DataFrame, side: str) -> DataFrame:
     # Key and labels are structs, inside which null equals null.
     keyed = entries_of(results).selectExpr(f"struct({', '.join(_ENTRY_KEY)}) AS entry", *_LABELS)
