@@ -76,3 +76,19 @@ def test_parsed_records_are_not_broadcast(spark, full_fields, saved_plans, name)
     lines = "\n".join([*saved_plans, plan_of(result)]).splitlines()
     assert record_scans(lines)
     assert not record_scans(broadcast_lines(lines))
+
+
+def test_quarantine_broadcasts_neither_staged_records_nor_whole_ledgers(spark, tmp_path, saved_plans):
+    tables = make.Tables()
+    tables.loaded(make.event("001"), make.player("1", "Ana Ash"))
+    tables.loaded(make.event("002"), make.player("2", "Bo Birch"), make.player("2", "Bo Birch"))
+    result = QUERIES["quarantine_then_publish"](spark, tables.write(tmp_path))
+    for plans, marker in [
+        (saved_plans, "= stableford"),
+        ([plan for plan in saved_plans if "Withdrawn for failing" in plan], "row_count#"),
+        ([plan_of(result)], "status#"),
+    ]:
+        lines = "\n".join(plans).splitlines()
+        assert any(marker in line for line in lines)
+        assert not any(marker in line for line in broadcast_lines(lines)), marker
+    assert {row.tournament_id: row.published_rows for row in result.collect()} == {"001": 1, "002": 0}

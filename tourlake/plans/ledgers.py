@@ -47,7 +47,15 @@ def both_feeds(primary: DataFrame, league: DataFrame, *columns: str) -> DataFram
 
 def of_events(primary: DataFrame, league: DataFrame, events: DataFrame) -> list[DataFrame]:
     """Each feed's per-event rows joined to ``events``, which has one row per ``FEED_KEY``."""
-    return [rows.join(events, list(FEED_KEY)) for rows in with_feed_keys(primary, league)]
+    return [joined_by_event(rows, events) for rows in with_feed_keys(primary, league)]
+
+
+def joined_by_event(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join two tables with one row per ``FEED_KEY``, gathering neither on the driver.
+
+    Spark goes by the size of a ledger's files, and would broadcast one that takes several times as much in memory.
+    """
+    return left.join(right.hint("merge"), list(FEED_KEY), how)
 
 
 def _with_visible_rows(checkpoints: DataFrame, visible: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -90,7 +90,8 @@ def gate_checks(
     have, each of their groups is checked as if it were the whole warehouse.
     """
     complete, run = checkpoints.where("status = 'complete'"), [*by, "source_run_id"]
-    scored_in_points = completed.where("format = 'stableford'").selectExpr("feed", "raw_id")
+    # Two columns of staged Parquet look small enough to broadcast even when they have a row for very many records.
+    scored_in_points = completed.where("format = 'stableford'").selectExpr("feed", "raw_id").hint("merge")
     return _totals(
         by,
         measure(

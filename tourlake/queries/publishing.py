@@ -86,7 +86,7 @@ def quarantine_then_publish(spark: SparkSession, location: str, as_of: date = AS
         backfill.load_both_feeds(writer, tables, as_of)
         run = quarantine.quarantine_then_publish(writer)
     state = warehouse.snapshot()
-    judged = run.judged.join(ledgers.statuses(state, "status"), list(FEED_KEY))
+    judged = ledgers.joined_by_event(run.judged, ledgers.statuses(state, "status"))
     published_rows = f"IF({run.rebuild.published}, visible, NULL) AS published_rows"
     counted = _with_result_rows(judged, PublishedAnalytics(state), "visible")
     return counted.selectExpr(*FEED_KEY, "violations", "status", "result_rows", published_rows)
@@ -143,7 +143,7 @@ def weekly_refresh(spark: SparkSession, location: str, season: str = SEASON, as_
 
 def _with_result_rows(of_events: DataFrame, analytics: Analytics, name: str) -> DataFrame:
     counts = summarise(analytics.results(), FEED_KEY, f"count(*) AS {name}")
-    return of_events.join(counts, list(FEED_KEY), "left").fillna(0, name)
+    return ledgers.joined_by_event(of_events, counts, "left").fillna(0, name)
 
 
 def _visible_results(warehouse: Warehouse) -> tuple[int | None, int | None]:
