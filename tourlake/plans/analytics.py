@@ -1,6 +1,6 @@
 """The analytics relations of a snapshot, derived from its raw layer or read as published."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
@@ -14,6 +14,8 @@ from tourlake.scratch import cut_lineage, scratch_tables
 from tourlake.session import in_parallel
 from tourlake.sources.snapshot import Snapshot
 
+_FEED_TABLES = (schemas.RAW_RESULTS, schemas.RESULT_CHECKPOINTS, schemas.RAW_LEAGUE_EVENTS, schemas.LEAGUE_CHECKPOINTS)
+
 
 @dataclass(frozen=True)
 class Analytics:
@@ -60,7 +62,7 @@ class Analytics:
                 lambda: save(source.primary_results(detail)),
                 lambda: save(leagues.league_results(detail)),
             )
-            yield _StagedAnalytics(self.snapshot, *self._scope, completed=completed, league=league)
+            yield StagedAnalytics(self.snapshot, *self._scope, detail=detail, completed=completed, league=league)
 
     def for_countries(self, detail: Detail = Detail.NONE) -> "Analytics":
         """Parse the league feed now, once, for a report that takes both results and countries from it."""
@@ -156,13 +158,44 @@ class _WithParsedLeague(Analytics):
 
 
 @dataclass(frozen=True, kw_only=True)
-class _StagedAnalytics(_WithParsedLeague):
+class StagedAnalytics(_WithParsedLeague):
+    """Relations derived from the scratch Parquet of ``Analytics.staged``, and readable as long as that is."""
+
+    detail: Detail
     completed: DataFrame
 
     @contextmanager
     def staged(self, detail: Detail = Detail.NONE) -> Iterator[Analytics]:
         yield self
 
+    @contextmanager
+    def caught_up(self, state: Snapshot) -> Iterator[Analytics]:
+        """The same for a later ``state`` of the warehouse, parsing only what has been loaded in between.
+
+        A load commits its raw rows under new ids together with its checkpoints, so an event without a new checkpoint
+        keeps its results. A compaction hides which checkpoints are new, and then everything is parsed again.
+        """
+        added = state.added_since(self.snapshot, *_FEED_TABLES)
+        if added is None:
+            with Analytics(state, *self._scope).staged(self.detail) as whole:
+                yield whole
+            return
+        with scratch_tables(state.spark) as save:
+
+            def updated(rows: DataFrame, ledger: schemas.Table, parse: Callable[[Detail], DataFrame]) -> DataFrame:
+                if not added.has(ledger):
+                    return rows
+                moved = added.read_history(ledger)
+                same_event = [rows[name].eqNullSafe(moved[own]) for name, own in zip(schemas.EVENT_KEY, ledger.key)]
+                return save(union_all(rows.join(moved, same_event, "left_anti"), parse(self.detail)))
+
+            completed, league = in_parallel(
+                state.spark,
+                lambda: updated(self.completed, schemas.RESULT_CHECKPOINTS, Analytics(added).primary_results),
+                lambda: updated(self.league, schemas.LEAGUE_CHECKPOINTS, Analytics(added).league_results),
+            )
+            yield replace(self, snapshot=state, completed=completed, league=league)
+
     def completed_results(self, detail: Detail = Detail.NONE) -> DataFrame:
         return self._scoped(self.completed)
 

@@ -22,6 +22,9 @@ from tourlake.sources.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
 
+# The part of a signature that comes from the published results.
+_OF_RESULTS = ("player_rows", "team_rows", "latest_result_at")
+
 
 @dataclass(frozen=True)
 class Export:
@@ -37,6 +40,7 @@ class DashboardExports:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, Folder(spark, root)
+        self._counted: dict[tuple[str, ...], dict[str, int | None]] = {}
 
     def current(self) -> Export | None:
         marker = latest_marker(self.root)
@@ -54,7 +58,7 @@ class DashboardExports:
         if not state.has(schemas.PLAYER_RESULTS):
             return "not_ready"
         published, last = PublishedAnalytics(state), self.current()
-        signature = _signature(published)
+        signature = self._signature(published)
         if last and last.signature == signature:
             return "unchanged"
         export = Export(last.version + 1 if last else 1, f"export-{uuid.uuid4().hex}", signature)
@@ -63,9 +67,17 @@ class DashboardExports:
         log.info("Exported the dashboard as %s", export)
         return "exported"
 
+    def _signature(self, published: PublishedAnalytics) -> dict[str, int | None]:
+        """Counts, and times in microseconds, which compare alike in every time zone.
 
-def _signature(published: PublishedAnalytics) -> dict[str, int | None]:
-    """Counts, and times in microseconds, which compare alike in every time zone."""
-    row = dataset_signature(published.results(), published.read(schemas.RAW_SCHEDULES), published.directory())
-    numbers = (f"unix_micros({name}) AS {name}" if kind == "timestamp" else name for name, kind in row.dtypes)
-    return row.selectExpr(*numbers).first().asDict()
+        Published folders never change, so results that the previous refresh has counted are not read again.
+        """
+        state = published.snapshot
+        folders = (*state.folders_of(schemas.PLAYER_RESULTS), *state.folders_of(schemas.TEAM_RESULTS))
+        counted = self._counted.get(folders, {})
+        results = published.results().limit(0) if counted else published.results()
+        row = dataset_signature(results, published.read(schemas.RAW_SCHEDULES), published.directory())
+        numbers = (f"unix_micros({name}) AS {name}" if kind == "timestamp" else name for name, kind in row.dtypes)
+        signature = row.selectExpr(*numbers).first().asDict() | counted
+        self._counted = {folders: {name: signature[name] for name in _OF_RESULTS}}
+        return signature

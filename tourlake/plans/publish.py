@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from tourlake import schemas
 from tourlake.operators.parsing import Detail
 from tourlake.operators.relational import measure, union_all
-from tourlake.plans.analytics import Analytics, PublishedAnalytics
+from tourlake.plans.analytics import Analytics, PublishedAnalytics, StagedAnalytics
 from tourlake.quality import gate
 from tourlake.scratch import scratch_tables
 from tourlake.session import in_parallel
@@ -33,13 +34,19 @@ class Rebuild:
         return self.verdict.passed
 
 
-def rebuild(writer: Writer) -> Rebuild:
+def parse_feeds(writer: Writer) -> AbstractContextManager[StagedAnalytics]:
+    """Parse all that a rebuild needs of both feeds, once for all the rebuilds within the block."""
+    return Analytics(writer.snapshot).staged(Detail.ALL)
+
+
+def rebuild(writer: Writer, parsed: StagedAnalytics | None = None) -> Rebuild:
     """Rebuild every analytics table from one state of the raw layer and publish them if all checks pass.
 
     The checks run on the written files. Nothing is dropped or repaired to pass them, and until the single
-    commit at the end readers get the previous tables.
+    commit at the end readers get the previous tables. Given what ``parse_feeds`` has ``parsed`` for this writer,
+    it parses only the loads that came after.
     """
-    with Analytics(writer.snapshot).staged(Detail.ALL) as source:
+    with parsed.caught_up(writer.snapshot) if parsed else parse_feeds(writer) as source:
         staged = _stage_tables(writer, source)
         written = PublishedAnalytics(writer.preview(staged))
         verdict, row_counts = in_parallel(writer.spark, lambda: _audit(source, written), lambda: _row_counts(written))
@@ -101,10 +108,9 @@ def _audit(source: Analytics, written: Analytics) -> gate.Verdict:
 
 def _row_counts(written: Analytics) -> dict[str, int]:
     counts = union_all(
-        measure(written.players(), players="count(*)"),
+        measure(written.season_summary(), players="sum(events_played)", season_rows="count(*)"),
         measure(written.teams(), teams="count(*)"),
         measure(written.league_countries(), league_countries="count(*)"),
         measure(written.directory(), directory="count(*)"),
-        measure(written.season_summary(), season_rows="count(*)"),
     )
     return dict(counts.collect())

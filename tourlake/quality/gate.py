@@ -39,6 +39,15 @@ RECORD_COLUMNS = ("feed", "raw_id", "source_run_id", "result_kind", "ambiguous",
 # What feeds print in place of a score, trimmed and in upper case.
 NO_SCORE_LABELS = ("", "-", "--", "WD", "DQ", "DNS", "CUT")
 _ODD_SCORE = f"score_to_par IS NULL AND upper(trim(score_text)) NOT IN {NO_SCORE_LABELS}"
+_IN_POINTS = "format = 'stableford'"
+_RECORD_KINDS = {"ambiguous": "ambiguous", "player_record": IS_PLAYER, "team_record": IS_TEAM, "in_points": _IN_POINTS}
+_RESULT_KINDS = {
+    "primary_result": "feed = 'primary'",
+    "league_result": "feed = 'league'",
+    "team_name": "contains(player_name, '/')",
+    "blank_identity": "'' IN (trim(player_name), trim(player_id))",
+    "odd_score": _ODD_SCORE,
+}
 _BAD_STATUS = "count_if(status NOT IN ('complete', 'failed', 'deferred'))"
 
 
@@ -85,13 +94,11 @@ def gate_checks(
 ) -> DataFrame:
     """``GATE_CHECKS`` as ``(check_name, violations)``: do the results agree with the records behind them?
 
-    Each table is measured on its own. A check that compares two tables takes one count as positive and the
-    other as negative, so adding up the measures leaves the gap. With columns ``by``, which all the tables must
-    have, each of their groups is checked as if it were the whole warehouse.
+    A check that compares two tables takes one count as positive and the other as negative, so adding up the
+    measures leaves the gap. With columns ``by``, which all the tables must have, each of their groups is checked
+    as if it were the whole warehouse.
     """
     complete, run = checkpoints.where("status = 'complete'"), [*by, "source_run_id"]
-    # Two columns of staged Parquet look small enough to broadcast even when they have a row for very many records.
-    scored_in_points = completed.where("format = 'stableford'").selectExpr("feed", "raw_id").hint("merge")
     return _totals(
         by,
         measure(
@@ -101,26 +108,17 @@ def gate_checks(
             no_completed_events="IF(count(*) = 0, 1, 0)",
         ),
         measure(
-            completed,
+            _tallies(completed, players, by),
             by,
-            unclassified_raw_rows="count_if(ambiguous)",
-            player_count=f"count_if({IS_PLAYER})",
-            team_count=f"count_if({IS_TEAM})",
+            unclassified_raw_rows="sum(ambiguous)",
+            player_count="sum(player_record - primary_result)",
+            team_count="sum(team_record)",
+            espn_player_count="-sum(league_result)",
+            team_in_player_results="sum(team_name)",
+            missing_player_identity="sum(blank_identity)",
+            unexpected_score_format="sum(odd_score) FILTER (WHERE in_points = 0 OR raw_id IS NULL)",
         ),
         measure(league_checkpoints.where("status = 'complete'"), by, espn_player_count="sum(row_count)"),
-        measure(
-            players,
-            by,
-            player_count="-count_if(feed = 'primary')",
-            espn_player_count="-count_if(feed = 'league')",
-            team_in_player_results="count_if(contains(player_name, '/'))",
-            missing_player_identity="count_if('' IN (trim(player_name), trim(player_id)))",
-        ),
-        measure(
-            players.where(_ODD_SCORE).join(scored_in_points, ["feed", "raw_id"], "left_anti"),
-            by,
-            unexpected_score_format="count(*)",
-        ),
         measure(teams, by, team_count="-count(*)", unexpected_score_format=f"count_if({_ODD_SCORE})"),
     )
 
@@ -164,6 +162,23 @@ def constraint_checks(
     )
 
 
+def _tallies(completed: DataFrame, players: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count the kinds of records and of results, reading each table once.
+
+    A score in points is not odd, so odd scores and records in points keep their ``raw_id`` and meet under it. All
+    other rows have none, and are added up before the shuffle.
+    """
+    key = [*(name for name in by if name != "feed"), "feed"]
+
+    def flagged(rows: DataFrame, keeps_id: str, conditions: Mapping[str, str]) -> DataFrame:
+        flags = (f"{condition} AS {name}" for name, condition in conditions.items())
+        return rows.selectExpr(*key, f"IF({keeps_id}, raw_id, NULL) AS raw_id", *flags)
+
+    both = union_all(flagged(completed, _IN_POINTS, _RECORD_KINDS), flagged(players, _ODD_SCORE, _RESULT_KINDS))
+    counts = (f"count_if({name}) AS {name}" for name in _RECORD_KINDS | _RESULT_KINDS)
+    return summarise(both, [*key, "raw_id"], *counts)
+
+
 def _totals(by: Sequence[str], *measures: DataFrame) -> DataFrame:
     totals = summarise(union_all(*measures), [*by, "measure"], "abs(sum(amount)) AS violations")
     return totals.withColumnRenamed("measure", "check_name")

@@ -128,13 +128,13 @@ def refresh_dashboard_export(
     """
     tables, dashboard = tables_at(spark, location), DashboardExports(spark, scratch_folder(spark, "dashboard"))
     refreshes, contents = [], {}
-    with scratch_writer(tables) as writer:
+    with scratch_writer(tables) as writer, publish.parse_feeds(writer) as parsed:
         steps = [
             lambda: None,
-            lambda: publish.rebuild(writer),
+            lambda: publish.rebuild(writer, parsed),
             lambda: backfill.update_schedules(writer, tables, refresh=True),
             lambda: backfill.load_both_feeds(writer, tables, as_of, backfill.Scope(seasons=[season])),
-            lambda: publish.rebuild(writer),
+            lambda: publish.rebuild(writer, parsed),
         ]
         for number, step in enumerate(steps, start=1):
             step()

@@ -45,6 +45,16 @@ class Snapshot:
         """This snapshot with ``table`` made of just these folders; of none, it is empty."""
         return Snapshot(self.spark, {**self.folders, table.name: list(folders)})
 
+    def added_since(self, earlier: "Snapshot", *tables: Table) -> "Snapshot | None":
+        """Just the rows appended or upserted to ``tables`` since ``earlier``; ``None`` if one has been rewritten."""
+        added = {}
+        for table in tables:
+            before, now = list(earlier.folders_of(table)), list(self.folders_of(table))
+            if now[: len(before)] != before:
+                return None
+            added[table.name] = now[len(before) :]
+        return Snapshot(self.spark, added)
+
     def read(self, table: Table) -> DataFrame:
         """The table with its declared schema. One that does not exist yet reads as empty."""
         folders = self.folders_of(table)
