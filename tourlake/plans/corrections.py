@@ -17,7 +17,7 @@ from tourlake.operators.changes import changed_entries
 from tourlake.operators.decisions import with_latest_complete
 from tourlake.operators.relational import union_all
 from tourlake.plans import backfill, ledgers, publish, raw_layer
-from tourlake.plans.analytics import Analytics
+from tourlake.plans.analytics import Analytics, StagedAnalytics
 from tourlake.plans.backfill import EVERYTHING, Scope
 from tourlake.schemas import EVENT_KEY, FEED_KEY, LEAGUE_EVENT_KEY
 from tourlake.scratch import cut_lineage
@@ -62,17 +62,19 @@ class Reload:
     rebuild: publish.Rebuild
 
 
-def find_corrections(state: Snapshot, inbox: Inbox, scope: Scope = EVERYTHING) -> Corrections:
-    """Compare every complete event with its latest complete response. An event without one has no changes."""
+def find_corrections(
+    state: Snapshot, inbox: Inbox, scope: Scope = EVERYTHING, parsed: StagedAnalytics | None = None
+) -> Corrections:
+    """Compare every complete event with its latest complete response. An event without one has no changes.
+
+    If the feeds of this very ``state`` are ``parsed`` already, its raw layer is not read again.
+    """
     boards = scope.of_primary(inbox.read(schemas.LEADERBOARD_RESPONSES)).where("round_id IS NULL")
     events = scope.of_leagues(inbox.read(schemas.LEAGUE_RESPONSES))
     primary, league = in_parallel(
         state.spark, lambda: _answered_primary(state, boards, scope), lambda: _answered_league(state, events, scope)
     )
-    loaded = union_all(
-        records.completed_results(records.possibly_visible(state.read(schemas.RAW_RESULTS), primary), primary),
-        results.league_results(results.possibly_visible_events(state.read(schemas.RAW_LEAGUE_EVENTS), league), league),
-    )
+    loaded = _loaded_as_parsed(parsed, primary, league) if parsed else _loaded_from_raw(state, primary, league)
     latest = union_all(_primary_if_loaded(primary, boards), _league_if_loaded(league, events))
     return Corrections(changed_entries(loaded, latest), primary, league)
 
@@ -97,13 +99,15 @@ def preview_standings(state: Snapshot, inbox: Inbox, scope: Scope = EVERYTHING)
     return standings.season_shifts(union_all(marked.selectExpr(*_START, sides), incoming))
 
 
-def reload_corrected(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING) -> DataFrame:
+def reload_corrected(
+    writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING, parsed: StagedAnalytics | None = None
+) -> DataFrame:
     """Load every corrected event again, whole, and return one row for each.
 
     The new raw rows are appended and the earlier ones stay. One commit moves the checkpoints of both feeds, so an
     event shows its old load or its new one, never both. A rerun finds no difference and writes nothing.
     """
-    found = find_corrections(writer.snapshot, inbox, scope)
+    found = find_corrections(writer.snapshot, inbox, scope, parsed)
     primary, league = ledgers.of_events(found.primary, found.league, found.events())
     (primary, primary_writes), (league, league_writes) = in_parallel(
         writer.spark,
@@ -115,9 +119,15 @@ def reload_corrected(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING) ->
     return ledgers.both_feeds(primary, league, "response_id", "previous_row_count", "row_count")
 
 
-def apply_corrections(writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING) -> Reload:
-    """Reload the corrected events, then rebuild. A correction that fails the gate stays loaded but unpublished."""
-    return Reload(reload_corrected(writer, inbox, scope), publish.rebuild(writer))
+def apply_corrections(
+    writer: Writer, inbox: Inbox, scope: Scope = EVERYTHING, parsed: StagedAnalytics | None = None
+) -> Reload:
+    """Reload the corrected events, then rebuild. A correction that fails the gate stays loaded but unpublished.
+
+    The search and the rebuild share one parse of the raw layer, or what ``publish.parse_feeds`` has ``parsed``.
+    """
+    with parsed.caught_up(writer.snapshot) if parsed else publish.parse_feeds(writer) as stored:
+        return Reload(reload_corrected(writer, inbox, scope, stored), publish.rebuild(writer, stored))
 
 
 def _answered_primary(state: Snapshot, responses: DataFrame, scope: Scope) -> DataFrame:
@@ -134,6 +144,21 @@ def _answered_league(state: Snapshot, responses: DataFrame, scope: Scope) -> Dat
     return cut_lineage(with_latest_complete(settled, judged, LEAGUE_EVENT_KEY, *carried))
 
 
+def _loaded_from_raw(state: Snapshot, primary: DataFrame, league: DataFrame) -> DataFrame:
+    return union_all(
+        records.completed_results(records.possibly_visible(state.read(schemas.RAW_RESULTS), primary), primary),
+        results.league_results(results.possibly_visible_events(state.read(schemas.RAW_LEAGUE_EVENTS), league), league),
+    )
+
+
+def _loaded_as_parsed(parsed: StagedAnalytics, primary: DataFrame, league: DataFrame) -> DataFrame:
+    likely = union_all(
+        records.possibly_visible(parsed.primary_results(), primary),
+        results.possibly_visible_events(parsed.league_results(), league),
+    )
+    return likely.join(ledgers.both_feeds(primary, league), list(FEED_KEY), "left_semi")
+
+
 def _without_copies(responses: DataFrame, answered: DataFrame) -> DataFrame:
     latest = answered.selectExpr("latest.response_id")
     return possibly_among(responses, latest, ["response_id"]).dropDuplicates(["response_id"])

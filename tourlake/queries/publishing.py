@@ -7,14 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tourlake import schemas
 from tourlake.operators import events
+from tourlake.operators.bloom import possibly_among
 from tourlake.operators.relational import pick, report_rows, summarise, union_all
 from tourlake.plans import backfill, corrections, drilldown, ledgers, publish, quarantine, refresh
 from tourlake.plans.analytics import Analytics, PublishedAnalytics
 from tourlake.quality.gate import CONSTRAINTS, GATE_CHECKS
 from tourlake.queries.inputs import AS_OF, SEASON, scratch_warehouse, scratch_writer, tables_at
 from tourlake.schemas import EVENT_KEY, FEED_KEY
+from tourlake.scratch import cut_lineage
 from tourlake.sources.warehouse import Warehouse
 
+_REPORTED = f"{' '.join(FEED_KEY)} result_kind finish_rank entry_type entry_id entry_name score_label members"
+
 
 def rebuild_analytics(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild and, if the gate allows, publish; one row per row count and check."""
@@ -62,12 +66,14 @@ def apply_corrections(spark: SparkSession, location: str) -> DataFrame:
     ``published`` says whether the second one did.
     """
     tables = tables_at(spark, location)
-    with scratch_writer(tables) as writer:
-        before = publish.rebuild(writer).candidate
-        run = corrections.apply_corrections(writer, tables)
-    report = _with_result_rows(run.reloaded, run.rebuild.candidate, "visible_rows")
-    for name, rebuilt in (("winners_before", before), ("winners_after", run.rebuild.candidate)):
-        winners = events.event_winners(rebuilt.entries().where("finish_rank = 1"))
+    with scratch_writer(tables) as writer, publish.parse_feeds(writer) as parsed:
+        before = publish.rebuild(writer, parsed).candidate.entries()
+        run = corrections.apply_corrections(writer, tables, parsed=parsed)
+    # Row counts and winners both come from one read of the reloaded events.
+    after = cut_lineage(pick(possibly_among(run.rebuild.candidate.entries(), run.reloaded, EVENT_KEY), _REPORTED))
+    report = _with_result_rows(run.reloaded, after, "visible_rows")
+    for name, entries in (("winners_before", before), ("winners_after", after)):
+        winners = events.event_winners(entries.where("finish_rank = 1"))
         report = report.join(winners.selectExpr(*EVENT_KEY, f"winners AS {name}"), list(EVENT_KEY), "left")
     return pick(
         report.selectExpr("*", f"{run.rebuild.published} AS published"),
@@ -88,7 +94,7 @@ def quarantine_then_publish(spark: SparkSession, location: str, as_of: date = AS
     state = warehouse.snapshot()
     judged = ledgers.joined_by_event(run.judged, ledgers.statuses(state, "status"))
     published_rows = f"IF({run.rebuild.published}, visible, NULL) AS published_rows"
-    counted = _with_result_rows(judged, PublishedAnalytics(state), "visible")
+    counted = _with_result_rows(judged, PublishedAnalytics(state).results(), "visible")
     return counted.selectExpr(*FEED_KEY, "violations", "status", "result_rows", published_rows)
 
 
@@ -141,8 +147,8 @@ def weekly_refresh(spark: SparkSession, location: str, season: str = SEASON, as_
     )
 
 
-def _with_result_rows(of_events: DataFrame, analytics: Analytics, name: str) -> DataFrame:
-    counts = summarise(analytics.results(), FEED_KEY, f"count(*) AS {name}")
+def _with_result_rows(of_events: DataFrame, results: DataFrame, name: str) -> DataFrame:
+    counts = summarise(results, FEED_KEY, f"count(*) AS {name}")
     return ledgers.joined_by_event(of_events, counts, "left").fillna(0, name)
 
 
